@@ -4,5 +4,46 @@ import sys
 
 from pyspark import cloudpickle
 
+from namesake.models.chat import ChatModel
+from namesake.models.embedders import HostedEmbedder, ReadyMadeVectors, TrigramEmbedder
+from namesake.models.retries import Retries
+from namesake.operators.documents import prepare_records, to_documents
+from namesake.operators.judges import AgreementJudge, ChatJudge
+from namesake.operators.neighbours import knn_join
+from namesake.plans.index import VectorIndex
+from namesake.plans.master import MasterTable
+from namesake.plans.pipeline import Pipeline
+from namesake.plans.resolution import resolve_from_index, resolve_without_index
+from namesake.plans.search import EXACT
+from namesake.plans.settings import Settings
+from namesake.session import build_session
+from namesake.sources.csv_files import export_matches, read_csv, read_lines
+from namesake.sources.deliveries import Delivery
+
+__all__ = [
+    "EXACT",
+    "AgreementJudge",
+    "ChatJudge",
+    "ChatModel",
+    "Delivery",
+    "HostedEmbedder",
+    "MasterTable",
+    "Pipeline",
+    "ReadyMadeVectors",
+    "Retries",
+    "Settings",
+    "TrigramEmbedder",
+    "VectorIndex",
+    "build_session",
+    "export_matches",
+    "knn_join",
+    "prepare_records",
+    "read_csv",
+    "read_lines",
+    "resolve_from_index",
+    "resolve_without_index",
+    "to_documents",
+]
+
 # Task code travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

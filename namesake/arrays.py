@@ -17,6 +17,31 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def pack_vectors(matrix: np.ndarray) -> pa.BinaryArray:
+    """Each row as bytes: one per number if all are counts up to 255, else little-endian float32.
+
+    Spark moves a binary value with one copy, but an `array<float>` element by element.
+    """
+    floats = np.ascontiguousarray(matrix, dtype="<f4")
+    counts = floats.clip(0, 255).astype(np.uint8)
+    return pc.if_else((counts == floats).all(axis=1), _row_bytes(counts), _row_bytes(floats))
+
+
+def unpack_vectors(packed: ArrowColumn, dimension: int) -> np.ndarray:
+    values = packed.to_numpy(zero_copy_only=False)
+    is_counts = np.asarray(pc.binary_length(packed)) == dimension
+    matrix = np.empty((len(values), dimension), dtype=np.float32)
+    for rows, kind in ((is_counts, np.uint8), (~is_counts, "<f4")):
+        matrix[rows] = np.frombuffer(b"".join(values[rows]), kind).reshape(-1, dimension)
+    return matrix
+
+
+def _row_bytes(matrix: np.ndarray) -> pa.BinaryArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1] * matrix.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1, in double precision. Zero rows stay zero."""
     rows = matrix.astype(np.float64)

@@ -16,9 +16,3 @@ def round_score(score: Column) -> Column:
 def percent(share: Column) -> Column:
     """A share as a whole percentage, with halves going up."""
     return F.round(share * (100 * _TIE_STRETCH)).cast("int")
-
-
-def edit_similarity(left: Column, right: Column) -> Column:
-    """1 minus the Levenshtein distance over the longer length; null if either text is null."""
-    longer = F.greatest(F.length(left), F.length(right))
-    return F.when(left == right, 1.0).otherwise(1 - F.levenshtein(left, right) / longer)

@@ -1,34 +1,48 @@
-"""Checks and summaries of `array<float>` columns."""
+"""Checking delivered `array<float>` embeddings, and reading the library's packed vectors."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from namesake.arrays import to_lists, unpack_vectors
 
-def vector_problem(vector: Column, dimension: int) -> Column:
-    """Why the vector cannot be searched, or null if it can."""
-    # Spark orders NaN above infinity, so the largest magnitude exposes both.
-    magnitude = F.greatest(F.array_max(vector), -F.array_min(vector))
-    has_null = F.exists(vector, F.isnull)
+
+def embedding_problem(embedding: Column, dimension: int) -> Column:
+    """Why the array cannot be searched, or null if it can."""
+    magnitude = F.greatest(F.array_max(embedding), -F.array_min(embedding))
+    # The search for NaN gives null if there is none but some element is null.
+    has_gap = F.coalesce(F.array_contains(embedding, F.lit("NaN").cast("float")), F.lit(True))
     return (
-        F.when(vector.isNull(), "null_vector")
-        .when(F.size(vector) != dimension, "wrong_length")
-        .when(has_null | (magnitude >= float("inf")), "not_finite")
+        F.when(embedding.isNull(), "null_vector")
+        .when(F.size(embedding) != dimension, "wrong_length")
+        .when(has_gap | (magnitude == float("inf")), "not_finite")
         .when(magnitude == 0, "zero")
     )
 
 
-def sum_of_squares(counts: Column | str) -> Column:
-    """The squared length of a vector of counts."""
-    return F.aggregate(
-        counts, F.lit(0).cast("bigint"), lambda total, n: total + n.cast("bigint") * n.cast("bigint")
-    )
+def as_floats(vector: Column | str, dimension: int) -> Column:
+    """A packed vector as an `array<float>`."""
+
+    @F.arrow_udf("array<float>")
+    def unpack(vectors: pa.Array) -> pa.Array:
+        return to_lists(unpack_vectors(vectors, dimension))
+
+    return unpack.asNondeterministic()(vector)
 
 
-def count_positive(counts: Column | str) -> Column:
-    return F.size(F.array_remove(counts, F.lit(0).cast("float")))
+def describe_counts(vector: Column | str, dimension: int) -> Column:
+    """Of a packed vector of counts: `dimension`, `sq_norm`, `n_buckets` in use and `top_bucket`."""
 
+    @F.arrow_udf("dimension int, sq_norm bigint, n_buckets int, top_bucket int")
+    def describe(vectors: pa.Array) -> pa.Array:
+        counts = unpack_vectors(vectors, dimension).astype(np.int64)
+        description = {
+            "dimension": np.full(len(counts), counts.shape[1], np.int32),
+            "sq_norm": np.vecdot(counts, counts),
+            "n_buckets": np.count_nonzero(counts, axis=1).astype(np.int32),
+            "top_bucket": pa.array(counts.argmax(axis=1), pa.int32(), mask=~counts.any(axis=1)),
+        }
+        return pa.record_batch(description).to_struct_array()
 
-def position_of_max(counts: Column | str) -> Column:
-    """The first position, from 0, of the highest count; null if all are zero."""
-    highest = F.array_max(counts)
-    return F.when(highest > 0, F.array_position(counts, highest) - 1).cast("int")
+    return describe(vector)

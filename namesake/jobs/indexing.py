@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesake.functions.vectors import count_positive, position_of_max, sum_of_squares
-from namesake.jobs.inputs import Inputs, by_side
+from namesake.functions.vectors import as_floats
+from namesake.jobs.inputs import DENSE_VECTORS, Inputs, by_side, described
 from namesake.models.embedders import DEFAULT_EMBEDDER, Embedder, TrigramEmbedder
 from namesake.models.offline import DRY_RUN_EMBEDDER
 from namesake.operators.cells import cluster_vectors
@@ -24,7 +24,8 @@ def embed_text(
 ) -> DataFrame:
     """Embed each incoming record's text, and list the non-zero counts of its vector."""
     embedded = embedder.embed(Inputs(spark, data_dir).records().drop("metadata"))
-    counts = embedded.select("id", F.posexplode("embedding").alias("bucket", "value"))
+    unpacked = embedded.withColumn("vector", as_floats("vector", embedder.dimension))
+    counts = unpacked.select("id", F.posexplode("vector").alias("bucket", "value"))
     value = F.col("value").cast("int") if isinstance(embedder, TrigramEmbedder) else F.col("value")
     return counts.where(F.col("value") != 0).select(
         F.col("id").alias("record_id"), "bucket", value.alias("n_trigrams")
@@ -41,7 +42,10 @@ def embed_with_hosted_model(
     inputs = Inputs(spark, data_dir, work_dir)
     texts = by_side(inputs.masters(), inputs.records()).drop("metadata")
     vectors = embedder.embed(texts).select(
-        "side", "id", F.lit(embedder.name).alias("model_name"), "embedding"
+        "side",
+        "id",
+        F.lit(embedder.name).alias("model_name"),
+        as_floats("vector", embedder.dimension).alias("embedding"),
     )
     table = VersionedTable(spark, inputs.folder("vectors"))
     table.replace(vectors, embedder=embedder.name, dimension=embedder.dimension)
@@ -51,13 +55,7 @@ def embed_with_hosted_model(
 def build_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Embed every master row into a stored index, and describe each stored vector."""
     entries = Inputs(spark, data_dir, work_dir).master_index().open().entries()
-    return entries.select(
-        "id",
-        "content",
-        sum_of_squares("embedding").alias("sq_norm"),
-        count_positive("embedding").alias("n_buckets"),
-        position_of_max("embedding").alias("top_bucket"),
-    )
+    return described(entries).select("id", "content", "sq_norm", "n_buckets", "top_bucket")
 
 
 def sync_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -66,14 +64,9 @@ def sync_index(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     index = inputs.master_index()
     before = index.open().entries().select("id", F.col("content").alias("old_content"))
     index.sync(inputs.table("master_changes"))
-    entries = index.open().entries().join(before, "id", "left")
-    return entries.select(
-        "id",
-        "commit_version",
-        "content",
-        sum_of_squares("embedding").alias("sq_norm"),
-        (~F.equal_null("content", "old_content")).alias("text_changed"),
-    )
+    entries = described(index.open().entries()).join(before, "id", "left")
+    text_changed = (~F.equal_null("content", "old_content")).alias("text_changed")
+    return entries.select("id", "commit_version", "content", "sq_norm", text_changed)
 
 
 def provision_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -107,13 +100,8 @@ def reload_master(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     index.provision(master)
 
     refreshed = index.open()
-    return refreshed.entries().select(
-        *LINE_KEY,
-        "id",
-        "content",
-        sum_of_squares("embedding").alias("sq_norm"),
-        (F.col(EMBEDDED_IN) < refreshed.version.number).alias("reused"),
-    )
+    reused = (F.col(EMBEDDED_IN) < refreshed.version.number).alias("reused")
+    return described(refreshed.entries()).select(*LINE_KEY, "id", "content", "sq_norm", reused)
 
 
 def switch_embedder(
@@ -124,14 +112,9 @@ def switch_embedder(
 ) -> DataFrame:
     """Move a standing index to another embedder, without ever mixing vectors of the two."""
     index = Inputs(spark, data_dir, work_dir).master_index()
-    old = index.open().entries().select("id", sum_of_squares("embedding").alias("old_sq_norm"))
+    old = described(index.open().entries()).select("id", F.col("sq_norm").alias("old_sq_norm"))
     migrated = index.migrate(embedder).open().entries()
-    new = migrated.select(
-        "id",
-        F.size("embedding").alias("dimension"),
-        sum_of_squares("embedding").alias("sq_norm"),
-        count_positive("embedding").alias("n_buckets"),
-    )
+    new = described(migrated, embedder).select("id", "dimension", "sq_norm", "n_buckets")
     return new.join(old, "id")
 
 
@@ -147,7 +130,8 @@ def audit_vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_cells(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Cluster the master's dense vectors into cells, storing the centres and a folder per cell."""
     inputs = Inputs(spark, data_dir, work_dir)
-    members, centres = cluster_vectors(pin(inputs.usable_vectors("master_vectors")), DENSE_DIMENSION)
+    vectors = pin(DENSE_VECTORS.embed(inputs.usable_embeddings("master_vectors")).drop("embedding"))
+    members, centres = cluster_vectors(vectors, DENSE_DIMENSION)
     stored_centres = VersionedTable(spark, inputs.folder("centres"))
     stored_centres.replace(centres.to_frame())
     cells = VersionedTable(spark, inputs.folder("cells"))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.functions.text import postal_block
-from namesake.functions.vectors import vector_problem
+from namesake.functions.vectors import describe_counts, embedding_problem
 from namesake.learning.labels import current_labels
-from namesake.models.embedders import ReadyMadeVectors
+from namesake.models.embedders import DEFAULT_EMBEDDER, Embedder, ReadyMadeVectors
 from namesake.operators.candidates import distinct_candidates, pair_up
 from namesake.operators.documents import prepare_records, serialize_records, to_documents
 from namesake.operators.judges import DEFAULT_JUDGE, best_match
@@ -16,7 +16,7 @@ from namesake.operators.verdicts import standing_verdicts
 from namesake.plans.index import VectorIndex
 from namesake.plans.master import MasterTable
 from namesake.plans.settings import require
-from namesake.runtime import new_folder, spread
+from namesake.runtime import new_folder
 from namesake.sources.datasets import ATTRIBUTES, DENSE_DIMENSION, read_table, stream_table
 from namesake.sources.deliveries import Delivery
 
@@ -28,6 +28,12 @@ def by_postal_code() -> Column:
     return postal_block("metadata.postal_code")
 
 
+def described(rows: DataFrame, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
+    """The rows with the figures that describe their `vector`."""
+    figures = describe_counts("vector", embedder.dimension)
+    return rows.withColumn("vector", figures).select("*", "vector.*").drop("vector")
+
+
 def by_side(master: DataFrame, incoming: DataFrame) -> DataFrame:
     """The same report on both sides as one frame, with `side` in front."""
     return master.select(F.lit("master").alias("side"), "*").union(
@@ -57,10 +63,13 @@ class Inputs:
     def with_content(self, name: str) -> DataFrame:
         return serialize_records(self.table(name), ATTRIBUTES)
 
-    def usable_vectors(self, name: str) -> DataFrame:
-        """The searchable rows of a vector table, as `id` and `embedding`."""
-        vectors = spread(self.table(name).toDF("id", "embedding"))
-        return vectors.where(vector_problem(F.col("embedding"), DENSE_DIMENSION).isNull())
+    def embeddings(self, name: str) -> DataFrame:
+        """A table of ready-made vectors, as `id` and `embedding`."""
+        return self.table(name).toDF("id", "embedding")
+
+    def usable_embeddings(self, name: str) -> DataFrame:
+        problem = embedding_problem(F.col("embedding"), DENSE_DIMENSION)
+        return self.embeddings(name).where(problem.isNull())
 
     def incoming(self) -> DataFrame:
         """The incoming records with all their columns, prepared for resolution."""

@@ -21,7 +21,7 @@ def judge_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("score").alias("similarity_score"),
         "confidence_score",
         "n_compared",
-        F.size("equal_fields").alias("n_equal"),
+        "n_equal",
         "reason",
     )
 

@@ -94,8 +94,7 @@ def resolve_by_vectors(
     known_masters = inputs.table("master_vectors").join(masters, "id", "left_semi")
     index.build(known_masters, text="embedding", approximate=True)
 
-    vectors = inputs.table("incoming_vectors").withColumnRenamed("record_id", "id")
-    known_records = vectors.join(records, "id", "left_semi")
+    known_records = inputs.embeddings("incoming_vectors").join(records, "id", "left_semi")
     hits = index.open().knn_join(known_records, n_probe=n_probe, source="embedding")
     matches = resolution.match_documents(records, masters, hits, PAIRWISE)
     return matches.select("record_id", "matched_id", "similarity_score", "confidence_score")

@@ -13,15 +13,13 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesake.arrays import character_grams, gram_text, to_lists
+from namesake.arrays import character_grams, gram_text, pack_vectors, to_matrix
 from namesake.functions.text import fingerprint, plain_form
-from namesake.functions.vectors import vector_problem
+from namesake.functions.vectors import embedding_problem
 from namesake.models.retries import Retries
 from namesake.operators.skew import lookup
 from namesake.runtime import pin, spread
 
-VECTOR_TYPE = "array<float>"
-
 
 class Embedder(Protocol):
     """`name` identifies the model: vectors under different names are never compared."""
@@ -30,7 +28,7 @@ class Embedder(Protocol):
     dimension: int
 
     def embed(self, frame: DataFrame, source: str = "content") -> DataFrame:
-        """Add `embedding`: `dimension` finite numbers, all zero if there is nothing to embed."""
+        """Add `vector` (see `pack_vectors`), which is all zero if there is nothing to embed."""
 
 
 def trigram_counts(texts: list[str | None], dimension: int) -> np.ndarray:
@@ -62,13 +60,13 @@ class TrigramEmbedder:
     def embed(self, frame: DataFrame, source: str = "content") -> DataFrame:
         dimension = self.dimension
 
-        @F.arrow_udf(VECTOR_TYPE)
+        @F.arrow_udf("binary")
         def count_trigrams(texts: pa.Array) -> pa.Array:
-            return to_lists(trigram_counts(texts.to_pylist(), dimension))
+            return pack_vectors(trigram_counts(texts.to_pylist(), dimension))
 
         # Marked so that the optimizer never copies it into a filter and runs it twice.
         vector = count_trigrams.asNondeterministic()(plain_form(source))
-        return spread(frame).withColumn("embedding", vector)
+        return spread(frame).withColumn("vector", vector)
 
 
 @dataclass(frozen=True)
@@ -99,7 +97,7 @@ class HostedEmbedder:
                 raise ValueError(f"{name} must return {dimension} finite numbers per text.")
             return vectors
 
-        @F.arrow_udf(VECTOR_TYPE)
+        @F.arrow_udf("binary")
         def call_embedder(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             client = connect()
             for column in columns:
@@ -108,26 +106,34 @@ class HostedEmbedder:
                 filled = (row for row, text in enumerate(texts) if text and not text.isspace())
                 for rows in itertools.batched(filled, batch_size):
                     vectors[list(rows)] = request(client, [texts[row] for row in rows])
-                yield to_lists(vectors)
+                yield pack_vectors(vectors)
 
-        keyed = frame.withColumn("_text", fingerprint(source))
-        texts = keyed.select("_text", source).distinct().repartition(self.max_tasks, "_text")
-        vector = call_embedder.asNondeterministic()(source).alias("embedding")
-        return lookup(spread(keyed), pin(texts.select("_text", vector)), ["_text"]).drop("_text")
+        keyed = frame.withColumn("_sent_text", fingerprint(source))
+        texts = keyed.select("_sent_text", source).distinct().repartition(self.max_tasks, "_sent_text")
+        vector = call_embedder.asNondeterministic()(source).alias("vector")
+        return lookup(spread(keyed), pin(texts.select("_sent_text", vector)), ["_sent_text"]).drop("_sent_text")
 
 
 @dataclass(frozen=True)
 class ReadyMadeVectors:
-    """For a source column that already holds vectors. Unusable ones become zero."""
+    """For a source column of `array<float>` embeddings. Unusable ones become zero."""
 
     dimension: int
     name: str = "ready-made"
 
     def embed(self, frame: DataFrame, source: str = "embedding") -> DataFrame:
-        usable = vector_problem(F.col(source), self.dimension).isNull()
-        zero = F.array_repeat(F.lit(0).cast("float"), self.dimension)
-        vector = F.when(usable, F.col(source).cast(VECTOR_TYPE)).otherwise(zero)
-        return spread(frame).withColumn("embedding", vector)
+        dimension = self.dimension
+
+        @F.arrow_udf("binary")
+        def pack(embeddings: pa.Array) -> pa.Array:
+            matrix = np.zeros((len(embeddings), dimension), dtype=np.float32)
+            matrix[np.asarray(embeddings.is_valid())] = to_matrix(embeddings.drop_null(), dimension)
+            return pack_vectors(matrix)
+
+        embedding = F.col(source).cast("array<float>")
+        usable = F.when(embedding_problem(embedding, dimension).isNull(), embedding)
+        vector = pack.asNondeterministic()(usable)
+        return spread(frame).withColumn("vector", vector)
 
 
 DEFAULT_EMBEDDER = TrigramEmbedder()

@@ -1,70 +1,96 @@
 """Field agreement: how alike two documents are, attribute by attribute."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from namesake.functions.scores import edit_similarity, round_score
-from namesake.functions.text import comparable
+from namesake.functions.distances import long_text_distances
+from namesake.functions.scores import round_score
+from namesake.functions.text import quoted
 
 # Stands in for the attributes when two layouts have none in common.
 WHOLE_TEXT = "whole text"
 
+# A pair leaves the JVM only if both sides have a value of more bytes than this.
+_LONG_TEXT = 128
+
 
 def comparable_fields(pairs: DataFrame, renamed: Mapping[str, str] | None = None) -> DataFrame:
-    """Add the structs `left` and `right`, with the attributes to compare in comparable form.
+    """Add the structs `own` and `other`: the attributes trimmed and in lower case, or null if blank.
 
     A master attribute is paired with the record's attribute of the same name, ignoring case, or of
     the name that `renamed` gives for it. If that pairs nothing, the two contents are the only pair.
     """
-    own_names = {
+    wanted = {
         name: (renamed or {}).get(name, name).lower()
         for name in pairs.schema["master_metadata"].dataType.names
     }
     layout = pairs.schema["metadata"].dataType
     if isinstance(layout, MapType):
-        pairs = pairs.withColumn("_own", F.transform_keys("metadata", lambda key, _: F.lower(key)))
-        left = {name: F.col("_own")[own] for name, own in own_names.items()}
-        shares_a_name = F.arrays_overlap(F.map_keys("_own"), F.lit(list(own_names.values())))
-        left[WHOLE_TEXT] = F.when(~shares_a_name, F.col("content"))
+        by_name = F.transform_keys("metadata", lambda key, _: F.lower(key))
+        pairs = pairs.withColumns({"_by_name": by_name, "_wanted": F.lit(list(wanted.values()))})
+        own = {name: f"_by_name[_wanted[{at}]]" for at, name in enumerate(wanted)}
+        own[WHOLE_TEXT] = "if(arrays_overlap(map_keys(_by_name), _wanted), NULL, content)"
     else:
-        present = {name.lower(): F.col("metadata")[name] for name in layout.names}
-        left = {name: present[own] for name, own in own_names.items() if own in present}
-        left = left or {WHOLE_TEXT: F.col("content")}
-    right = {
-        name: F.col("master_content") if name == WHOLE_TEXT else F.col("master_metadata")[name]
-        for name in left
+        present = {name.lower(): f"metadata.{quoted(name)}" for name in layout.names}
+        own = {name: present[its] for name, its in wanted.items() if its in present}
+        own = own or {WHOLE_TEXT: "content"}
+    other = {
+        name: "master_content" if name == WHOLE_TEXT else f"master_metadata.{quoted(name)}"
+        for name in own
     }
 
-    def packed(side: dict[str, Column]) -> Column:
-        return F.struct(*(comparable(side[name].cast("string")).alias(name) for name in side))
+    def comparable(values: dict[str, str]) -> Column:
+        return _struct(values, (f"lower(nullif(trim(string({v})), ''))" for v in values.values()))
 
-    return pairs.withColumns({"left": packed(left), "right": packed(right)}).drop("_own")
+    fields = pairs.withColumns({"own": comparable(own), "other": comparable(other)})
+    return fields.drop("_by_name", "_wanted")
 
 
 def with_agreement(pairs: DataFrame, renamed: Mapping[str, str] | None = None) -> DataFrame:
-    """Add `agreement`: the mean edit similarity of the attributes that both sides fill, or 0.
+    """Add `agreement`: the mean similarity of the attributes that both sides fill, or 0 if none.
 
-    Also adds `similarities` (a struct, null where not compared), `n_compared` and `equal_fields`.
+    Similarity is 1 minus the Levenshtein distance over the longer length. Also adds `similarities`
+    (a struct, null where not compared), `n_compared`, `n_equal` and the names of the `equal_fields`.
     """
     fields = comparable_fields(pairs, renamed)
-    names = fields.schema["left"].dataType.names
-    left, right = F.col("left"), F.col("right")
-    compared = fields.withColumn(
-        "similarities",
-        F.struct(*(edit_similarity(left[name], right[name]).alias(name) for name in names)),
-    ).drop("left", "right")
-
-    similarities = {name: F.col("similarities")[name] for name in names}
-    n_compared = sum(value.isNotNull().cast("int") for value in similarities.values())
-    total = sum(F.zeroifnull(value) for value in similarities.values())
-    equal = [F.when(value == 1, name) for name, value in similarities.items()]
+    names = fields.schema["own"].dataType.names
+    sides = [(f"own.{quoted(name)}", f"other.{quoted(name)}") for name in names]
+
+    any_is_long = " OR ".join(
+        f"least(octet_length({a}), octet_length({b})) > {_LONG_TEXT} AND {a} != {b}" for a, b in sides
+    )
+    both_sides = ", ".join(f"array({a}, {b})" for a, b in sides)
+    # Ordinary pairs send an empty array; Arrow is slow to write long runs of null ones.
+    long_pairs = F.expr(f"if({any_is_long}, array({both_sides}), array())")
+    similarities = (
+        f"if({a} = {b}, 1, 1 - coalesce(get(_long, {at}), levenshtein({a}, {b}))"
+        f" / greatest(length({a}), length({b})))"
+        for at, (a, b) in enumerate(sides)
+    )
+    compared = (
+        fields.withColumn("_long", long_text_distances(long_pairs))
+        .withColumn("similarities", _struct(names, similarities))
+        .drop("own", "other", "_long")
+    )
+
+    def total(term: str) -> Column:
+        return F.expr(" + ".join(term.format(f"similarities.{quoted(name)}") for name in names))
+
+    n_compared = total("int({} IS NOT NULL)")
+    equal = (F.when(F.expr(f"similarities.{quoted(name)} = 1"), name) for name in names)
     return compared.withColumns(
         {
-            "agreement": round_score(total / F.greatest(n_compared, F.lit(1))),
+            "agreement": round_score(total("zeroifnull({})") / F.greatest(n_compared, F.lit(1))),
             "n_compared": n_compared,
-            "equal_fields": F.array_compact(F.array(*equal)),
+            "n_equal": total("int({} <=> 1)"),
+            "equal_fields": F.concat_ws(", ", *equal),
         }
     )
+
+
+def _struct(names: Iterable[str], expressions: Iterable[str]) -> Column:
+    fields = (f"{expression} AS {quoted(name)}" for name, expression in zip(names, expressions))
+    return F.expr(f"struct({', '.join(fields)})")

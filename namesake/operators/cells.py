@@ -1,7 +1,8 @@
 """Clustering vectors into cells, so that a search can skip most of them (Jégou et al., 2011).
 
 The clustering is spherical k-means. Only the centres leave the executors, and their size is
-checked. Sums are taken in fixed point, so the cells do not depend on row order or partitioning.
+checked. All arithmetic is on whole numbers, which add up the same in any order, so the cells do not
+depend on partitioning, batching or hardware.
 """
 
 import logging
@@ -14,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesake.arrays import to_lists, to_matrix, unit_rows
+from namesake.arrays import to_lists, to_matrix, unit_rows, unpack_vectors
+from namesake.operators.tiles import runs_of
 from namesake.runtime import pin
 
 log = logging.getLogger(__name__)
@@ -22,21 +24,23 @@ log = logging.getLogger(__name__)
 # Centres are broadcast, so their count times their dimension is limited to this.
 MAX_CENTRE_VALUES = 1 << 25
 
-_FIXED_POINT = 1 << 24
-# Vectors whose coordinates agree to about this precision count as one direction when seeding.
-_DIRECTION_STEPS = 1024
-_SCORES_PER_STEP = 1 << 20
-_TRAINING_ROWS_PER_CELL = 128
-_TRAINING_PASSES = 3
+# Directions are compared at this length, which keeps every dot product exact in single precision.
+_COMPARED_LENGTH = 4000
+# They are summed at this length, which leaves room for a hundred billion in one cell.
+_SUMMED_LENGTH = 1 << 26
+_SCORES_PER_STEP = 1 << 18
+_TRAINING_ROWS_PER_CELL = 32
+_TRAINING_PASSES = 2
 
 
 class Centres:
-    """Unit vectors, one per cell. The methods build columns over a column of vectors."""
+    """Unit vectors, one per cell. The methods build columns over a column of packed vectors."""
 
     def __init__(self, spark: SparkSession, matrix: np.ndarray):
         self.spark = spark
         self.matrix = matrix
-        self.shared = spark.sparkContext.broadcast(matrix)
+        self.dimension = matrix.shape[1]
+        self.shared = spark.sparkContext.broadcast(_snapped(matrix))
 
     def __len__(self) -> int:
         return len(self.matrix)
@@ -47,40 +51,39 @@ class Centres:
         return cls(centres.sparkSession, to_matrix(stored["centre"], dimension))
 
     def to_frame(self) -> DataFrame:
-        cells = np.arange(len(self), dtype=np.int32)
-        return self.spark.createDataFrame(pa.table({"cell": cells, "centre": to_lists(self.matrix)}))
+        table = pa.table({"cell": np.arange(len(self), dtype=np.int32), "centre": to_lists(self.matrix)})
+        return self.spark.createDataFrame(table)
 
     def nearest_cells(self, vector: Column | str, n: int, among: Sequence[int]) -> Column:
         """The `n` of the cells `among` whose centres are most similar, best first."""
-        shared, allowed = self.shared, np.array(among, dtype=np.int32)
+        shared, dimension, allowed = self.shared, self.dimension, np.array(among, dtype=np.int32)
 
         @F.arrow_udf("array<int>")
         def nearest_cells(vectors: pa.Array) -> pa.Array:
-            centres = shared.value[allowed]
-            units = unit_rows(to_matrix(vectors, centres.shape[1]))
-            return to_lists(allowed[_closest(units, centres, min(n, len(allowed)))])
+            units = unit_rows(unpack_vectors(vectors, dimension))
+            return to_lists(allowed[_closest(units, shared.value[allowed], min(n, len(allowed)))])
 
         return nearest_cells.asNondeterministic()(vector)
 
     def cell_of(self, vector: Column | str) -> Column:
         """The cell with the most similar centre; null for a zero vector."""
-        shared = self.shared
+        shared, dimension = self.shared, self.dimension
 
         @F.arrow_udf("int")
         def cell_of(vectors: pa.Array) -> pa.Array:
-            units = unit_rows(to_matrix(vectors, shared.value.shape[1]))
+            units = unit_rows(unpack_vectors(vectors, dimension))
             return pa.array(_closest(units, shared.value, 1)[:, 0], mask=~units.any(axis=1))
 
         return cell_of.asNondeterministic()(vector)
 
     def similarity(self, vector: Column | str, cell: Column | str) -> Column:
         """The cosine of the vector with the centre of `cell`."""
-        shared = self.shared
+        precise, dimension = self.spark.sparkContext.broadcast(self.matrix), self.dimension
 
         @F.arrow_udf("double")
         def centre_similarity(vectors: pa.Array, cells: pa.Array) -> pa.Array:
-            own = shared.value[cells.to_numpy()]
-            return pa.array(np.vecdot(unit_rows(to_matrix(vectors, own.shape[1])), own))
+            units = unit_rows(unpack_vectors(vectors, dimension))
+            return pa.array(np.vecdot(units, precise.value[cells.to_numpy()]))
 
         return centre_similarity(vector, cell)
 
@@ -92,18 +95,18 @@ class Clustering(NamedTuple):
     centres: Centres
 
 
-def fit_search_cells(vectors: DataFrame, dimension: int, n_cells: int | None = None) -> Centres:
-    """Centres that are good enough to route searches, learned in a few passes.
+def fit_search_cells(vectors: DataFrame, dimension: int) -> Centres:
+    """Centres that are good enough to route searches, learned in a few passes over `vector`.
 
-    The default of four times the square root of the row count gives small cells, which reach a
-    given recall with the fewest comparisons. A large input is thinned for training only.
+    There are four times the square root of the row count, since small cells reach a given recall
+    with the fewest comparisons. The passes see a hashed share of a large input; every row is still
+    indexed and searched.
     """
     n_vectors = vectors.count()
-    n_cells = n_cells or min(math.ceil(4 * math.sqrt(n_vectors)), MAX_CENTRE_VALUES // dimension)
-    one_in = n_vectors // max(n_cells * _TRAINING_ROWS_PER_CELL, 1)
-    training = vectors.select("embedding")
-    if one_in > 1:
-        training = pin(training.where(F.pmod(F.xxhash64("embedding"), one_in) == 0))
+    n_cells = min(math.ceil(4 * math.sqrt(n_vectors)), MAX_CENTRE_VALUES // dimension)
+    training = vectors.select("vector")
+    if (one_in := n_vectors // max(n_cells * _TRAINING_ROWS_PER_CELL, 1)) > 1:
+        training = pin(training.where(F.pmod(F.xxhash64("vector"), one_in) == 0))
     centres = _seed(training, dimension, n_cells)
     for _ in range(_TRAINING_PASSES):
         centres, _ = _move_to_means(training, centres)
@@ -113,7 +116,7 @@ def fit_search_cells(vectors: DataFrame, dimension: int, n_cells: int | None = N
 def cluster_vectors(
     vectors: DataFrame, dimension: int, max_unsettled: float = 0.025, max_passes: int = 200
 ) -> Clustering:
-    """Cluster the non-zero `embedding` column into the square root of its row count in cells.
+    """Cluster the non-zero `vector` column into as many cells as the square root of its row count.
 
     A cell's centre is the mean direction of its members. Passes go on until at most a share of
     `max_unsettled` of the vectors is closer to another centre than to its own.
@@ -127,21 +130,27 @@ def cluster_vectors(
         centres, means = means, next_means
     else:
         log.warning("Clustering stopped after %d passes before it had settled.", max_passes)
-    members = vectors.withColumn("cell", centres.cell_of("embedding")).withColumn(
-        "centre_similarity", means.similarity("embedding", "cell")
+    members = vectors.withColumn("cell", centres.cell_of("vector")).withColumn(
+        "centre_similarity", means.similarity("vector", "cell")
     )
     return Clustering(members, means)
 
 
-def _closest(units: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
-    """Per row the `n` best cells. Scores are cut to nine places so that near-ties break one way."""
+def _snapped(units: np.ndarray) -> np.ndarray:
+    return np.rint(units * _COMPARED_LENGTH).astype(np.float32)
+
+
+def _closest(units: np.ndarray, snapped_centres: np.ndarray, n: int) -> np.ndarray:
+    """Per row the `n` best cells, ties going to the lower one."""
+    n_cells = len(snapped_centres)
     cells = np.empty((len(units), n), dtype=np.int32)
-    step = max(_SCORES_PER_STEP // len(centres), 64)
-    for start in range(0, len(units), step):
-        distances = np.rint(units[start : start + step] @ centres.T * -1e9).astype(np.int64)
-        entries = distances * len(centres) + np.arange(len(centres))
-        best = np.sort(np.partition(entries, n - 1, axis=1)[:, :n], axis=1)
-        cells[start : start + step] = best % len(centres)
+    for rows in runs_of(np.arange(len(units)), max(_SCORES_PER_STEP // n_cells, 64)):
+        scores = _snapped(units[rows]) @ snapped_centres.T
+        if n == 1:
+            cells[rows, 0] = scores.argmax(axis=1)
+        else:
+            entries = np.arange(n_cells) - scores.astype(np.int64) * n_cells
+            cells[rows] = np.sort(np.partition(entries, n - 1, axis=1)[:, :n], axis=1) % n_cells
     return cells
 
 
@@ -153,15 +162,16 @@ def _seed(vectors: DataFrame, dimension: int, n_cells: int) -> Centres:
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer = np.random.default_rng(0).integers(1 << 62, size=dimension)
         for batch in batches:
-            units = unit_rows(to_matrix(batch["embedding"], dimension))
-            directions = np.rint(units[units.any(axis=1)] * _DIRECTION_STEPS).astype(np.int64)
-            lots, rows = np.unique(directions @ mixer, return_index=True)
-            drawn = to_lists(directions[rows[:n_cells]])
-            yield pa.record_batch({"lot": lots[:n_cells], "direction": drawn})
-
-    drawn = vectors.select("embedding").mapInArrow(draw, "lot bigint, direction array<bigint>")
-    seeds = drawn.dropDuplicates(["lot"]).orderBy("lot").limit(n_cells).toArrow().sort_by("lot")
-    matrix = to_matrix(seeds["direction"], dimension) if len(seeds) else np.ones((1, dimension))
+            directions = _snapped(unit_rows(unpack_vectors(batch["vector"], dimension)))
+            non_zero = np.flatnonzero(directions.any(axis=1))
+            lots, rows = np.unique(directions[non_zero].astype(np.int64) @ mixer, return_index=True)
+            drawn = batch["vector"].take(non_zero[rows[:n_cells]])
+            yield pa.record_batch({"lot": lots[:n_cells], "vector": drawn})
+
+    drawn = vectors.select("vector").mapInArrow(draw, "lot bigint, vector binary")
+    distinct = drawn.groupBy("lot").agg(F.min("vector").alias("vector"))
+    seeds = distinct.orderBy("lot").limit(n_cells).toArrow().sort_by("lot")["vector"]
+    matrix = unpack_vectors(seeds, dimension) if len(seeds) else np.ones((1, dimension))
     return Centres(vectors.sparkSession, unit_rows(matrix))
 
 
@@ -174,10 +184,10 @@ def _move_to_means(
 
     def contribution(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's cell, and what it adds there: its coordinates, 1, and 1 if it has moved."""
-        units = unit_rows(to_matrix(batch["embedding"], dimension))
+        units = unit_rows(unpack_vectors(batch["vector"], dimension))
         cells = _closest(units, current.value, 1)
         moved = cells != (_closest(units, earlier.value, 1) if earlier else cells)
-        addends = np.hstack([np.rint(units * _FIXED_POINT), np.ones_like(cells), moved])
+        addends = np.hstack([np.rint(units * _SUMMED_LENGTH), np.ones_like(cells), moved])
         return cells[:, 0], addends.astype(np.int64)
 
     def subtotal(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -186,13 +196,15 @@ def _move_to_means(
     def sum_by_cell(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((n_cells, dimension + 2), dtype=np.int64)
         for cells, addends in parts:
-            np.add.at(totals, cells, addends)
+            order = np.argsort(cells)
+            present, starts = np.unique(cells[order], return_index=True)
+            totals[present] += np.add.reduceat(addends[order], starts)
         used = np.flatnonzero(totals[:, dimension])
         yield pa.record_batch({"cell": used, "totals": to_lists(totals[used])})
 
     schema = "cell bigint, totals array<bigint>"
     summed = (
-        vectors.select("embedding")
+        vectors.select("vector")
         .mapInArrow(lambda batches: sum_by_cell(map(contribution, batches)), schema)
         .repartition("cell")
         .mapInArrow(lambda batches: sum_by_cell(map(subtotal, batches)), schema)

@@ -1,6 +1,8 @@
 """Cosine scores within one tile of a similarity join.
 
-Scores are handled as whole millionths, so that ranking and ties see exactly the reported value.
+Single precision, which is twice as fast, only shortlists pairs; whatever is reported or decides a
+rank is computed in double precision. Scores are handled as whole millionths, so that ranking and
+ties see exactly the reported value.
 """
 
 from collections.abc import Callable, Iterator
@@ -8,93 +10,133 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from namesake.arrays import to_matrix, unit_rows
-from namesake.operators.tiles import meetings, rows_by_block
+from namesake.arrays import ArrowColumn, unit_rows, unpack_vectors
+from namesake.operators.tiles import meetings, rows_by_block, runs_of
 
-MILLION = 1_000_000
-
-# Above this many targets, a single-precision pass first rules out those that can't matter.
-_SCREEN_ABOVE = 1024
-# Wider than single-precision error plus rounding, so screening never loses a true hit.
-_SCREEN_MARGIN = 2e-4
-_SCREENED_QUERIES = 128
-_SCORES_PER_STEP = 1 << 17
+_MILLION = 1_000_000
 _UNFILLED = np.iinfo(np.int64).min
+# A shortlist has this many places beyond those wanted, to hold the near-ties at the cut.
+_SPARE_PLACES = 2
+# Matrices of this shape stay in the processor's cache.
+_QUERIES_PER_STEP, _TARGETS_PER_STEP = 1024, 256
+_PLACES_PER_BATCH = 1 << 20
 
 
-def millionths(cosines: np.ndarray) -> np.ndarray:
+def _millionths(cosines: np.ndarray) -> np.ndarray:
     """Round half away from zero, allowing for a true half that floating point fell short of."""
-    return (cosines * MILLION + np.copysign(0.5 + 2e-8, cosines)).astype(np.int64)
+    return (cosines * _MILLION + np.copysign(0.5 + 2e-8, cosines)).astype(np.int64)
+
+
+class _Directions:
+    """A column of vectors at unit length: `rough` is at hand, and `exact` is made on demand."""
+
+    def __init__(self, vectors: ArrowColumn, dimension: int):
+        self.values = unpack_vectors(vectors, dimension)
+        self.lengths = np.sqrt(np.einsum("ij,ij->i", self.values, self.values, dtype=np.float64))
+        self.non_zero = self.lengths > 0
+        divisors = np.where(self.non_zero, self.lengths, 1)[:, None]
+        self._rough = np.divide(self.values, divisors, out=np.empty_like(self.values))
 
+    def rough(self, rows: np.ndarray) -> np.ndarray:
+        return self._rough[rows]
 
-def _kth_highest(scores: np.ndarray, k: int) -> np.ndarray:
-    return np.partition(scores, -k, axis=1)[:, -k, None]
+    def exact(self, rows: np.ndarray) -> np.ndarray:
+        return unit_rows(self.values[rows])
 
 
 class CosineTile:
-    """The targets of a tile (`target_id`, `block`, `embedding`), ready to be searched."""
+    """The targets of a tile (`target_id`, `block`, `vector`), ready to be searched."""
 
     def __init__(self, targets: pa.Table, dimension: int):
         targets = targets.sort_by("target_id")
         self.dimension = dimension
         self.ids = targets["target_id"].combine_chunks()
-        self.units = unit_rows(to_matrix(targets["embedding"], dimension))
-        non_zero = np.flatnonzero(self.units.any(axis=1))
-        self.blocks = rows_by_block(targets["block"].take(non_zero), non_zero)
+        self.targets = _Directions(targets["vector"], dimension)
+        searchable = np.flatnonzero(self.targets.non_zero)
+        self.blocks = rows_by_block(targets["block"].take(searchable), searchable)
+        # The most that a rough score can be off, in millionths.
+        self.error = 2 + int((dimension + 4) * 2**-24 * _MILLION)
 
     def nearest(self, queries: pa.Table) -> Iterator[pa.RecordBatch]:
         """Each query's `k` best targets, ties going to the lower id."""
         wanted = np.minimum(queries["k"].to_numpy(), len(self.ids))
         for k in np.unique(wanted[wanted > 0]).tolist():
-            rows = np.flatnonzero(wanted == k)
-            step = max(16 * _SCORES_PER_STEP // k, 1)
-            for start in range(0, len(rows), step):
-                yield self._nearest(queries.take(rows[start : start + step]), k)
+            for rows in runs_of(np.flatnonzero(wanted == k), _PLACES_PER_BATCH // k):
+                yield self._nearest(queries.take(rows), k)
 
     def at_least(self, queries: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
         """Every pair whose score reaches `threshold`."""
-        for rows, columns, scores in self._contenders(queries, lambda _: threshold):
-            row, column = np.nonzero(scores / MILLION >= threshold)
-            yield self._hits(queries, rows[row], columns[column], scores[row, column])
+        own = _Directions(queries["vector"], self.dimension)
+        for rows, columns, cosines in self._cosines(queries, own, own.non_zero, _Directions.rough):
+            row, column = np.nonzero(cosines >= threshold - self.error / _MILLION)
+            if len(row):
+                scores = self._scores(own, rows[row], columns[column])
+                hits = self._hits(queries, rows[row], columns[column], scores)
+                yield hits.filter(scores / _MILLION >= threshold)
 
     def _nearest(self, queries: pa.Table, k: int) -> pa.RecordBatch:
-        # Score and target share one number whose order is the ranking.
-        n_targets = len(self.ids)
-        best = np.full((len(queries), k), _UNFILLED)
+        own = _Directions(queries["vector"], self.dimension)
+        rough = self._cosines(queries, own, own.non_zero, _Directions.rough)
+        best = self._best_entries(rough, len(queries), k + _SPARE_PLACES)
+
+        # If even the last spare place is close to the cut, a better target may have been left out.
+        scores, columns = self._split(best)
+        filled = best != _UNFILLED
+        unsure = filled[:, -1] & (scores[:, k - 1] - scores[:, -1] <= 2 * self.error)
+        rows, columns = np.nonzero(filled)[0], columns[filled]
+        best[filled] = self._entries(self._scores(own, rows, columns), columns)
+        best = np.sort(best, axis=1)[:, : -k - 1 : -1]
+        if unsure.any():
+            exact = self._cosines(queries, own, unsure, _Directions.exact)
+            best[unsure] = self._best_entries(exact, len(queries), k)[unsure]
 
-        def floor_of(rough: np.ndarray) -> np.ndarray:
-            return _kth_highest(rough, min(k, rough.shape[1]))
-
-        for rows, columns, scores in self._contenders(queries, floor_of):
-            entries = np.hstack([best[rows], scores * n_targets + (n_targets - 1 - columns)])
-            best[rows] = np.partition(entries, -k, axis=1)[:, -k:]
-
-        best = np.sort(best, axis=1)[:, ::-1]
         rows, places = np.nonzero(best != _UNFILLED)
-        scores, from_end = np.divmod(best[rows, places], n_targets)
-        hits = self._hits(queries, rows, n_targets - 1 - from_end, scores)
-        ranked = hits.append_column("hit_rank", pa.array(places + 1, pa.int32()))
-        return ranked.append_column("k", queries["k"].take(rows).combine_chunks())
+        scores, columns = self._split(best[rows, places])
+        return (
+            self._hits(queries, rows, columns, scores)
+            .append_column("hit_rank", pa.array(places + 1, pa.int32()))
+            .append_column("k", queries["k"].take(rows).combine_chunks())
+        )
 
-    def _contenders(
-        self, queries: pa.Table, floor_of: Callable[[np.ndarray], np.ndarray | float]
+    def _cosines(
+        self, queries: pa.Table, own: _Directions, chosen: np.ndarray, precision: Callable
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Query rows, target rows and their scores, covering every pair that reaches the floor."""
-        units = unit_rows(to_matrix(queries["embedding"], self.dimension))
-        non_zero = units.any(axis=1)
+        """Query rows, target rows and their cosines, over the blocks of the `chosen` queries."""
         for query_rows, target_rows in meetings(queries, self.blocks):
-            query_rows = query_rows[non_zero[query_rows]]
-            block = self.units[target_rows]
-            screened = len(block) > _SCREEN_ABOVE
-            rough_block = block.T.astype(np.float32) if screened else None
-            step = _SCREENED_QUERIES if screened else _SCORES_PER_STEP // max(len(block), 256)
-            for start in range(0, len(query_rows), step):
-                rows = query_rows[start : start + step]
-                chunk, kept = units[rows], slice(None)
-                if screened:
-                    rough = chunk.astype(np.float32) @ rough_block
-                    kept = (rough >= floor_of(rough) - _SCREEN_MARGIN).any(axis=0)
-                yield rows, target_rows[kept], millionths(chunk @ block[kept].T)
+            for rows in runs_of(query_rows[chosen[query_rows]], _QUERIES_PER_STEP):
+                directions = precision(own, rows)
+                for columns in runs_of(target_rows, _TARGETS_PER_STEP):
+                    yield rows, columns, directions @ precision(self.targets, columns).T
+
+    def _best_entries(self, steps: Iterator[tuple], n_queries: int, places: int) -> np.ndarray:
+        """Each query's highest entries, best first."""
+        best = np.full((n_queries, places), _UNFILLED)
+        to_beat = np.full(n_queries, -np.inf)
+        for rows, columns, cosines in steps:
+            improving = cosines.max(axis=1) >= to_beat[rows]
+            rows = rows[improving]
+            entries = self._entries(_millionths(cosines[improving]), columns)
+            entries = np.concatenate([best[rows], entries], axis=1)
+            entries.partition(-places, axis=1)
+            best[rows] = entries[:, -places:]
+            to_beat[rows] = (entries[:, -places] // len(self.ids) - 1) / _MILLION
+        return np.sort(best, axis=1)[:, ::-1]
+
+    def _entries(self, scores: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Score and target as one number whose order is the ranking."""
+        return scores * len(self.ids) + (len(self.ids) - 1 - columns)
+
+    def _split(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scores, from_end = np.divmod(entries, len(self.ids))
+        return scores, len(self.ids) - 1 - from_end
+
+    def _scores(self, own: _Directions, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The exact scores of the pairs (`rows[i]`, `columns[i]`)."""
+        products = np.empty(len(rows))
+        for at in runs_of(np.arange(len(rows)), _TARGETS_PER_STEP):
+            left, right = own.values[rows[at]], self.targets.values[columns[at]]
+            products[at] = np.einsum("ij,ij->i", left, right, dtype=np.float64)
+        return _millionths(products / (own.lengths[rows] * self.targets.lengths[columns]))
 
     def _hits(
         self, queries: pa.Table, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray
@@ -103,6 +145,6 @@ class CosineTile:
             {
                 "record_id": queries["query_id"].take(rows).combine_chunks(),
                 "master_id": self.ids.take(columns),
-                "score": scores / MILLION,
+                "score": scores / _MILLION,
             }
         )

@@ -12,7 +12,7 @@ from namesake.functions.csv import clean_name
 from namesake.functions.text import content_of, fingerprint
 from namesake.operators.keys import require_distinct_names
 from namesake.operators.skew import lookup
-from namesake.runtime import pin_if_large, spread
+from namesake.runtime import pin, spread
 
 
 def clean_column_names(frame: DataFrame) -> DataFrame:
@@ -60,5 +60,5 @@ def once_per_distinct(
     """
     keyed = spread(frame).withColumn("_print", fingerprint(document))
     distinct = keyed.select(F.col("_print").alias("id"), f"{document}.*").dropDuplicates(["id"])
-    outcome = work(pin_if_large(distinct)).withColumnRenamed("record_id", "_print")
+    outcome = work(pin(distinct)).withColumnRenamed("record_id", "_print")
     return lookup(keyed.drop(document), outcome, ["_print"], how).drop("_print")

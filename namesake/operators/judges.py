@@ -84,7 +84,7 @@ class AgreementJudge:
         return f"agreement{sorted(self.renamed.items())}" if self.renamed else "agreement"
 
     def rate(self, pairs: DataFrame) -> DataFrame:
-        equal = F.array_join("equal_fields", ", ")
+        equal = F.col("equal_fields")
         reason = F.when(equal == "", "No attribute is equal.").otherwise(
             F.concat(F.lit("Equal: "), equal, F.lit("."))
         )

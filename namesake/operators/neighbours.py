@@ -1,6 +1,6 @@
 """Similarity joins by cosine.
 
-Both sides have an `id` and an `embedding`. If the masters have a `block`, a record is compared only
+Both sides have an `id` and a `vector`. If the masters have a `block`, a record is compared only
 with those in its `blocks`. Hits are (`record_id`, `master_id`, `score`), with the score rounded to
 six places. Zero vectors take no part.
 """
@@ -84,8 +84,8 @@ def _sides(records: DataFrame, masters: DataFrame, *extra: Column) -> tuple[Data
         records = records.withColumn("blocks", F.array(F.lit(0)))
         masters = masters.withColumn("block", F.lit(0))
     return (
-        records.select(F.col("id").alias("query_id"), "blocks", "embedding", *extra),
-        masters.select(F.col("id").alias("target_id"), "block", "embedding"),
+        records.select(F.col("id").alias("query_id"), "blocks", "vector", *extra),
+        masters.select(F.col("id").alias("target_id"), "block", "vector"),
     )
 
 

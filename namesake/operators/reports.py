@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from namesake.functions.text import comparable
 from namesake.functions.times import utc_date
-from namesake.functions.vectors import vector_problem
+from namesake.functions.vectors import embedding_problem
 from namesake.operators.candidates import PAIR, rank_candidates
 from namesake.operators.skew import lookup
 
@@ -39,7 +39,7 @@ def profile_attributes(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
 def vector_coverage(master: DataFrame, vectors: DataFrame, dimension: int) -> DataFrame:
     """The master rows without a usable vector, and the vectors without a master, with the `problem`."""
     checked = vectors.select(
-        "id", F.struct(vector_problem(F.col("embedding"), dimension).alias("flaw")).alias("_vector")
+        "id", F.struct(embedding_problem(F.col("embedding"), dimension).alias("flaw")).alias("_vector")
     )
     problem = (
         F.when(F.isnull("_in_master"), "orphan")

@@ -23,6 +23,7 @@ Comparer = Callable[[pa.Table], Callable[[pa.Table], Iterator[pa.RecordBatch]]]
 
 # Blocks are hashed into at most this many groups, which bounds the broadcast table of group sizes.
 _MAX_GROUPS = 1 << 18
+_QUERIES_PER_CALL = 1 << 14
 
 
 def compare_in_blocks(
@@ -84,63 +85,77 @@ def _compare_in_tiles(
     def group_of(block: Column) -> Column:
         return F.pmod(F.xxhash64(block), n_groups)
 
-    def pieces(side: str) -> Column:
-        return F.ceil(F.count_if(F.col("side") == side) / tile_rows)
-
     def one_of(count: str, key: str) -> Column:
         return F.pmod(F.hash(key), F.col(count))
 
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    query, target = F.struct(*queries.columns), F.struct(*targets.columns)
+    spark = queries.sparkSession
+    query_columns, target_columns = queries.columns, targets.columns
     queries = queries.withColumn(
         "group", F.explode(F.array_distinct(F.transform("blocks", group_of)))
     ).withColumn("blocks", F.filter("blocks", lambda block: group_of(block) == F.col("group")))
     targets = targets.withColumn("group", group_of(F.col("block")))
+    grids, n_tiles = _plan_grids(queries, targets, tile_rows)
 
-    grids = (
-        queries.select("group", F.lit("query").alias("side"))
-        .unionByName(targets.select("group", F.lit("target").alias("side")))
-        .groupBy("group")
-        .agg(pieces("query").alias("slices"), pieces("target").alias("shards"))
-        .where((F.col("slices") > 0) & (F.col("shards") > 0))
-    )
-    grids = F.broadcast(queries.sparkSession.createDataFrame(grids.toArrow()))
-    placed_queries = queries.join(grids, "group").select(
-        "group",
-        "shards",
-        one_of("slices", "query_id").alias("slice"),
-        each_of("shards").alias("shard"),
-        query.alias("query"),
-    )
-    placed_targets = targets.join(grids, "group").select(
-        "group",
-        "shards",
-        each_of("slices").alias("slice"),
-        one_of("shards", "target_id").alias("shard"),
-        target.alias("target"),
-    )
+    def placed(rows: DataFrame, in_slice: Column, in_shard: Column) -> DataFrame:
+        tile = F.col("first_tile") + F.col("slice") * F.col("shards") + F.col("shard")
+        return (
+            rows.join(F.broadcast(grids), "group")
+            .select("*", in_slice.alias("slice"), in_shard.alias("shard"))
+            .select(tile.alias("tile"), *rows.drop("group").columns)
+        )
 
     def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
-        own_queries, own_targets = tile["query"].drop_null(), tile["target"].drop_null()
-        if len(own_queries) and len(own_targets):
-            compare = comparer(pa.Table.from_struct_array(own_targets))
-            yield from compare(pa.Table.from_struct_array(own_queries))
-
-    # A grid's tiles are dealt out in turn, since hashing so few would pile some onto one task.
-    n_tasks = 4 * parallelism(queries.sparkSession)
-    turn = F.hash("group") + F.col("slice") * F.col("shards") + F.col("shard")
+        compare = comparer(tile.select(target_columns).filter(tile["target_id"].is_valid()))
+        own_queries = tile.select(query_columns).filter(tile["query_id"].is_valid())
+        for start in range(0, len(own_queries), _QUERIES_PER_CALL):
+            yield from compare(own_queries.slice(start, _QUERIES_PER_CALL).combine_chunks())
+
+    # Targets get an empty list, because Arrow is slow to write long runs of null ones.
+    targets = targets.withColumn("blocks", F.array())
+    rows = placed(queries, one_of("slices", "query_id"), each_of("shards")).unionByName(
+        placed(targets, each_of("slices"), one_of("shards", "target_id")), allowMissingColumns=True
+    )
+    # Tiles are dealt out in turn, since hashing so few would pile several onto one task.
+    n_tasks = min(max(n_tiles, 1), 8 * parallelism(spark))
     return (
-        placed_queries.unionByName(placed_targets, allowMissingColumns=True)
-        .withColumn("task", F.pmod(turn, n_tasks).cast("int"))
+        rows.withColumn("task", (F.col("tile") % n_tasks).cast("int"))
         .repartitionById(n_tasks, "task")
-        .groupBy("task", "group", "slice", "shard")
+        .groupBy("task", "tile")
         .applyInArrow(compare_tile, schema)
     )
 
 
+def _plan_grids(queries: DataFrame, targets: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
+    """Per group with rows on both sides: `slices`, `shards` and `first_tile`. Also the tile count."""
+    spark = queries.sparkSession
+    sizes = (
+        queries.select("group", F.lit(1).alias("queries"))
+        .unionByName(targets.select("group", F.lit(1).alias("targets")), allowMissingColumns=True)
+        .groupBy("group")
+        .agg(F.sum("queries"), F.sum("targets"))
+        .toArrow()
+        .drop_null()
+    )
+    groups, n_queries, n_targets = (column.to_numpy() for column in sizes.columns)
+    shards = -(-n_targets // tile_rows)
+    # Slices get thinner, down to a point, where whole ones would leave cores idle.
+    fair_share = math.ceil(n_queries @ shards.astype(float) / (2 * parallelism(spark)))
+    slices = -(-n_queries // np.clip(fair_share, math.ceil(tile_rows / 16), tile_rows))
+    tiles = slices * shards
+    grids = {"group": groups, "slices": slices, "shards": shards, "first_tile": tiles.cumsum() - tiles}
+    return spark.createDataFrame(pa.table(grids)), int(tiles.sum())
+
+
+def runs_of(rows: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """Inside a task: `rows` in consecutive runs of at most `length`, and at least one."""
+    length = max(length, 1)
+    return (rows[start : start + length] for start in range(0, len(rows), length))
+
+
 def rows_by_block(blocks: ArrowColumn, rows: np.ndarray) -> dict[object, np.ndarray]:
     """Inside a task: for each block, the `rows` that are listed beside it, in order."""
     table = pa.table({"block": blocks, "row": rows}).drop_null()

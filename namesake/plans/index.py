@@ -70,7 +70,7 @@ class VectorIndex:
         index also clusters the vectors into cells, most of which a search can then skip.
         """
         attributes = list(attributes or (name for name in master.columns if name not in (key, text)))
-        require_distinct_names([*master.drop(text).columns, *VECTOR_COLUMNS])
+        require_distinct_names([*master.columns, *VECTOR_COLUMNS])
         entries = changes.untouched_by_feed(self._embedded(master, text))
         layout = {"key": key, "text": text, "attributes": attributes, "approximate": approximate}
         self._replace(entries, layout | properties)
@@ -114,7 +114,7 @@ class VectorIndex:
         """Embed every row again with another model, and return the index as that model uses it."""
         current = self.open()
         successor = VectorIndex(self.spark, self.path, embedder)
-        rows = current.stored.drop(*(name for name in VECTOR_COLUMNS if name != current.text))
+        rows = current.stored.drop(*VECTOR_COLUMNS)
         entries = successor._embedded(rows.where(~F.col(changes.DELETED)), current.text)
         entries = entries.unionByName(rows.where(changes.DELETED), allowMissingColumns=True)
         successor._replace(entries, current.version.properties)
@@ -139,7 +139,7 @@ class VectorIndex:
         known = pin(lookup(stored, texts.select("_text"), ["_text"], "left_semi").dropDuplicates(["_text"]))
         new = self._embedded(texts.join(known, "_text", "left_anti"), text)
         if current.centres:
-            new = new.withColumn(CELL, current.centres.cell_of("embedding"))
+            new = new.withColumn(CELL, current.centres.cell_of("vector"))
         vectors = known.unionByName(new.select(*known.columns))
         return lookup(rows.drop(*VECTOR_COLUMNS), vectors, ["_text"]).drop("_text")
 
@@ -157,9 +157,9 @@ class VectorIndex:
             properties["centres_version"] = stored_centres.latest().number
             # Sorted files let a search for few cells skip the rest by their statistics.
             entries = (
-                live.withColumn(CELL, centres.cell_of("embedding"))
+                live.withColumn(CELL, centres.cell_of("vector"))
                 .unionByName(entries.where(changes.DELETED))
                 .hint("rebalance", CELL)
                 .sortWithinPartitions(CELL)
             )
-        VersionedTable(self.spark, self.path).replace(entries, **properties)
+        VersionedTable(self.spark, self.path, [properties["key"]]).replace(entries, **properties)

@@ -23,7 +23,7 @@ EXACT = sys.maxsize
 # Stored beside each vector: its cell, and the number of the index version that embedded it.
 CELL = "_cell"
 EMBEDDED_IN = "_embedded_in"
-VECTOR_COLUMNS = ("embedding", CELL, EMBEDDED_IN)
+VECTOR_COLUMNS = ("vector", CELL, EMBEDDED_IN)
 
 
 def default_probes(n_cells: int) -> int:
@@ -125,7 +125,7 @@ class IndexReader:
         ).where((F.col("k") >= 1) & F.isnotnull("query_text"))
         targets = self.entries().select(
             F.col(self.key).alias("id"),
-            "embedding",
+            "vector",
             F.explode(F.array_compact(F.array(F.lit(""), value))).alias("block"),
         )
         most = queries.agg(F.max("k")).first()[0] or 1
@@ -143,7 +143,7 @@ class IndexReader:
 
         Equal vectors share a cell, so those pairs are found at any effort.
         """
-        queries = spread(self.entries().select(F.col(self.key).alias("id"), "embedding"))
+        queries = spread(self.entries().select(F.col(self.key).alias("id"), "vector"))
         pairs = similar_pairs(*self._routed(queries, n_probe), self.embedder.dimension, threshold)
         ordered = pairs.where(F.col("record_id") < F.col("master_id"))
         return ordered.toDF("id_a", "id_b", "similarity_score")
@@ -160,7 +160,7 @@ class IndexReader:
         if n_probe is not None and n_probe < 1:
             raise ValueError("n_probe must be at least 1.")
         targets = self.entries().select(
-            F.col(self.key).alias("id"), "embedding", F.col(CELL).alias("block")
+            F.col(self.key).alias("id"), "vector", F.col(CELL).alias("block")
         )
         if n_probe == EXACT or self.centres is None:
             return queries, targets.drop("block")
@@ -168,5 +168,5 @@ class IndexReader:
         n_probe = n_probe or default_probes(len(cells))
         if n_probe >= len(cells):
             return queries, targets.drop("block")
-        probed = self.centres.nearest_cells("embedding", n_probe, among=cells).alias("blocks")
-        return pin_if_large(queries.select("id", "embedding", probed)), targets
+        probed = self.centres.nearest_cells("vector", n_probe, among=cells).alias("blocks")
+        return pin_if_large(queries.select("id", "vector", probed)), targets

@@ -26,7 +26,7 @@ class Limit(NamedTuple):
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Limit("spark.namesake.hotKeyRows", 100_000)
 # Bytes of each side that one task of a similarity join holds, or that it may broadcast.
-TILE_BYTES = Limit("spark.namesake.tileBytes", 32 << 20)
+TILE_BYTES = Limit("spark.namesake.tileBytes", 128 << 20)
 # An iterative graph job finishes in one task once this few edges are left.
 FINISH_EDGES = Limit("spark.namesake.finishEdges", 500_000)
 

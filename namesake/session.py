@@ -18,6 +18,11 @@ _SETTINGS = {
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Any other session works too. The master and resources come from `settings` or `spark-submit`."""
+    """The running session if there is one, or else a new one. Any other session works too.
+
+    The master and resources come from `settings` or from `spark-submit`.
+    """
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("namesake")
     return builder.config(map=_SETTINGS | (settings or {})).getOrCreate()

@@ -37,7 +37,7 @@ class Version:
 
 
 class VersionedTable:
-    """A table in the folder `path`. `key` is needed only for `upsert`.
+    """A table in the folder `path`. Only one with a `key` can be upserted or read by change.
 
     Keyword arguments of the writing methods become properties that are published together with the
     rows, which is how jobs record their progress.
@@ -81,7 +81,8 @@ class VersionedTable:
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **properties) -> None:
         """Make `rows` the whole table. A partitioned table can only be replaced again."""
         number = self.latest().number + 1
-        rows = rows.withColumn(_WRITTEN_IN, F.lit(number))
+        if self.key:
+            rows = rows.withColumn(_WRITTEN_IN, F.lit(number))
         version = Version(number, number, rows.schema.toNullable().jsonValue())
         self._publish(version, "base", rows, properties, partition_by)
 
