@@ -26,7 +26,7 @@ def split_fields(line: Column) -> Column:
 
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+        return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
     fields = F.when(~line.contains('"'), F.split(line, ",")).when(
         _is(line, f"{_FIELD}(?:,{_FIELD})*+"),

@@ -37,6 +37,7 @@ def typed_field(parsed: Column, name: str, data_type: str) -> Column:
         return F.when(kind.rlike(_NUMBER_KINDS), get("double"))
     if data_type == "bigint":
         is_whole_double = (kind == "DOUBLE") & (get("double") % 1 == 0)
-        digits = F.when(is_whole_double, get("decimal(38,0)").cast("string")).otherwise(get("string"))
+        written_out = get("decimal(38,0)").cast("string")
+        digits = F.when(is_whole_double, written_out).otherwise(get("string"))
         return F.regexp_extract(digits, r"\A(-?[0-9]+)(?:\.0+)?\z", 1).try_cast("bigint")
     raise ValueError(f"A reply field can't be of type {data_type}.")

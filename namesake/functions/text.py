@@ -28,7 +28,8 @@ def as_json(value: Column | str) -> Column:
 
 def fingerprint(*values: Column | str) -> Column:
     """32 bytes that are equal exactly where the values are, to shuffle in place of long texts."""
-    return F.unhex(F.sha2(as_json(F.struct(*values)), 256))
+    # Declaring it non-null stops a join from computing it once more, in a null filter at the scan.
+    return F.coalesce(F.unhex(F.sha2(as_json(F.struct(*values)), 256)), F.lit(b""))
 
 
 def non_blank(value: Column | str) -> Column:

@@ -54,7 +54,8 @@ def embed_with_hosted_model(
 
 def build_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Embed every master row into a stored index, and describe each stored vector."""
-    entries = Inputs(spark, data_dir, work_dir).master_index().open().entries()
+    inputs = Inputs(spark, data_dir, work_dir)
+    entries = inputs.index_of().build(inputs.with_content("master_records")).open().entries()
     return described(entries).select("id", "content", "sq_norm", "n_buckets", "top_bucket")
 
 
@@ -62,7 +63,7 @@ def sync_index(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """Bring a stored index up to date from the change feed, embedding only unknown texts."""
     inputs = Inputs(spark, data_dir, work_dir)
     index = inputs.master_index()
-    before = index.open().entries().select("id", F.col("content").alias("old_content"))
+    before = inputs.masters().select("id", F.col("content").alias("old_content"))
     index.sync(inputs.table("master_changes"))
     entries = described(index.open().entries()).join(before, "id", "left")
     text_changed = (~F.equal_null("content", "old_content")).alias("text_changed")
@@ -75,7 +76,7 @@ def provision_index(spark: SparkSession, data_dir: str, work_dir: str | None = N
     The first call finds no index and builds it; the second syncs it from the table's change feed.
     """
     inputs = Inputs(spark, data_dir, work_dir)
-    master, index = inputs.master_table(), VectorIndex(spark, inputs.folder("index"))
+    master, index = inputs.master_table(), VectorIndex(spark, inputs.folder("indexes/master"))
     index.provision(master)
     master.merge_changes(inputs.table("master_changes"))
     index.provision(master)
@@ -92,9 +93,9 @@ def provision_index(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def reload_master(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Replace the master from new files under a standing index, reusing the vectors of known texts."""
+    """Replace the master from new files under a standing index, keeping known texts' vectors."""
     inputs = Inputs(spark, data_dir, work_dir)
-    master, index = inputs.master_table(), VectorIndex(spark, inputs.folder("index"))
+    master, index = inputs.master_table(), VectorIndex(spark, inputs.folder("indexes/master"))
     index.provision(master)
     master.load(inputs.master_lines(), ATTRIBUTES)
     index.provision(master)
@@ -111,7 +112,9 @@ def switch_embedder(
     embedder: Embedder = _WIDER_EMBEDDER,
 ) -> DataFrame:
     """Move a standing index to another embedder, without ever mixing vectors of the two."""
-    index = Inputs(spark, data_dir, work_dir).master_index()
+    inputs = Inputs(spark, data_dir, work_dir)
+    index = VectorIndex(spark, inputs.folder("indexes/switched"))
+    index.build(inputs.with_content("master_records"))
     old = described(index.open().entries()).select("id", F.col("sq_norm").alias("old_sq_norm"))
     migrated = index.migrate(embedder).open().entries()
     new = described(migrated, embedder).select("id", "dimension", "sq_norm", "n_buckets")
@@ -119,7 +122,7 @@ def switch_embedder(
 
 
 def audit_vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the masters that the delivered vectors can't return, and vectors that lost their master."""
+    """Find the masters that lack a usable delivered vector, and the vectors that lack a master."""
     inputs = Inputs(spark, data_dir)
     problems = vector_coverage(
         inputs.table("master_records"), inputs.table("master_vectors"), DENSE_DIMENSION

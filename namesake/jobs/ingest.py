@@ -93,9 +93,10 @@ def write_master(
 def append_master(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append newly delivered, keyless rows to the master table under fresh keys."""
     inputs = Inputs(spark, data_dir, work_dir)
-    master = inputs.master_table(carrying=LINE_KEY)
+    master = inputs.master_table()
+    was_stored = F.col("id") <= master.highest_key
     master.append(inputs.master_lines())
-    previous_id = F.when(F.isnull("file_id"), F.col("id")).alias("previous_id")
+    previous_id = F.when(was_stored, F.col("id")).alias("previous_id")
     return master.read().select("id", previous_id, *LINE_KEY, "content")
 
 

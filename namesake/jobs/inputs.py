@@ -1,7 +1,5 @@
 """The views of a data folder that many jobs start from."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,21 +100,30 @@ class Inputs:
         """Each record's outside candidate with the highest field agreement."""
         return best_match(self.rated())
 
-    def master_table(self, carrying: Sequence[str] = ()) -> MasterTable:
-        """The stored master table. On first use it is filled from the master records.
-
-        `carrying` names extra bigint columns that tell where later rows came from.
-        """
+    def master_table(self) -> MasterTable:
+        """The stored master table. On first use it is filled from the master records."""
         master = MasterTable(self.spark, self.folder("master"))
         if not master.storage.exists():
-            origins = {name: F.lit(None).cast("bigint") for name in carrying}
-            master.replace(self.table("master_records").withColumns(origins), ATTRIBUTES)
+            master.replace(self.table("master_records"))
         return master
 
-    def master_index(self, approximate: bool = False) -> VectorIndex:
-        """A newly stored index of the master records."""
-        index = VectorIndex(self.spark, self.folder("index"))
-        return index.build(self.with_content("master_records"), approximate=approximate)
+    def index_of(self, embedder: Embedder = DEFAULT_EMBEDDER) -> VectorIndex:
+        """Where that embedder's index lies, whether or not it has been built."""
+        return VectorIndex(self.spark, self.folder(f"indexes/{embedder.name}"), embedder)
+
+    def master_index(
+        self, approximate: bool = False, embedder: Embedder = DEFAULT_EMBEDDER
+    ) -> VectorIndex:
+        """The standing index. On first use it is built from the master records.
+
+        From then on only a sync or a rebuild changes its entries.
+        """
+        index = self.index_of(embedder)
+        if not index.exists():
+            index.build(self.with_content("master_records"), approximate=approximate)
+        if approximate and not index.version.properties["approximate"]:
+            index.recluster()
+        return index
 
     def master_delivery(self) -> Delivery:
         return Delivery(self.table("master_csv"), ATTRIBUTES)

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from namesake.functions.prompts import LISTWISE_TEMPLATE, PAIRWISE_TEMPLATE
 from namesake.jobs.inputs import Inputs
 from namesake.operators import judges, verdicts
-from namesake.operators.candidates import PAIR, rank_candidates
+from namesake.operators.candidates import PAIR, best_of_ranked, rank_candidates
 from namesake.operators.judges import DEFAULT_JUDGE, Judge
-from namesake.operators.skew import lookup
 from namesake.operators.verdicts import LISTWISE, PAIRWISE, VERDICT_FIELDS
 from namesake.sources.datasets import ATTRIBUTES
 
@@ -29,16 +28,15 @@ def judge_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_listwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick one of each record's candidates, weighing field agreement and search score together."""
     inputs = Inputs(spark, data_dir)
-    master_ids = inputs.masters().select(F.col("id").alias("master_id"))
-    known = lookup(inputs.candidates(), master_ids, ["master_id"], "left_semi")
-    counts = known.groupBy("record_id").agg(F.count("*").cast("int").alias("n_candidates"))
-    picks = DEFAULT_JUDGE.pick(inputs.pairs(rank_candidates(known))).join(counts, "record_id")
-    return picks.select(
-        "record_id",
+    candidates = inputs.candidates()
+    rated = DEFAULT_JUDGE.rate(inputs.pairs(candidates))
+    return best_of_ranked(
+        rank_candidates(rated.select(*PAIR, "score", "confidence_score", "reason"), candidates),
+        judges.combined_evidence(),
         "n_candidates",
-        F.col("matched_id").alias("document_id"),
+        F.col("master_id").alias("document_id"),
         "hit_rank",
-        "similarity_score",
+        F.col("score").alias("similarity_score"),
         "confidence_score",
         "reason",
     )
@@ -82,7 +80,8 @@ def attach_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the id that the chat model chose into the master's text, if it was a real candidate."""
     inputs = Inputs(spark, data_dir)
     calls = inputs.table("model_replies").where(F.col("judge_mode") == LISTWISE)
-    attached = verdicts.attach_match(inputs.verdicts(LISTWISE), inputs.candidates(), inputs.masters())
+    chosen = inputs.verdicts(LISTWISE)
+    attached = verdicts.attach_match(chosen, inputs.candidates(), inputs.masters())
     every_record = calls.select("record_id").distinct().join(attached, "record_id", "left")
     return every_record.select(
         "record_id", "matched_id", "source", "similarity_score", "confidence_score", "reason"

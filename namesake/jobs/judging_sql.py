@@ -55,7 +55,8 @@ FROM {sql.PARSED_REPLIES}
 """
 
 BEST_MATCH = f"""
-SELECT record_id, n_verdicts, master_id, hit_rank, score AS similarity_score, confidence_score, reason
+SELECT record_id, n_verdicts, master_id, hit_rank, score AS similarity_score, confidence_score,
+       reason
 FROM {sql.BEST_PAIRWISE_VERDICTS}
 """
 

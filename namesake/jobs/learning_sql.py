@@ -5,7 +5,8 @@ from namesake.jobs import sql_parts as sql
 # The isotonic fit at a level is the highest, over starts up to it, of the lowest mean to any end.
 CALIBRATE_CONFIDENCE = f"""
 WITH levels AS (
-    SELECT model_name, round(confidence_score::VARCHAR::DECIMAL(30, 20) * 100)::INT AS confidence_pct,
+    SELECT model_name,
+           round(confidence_score::VARCHAR::DECIMAL(30, 20) * 100)::INT AS confidence_pct,
            count(*) AS n_examples, count(*) FILTER (is_match) AS n_true
     FROM {sql.PARSED_REPLIES} JOIN {sql.LABELS} USING (record_id, master_id)
     WHERE judge_mode = 'pairwise' AND error IS NULL GROUP BY ALL),

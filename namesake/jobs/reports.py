@@ -21,7 +21,7 @@ def profile_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how search scores are spread at each rank, to choose the candidate count and cut-offs."""
+    """Show how search scores are spread at each rank, to choose list lengths and cut-offs."""
     return reports.score_quantiles(Inputs(spark, data_dir).candidates())
 
 

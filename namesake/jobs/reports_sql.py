@@ -63,7 +63,8 @@ ON id = master_id GROUP BY id
 
 SOURCE_MATCH_REPORT = f"""
 WITH daily AS (
-    SELECT source_id, (received_at AT TIME ZONE 'UTC')::DATE AS received_date, count(*) AS n_records,
+    SELECT source_id, (received_at AT TIME ZONE 'UTC')::DATE AS received_date,
+           count(*) AS n_records,
            count(*) FILTER (agreement >= 0.8) AS n_confident, avg(agreement) AS mean_confidence
     FROM incoming_records LEFT JOIN {sql.MATCHES} USING (record_id) GROUP BY ALL)
 SELECT today.*, sum(week.n_confident) / sum(week.n_records) AS rate_7d

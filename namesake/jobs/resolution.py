@@ -15,9 +15,9 @@ from namesake.operators.keys import assign_ids
 from namesake.operators.matches import triage
 from namesake.operators.verdicts import LISTWISE, PAIRWISE
 from namesake.plans import resolution
-from namesake.plans.index import VectorIndex
 from namesake.plans.pipeline import Pipeline
 from namesake.plans.results import BlockedMatches, ResumableRun
+from namesake.plans.search import EXACT
 from namesake.plans.settings import Settings
 from namesake.runtime import pin
 from namesake.sources import csv_files
@@ -31,9 +31,10 @@ _FROM_TO = {"content": "from_text", "source": "to_text"}
 def resolve_listwise(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, judge: Judge = DEFAULT_JUDGE
 ) -> DataFrame:
-    """Give every incoming record its best master, judging its three nearest in the index together."""
+    """Give every incoming record its best master, judging its three nearest together."""
     inputs = Inputs(spark, data_dir, work_dir)
-    resolved = resolution.resolve_from_index(inputs.incoming(), inputs.master_index(), judge=judge)
+    index = inputs.master_index()
+    resolved = resolution.resolve_from_index(inputs.incoming(), index, judge=judge, n_probe=EXACT)
     return _flattened(resolved, "record_id")
 
 
@@ -44,7 +45,7 @@ def resolve_listwise_approx(
     judge: Judge = DEFAULT_JUDGE,
     n_probe: int | None = None,
 ) -> DataFrame:
-    """Resolve listwise through the index's cells, where comparing with every master costs too much."""
+    """Resolve listwise through the index's cells, for a master too large to search exactly."""
     inputs = Inputs(spark, data_dir, work_dir)
     index = inputs.master_index(approximate=True)
     resolved = resolution.resolve_from_index(inputs.incoming(), index, judge=judge, n_probe=n_probe)
@@ -78,8 +79,7 @@ def resolve_with_hosted_models(
     `error` says why the chat model gave no usable verdict on a record.
     """
     inputs = Inputs(spark, data_dir, work_dir)
-    index = VectorIndex(spark, inputs.folder("index"), embedder)
-    index.build(inputs.with_content("master_records"), approximate=True)
+    index = inputs.master_index(approximate=True, embedder=embedder)
     resolved = resolution.resolve_from_index(inputs.incoming(), index, mode, ChatJudge(chat))
     return resolved.select("record_id", "content", "match_result.*")
 
@@ -90,7 +90,7 @@ def resolve_by_vectors(
     """Retrieve approximately by the ready-made embeddings, then judge on the attributes."""
     inputs = Inputs(spark, data_dir, work_dir)
     records, masters = inputs.records(), inputs.masters()
-    index = VectorIndex(spark, inputs.folder("index"), DENSE_VECTORS)
+    index = inputs.index_of(DENSE_VECTORS)
     known_masters = inputs.table("master_vectors").join(masters, "id", "left_semi")
     index.build(known_masters, text="embedding", approximate=True)
 
@@ -106,7 +106,8 @@ def resolve_csv_listwise(
     """Resolve incoming CSV files of any layout against the indexed master."""
     inputs = Inputs(spark, data_dir, work_dir)
     lines, index = inputs.incoming_lines(), inputs.master_index()
-    return _flattened(resolution.resolve_from_index(lines, index, judge=judge), *LINE_KEY)
+    resolved = resolution.resolve_from_index(lines, index, judge=judge, n_probe=EXACT)
+    return _flattened(resolved, *LINE_KEY)
 
 
 def resolve_csv_pairwise(
@@ -143,7 +144,7 @@ def ingest_index_resolve(
 def resolve_exact_first(
     spark: SparkSession, data_dir: str, judge: Judge = DEFAULT_JUDGE
 ) -> DataFrame:
-    """Settle the records that equal a master apart from case and punctuation, and judge the rest."""
+    """Settle the records that equal a master but for case and punctuation, and judge the rest."""
     inputs = Inputs(spark, data_dir)
     return resolution.resolve_exact_first(
         inputs.records(), inputs.masters(), inputs.candidates(), judge
@@ -153,9 +154,9 @@ def resolve_exact_first(
 def resume_resolution(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, judge: Judge = DEFAULT_JUDGE
 ) -> DataFrame:
-    """Finish a stopped listwise run: keep the verdicts already paid for, and judge only the rest."""
+    """Finish a stopped listwise run: keep the verdicts already paid for, and judge the rest."""
     inputs = Inputs(spark, data_dir, work_dir)
-    results = ResumableRun(spark, inputs.folder("results")).finish(
+    results = ResumableRun(spark, inputs.folder("resumed_results")).finish(
         inputs.records(), inputs.masters(), inputs.candidates(), inputs.verdicts(LISTWISE), judge
     )
     return results.select("record_id", "origin", "matched_id", "confidence_score")
@@ -164,7 +165,7 @@ def resume_resolution(
 def refresh_matches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """After the master changes, resolve only the affected records again and list what moved."""
     inputs = Inputs(spark, data_dir, work_dir)
-    stored = BlockedMatches(spark, inputs.folder("results"), by_postal_code())
+    stored = BlockedMatches(spark, inputs.folder("blocked_results"), by_postal_code())
     stored.resolve(inputs.records(), inputs.masters())
     feed = prepare_records(inputs.table("master_changes"), ATTRIBUTES)
     return stored.refresh(inputs.records(), inputs.masters(), feed)
@@ -180,15 +181,16 @@ def export_matches(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def triage_matches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Split the matches into accepted, to review and rejected, storing each kind in its own folder."""
+    """Split the matches into accepted, to review and rejected, with a folder for each kind."""
     inputs = Inputs(spark, data_dir, work_dir)
     table = VersionedTable(spark, inputs.folder("triage"))
-    table.replace(triage(inputs.table("incoming_records"), inputs.rated()), partition_by=["decision"])
+    decided = triage(inputs.table("incoming_records"), inputs.rated())
+    table.replace(decided, partition_by=["decision"])
     return table.read()
 
 
 def entity_clusters(spark: SparkSession, data_dir: str, min_score: float = 0.8) -> DataFrame:
-    """Link records and masters through strong pairs into clusters that likely stand for one firm."""
+    """Link records and masters through strong pairs into clusters that likely are one firm each."""
     return components.entity_clusters(Inputs(spark, data_dir).table("candidate_pairs"), min_score)
 
 

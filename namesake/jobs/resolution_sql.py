@@ -11,18 +11,21 @@ FROM {sql.RECORDS} AS r LEFT JOIN {sql.best_overall(_RATED_NEAREST)} ON id = rec
 """
 
 RESOLVE_PAIRWISE = f"""
-SELECT id AS record_id, r.content AS from_text, master_id AS matched_id, source AS to_text, {_SCORES}
+SELECT id AS record_id, r.content AS from_text, master_id AS matched_id, source AS to_text,
+       {_SCORES}
 FROM {sql.RECORDS} AS r LEFT JOIN {sql.most_agreeing(_RATED_NEAREST)} ON id = record_id
 """
 
-_LINES = f"(SELECT *, row_number() OVER (ORDER BY file_id, line_no) AS id FROM {sql.INCOMING_LINES})"
+_LINES = f"""(
+    SELECT *, row_number() OVER (ORDER BY file_id, line_no) AS id FROM {sql.INCOMING_LINES})"""
 _NAMED_FIELDS = f"[line.fields[list_position(lowered, name)] FOR name IN {list(sql.NAMES)}]"
 _WHOLE_TEXT = f"[if(list_has_any(lowered, {list(sql.NAMES)}), NULL, line.content)]"
 
 
 def _rated_lines(masters: str) -> str:
     pairs = f"""(
-        SELECT hit.*, m.content AS source, {sql.comparable(f"{_NAMED_FIELDS} || {_WHOLE_TEXT}")} AS own,
+        SELECT hit.*, m.content AS source,
+               {sql.comparable(f"{_NAMED_FIELDS} || {_WHOLE_TEXT}")} AS own,
                m.fields || {sql.comparable("[m.content]")} AS other
         FROM {sql.nearest_texts(_LINES, masters)} AS hit
         JOIN {_LINES} AS line ON line.id = record_id JOIN {masters} AS m ON m.id = master_id)"""
@@ -72,8 +75,8 @@ LEFT JOIN {sql.MATCHES} USING (record_id)
 
 RESUME_RESOLUTION = f"""
 SELECT record_id,
-    CASE WHEN call_id IS NOT NULL THEN 'kept' WHEN master_id IS NOT NULL THEN 'judged' ELSE 'none' END
-        AS origin,
+    CASE WHEN call_id IS NOT NULL THEN 'kept' WHEN master_id IS NOT NULL THEN 'judged'
+         ELSE 'none' END AS origin,
     if(call_id IS NULL, master_id, chosen) AS matched_id,
     coalesce(verdict.confidence_score, agreement) AS confidence_score
 FROM incoming_records
@@ -118,7 +121,8 @@ FROM (SELECT record_id FROM incoming_records) LEFT JOIN leaders USING (record_id
 """
 
 ENTITY_CLUSTERS = """
-WITH RECURSIVE links AS (SELECT DISTINCT record_id, master_id FROM candidate_pairs WHERE score >= 0.8),
+WITH RECURSIVE links AS (
+    SELECT DISTINCT record_id, master_id FROM candidate_pairs WHERE score >= 0.8),
 steps AS MATERIALIZED (
     SELECT DISTINCT a.master_id AS a, b.master_id AS b FROM links a JOIN links b USING (record_id)),
 reach AS (

@@ -5,7 +5,8 @@ from namesake.jobs import sql_parts as sql
 _HIT = "record_id, hit_rank, master_id, score AS similarity_score"
 _ONE_QUERY = "(SELECT 0 AS id, 'Copper Lantern Freight' AS content)"
 _CITY = "nullif(lower(trim(city, ' ')), '') AS city"
-_REQUESTS = f"(SELECT request_id AS id, query_text AS content, num_results, {_CITY} FROM search_requests)"
+_REQUESTS = f"""(
+    SELECT request_id AS id, query_text AS content, num_results, {_CITY} FROM search_requests)"""
 _BY_CITY = f"(SELECT id, {sql.CONTENT} AS content, {_CITY} FROM master_records)"
 _SAME_CITY = "q.city IS NULL OR q.city = t.city"
 
@@ -54,7 +55,8 @@ WITH own AS (SELECT id AS record_id, {_WORD} FROM {sql.RECORDS}),
 other AS (SELECT id AS master_id, {_WORD} FROM {sql.MASTERS}),
 weights AS (
     SELECT word,
-           (1 + ln(((SELECT count(*) FROM master_records) + 1) / (count(master_id) + 1))) ^ 2 AS square
+           (1 + ln(((SELECT count(*) FROM master_records) + 1) / (count(master_id) + 1))) ^ 2
+               AS square
     FROM (FROM own UNION ALL BY NAME FROM other) GROUP BY word),
 own_lengths AS (SELECT record_id, sum(square) AS a FROM own JOIN weights USING (word) GROUP BY ALL),
 other_lengths AS (
@@ -65,7 +67,8 @@ shared AS (
     JOIN weights USING (word) GROUP BY ALL)
 SELECT record_id, master_id, coalesce({sql.rounded("dot / sqrt(a * b)")}, 0) AS rarity_score,
        row_number() OVER (
-           PARTITION BY record_id ORDER BY rarity_score DESC, score DESC, master_id)::INT AS new_rank
+           PARTITION BY record_id ORDER BY rarity_score DESC, score DESC, master_id
+       )::INT AS new_rank
 FROM {sql.KNOWN_CANDIDATES} LEFT JOIN shared USING (record_id, master_id)
 LEFT JOIN own_lengths USING (record_id) LEFT JOIN other_lengths USING (master_id)
 """

@@ -59,7 +59,8 @@ def ranked(candidates: str) -> str:
 def trigram_counts(texts: str, dimension: int = 256) -> str:
     """(`id`, `bucket`, `n`) for a relation of (`id`, `content`)."""
     return f"""(
-        SELECT id, (('0x' || left(md5(gram), 8))::BIGINT % {dimension})::INT AS bucket, count(*) AS n
+        SELECT id, (('0x' || left(md5(gram), 8))::BIGINT % {dimension})::INT AS bucket,
+               count(*) AS n
         FROM (
             SELECT id, unnest([substr(padded, i, 3) FOR i IN range(1, length(padded) - 1)]) AS gram
             FROM (
@@ -164,7 +165,7 @@ PARSED_REPLIES = rf"""(
            if(error IS NULL, why, NULL) AS reason
     FROM (
         SELECT *,
-            try_cast(regexp_extract(body ->> 'document_id', '^(-?[0-9]+)(\.0+)?$', 1) AS BIGINT) AS id,
+            try_cast(regexp_extract(body ->> 'document_id', '^(-?\d+)(\.0+)?$', 1) AS BIGINT) AS id,
             if(json_type(body -> 'similarity_score') IN {_NUMBER_KINDS},
                try_cast(body ->> 'similarity_score' AS DOUBLE), NULL) AS similarity,
             if(json_type(body -> 'confidence_score') IN {_NUMBER_KINDS},
@@ -177,7 +178,8 @@ PARSED_REPLIES = rf"""(
         FROM (SELECT DISTINCT *, try_cast(reply AS JSON) AS body FROM model_replies)))"""
 
 LISTWISE_VERDICTS = f"""(
-    SELECT * EXCLUDE (master_id) FROM {PARSED_REPLIES} WHERE judge_mode = 'listwise' AND error IS NULL
+    SELECT * EXCLUDE (master_id) FROM {PARSED_REPLIES}
+    WHERE judge_mode = 'listwise' AND error IS NULL
     QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY call_id) = 1)"""
 
 BEST_PAIRWISE_VERDICTS = f"""(
@@ -186,7 +188,8 @@ BEST_PAIRWISE_VERDICTS = f"""(
         FROM {PARSED_REPLIES} WHERE judge_mode = 'pairwise' AND error IS NULL
         QUALIFY row_number() OVER (PARTITION BY record_id, master_id ORDER BY call_id) = 1)
     JOIN {ranked(CANDIDATES)} USING (record_id, master_id)
-    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY confidence_score DESC, hit_rank) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY record_id ORDER BY confidence_score DESC, hit_rank) = 1)"""
 
 _CSV_FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 _CSV_FIELDS = f"""

@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 # Unmatched records with the same values here are taken for one firm.
 _FIRM_IDENTITY = ("company_name", "city")
+# Near duplicates lie in neighbouring cells, so a few probes find all but a fraction of a percent.
+_NEAR_DUPLICATE_PROBES = 16
 
 
 def table_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -33,7 +35,8 @@ def table_changes(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     log.info("Null and conflicting keys are listed in %s.", report.path)
 
     def without_problems(rows: DataFrame) -> DataFrame:
-        return lookup(rows.where(F.isnotnull("id")), report.read().select("id"), ["id"], "left_anti")
+        keyed = rows.where(F.isnotnull("id"))
+        return lookup(keyed, report.read().select("id"), ["id"], "left_anti")
 
     changed = changes.table_changes(
         without_problems(inputs.table("master_records")), without_problems(revision).distinct()
@@ -64,7 +67,8 @@ def upsert_master_revision(
     )
     given_id = F.when(F.isnull("outcome"), F.col("id")).otherwise(F.col("given_id"))
     rows = master.read().join(written, "id", "left")
-    return rows.select("id", given_id.alias("given_id"), "outcome", "content").fillna("kept", "outcome")
+    outcome = F.coalesce("outcome", F.lit("kept"))
+    return rows.select("id", given_id.alias("given_id"), outcome.alias("outcome"), "content")
 
 
 def master_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +82,7 @@ def master_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_unmatched(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add the firms that match no master well to the master table, once each."""
     inputs = Inputs(spark, data_dir, work_dir)
-    master = inputs.master_table(carrying=("record_id", "n_records"))
+    master = inputs.master_table()
     firms = unmatched_entities(
         inputs.table("incoming_records"), inputs.rated(), ATTRIBUTES, _FIRM_IDENTITY
     )
@@ -88,7 +92,7 @@ def promote_unmatched(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def enrich_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose values for the master's blank attributes from the records confidently matched to it."""
+    """Propose values for the master's blank attributes from its confidently matched records."""
     matches = Inputs(spark, data_dir).matches()
     confident = matches.where(F.col("confidence_score") >= DEFAULT_THRESHOLDS.confident)
     return propose_values(confident, ATTRIBUTES)
@@ -99,7 +103,7 @@ def master_near_duplicates(
     data_dir: str,
     work_dir: str | None = None,
     threshold: float = 0.9,
-    n_probe: int | None = None,
+    n_probe: int = _NEAR_DUPLICATE_PROBES,
 ) -> DataFrame:
     """Find the pairs of master rows so alike that they would compete for the same records."""
     index = Inputs(spark, data_dir, work_dir).master_index(approximate=True)

@@ -27,7 +27,8 @@ APPLY_MASTER_CHANGES = f"SELECT * FROM {sql.LIVE_MASTER}"
 UPSERT_MASTER_REVISION = f"""
 SELECT id, id AS given_id,
     CASE WHEN before IS NULL THEN 'inserted'
-         WHEN variants = 1 AND before IS DISTINCT FROM after THEN 'updated' ELSE 'kept' END AS outcome,
+         WHEN variants = 1 AND before IS DISTINCT FROM after THEN 'updated'
+         ELSE 'kept' END AS outcome,
     if(variants = 1, new_content, old_content) AS content
 FROM {_COMPARED_VERSIONS} WHERE before IS NOT NULL OR variants = 1
 UNION ALL

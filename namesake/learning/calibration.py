@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 from namesake.functions.scores import percent
 from namesake.operators.candidates import PAIR
 from namesake.operators.skew import lookup
+from namesake.runtime import pin_if_large
 
 
 def calibrate_confidence(calls: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per model and `confidence_pct` of valid pairwise `calls`: the `calibrated` share of true matches.
+    """The `calibrated` chance of a match, per model and `confidence_pct` of valid pairwise `calls`.
 
     The calls are counted in Spark, so each model's curve is fitted to at most 101 rows.
     """
+    stated = pin_if_large(calls.select(*PAIR, "model_name", "confidence_score"))
     counts = (
-        lookup(calls, labels, PAIR)
+        lookup(stated, labels, PAIR)
         .groupBy("model_name", percent(F.col("confidence_score")).alias("confidence_pct"))
         .agg(F.count("*").alias("n_examples"), F.count_if("is_match").alias("n_true"))
         .withColumn("calibrated", F.col("n_true") / F.col("n_examples"))

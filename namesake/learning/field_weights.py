@@ -26,7 +26,7 @@ def learn_field_weights(pairs: DataFrame, iterations: int = 20) -> DataFrame:
     fields = comparable_fields(pairs)
     names = fields.schema["own"].dataType.names
     if len(names) > _MAX_ATTRIBUTES:
-        raise ValueError(f"Weights can be learned for at most {_MAX_ATTRIBUTES} attributes at once.")
+        raise ValueError(f"Weights can be learned for at most {_MAX_ATTRIBUTES} attributes.")
     same = [F.col("own")[name] == F.col("other")[name] for name in names]
     outcomes = [F.when(it, _EQUAL).when(~it, _UNEQUAL).otherwise(_NOT_COMPARED) for it in same]
     tally = fields.groupBy(F.array(*outcomes).alias("pattern")).count().toArrow()

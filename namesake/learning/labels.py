@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from namesake.operators.candidates import PAIR
-from namesake.runtime import spread
+from namesake.runtime import pin_if_large, spread
 
+MAX_K = 10
 _HELD_OUT_ONE_IN = 5
 
 
 def current_labels(labels: DataFrame) -> DataFrame:
     """Each pair's latest `is_match`."""
     latest = F.max_by("is_match", "label_id").alias("is_match")
-    return spread(labels, *PAIR).groupBy(*PAIR).agg(latest)
+    return pin_if_large(spread(labels, *PAIR).groupBy(*PAIR).agg(latest))
 
 
 def is_held_out() -> Column:
@@ -20,7 +21,7 @@ def is_held_out() -> Column:
     return F.col("record_id") % _HELD_OUT_ONE_IN == 0
 
 
-def retrieval_recall(ranked: DataFrame, labels: DataFrame, max_k: int = 10) -> DataFrame:
+def retrieval_recall(ranked: DataFrame, labels: DataFrame, max_k: int = MAX_K) -> DataFrame:
     """For each `k`: how many records with a true master find one within a `hit_rank` of `k`."""
     first_hits = (
         labels.where("is_match")
@@ -43,7 +44,7 @@ def retrieval_recall(ranked: DataFrame, labels: DataFrame, max_k: int = 10) -> D
 
 
 def threshold_sweep(rated: DataFrame, step_pct: int = 5) -> DataFrame:
-    """Precision and recall of accepting the labelled pairs whose confidence reaches each threshold."""
+    """Precision and recall on the labelled pairs, at each threshold on their confidence."""
     reached_pct = F.floor(F.round(F.col("confidence_score") * 100, 8)).alias("reached_pct")
     accepted, is_match = F.col("reached_pct") >= F.col("threshold_pct"), F.col("is_match")
 

@@ -38,7 +38,7 @@ def _features(compared: DataFrame) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class LearnedJudge:
-    """A `Judge` whose confidence is the learned chance of a match. Scoring is a column expression."""
+    """A `Judge` whose confidence is the learned chance of a match."""
 
     weights: dict[str, float]
 
@@ -48,7 +48,7 @@ class LearnedJudge:
 
     @classmethod
     def train(cls, labelled: DataFrame) -> "LearnedJudge":
-        """Fit to paired documents with `is_match`. Without both labels it learns only the base rate."""
+        """Fit to paired documents with `is_match`. With one label, only the base rate is fitted."""
         compared = with_agreement(labelled)
         features = _features(compared)
         examples = pin(

@@ -1,16 +1,16 @@
 """Learning about words: which are rare enough to tell firms apart, and how senders shorten them."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from namesake.functions.scores import round_score
 from namesake.functions.text import words_of
 from namesake.operators.candidates import PAIR, pair_up, retrieval_order
 from namesake.operators.skew import lookup, rank_within
-from namesake.runtime import pin_if_large, spread
+from namesake.runtime import spread
 from namesake.sources.tables import VersionedTable
 
 
@@ -55,37 +55,38 @@ def learn_word_weights(masters: DataFrame, table: VersionedTable) -> None:
     """Store each master word's smoothed inverse document frequency as its `weight`."""
     n_masters = masters.count()
     weight = 1 + F.log((n_masters + 1) / (F.count("*") + 1))
-    weights = _words(masters).groupBy("word").agg(weight.alias("weight"))
+    weights = _words(spread(masters)).groupBy("word").agg(weight.alias("weight"))
     table.replace(weights, unseen_weight=1 + math.log(n_masters + 1))
 
 
 def rescore_by_rarity(
     candidates: DataFrame, records: DataFrame, masters: DataFrame, weights: VersionedTable
 ) -> DataFrame:
-    """Add `rarity_score`, the cosine of both sides' word weights, and the `new_rank` that it gives."""
+    """Add `rarity_score`, the cosine of both sides' word weights, and the `new_rank` it gives."""
+    records, masters = (spread(side.select("id", "content"), "id") for side in (records, masters))
     version = weights.latest()
     square = F.coalesce("weight", F.lit(version.properties["unseen_weight"])) ** 2
 
-    def weighted(documents: DataFrame) -> DataFrame:
-        words = lookup(_words(documents, F.explode_outer), weights.read(version), ["word"], "left")
-        term = F.when(F.isnotnull("word"), F.struct("word", square.alias("square")))
-        terms = F.map_from_entries(F.sort_array(F.collect_list(term)))
-        return pin_if_large(words.groupBy("id").agg(terms.alias("squares")))
+    def weighted_words(documents: DataFrame) -> GroupedData:
+        return lookup(_words(documents), weights.read(version), ["word"], "left").groupBy("id")
 
-    def total(squares: Column) -> Column:
-        return F.aggregate(squares, F.lit(0.0), lambda so_far, value: so_far + value)
+    # Shared words are master words, so only the masters need to carry their weights.
+    length = F.sqrt(F.sum(square)).alias("length")
+    terms = F.collect_list(F.struct("word", square.alias("square"))).alias("terms")
+    own = records.select("id", F.array_distinct(words_of("content")).alias("words")).join(
+        weighted_words(records).agg(length), "id", "left"
+    )
+    other = masters.select("id").join(weighted_words(masters).agg(length, terms), "id", "left")
 
-    own, other = F.col("squares"), F.col("master_squares")
-    shared = F.array_intersect(F.map_keys(own), F.map_keys(other))
-    lengths = F.sqrt(total(F.map_values(own)) * total(F.map_values(other)))
-    cosine = F.zeroifnull(F.try_divide(total(F.transform(shared, lambda word: own[word])), lengths))
-    scored = pair_up(candidates, weighted(records), weighted(masters)).select(
+    shared = F.filter("master_terms", lambda term: F.array_contains("words", term["word"]))
+    product = F.aggregate(shared, F.lit(0.0), lambda total, term: total + term["square"])
+    cosine = F.zeroifnull(product / (F.col("length") * F.col("master_length")))
+    scored = pair_up(candidates, own, other).select(
         *PAIR, "score", round_score(cosine).alias("rarity_score")
     )
     order = [F.desc("rarity_score"), *retrieval_order()]
-    return rank_within(pin_if_large(scored), ["record_id"], order, "new_rank")
+    return rank_within(scored, ["record_id"], order, "new_rank", keys_from=candidates)
 
 
-def _words(documents: DataFrame, explode: Callable[[Column], Column] = F.explode) -> DataFrame:
-    words = F.array_distinct(words_of("content"))
-    return spread(documents.select("id", "content"), "id").select("id", explode(words).alias("word"))
+def _words(documents: DataFrame) -> DataFrame:
+    return documents.select("id", F.explode(F.array_distinct(words_of("content"))).alias("word"))

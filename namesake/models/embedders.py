@@ -1,4 +1,4 @@
-"""Embedders: the built-in lexical one, a caller's hosted model, and vectors that come ready-made."""
+"""Embedders: the built-in lexical one, a caller's hosted model, and ready-made vectors."""
 
 import hashlib
 import itertools
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.arrays import character_grams, gram_text, pack_vectors, to_matrix
-from namesake.functions.text import fingerprint, plain_form
+from namesake.functions.text import plain_form
 from namesake.functions.vectors import embedding_problem
 from namesake.models.retries import Retries
 from namesake.operators.skew import lookup
@@ -108,10 +108,11 @@ class HostedEmbedder:
                     vectors[list(rows)] = request(client, [texts[row] for row in rows])
                 yield pack_vectors(vectors)
 
-        keyed = frame.withColumn("_sent_text", fingerprint(source))
-        texts = keyed.select("_sent_text", source).distinct().repartition(self.max_tasks, "_sent_text")
-        vector = call_embedder.asNondeterministic()(source).alias("vector")
-        return lookup(spread(keyed), pin(texts.select("_sent_text", vector)), ["_sent_text"]).drop("_sent_text")
+        # Inside a struct, a null text joins like any other.
+        keyed = frame.withColumn("_sent", F.struct(F.col(source).alias("text")))
+        texts = keyed.select("_sent").distinct().repartition(self.max_tasks, "_sent")
+        vectors = pin(texts.withColumn("vector", call_embedder.asNondeterministic()("_sent.text")))
+        return lookup(spread(keyed), vectors, ["_sent"]).drop("_sent")
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ _LONG_TEXT = 128
 
 
 def comparable_fields(pairs: DataFrame, renamed: Mapping[str, str] | None = None) -> DataFrame:
-    """Add the structs `own` and `other`: the attributes trimmed and in lower case, or null if blank.
+    """Add the structs `own` and `other`: the attributes trimmed and lower-cased, or null if blank.
 
     A master attribute is paired with the record's attribute of the same name, ignoring case, or of
     the name that `renamed` gives for it. If that pairs nothing, the two contents are the only pair.
@@ -53,14 +53,15 @@ def with_agreement(pairs: DataFrame, renamed: Mapping[str, str] | None = None) -
     """Add `agreement`: the mean similarity of the attributes that both sides fill, or 0 if none.
 
     Similarity is 1 minus the Levenshtein distance over the longer length. Also adds `similarities`
-    (a struct, null where not compared), `n_compared`, `n_equal` and the names of the `equal_fields`.
+    (a struct, null where not compared), `n_compared`, `n_equal` and the `equal_fields` by name.
     """
     fields = comparable_fields(pairs, renamed)
     names = fields.schema["own"].dataType.names
     sides = [(f"own.{quoted(name)}", f"other.{quoted(name)}") for name in names]
 
     any_is_long = " OR ".join(
-        f"least(octet_length({a}), octet_length({b})) > {_LONG_TEXT} AND {a} != {b}" for a, b in sides
+        f"least(octet_length({a}), octet_length({b})) > {_LONG_TEXT} AND {a} != {b}"
+        for a, b in sides
     )
     both_sides = ", ".join(f"array({a}, {b})" for a, b in sides)
     # Ordinary pairs send an empty array; Arrow is slow to write long runs of null ones.

@@ -4,7 +4,7 @@ import functools
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.operators.candidates import PAIR
@@ -13,6 +13,7 @@ from namesake.runtime import FINISH_EDGES, pin
 
 # A parallel pass that leaves more than this share of the pairs open has met a long chain.
 _STALLED_SHARE = 0.9
+_CUT_PLACE = 100
 
 
 def one_to_one(candidates: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def one_to_one(candidates: DataFrame) -> DataFrame:
     n_open, walk = open_pairs.count(), False
     kept = [open_pairs.limit(0)]
     while n_open:
-        chosen = _walk_strongest(open_pairs, bound) if walk else _mutual_firsts(open_pairs)
+        chosen = _walk_strongest(open_pairs, bound, n_open) if walk else _mutual_firsts(open_pairs)
         if walk and n_open <= bound:
             kept.append(chosen)
             break
@@ -38,7 +39,7 @@ def one_to_one(candidates: DataFrame) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, kept)
 
 
-def _strongest_first() -> list:
+def _strongest_first() -> list[Column | str]:
     return [F.desc("score"), *PAIR]
 
 
@@ -54,8 +55,8 @@ def _without_rivals(pairs: DataFrame, chosen: DataFrame) -> DataFrame:
     return remaining
 
 
-def _walk_strongest(pairs: DataFrame, n: int) -> DataFrame:
-    """Walk the first `n` pairs. No later pair can change what is decided about them."""
+def _walk_strongest(pairs: DataFrame, n: int, n_open: int) -> DataFrame:
+    """Walk up to `n` of the first pairs. No later pair can change what is decided about them."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, masters = set(), set()
@@ -69,6 +70,13 @@ def _walk_strongest(pairs: DataFrame, n: int) -> DataFrame:
                     kept.append(row)
             yield batch.take(pa.array(kept, pa.int64()))
 
+    if n_open > n:
+        # A cut near the n-th pair keeps every partition from sending its own first n to one task.
+        probes = pairs.sample(min(_CUT_PLACE / n, 1.0), seed=0).orderBy(*_strongest_first())
+        if len(first := probes.take(_CUT_PLACE)) == _CUT_PLACE:
+            cut = (F.lit(first[-1][end]).cast(pairs.schema[end].dataType) for end in PAIR)
+            place = F.struct(-F.col("score"), *PAIR)
+            pairs = pairs.where(place <= F.struct(F.lit(-first[-1].score), *cut))
     strongest = pairs.orderBy(*_strongest_first()).limit(n)
     in_order = strongest.repartition(1).sortWithinPartitions(*_strongest_first())
     return in_order.mapInArrow(walk, pairs.schema)

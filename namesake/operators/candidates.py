@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.operators.skew import lookup, rank_within, top_per_group
-from namesake.runtime import spread
+from namesake.runtime import pin_if_large, spread
 
 PAIR = ("record_id", "master_id")
 
@@ -20,7 +20,7 @@ def retrieval_order() -> list[Column]:
 
 def distinct_candidates(candidates: DataFrame) -> DataFrame:
     """The candidates without repeated rows, which the other functions here expect."""
-    return spread(candidates.select(*PAIR, "score"), *PAIR).distinct()
+    return pin_if_large(spread(candidates.select(*PAIR, "score"), *PAIR).distinct())
 
 
 def rank_candidates(candidates: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
@@ -28,6 +28,21 @@ def rank_candidates(candidates: DataFrame, keys_from: DataFrame | None = None) -
     return rank_within(candidates, ["record_id"], retrieval_order(), "hit_rank", keys_from)
 
 
+def best_of_ranked(
+    ranked: DataFrame, merit: Column, count: str, *columns: Column | str
+) -> DataFrame:
+    """Per record: its number of rows as `count`, and `columns` of the one with the highest `merit`.
+
+    Ties go to the better `hit_rank`.
+    """
+    best = F.min_by(F.struct(*columns), F.struct(-merit, "hit_rank"))
+    return (
+        ranked.groupBy("record_id")
+        .agg(F.count("*").cast("int").alias(count), best.alias("best"))
+        .select("record_id", count, "best.*")
+    )
+
+
 def in_retrieval_order(value: Column) -> Column:
     """An aggregate: `value` for all of a record's candidates, as an array in retrieval order."""
     entries = F.collect_list(F.struct(-F.col("score"), "master_id", value.alias("value")))

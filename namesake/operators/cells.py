@@ -51,7 +51,8 @@ class Centres:
         return cls(centres.sparkSession, to_matrix(stored["centre"], dimension))
 
     def to_frame(self) -> DataFrame:
-        table = pa.table({"cell": np.arange(len(self), dtype=np.int32), "centre": to_lists(self.matrix)})
+        cells = np.arange(len(self), dtype=np.int32)
+        table = pa.table({"cell": cells, "centre": to_lists(self.matrix)})
         return self.spark.createDataFrame(table)
 
     def nearest_cells(self, vector: Column | str, n: int, among: Sequence[int]) -> Column:
@@ -178,7 +179,7 @@ def _seed(vectors: DataFrame, dimension: int, n_cells: int) -> Centres:
 def _move_to_means(
     vectors: DataFrame, centres: Centres, assigned_by: Centres | None = None
 ) -> tuple[Centres, float]:
-    """One pass of Lloyd's algorithm, and the share of vectors that left their `assigned_by` cell."""
+    """One pass of Lloyd's algorithm, and the share of rows that left their `assigned_by` cell."""
     current, earlier = centres.shared, assigned_by and assigned_by.shared
     n_cells, dimension = centres.matrix.shape
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.operators.skew import first_per_group, fold_preceding, lookup
+from namesake.runtime import pin_if_large
 
 # What a stored table remembers of the feed: the version that last set each row (null if none has),
 # and whether that was a delete. The tombstone keeps an older change from reviving the row.
@@ -61,9 +62,10 @@ def unseen_changes(changes: DataFrame, stored: DataFrame, key: str) -> DataFrame
 
 def split_revision(revision: DataFrame, key: str = "id") -> Revision:
     """Sort out a hand-edited table. A key is in conflict if its rows differ from each other."""
-    rows = revision.distinct()
+    rows = pin_if_large(revision.distinct())
     keyed = rows.where(F.isnotnull(key))
-    conflicts = keyed.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select(key)
+    variants = keyed.groupBy(key).agg(F.count("*").alias("_variants"))
+    conflicts = pin_if_large(variants.where(F.col("_variants") > 1).select(key))
     return Revision(
         keyed=lookup(keyed, conflicts, [key], "left_anti"),
         keyless=rows.where(F.isnull(key)).drop(key),
@@ -99,7 +101,7 @@ def row_history(
 
     `initial` is version 0. A current state has a null `valid_to`.
     """
-    changes = (
+    changes = pin_if_large(
         changes.where(F.col("commit_version") > 0)
         .select(key, "commit_version", is_delete().alias(DELETED), *columns)
         .distinct()

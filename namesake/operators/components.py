@@ -51,9 +51,9 @@ def entity_clusters(candidates: DataFrame, min_score: float) -> DataFrame:
     links = lookup(candidates.where(linked_master.isNotNull()), anchors, ["record_id"])
     masters = connected_components(links.select(F.col("node").alias("a"), linked_master.alias("b")))
 
-    linked = lookup(anchors.where(F.isnotnull("node")), masters, ["node"], "left").select(
-        "record_id", F.coalesce("component", "node").alias("cluster_id")
-    )
+    placed = lookup(anchors.where(F.isnotnull("node")), masters, ["node"], "left")
+    cluster_id = F.coalesce("component", "node").alias("cluster_id")
+    linked = pin_if_large(placed.select("record_id", cluster_id))
     master_counts = masters.groupBy(F.col("component").alias("cluster_id")).count()
     sizes = (
         linked.groupBy("cluster_id")

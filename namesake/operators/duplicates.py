@@ -23,8 +23,8 @@ def duplicate_groups(
 ) -> DataFrame:
     """Group the rows that are linked, over any number of steps, by block and field agreement.
 
-    One row per `id`, with its `group_id` (the lowest id), `group_size` and `survivor_id` (the member
-    with the most attributes filled, then the lowest id). `block` must be null for an all-blank row.
+    One row per `id`, with its `group_id` (the lowest id), `group_size` and `survivor_id` (the
+    fullest member, then the lowest id). `block` must be null for a row whose attributes are blank.
     """
     values = F.array(*map(comparable, attributes))
     # Copies are certain to be linked, so they go on as one form. A row without a block stays alone.

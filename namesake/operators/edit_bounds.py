@@ -21,8 +21,8 @@ from namesake.operators.tiles import meetings, rows_by_block
 class _Bag(NamedTuple):
     """How the n-grams of a text are sketched, and where in the sketch.
 
-    There is a bit for each of the first `levels` grams of every bucket. The number at `start` counts
-    the grams beyond those, and the bits follow it.
+    There is a bit for each of the first `levels` grams of every bucket. The number at `start`
+    counts the grams beyond those, and the bits follow it.
     """
 
     n: int
@@ -100,7 +100,7 @@ class SketchTile:
     def suspects(self, queries: pa.Table) -> Iterator[pa.RecordBatch]:
         """Pairs (`a` below `b`) with different labels whose ceiling reaches the threshold.
 
-        With `partners`, each `b` keeps only that many of the best, and `has_more` says if any are left.
+        With `partners`, each `b` keeps that many of its best, and `has_more` says if any are left.
         """
         queries = queries.sort_by("query_id")
         ids, labels = queries["query_id"].to_numpy(), queries["label"].to_numpy()

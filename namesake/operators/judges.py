@@ -47,6 +47,11 @@ def confidence_order() -> list[Column]:
     return [F.desc_nulls_last("confidence_score"), *retrieval_order()]
 
 
+def combined_evidence() -> Column:
+    """What the built-in judge ranks a list by: its confidence and the search score alike."""
+    return round_score(F.col("confidence_score") + F.col("score"))
+
+
 def best_match(rated: DataFrame) -> DataFrame:
     """Each record's most confident pair as its match; ties go to the earlier candidate."""
     return _winners(rated, confidence_order())
@@ -54,7 +59,8 @@ def best_match(rated: DataFrame) -> DataFrame:
 
 def listwise_prompts(pairs: DataFrame, template: str = prompts.LISTWISE_TEMPLATE) -> DataFrame:
     """One `context` and `prompt` per record, showing it with all its candidates."""
-    sections = in_retrieval_order(prompts.candidate_section("master_id", "score", "master_metadata"))
+    section = prompts.candidate_section("master_id", "score", "master_metadata")
+    sections = in_retrieval_order(section)
     return (
         pairs.groupBy("record_id")
         .agg(prompts.listwise_context(F.first("metadata"), sections).alias("context"))
@@ -88,12 +94,16 @@ class AgreementJudge:
         reason = F.when(equal == "", "No attribute is equal.").otherwise(
             F.concat(F.lit("Equal: "), equal, F.lit("."))
         )
-        rated = with_agreement(pairs, self.renamed).withColumnRenamed("agreement", "confidence_score")
-        return rated.withColumns({"reason": reason, "error": F.lit(None).cast("string")})
+        return with_agreement(pairs, self.renamed).withColumns(
+            {
+                "confidence_score": F.col("agreement"),
+                "reason": reason,
+                "error": F.lit(None).cast("string"),
+            }
+        )
 
     def pick(self, pairs: DataFrame) -> DataFrame:
-        evidence = round_score(F.col("confidence_score") + F.col("score"))
-        return _winners(self.rate(pairs), [evidence.desc(), *retrieval_order()])
+        return _winners(self.rate(pairs), [combined_evidence().desc(), *retrieval_order()])
 
 
 @dataclass(frozen=True)

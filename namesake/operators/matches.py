@@ -10,7 +10,7 @@ from namesake.functions.scores import round_score
 from namesake.functions.text import comparable, count_filled, fingerprint, non_blank, plain_form
 from namesake.operators.judges import confidence_order
 from namesake.operators.skew import lookup, top_per_group
-from namesake.runtime import spread
+from namesake.runtime import pin_if_large, spread
 
 
 @dataclass(frozen=True)
@@ -57,14 +57,11 @@ def triage(
 
 
 def exact_matches(records: DataFrame, masters: DataFrame) -> DataFrame:
-    """The documents that equal a master apart from case and punctuation, with the lowest such id."""
-
-    def plain(documents: DataFrame, key: str) -> DataFrame:
-        forms = spread(documents).select(F.col("id").alias(key), plain_form("content").alias("plain"))
-        return forms.where(F.col("plain") != "").select(key, fingerprint("plain").alias("_plain"))
-
-    lowest = plain(masters, "id").groupBy("_plain").agg(F.min("id").alias("matched_id"))
-    return lookup(plain(records, "record_id"), lowest, ["_plain"]).drop("_plain")
+    """The documents that equal a master but for case and punctuation, with the lowest such id."""
+    plain = plain_form("content").alias("plain")
+    lowest = spread(masters).groupBy(plain).agg(F.min("id").alias("matched_id"))
+    own = pin_if_large(spread(records).select(F.col("id").alias("record_id"), plain))
+    return lookup(own, lowest.where(F.col("plain") != ""), ["plain"]).drop("plain")
 
 
 def entity_key(identity: Sequence[str]) -> Column:

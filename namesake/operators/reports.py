@@ -10,6 +10,7 @@ from namesake.functions.times import utc_date
 from namesake.functions.vectors import embedding_problem
 from namesake.operators.candidates import PAIR, rank_candidates
 from namesake.operators.skew import lookup
+from namesake.runtime import pin_if_large
 
 # 2^14 registers give distinct counts a standard error below 1%.
 _SKETCH_BITS = 14
@@ -19,7 +20,7 @@ _ECHO_TOLERANCE = 1e-6
 
 
 def profile_attributes(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Per attribute: how often it is null or empty, its longest value, and about how many it has."""
+    """Per attribute: how often it is null or empty, its longest value, and its distinct count."""
     profiles = [
         F.struct(
             F.lit(name).alias("attribute"),
@@ -37,10 +38,9 @@ def profile_attributes(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 
 def vector_coverage(master: DataFrame, vectors: DataFrame, dimension: int) -> DataFrame:
-    """The master rows without a usable vector, and the vectors without a master, with the `problem`."""
-    checked = vectors.select(
-        "id", F.struct(embedding_problem(F.col("embedding"), dimension).alias("flaw")).alias("_vector")
-    )
+    """The masters without a usable vector, and the vectors without a master, with the `problem`."""
+    flaw = embedding_problem(F.col("embedding"), dimension).alias("flaw")
+    checked = vectors.select("id", F.struct(flaw).alias("_vector"))
     problem = (
         F.when(F.isnull("_in_master"), "orphan")
         .when(F.isnull("_vector"), "missing")
@@ -65,8 +65,8 @@ def score_quantiles(candidates: DataFrame) -> DataFrame:
 
 def audit_replies(calls: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per model and mode: how many parsed `calls` fail, invent an id or misreport the score."""
-    named = calls.withColumn("master_id", F.col("document_id"))
-    checked = lookup(named, candidates, PAIR, "left")
+    named = calls.withColumn("master_id", F.col("document_id")).drop("reply", "reason")
+    checked = lookup(pin_if_large(named), candidates, PAIR, "left")
     is_valid = F.isnull("error")
     # Without the rounding, floating point would decide a difference of exactly the tolerance.
     echo_gap = F.round(F.abs(F.col("similarity_score") - F.col("score")), 12)
@@ -97,9 +97,12 @@ def compare_modes(listwise: DataFrame, pairwise: DataFrame) -> DataFrame:
     )
 
 
-def master_rollup(master: DataFrame, records: DataFrame, matches: DataFrame, name: str) -> DataFrame:
-    """Per master: its matched records, their senders, and their spellings of the attribute `name`."""
-    matched = records.join(matches.select("record_id", "matched_id", "confidence_score"), "record_id")
+def master_rollup(
+    master: DataFrame, records: DataFrame, matches: DataFrame, name: str
+) -> DataFrame:
+    """Per master: its matched records, their senders, and their spellings of the column `name`."""
+    outcomes = matches.select("record_id", "matched_id", "confidence_score")
+    matched = records.join(outcomes, "record_id")
     totals = matched.groupBy(F.col("matched_id").alias("id")).agg(
         F.count("*").alias("n_records"),
         F.count_distinct("source_id").alias("n_sources"),

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namesake.runtime import HOT_KEY_ROWS, is_small, parallelism, pin
+from namesake.runtime import HOT_KEY_ROWS, is_small, parallelism, pin, pin_if_large
 
 # An associative aggregate (`F.sum`, `F.min` or `F.max`) and the value that it runs over.
 Fold = tuple[Callable[[str], Column], Column]
@@ -20,6 +20,8 @@ Fold = tuple[Callable[[str], Column], Column]
 _MAX_HOT_KEYS = 1000
 # Keys are counted on a sample in which a barely hot key is expected this often.
 _SIGHTINGS = 1000
+# The default of `spark.sql.optimizer.windowGroupLimitThreshold`.
+_MAX_PRUNED_RANK = 1000
 
 
 class HotKeys(NamedTuple):
@@ -85,7 +87,12 @@ def lookup(
 def top_per_group(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, rank: str
 ) -> DataFrame:
-    """Each group's first `k` rows, numbered from 1. Spark prunes to `k` before the shuffle too."""
+    """Each group's first `k` rows, numbered from 1.
+
+    Up to a limit, Spark cuts every partition to `k` rows per group before the shuffle.
+    """
+    if k > _MAX_PRUNED_RANK:
+        return rank_within(pin_if_large(frame), group, order, rank).where(F.col(rank) <= k)
     window = Window.partitionBy(*group).orderBy(*order)
     return frame.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= k)
 
@@ -119,6 +126,8 @@ def fold_preceding(
     if hot is None:
         return folded(frame, group, order)
 
+    if keys_from is not None:
+        frame = pin(frame)
     ranges = pin(
         frame.where(hot.contain(group))
         .repartitionByRange(parallelism(frame.sparkSession), *group, *order)

@@ -34,7 +34,7 @@ def compare_in_blocks(
     row_bytes: int,
     merge: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
 ) -> DataFrame:
-    """Let every query (`query_id`, `blocks`) meet every target (`target_id`, `block`) of its blocks.
+    """Let each query (`query_id`, `blocks`) meet each target (`target_id`, `block`) of its blocks.
 
     They meet exactly once. `row_bytes` is the size of a row in a task's memory. A side that is
     counted to fit one tile is broadcast, and the other one is not shuffled; otherwise both are cut
@@ -76,7 +76,7 @@ def _compare_in_tiles(
     n_groups: int,
     tile_rows: int,
 ) -> DataFrame:
-    """Pack small blocks into groups, and cut big groups into a grid of query slices by target shards.
+    """Pack small blocks into groups, and cut each group into query slices by target shards.
 
     A query travels to each shard of its slice, and a target to each slice of its shard, so a hot
     block becomes many tiles of the usual size (Okcan and Riedewald, 2011).
@@ -130,7 +130,7 @@ def _compare_in_tiles(
 
 
 def _plan_grids(queries: DataFrame, targets: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
-    """Per group with rows on both sides: `slices`, `shards` and `first_tile`. Also the tile count."""
+    """`slices`, `shards` and `first_tile` per group that has both sides, and the tile count."""
     spark = queries.sparkSession
     sizes = (
         queries.select("group", F.lit(1).alias("queries"))
@@ -146,7 +146,8 @@ def _plan_grids(queries: DataFrame, targets: DataFrame, tile_rows: int) -> tuple
     fair_share = math.ceil(n_queries @ shards.astype(float) / (2 * parallelism(spark)))
     slices = -(-n_queries // np.clip(fair_share, math.ceil(tile_rows / 16), tile_rows))
     tiles = slices * shards
-    grids = {"group": groups, "slices": slices, "shards": shards, "first_tile": tiles.cumsum() - tiles}
+    first_tiles = tiles.cumsum() - tiles
+    grids = {"group": groups, "slices": slices, "shards": shards, "first_tile": first_tiles}
     return spark.createDataFrame(pa.table(grids)), int(tiles.sum())
 
 

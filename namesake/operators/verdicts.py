@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from namesake.functions.replies import parse_object, typed_field
 from namesake.functions.text import comparable, fingerprint
 from namesake.models.chat import ChatModel
-from namesake.operators.candidates import PAIR, rank_candidates
+from namesake.operators.candidates import PAIR, best_of_ranked, rank_candidates
 from namesake.operators.skew import first_per_group, fold_preceding, lookup
 from namesake.runtime import pin_if_large, spread
 
@@ -32,7 +32,8 @@ def parse_replies(calls: DataFrame, fields: Mapping[str, str] = VERDICT_FIELDS)
     # Exploding a single value keeps later filters from being pushed below it, where each of their
     # terms would parse the reply again.
     parsed = calls.withColumn("_object", F.explode(F.array(parse_object(F.col("reply")))))
-    values = [typed_field(F.col("_object"), name, kind).alias(name) for name, kind in fields.items()]
+    reply = F.col("_object")
+    values = [typed_field(reply, name, kind).alias(name) for name, kind in fields.items()]
     typed = parsed.select("*", F.inline(F.array(F.struct(*values))))
 
     error = (
@@ -82,7 +83,10 @@ def best_verdicts(verdicts: DataFrame, candidates: DataFrame) -> DataFrame:
     judged = rank_candidates(candidates).join(
         verdicts.select(*PAIR, "call_id", "confidence_score", "reason"), list(PAIR)
     )
-    verdict = F.struct(
+    return best_of_ranked(
+        judged,
+        F.col("confidence_score"),
+        "n_verdicts",
         "master_id",
         "hit_rank",
         F.col("score").alias("similarity_score"),
@@ -90,20 +94,16 @@ def best_verdicts(verdicts: DataFrame, candidates: DataFrame) -> DataFrame:
         "reason",
         "call_id",
     )
-    winner = F.min_by(verdict, F.struct(-F.col("confidence_score"), "hit_rank"))
-    return (
-        judged.groupBy("record_id")
-        .agg(F.count("*").cast("int").alias("n_verdicts"), winner.alias("winner"))
-        .select("record_id", "n_verdicts", "winner.*")
-    )
 
 
-def attach_match(verdicts: DataFrame, candidates: DataFrame, masters: DataFrame | None = None) -> DataFrame:
+def attach_match(
+    verdicts: DataFrame, candidates: DataFrame, masters: DataFrame | None = None
+) -> DataFrame:
     """Turn each verdict's `document_id` into `matched_id`, `source` and the search's own score.
 
-    The text comes from the documents `masters`, or else from the candidates' `master_content`. An id
-    that is not an existing master among the record's own candidates gives nulls for those three; the
-    rest of the verdict stays.
+    The text comes from the documents `masters`, or else from the candidates' `master_content`. An
+    id that is not an existing master among the record's own candidates gives nulls for those three;
+    the rest of the verdict stays.
     """
     chosen = (
         verdicts.withColumn("master_id", F.col("document_id"))
@@ -112,7 +112,7 @@ def attach_match(verdicts: DataFrame, candidates: DataFrame, masters: DataFrame
     )
     if masters is not None:
         texts = masters.select("id", "content").toDF("master_id", "master_content")
-        chosen = lookup(chosen, texts, ["master_id"], "left")
+        chosen = lookup(chosen, texts, ["master_id"], "left", keys_from=candidates)
     is_real = F.isnotnull("score") & F.isnotnull("master_content")
     return with_match_columns(chosen, is_real)
 

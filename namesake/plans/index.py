@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesake.functions.text import fingerprint
 from namesake.models.embedders import DEFAULT_EMBEDDER, Embedder
 from namesake.operators import changes
 from namesake.operators.cells import fit_search_cells
@@ -17,6 +16,8 @@ from namesake.plans.search import CELL, EMBEDDED_IN, VECTOR_COLUMNS, IndexReader
 from namesake.runtime import pin, pin_if_large
 from namesake.sources.tables import Version, VersionedTable
 
+_MASTER_VERSION = "master_version"
+
 
 class EmbedderMismatch(ValueError):
     """The index holds vectors of another model."""
@@ -42,16 +43,14 @@ class VectorIndex:
     def exists(self) -> bool:
         return self.version.number > 0
 
-    def open(self) -> "IndexReader":
+    def open(self) -> IndexReader:
         """The newest version, for searching. It stays the same whatever is written later."""
         version = self.version
         if not version.number:
             raise FileNotFoundError(f"No index has been built at {self.path}.")
         built_by = version.properties["embedder"], version.properties["dimension"]
         if built_by != (self.embedder.name, self.embedder.dimension):
-            raise EmbedderMismatch(
-                f"The index at {self.path} holds vectors of {built_by[0]}, not {self.embedder.name}."
-            )
+            raise EmbedderMismatch(f"The index at {self.path} holds vectors of {built_by[0]}.")
         table = VersionedTable(self.spark, self.path, [version.properties["key"]])
         return IndexReader(table, version, self.embedder)
 
@@ -69,46 +68,41 @@ class VectorIndex:
         `attributes` (default: all other columns) are what a judge gets to see. An `approximate`
         index also clusters the vectors into cells, most of which a search can then skip.
         """
-        attributes = list(attributes or (name for name in master.columns if name not in (key, text)))
+        attributes = list(attributes or master.drop(key, text).columns)
         require_distinct_names([*master.columns, *VECTOR_COLUMNS])
         entries = changes.untouched_by_feed(self._embedded(master, text))
         layout = {"key": key, "text": text, "attributes": attributes, "approximate": approximate}
         self._replace(entries, layout | properties)
         return self
 
-    def sync(self, feed: DataFrame, **properties) -> None:
+    def sync(self, feed: DataFrame) -> None:
         """Apply a change feed. Only texts that the index lacks are embedded."""
-        current = self.open()
-        if current.text not in feed.columns:
-            feed = serialize_records(feed, current.attributes, current.text)
-        unseen = pin(changes.unseen_changes(feed, current.stored, current.key))
-        entries = self._with_vectors(unseen.where(~F.col(changes.DELETED)), current)
-        tombstones = unseen.where(changes.DELETED).select(
-            current.key, changes.FEED_VERSION, changes.DELETED
-        )
-        current.table.upsert(entries.unionByName(tombstones, allowMissingColumns=True), **properties)
+        if _MASTER_VERSION in self.version.properties:
+            raise ValueError("This index follows a master table. Change that, and provision it.")
+        self._apply(feed)
 
     def refresh(self, master: DataFrame, **properties) -> None:
-        """Make the entries those of `master`, whose keys may all be new. Known texts keep their vectors."""
+        """Make the entries those of `master`, under any keys. Known texts keep their vectors."""
         current = self.open()
-        entries = self._with_vectors(changes.untouched_by_feed(master), current)
-        self._replace(entries, current.version.properties | properties)
+        properties = current.version.properties | properties
+        rows = changes.untouched_by_feed(master).withColumnRenamed(properties["text"], current.text)
+        entries = self._with_vectors(rows, current)
+        self._replace(entries.withColumnRenamed(current.text, properties["text"]), properties)
 
     def provision(self, master: MasterTable, approximate: bool = False) -> bool:
-        """Build the index over `master` if it is missing, else catch up. Returns whether it changed."""
-        source = master.storage.latest()
-        progress = {"attributes": master.attributes, "master_version": source.number}
-        if not self.exists():
+        """Build the index over `master` if it is missing, else catch up. True if it changed."""
+        source, before = master.storage.latest(), self.version
+        progress = {"attributes": master.attributes, _MASTER_VERSION: source.number}
+        synced = before.properties.get(_MASTER_VERSION, 0)
+        if not before.number:
             self.build(master.read(), master.key, master.text, approximate=approximate, **progress)
-            return True
-        synced = self.open().version.properties.get("master_version", 0)
-        if synced == source.number:
-            return False
-        if synced < source.replaced_in:
+        elif synced < source.replaced_in:
             self.refresh(master.read(), key=master.key, text=master.text, **progress)
-        else:
-            self.sync(master.changes_since(synced), **progress)
-        return True
+        elif synced < source.number:
+            self._apply(master.changes_since(synced), **progress)
+        if approximate and not self.version.properties["approximate"]:
+            self.recluster()
+        return self.open().version != before
 
     def migrate(self, embedder: Embedder) -> "VectorIndex":
         """Embed every row again with another model, and return the index as that model uses it."""
@@ -130,18 +124,28 @@ class VectorIndex:
             {CELL: F.lit(0), EMBEDDED_IN: F.lit(self.version.number + 1)}
         )
 
-    def _with_vectors(self, rows: DataFrame, current: "IndexReader") -> DataFrame:
+    def _apply(self, feed: DataFrame, **properties) -> None:
+        current = self.open()
+        if current.text not in feed.columns:
+            feed = serialize_records(feed, current.attributes, current.text)
+        unseen = pin(changes.unseen_changes(feed, current.stored, current.key))
+        entries = self._with_vectors(unseen.where(~F.col(changes.DELETED)), current)
+        written = entries.unionByName(unseen.where(changes.DELETED), allowMissingColumns=True)
+        current.table.upsert(written, **properties)
+
+    def _with_vectors(self, rows: DataFrame, current: IndexReader) -> DataFrame:
         """Give each row the stored vector of its text, or else a new one."""
-        text = current.text
-        rows = rows.withColumn("_text", fingerprint(text))
-        texts = pin_if_large(rows.select("_text", text).dropDuplicates(["_text"]))
-        stored = current.entries().select(fingerprint(text).alias("_text"), *VECTOR_COLUMNS)
-        known = pin(lookup(stored, texts.select("_text"), ["_text"], "left_semi").dropDuplicates(["_text"]))
-        new = self._embedded(texts.join(known, "_text", "left_anti"), text)
+        # Inside a struct, a null text joins like any other.
+        text_key = F.struct(current.text).alias("_text")
+        texts = pin_if_large(rows.select(text_key).distinct())
+        stored = current.entries().select(text_key, *VECTOR_COLUMNS)
+        known = pin(lookup(stored, texts, ["_text"], "left_semi").dropDuplicates(["_text"]))
+        unknown = texts.join(known, "_text", "left_anti").select("_text", "_text.*")
+        new = self._embedded(unknown, current.text)
         if current.centres:
             new = new.withColumn(CELL, current.centres.cell_of("vector"))
         vectors = known.unionByName(new.select(*known.columns))
-        return lookup(rows.drop(*VECTOR_COLUMNS), vectors, ["_text"]).drop("_text")
+        return lookup(rows.select("*", text_key), vectors, ["_text"]).drop("_text")
 
     def _replace(self, entries: DataFrame, properties: dict) -> None:
         properties = properties | {

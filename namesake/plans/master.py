@@ -15,7 +15,7 @@ from namesake.sources.tables import VersionedTable
 
 
 class MasterTable:
-    """The table in the folder `path`, with the key first and the text of its attributes last.
+    """The table in the folder `path`, with the key first and the text of its attributes added.
 
     With a `name` such as `crm.master` it can also be queried through the catalog. Every write is
     checked for null and repeated keys before it is published.
@@ -37,9 +37,14 @@ class MasterTable:
 
     @property
     def attributes(self) -> list[str]:
-        """The columns that make up the text. Any others, such as a row's origin, are only carried."""
+        """The columns that make up the text. Others, such as a row's origin, are only carried."""
         return self.storage.latest().properties["attributes"]
 
+    @property
+    def highest_key(self) -> int:
+        """The highest key that the table has ever held, and at least 0."""
+        return self.storage.latest().properties.get("highest_key", 0)
+
     def read(self, with_version: bool = False) -> DataFrame:
         return changes.live_rows(self.storage.read(), with_version)
 
@@ -58,16 +63,18 @@ class MasterTable:
         self.replace(assign_ids(rows, self.key), attributes, **properties)
 
     def append(self, rows: DataFrame, **properties) -> None:
-        """Add keyless rows under keys above any that the table has held. No stored file is touched."""
-        keyed = assign_ids(rows, self.key, start=self._highest_key() + 1)
+        """Add keyless rows under keys above `highest_key`. No stored file is touched."""
+        keyed = assign_ids(rows, self.key, start=self.highest_key + 1)
         self.storage.append(self._as_stored(keyed, self.attributes), **properties)
         self.register()
 
     def append_once(self, rows: DataFrame, identity: Sequence[str], marker: str) -> None:
-        """Append the rows whose `identity` is not yet among the rows that have a non-null `marker`."""
-        earlier = self.read().where(F.isnotnull(marker)).select(entity_key(identity).alias("_entity"))
-        new = rows.withColumn("_entity", entity_key(identity)).join(earlier, "_entity", "left_anti")
-        new = pin(new.drop("_entity"))
+        """Append the rows whose `identity` no stored row with a non-null `marker` has yet."""
+        stored, entity = self.read(), entity_key(identity)
+        if marker in stored.columns:
+            earlier = stored.where(F.isnotnull(marker)).select(entity.alias("_entity"))
+            rows = rows.withColumn("_entity", entity).join(earlier, "_entity", "left_anti")
+        new = pin(rows.drop("_entity"))
         if not new.isEmpty():
             self.append(new)
 
@@ -90,7 +97,7 @@ class MasterTable:
 
         edited = changes.table_changes(self.read(), parts.keyed, key).where(~changes.is_delete())
         outcome = F.when(F.col("change_type") == "update", "updated").otherwise("inserted")
-        highest = max(self._highest_key(), revision.agg(F.max(key)).first()[0] or 0)
+        highest = max(self.highest_key, revision.agg(F.max(key)).first()[0] or 0)
         written = pin(
             edited.withColumn("given_id", F.col(key))
             .unionByName(assign_ids(parts.keyless, key, highest + 1), allowMissingColumns=True)
@@ -136,11 +143,8 @@ class MasterTable:
     def _as_stored(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
         return changes.untouched_by_feed(serialize_records(rows, attributes, self.text))
 
-    def _highest_key(self) -> int:
-        return self.storage.latest().properties.get("highest_key", 0)
-
     def _audit_keys(self, written: DataFrame) -> dict:
         # Written rows either replace their keys or lie above all others, so if they are unique
         # among themselves, the whole table is.
         highest = require_primary_key(written, self.key)
-        return {"highest_key": max(self._highest_key(), highest or 0)}
+        return {"highest_key": max(self.highest_key, highest or 0)}

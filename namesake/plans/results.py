@@ -59,11 +59,13 @@ class ResumableRun:
         def in_parts(rows: DataFrame) -> list[DataFrame]:
             if n_commits <= 1:
                 return [rows]
-            parted = pin(rows.withColumn("_part", F.pmod(F.xxhash64("record_id"), n_commits)), "_part")
+            own_part = F.pmod(F.xxhash64("record_id"), n_commits)
+            parted = pin(rows.withColumn("_part", own_part), partition_by="_part")
             return [parted.where(F.col("_part") == part).drop("_part") for part in range(n_commits)]
 
         for own_ids, own_pairs in zip(in_parts(ids), in_parts(pairs)):
-            matches = judge_candidates(own_pairs, LISTWISE, judge).withColumn("origin", F.lit("judged"))
+            matches = judge_candidates(own_pairs, LISTWISE, judge)
+            matches = matches.withColumn("origin", F.lit("judged"))
             self.results.append(own_ids.join(matches, "record_id", "left").fillna("none", "origin"))
 
 
@@ -96,7 +98,8 @@ class BlockedMatches:
 
             def affected(documents: DataFrame) -> DataFrame:
                 blocked = documents.withColumn("_block", self.block)
-                return pin_if_large(lookup(blocked, touched, ["_block"], "left_semi").drop("_block"))
+                inside = lookup(blocked, touched, ["_block"], "left_semi")
+                return pin_if_large(inside.drop("_block"))
 
             current = masters.join(latest, "id", "left_anti").unionByName(new)
             self.results.upsert(self._matches(affected(records), affected(current)))

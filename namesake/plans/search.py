@@ -38,8 +38,8 @@ def centres_table(spark: SparkSession, index_path: str) -> VersionedTable:
 class IndexReader:
     """Made by `VectorIndex.open`.
 
-    `n_probe` is how many cells a query searches: more find more of the true neighbours, `EXACT` finds
-    all, and `None` is the default effort. An index without cells is always searched exactly.
+    `n_probe` is how many cells a query searches: more find more of the true neighbours, `EXACT`
+    finds all, and `None` is the default effort. An index without cells is always searched exactly.
     """
 
     def __init__(self, table: VersionedTable, version: Version, embedder: Embedder):
@@ -84,7 +84,7 @@ class IndexReader:
         n_probe: int | None = None,
         source: str = "content",
     ) -> DataFrame:
-        """The `k` nearest entries for each (`id`, `source`) of `records`, with the master `columns`."""
+        """The `k` nearest entries for each (`id`, `source`) of `records`, with their `columns`."""
         queries = self.embedder.embed(records.select("id", source), source)
         hits = nearest(*self._routed(queries, n_probe), self.embedder.dimension, k)
         return self.with_columns(hits, columns)
@@ -149,7 +149,7 @@ class IndexReader:
         return ordered.toDF("id_a", "id_b", "similarity_score")
 
     def with_columns(self, hits: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add master columns to hits. They are fetched last, so that searches carry only vectors."""
+        """Add master columns to hits. They come last, so that searches carry only vectors."""
         if not columns:
             return hits
         wanted = self.entries().select(F.col(self.key).alias("master_id"), *columns)

@@ -13,7 +13,15 @@ from namesake.operators.verdicts import LISTWISE, PAIRWISE
 
 DEFAULT_MASTER_TABLE = "namesake.master"
 
-_REQUIRED = ("master_path", "incoming_path", "work_dir", "master_table", "index_name", "key", "text")
+_REQUIRED = (
+    "master_path",
+    "incoming_path",
+    "work_dir",
+    "master_table",
+    "index_name",
+    "key",
+    "text",
+)
 _CHOICES = {"input_format": ("csv", "lines"), "mode": (LISTWISE, PAIRWISE)}
 _PLUG_INS = ("embedder", "judge")
 
@@ -73,5 +81,6 @@ class Settings:
             values = tomllib.load(file)
         if unknown := values.keys() - {field.name for field in dataclasses.fields(cls)}:
             raise SettingsError(f"Unknown settings: {', '.join(sorted(unknown))}.")
-        plug_ins = {name: pkgutil.resolve_name(values[name]) for name in _PLUG_INS if name in values}
-        return cls(**values | plug_ins)
+        for name in values.keys() & _PLUG_INS:
+            values[name] = pkgutil.resolve_name(values[name])
+        return cls(**values)

@@ -32,6 +32,7 @@ FINISH_EDGES = Limit("spark.namesake.finishEdges", 500_000)
 
 # Parquet data below this size is often one row group, which Spark reads in a single task.
 _ROW_GROUP_BYTES = 128 << 20
+_LEAST_TASK_BYTES = 8 << 10
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
@@ -53,10 +54,11 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def spread(frame: DataFrame, *by: str) -> DataFrame:
-    """Hand a small frame to all cores ahead of costly per-row work. Large ones are not shuffled."""
-    if frame.isStreaming or estimated_bytes(frame) > _ROW_GROUP_BYTES:
+    """Hand a small frame to many cores ahead of costly per-row work. A large one stays as it is."""
+    if frame.isStreaming or (size := estimated_bytes(frame)) > _ROW_GROUP_BYTES:
         return frame
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *by)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(min(cores, 1 + size // _LEAST_TASK_BYTES), *by)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -80,7 +80,7 @@ class Delivery:
         return first.names
 
     def column_names(self, reserved: Sequence[str] = ()) -> DataFrame:
-        """Each header name, raw and cleaned, and whether it clashes with another or a reserved one."""
+        """Each header name, raw and cleaned, and if it clashes with another or a reserved one."""
         columns = self.headers.select("*", F.posexplode("names").alias("column_no", "clean_name"))
         lowered = F.lower("clean_name")
         repeated = F.size(F.array_remove(_lowered("names"), lowered)) < F.size("names") - 1
@@ -122,12 +122,12 @@ class Delivery:
     def column_types(self) -> DataFrame:
         """The narrowest type that fits all values of each column of each accepted file."""
         checks = type_checks(F.col("value"))
-        fits = sum(F.when(check, 1 << bit).otherwise(0) for bit, check in enumerate(checks.values()))
+        fits = sum(check.cast("int") * (1 << bit) for bit, check in enumerate(checks.values()))
         seen = (
             self._good.select("file_id", F.posexplode("fields").alias("column_no", "value"))
             .groupBy("file_id", "column_no")
             .agg(
-                F.bit_and(F.when(F.isnotnull("value"), fits)).alias("all_fit"),
+                F.bit_and(fits).alias("all_fit"),
                 F.count("value").alias("n_values"),
                 F.count_if(F.isnull("value")).alias("n_nulls"),
             )
@@ -144,11 +144,11 @@ class Delivery:
         )
 
     def problems(self) -> DataFrame:
-        """Every data line that can't be loaded, and the header of every refused file, with the cause."""
+        """Each data line that can't be loaded, and each refused header, with the cause."""
         return self._checked.where(F.isnotnull("problem")).select(*LINE_KEY, "problem", "line_text")
 
     def quarantine(self, path: str) -> DataFrame:
-        """Store `problems` as the table at `path`, log how many there are, and return that table."""
+        """Store `problems` as the table at `path`, log how many there are, and return them."""
         counts = Observation()
         is_header = F.col("line_no") == 0
         table = VersionedTable(self.lines.sparkSession, path)

@@ -1,4 +1,4 @@
-"""Small JSON files on whichever file system the Spark session is configured for."""
+"""File listings and small JSON files, on whichever file system the session is set up for."""
 
 import bisect
 import json
@@ -6,6 +6,7 @@ import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -24,6 +25,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def stamp(spark: SparkSession, path: str) -> int | None:
+    """A digest of the names, sizes and times of the files at `path`. Their content is not read."""
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     system, location = locate(spark, path)
     stream = system.open(location)
@@ -34,7 +41,7 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 
 class NumberedFiles:
-    """JSON files numbered from 1 without gaps. Each appears whole or not at all, and never changes."""
+    """JSON files numbered from 1 without gaps. Each appears whole, and never changes."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

@@ -73,7 +73,7 @@ class VersionedTable:
         """A query for the newest version that any Spark session can run."""
         version = self.latest()
         base, updates = (
-            "parquet." + quoted(self.folder("{" + ",".join(names) + "}"))
+            f"parquet.{quoted(self.folder('{' + ','.join(names) + '}'))} WITH (mergeSchema = true)"
             for names in (version.base, version.updates)
         )
         return self._merge_sql(base, updates) if version.updates else f"SELECT * FROM {base}"
@@ -87,7 +87,7 @@ class VersionedTable:
         self._publish(version, "base", rows, properties, partition_by)
 
     def append(self, rows: DataFrame, **properties) -> None:
-        """Add `rows`, whose keys must be new. Columns that they lack become null."""
+        """Add `rows`, whose keys must be new. A column that either side lacks is null there."""
         if not self.exists():
             return self.replace(rows, **properties)
         version, rows = self._next(rows)
@@ -143,9 +143,9 @@ class VersionedTable:
         latest = self.latest()
         schema = StructType.fromJson(latest.schema)
         known = {name.lower() for name in schema.names}
-        if unknown := [name for name in rows.columns if name.lower() not in known]:
-            raise ValueError(f"The table at {self.path} has no columns {unknown}.")
-        version = dataclasses.replace(latest, number=latest.number + 1)
+        added = [column for column in rows.schema.toNullable() if column.name.lower() not in known]
+        schema = StructType(schema.fields + added)
+        version = dataclasses.replace(latest, number=latest.number + 1, schema=schema.jsonValue())
         return version, rows.withColumn(_WRITTEN_IN, F.lit(version.number)).to(schema)
 
     def _publish(

@@ -1,7 +1,10 @@
 """Following the log of chat model calls."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from namesake.functions.times import utc_hour
 from namesake.operators.candidates import PAIR, distinct_candidates
 from namesake.operators.skew import first_per_group, lookup
 from namesake.operators.verdicts import PAIRWISE, best_verdicts, parse_replies, standing_verdicts
-from namesake.runtime import pin
+from namesake.runtime import pin, pin_if_large, spread
 from namesake.sources.tables import VersionedTable
 from namesake.streaming.runs import Batch, run_available
 
@@ -18,6 +21,11 @@ def _of_records(rows: DataFrame, touched: DataFrame) -> DataFrame:
     return lookup(rows, touched.select("record_id").distinct(), ["record_id"], "left_semi")
 
 
+def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["call_id"], return_index=True)[1])
+
+
 class BestMatches:
     """Each record's most confident pairwise verdict so far, in the folder `path`."""
 
@@ -48,11 +56,10 @@ class BestMatches:
 
 def watch_reply_health(calls: DataFrame, hourly: VersionedTable, checkpoint: str) -> None:
     """Keep `hourly`, keyed by `model_name` and `hour_start`, current with each model's calls."""
-    outcomes = parse_replies(calls).select(
-        "call_id", "model_name", "called_at", "latency_ms", "confidence_score", "error"
-    )
+    # Unlike an aggregation, deduplication is not combined before its shuffle.
+    thinned = calls.mapInArrow(_without_nearby_repeats, calls.schema)
     health = (
-        outcomes.dropDuplicates(["call_id"])
+        parse_replies(thinned.dropDuplicates(["call_id"]))
         .groupBy("model_name", utc_hour("called_at").alias("hour_start"))
         .agg(
             F.count("*").alias("n_calls"),
@@ -79,20 +86,19 @@ class UnansweredQueue:
         self.status = VersionedTable(spark, f"{path}/status", ["record_id"])
 
     def update(self, records: DataFrame, calls: DataFrame) -> None:
-        outcomes = parse_replies(calls).select(
-            "record_id", "call_id", "called_at", F.isnull("error").alias("is_valid")
-        )
+        replies = calls.select("record_id", "call_id", "called_at", "reply")
         arrivals = records.select("record_id", "received_at")
-        events = arrivals.unionByName(outcomes, allowMissingColumns=True)
+        events = arrivals.unionByName(replies, allowMissingColumns=True)
         run_available(events, f"{self.path}/checkpoint", self._store)
 
     def read(self) -> DataFrame:
         return self.status.read().where(~F.col("answered")).drop("answered")
 
     def _store(self, batch: Batch) -> None:
-        fresh = pin(batch.rows)
+        parsed = parse_replies(spread(batch.rows)).withColumn("is_valid", F.isnull("error"))
+        fresh = pin(parsed.select(*batch.rows.drop("reply").columns, "is_valid"))
         batch.append_once(self.events, fresh)
-        events = _of_records(self.events.read(), fresh)
+        events = pin_if_large(_of_records(self.events.read(), fresh))
 
         deadline = F.timestamp_micros(
             F.unix_micros("received_at") + self.patience // timedelta(microseconds=1)

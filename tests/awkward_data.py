@@ -12,9 +12,9 @@ ACME = ("Acme Corporation", "12 Main Street", "Springfield", "02134", None, "anv
 SHOUTED = ("ACME CORPORATION!", "12 MAIN STREET", " springfield ", " 2134", "", "anvils")
 NOTHING = (None,) * 6
 BLANKS = ("", "  ", None, "000", " ", "")
-SIGNS = ("---", "\t", " ", "0", "|", "🍇")
+SIGNS = ("---", "\t", "\u00a0", "0", "|", "🍇")
 FOREIGN = ("Café Ölwerk 🍇", "Straße 1", "Мосty", "AB1", "n/a", 'say "%s" {context} \\ \r\n, ok')
-DECOMPOSED = ("Café Ölwerk", "Strasse 1", "МОСTY", "AB1", "n/a", None)
+DECOMPOSED = ("Cafe\u0301 O\u0308lwerk", "Strasse 1", "МОСTY", "AB1", "n/a", None)
 ONLY_POSTAL = (None, None, None, "02134", None, None)
 LONG = ("Longwinded Ltd", None, "Springfield", "02134", None, "sells anvils and rope; " * 120)
 LONG_EDITED = (*LONG[:5], "sells anvils and soap; " * 119 + "é" * 400)
@@ -163,12 +163,13 @@ def _files(first_id: int, *texts: list[str | None]) -> list[tuple]:
     ]
 
 
-_DAMAGED = ["", ",,,,,", '"","",,,,""', 'a"b,,,,,', '"a"b,,,,,', ' "a",,,,,', '"open,,,,,', ",,,,,,"]
+_STRAY_QUOTES = ['a"b,,,,,', '"a"b,,,,,', ' "a",,,,,', '"open,,,,,']
+_DAMAGED = ["", ",,,,,", '"","",,,,""', *_STRAY_QUOTES, ",,,,,,"]
 
 MASTER_CSV = _files(
     900,
     [
-        ' COMPANY name\t,street,city,"postal,code",phone,description',
+        '\u00a0COMPANY name\t,street,city,"postal,code",phone,description',
         '" Acme, ""A"" Inc ",12 Main Street,Springfield,02134,,anvils',
         *4 * ["Acme Corporation,12 Main Street,Springfield,02134,,anvils"],
         *_DAMAGED,

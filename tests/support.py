@@ -114,7 +114,7 @@ class CallLog:
             file.write(json.dumps(value).encode() + b"\n")
 
     def entries(self) -> list:
-        return list(map(json.loads, self.path.read_text().splitlines())) if self.path.exists() else []
+        return [json.loads(line) for line in self.path.read_text().splitlines()]
 
 
 def logged_embedder(log: CallLog, name: str = "logged", dimension: int = 64) -> HostedEmbedder:
@@ -131,7 +131,7 @@ class Stopped(Exception):
 
 
 class WatchedJudge:
-    """The built-in judge. It notes the records that reach it, and stops after `calls_left` calls."""
+    """The built-in judge. It notes the records that reach it, and stops after `calls_left`."""
 
     name = AgreementJudge().name
 

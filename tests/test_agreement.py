@@ -65,8 +65,9 @@ def test_an_exact_half_is_rounded_up(spark):
 )
 def test_columns_pair_by_name_or_mapping_or_not_at_all(spark, as_map, column, renamed, confidence):
     value = F.lit("Acme")
+    metadata = F.create_map(F.lit(column), value) if as_map else F.struct(value.alias(column))
     pair = spark.range(1).select(
-        (F.create_map(F.lit(column), value) if as_map else F.struct(value.alias(column))).alias("metadata"),
+        metadata.alias("metadata"),
         F.struct(value.alias("name"), F.lit(7).alias("size")).alias("master_metadata"),
         value.alias("content"),
         F.lit("Acme | 7").alias("master_content"),

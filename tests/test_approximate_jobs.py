@@ -23,6 +23,7 @@ from namesake.jobs import (
     upkeep_sql,
 )
 from namesake.operators.cells import fit_search_cells
+from namesake.sources.deliveries import LINE_KEY
 from tests.support import assert_matches_sql, rows, run_sql
 
 
@@ -41,7 +42,8 @@ def beside_exact(result, data_dir: str, query: str, on: list[str]) -> pd.DataFra
 
 def hits_beside_exact(hits, data_dir: str, query: str) -> pd.DataFrame:
     """`beside_exact` for ranked hits, whose ranks move up where a better hit is missed."""
-    ordered = hits.toPandas().sort_values(["similarity_score", "master_id"], ascending=[False, True])
+    found = hits.toPandas()
+    ordered = found.sort_values(["similarity_score", "master_id"], ascending=[False, True])
     assert (ordered["hit_rank"] == ordered.groupby("record_id").cumcount() + 1).all()
     unranked = f"SELECT * EXCLUDE (hit_rank) FROM ({query})"
     compared = beside_exact(hits.drop("hit_rank"), data_dir, unranked, ["record_id", "master_id"])
@@ -80,10 +82,10 @@ def test_an_empty_index_gives_no_hits(spark, empty_dir):
     [
         (resolution.resolve_listwise_approx, "RESOLVE_LISTWISE", ["record_id", "matched_id"], 0.85),
         (resolution.resolve_by_vectors, "EXACT_VECTOR_MATCHES", ["record_id", "matched_id"], 0.9),
-        (resolution.ingest_index_resolve, "EXACT_PIPELINE_MATCHES", ["file_id", "line_no", "source"], 0.85),
+        (resolution.ingest_index_resolve, "EXACT_PIPELINE_MATCHES", [*LINE_KEY, "source"], 0.85),
     ],
 )
-def test_approximate_resolution_mostly_gives_the_exact_match(spark, medium_dir, job, exact, on, least):
+def test_approximate_resolution_is_mostly_exact(spark, medium_dir, job, exact, on, least):
     compared = beside_exact(job(spark, medium_dir), medium_dir, getattr(resolution_sql, exact), on)
     assert compared["found"].mean() >= least
     assert strong(compared)["found"].mean() >= 0.95
@@ -99,7 +101,8 @@ def test_near_duplicates_are_true_and_nearly_complete(spark, awkward_dir):
 
 def test_the_recall_curve_predicts_real_searches(spark, small_dir):
     curve = learning.tune_index_recall(spark, small_dir).toPandas().sort_values("n_probe")
-    assert curve["recall"].is_monotonic_increasing and curve["share_compared"].is_monotonic_increasing
+    assert curve["recall"].is_monotonic_increasing
+    assert curve["share_compared"].is_monotonic_increasing
     assert curve["recall"].iloc[-1] == 1
     (chosen,) = curve[curve["chosen"]].itertuples()
     assert chosen.n_probe == curve[curve["recall"] >= 0.9]["n_probe"].min()

@@ -19,7 +19,7 @@ CLEANED = {
     "Rev ($)": "Rev_",
     "Straße Nr.": "Straße_Nr_",
     "a _b": "a__b",
-    " 2nd line\t": "2nd_line",
+    "\u00a02nd line\t": "2nd_line",
     " ": "_c5",
 }
 
@@ -39,11 +39,13 @@ def test_a_very_long_line_is_split_whole(spark):
 
 
 def test_read_csv_infers_types_or_takes_a_schema(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('Firm Name,Zip/Postal,Since\n"Acme ""A"", Inc",02134,2020-01-02\n')
+    text = 'Firm Name,Zip/Postal,Since\n"Acme ""A"", Inc",02134,2020-01-02\n'
+    (tmp_path / "a.csv").write_text(text)
     inferred = read_csv(spark, str(tmp_path))
     assert inferred.columns == ["Firm_Name", "Zip_Postal", "Since"]
     assert rows(inferred) == rows([('Acme "A", Inc', 2134, date(2020, 1, 2))])
-    assert read_csv(spark, str(tmp_path), "name string, zip string, since date").first().zip == "02134"
+    declared = read_csv(spark, str(tmp_path), "name string, zip string, since date")
+    assert declared.first().zip == "02134"
 
 
 def test_read_csv_refuses_headers_that_clean_to_one_name(spark, tmp_path):
@@ -63,7 +65,8 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
 def test_a_delivery_of_mixed_layouts(spark, tmp_path, work_dir):
     folder = tmp_path / "delivery"
     folder.mkdir()
-    (folder / "a.csv").write_bytes('﻿Name,Staff\r\nAcme,12\r\n"cut,3\r\nBolt,many\r\n'.encode())
+    from_a_spreadsheet = 'Name,Staff\r\nAcme,12\r\n"cut,3\r\nBolt,many\r\n'.encode("utf-8-sig")
+    (folder / "a.csv").write_bytes(from_a_spreadsheet)
     (folder / "b.csv.gz").write_bytes(gzip.compress(b"STAFF,Town,name\n5,Napa,Cork"))
     (folder / "c.csv").write_text("name,Name\nx,y\n")
     delivery = Delivery(read_lines(spark, str(folder)))
@@ -76,8 +79,8 @@ def test_a_delivery_of_mixed_layouts(spark, tmp_path, work_dir):
 
 
 def test_an_export_survives_the_round_trip_and_replaces_the_last(spark, work_dir):
-    pieces = ['"', ",", "\\", "\n", "\r", " ", "#", "\t", "🍇", "a"]
-    texts = [None, ""] + ["".join(t) for n in (1, 2, 3) for t in itertools.product(pieces, repeat=n)]
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "#", "\t", "\0", "🍇", "a"]
+    texts = [None] + ["".join(t) for n in range(4) for t in itertools.product(pieces, repeat=n)]
     written = [(text, n / 7, text) for n, text in enumerate(texts)]
     export = CsvExport(spark, work_dir)
     export.write(spark.range(3))

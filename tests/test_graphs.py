@@ -67,7 +67,8 @@ def test_duplicates_in_one_crowded_block_are_grouped_exactly(spark):
     assert 1 < len(set(expected.values())) < 100
 
     frame = spark.createDataFrame(
-        [(key, *row) for key, row in enumerate(values)], "id bigint, name string, tag string, zip string"
+        [(key, *row) for key, row in enumerate(values)],
+        "id bigint, name string, tag string, zip string",
     )
     with configured(spark, {"spark.namesake.tileBytes": 20_000}):
         groups = duplicate_groups(frame, ["name", "tag", "zip"], F.col("zip"), 0.93)

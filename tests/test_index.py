@@ -9,7 +9,8 @@ FEED = "id bigint, commit_version bigint, change_type string, name string"
 
 def firms(spark, *names: str):
     return spark.createDataFrame(
-        [(key, name, name) for key, name in enumerate(names, 1)], "id bigint, name string, content string"
+        [(key, name, name) for key, name in enumerate(names, 1)],
+        "id bigint, name string, content string",
     )
 
 
@@ -21,15 +22,20 @@ def test_a_sync_embeds_only_unknown_texts_and_equals_a_rebuild(spark, tmp_path):
     log = CallLog(tmp_path / "texts")
     index = VectorIndex(spark, str(tmp_path / "index"), logged_embedder(log))
     index.build(firms(spark, "acme", "bolt", "cork", "dune"))
-    newer = [(1, 2, "update", "bolt"), (2, 2, "update", "echo"), (3, 2, "update", "echo"), (4, 2, "delete", None)]
+    newer = [
+        (1, 2, "update", "bolt"),
+        (2, 2, "update", "echo"),
+        (3, 2, "update", "echo"),
+        (4, 2, "delete", None),
+    ]
     index.sync(spark.createDataFrame(newer, FEED))
     index.sync(spark.createDataFrame([(4, 1, "update", "late"), *newer], FEED))
     assert sorted(log.entries()) == ["acme", "bolt", "cork", "dune", "echo"]
 
     rebuilt = VectorIndex(spark, str(tmp_path / "rebuilt"), index.embedder)
     rebuilt.build(firms(spark, "bolt", "echo", "echo"))
-    synced, expected = (it.open().entries().select("id", "name", "vector") for it in (index, rebuilt))
-    assert rows(synced) == rows(expected)
+    synced, expected = (it.open().entries() for it in (index, rebuilt))
+    assert rows(synced["id", "name", "vector"]) == rows(expected["id", "name", "vector"])
 
 
 def test_provisioning_builds_then_follows_the_table(spark, tmp_path):
@@ -74,7 +80,8 @@ def test_an_unfinished_build_is_no_index(spark, work_dir):
 
 
 def test_an_approximate_index_follows_syncs(spark, work_dir):
-    names = [f"{a} {b}" for a in ("acme", "bolt", "cork", "dune") for b in ("mills", "wines", "optics")]
+    trades = ("mills", "wines", "optics")
+    names = [f"{name} {trade}" for name in ("acme", "bolt", "cork", "dune") for trade in trades]
     index = VectorIndex(spark, work_dir).build(firms(spark, *names), approximate=True)
     emptied = [(key, 1, "delete", None) for key in range(1, len(names))]
     index.sync(spark.createDataFrame([*emptied, (99, 1, "insert", "echo freight")], FEED))

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from namesake.functions.text import fingerprint
 from namesake.operators.documents import prepare_records, serialize_records
@@ -30,7 +29,8 @@ def test_generated_columns_never_overwrite_given_ones(spark):
 
 
 def test_content_skips_nulls_and_keeps_empty_values(spark):
-    frame = spark.createDataFrame([(" a", None, 1), ("", "b", None), (None,) * 3], "x string, y string, z int")
+    values = [(" a", None, 1), ("", "b", None), (None, None, None)]
+    frame = spark.createDataFrame(values, "x string, y string, z int")
     assert rows(serialize_records(frame).select("content")) == rows([(" a | 1",), (" | b",), ("",)])
 
 

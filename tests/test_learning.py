@@ -33,10 +33,12 @@ def test_the_learned_judge_holds_up_on_held_out_labels(spark, medium_dir, work_d
     assert both["probability"].between(0, 1).all()
 
     labelled = both.dropna().astype({"is_match": bool})
-    test, training_rate = labelled[labelled["held_out"]], labelled[~labelled["held_out"]]["is_match"].mean()
+    test = labelled[labelled["held_out"]]
+    training_rate = labelled[~labelled["held_out"]]["is_match"].mean()
     truth = test["is_match"]
     error = ((test["probability"] - truth) ** 2).mean()
-    assert area_under_curve(test["probability"], truth) >= area_under_curve(test["agreement"], truth) - 0.02
+    learned, plain = (area_under_curve(test[name], truth) for name in ("probability", "agreement"))
+    assert learned >= plain - 0.02
     assert error <= ((training_rate - truth) ** 2).mean() / 2
     stored = NumberedFiles(spark, f"{work_dir}/pair_judge").last()
     assert stored["held_out"]["mean_squared_error"] == pytest.approx(error)
@@ -81,7 +83,8 @@ def test_field_weights_equal_expectation_maximization_over_single_pairs(spark, a
         return sum(weight for weight, _ in compared), sum(w for w, equal in compared if equal)
 
     def rates_under(weights: list[float]) -> list[float]:
-        return [(equal + 1) / (seen + 2) for seen, equal in (totals(weights, at) for at in range(6))]
+        sums = [totals(weights, at) for at in range(6)]
+        return [(equal + 1) / (seen + 2) for seen, equal in sums]
 
     share, m, u = 0.3, [0.9] * 6, [0.1] * 6
     for _ in range(20):
@@ -91,7 +94,8 @@ def test_field_weights_equal_expectation_maximization_over_single_pairs(spark, a
 
     learned = {row[0]: row[1:] for row in rows(learning.learn_field_weights(spark, awkward_dir))}
     for at, name in enumerate(sql_parts.NAMES):
-        assert learned[name] == pytest.approx((*totals([1] * len(pairs), at), m[at], u[at], share), abs=1e-8)
+        expected = (*totals([1] * len(pairs), at), m[at], u[at], share)
+        assert learned[name] == pytest.approx(expected, abs=1e-8)
 
 
 def test_field_weights_without_pairs(spark, empty_dir):

@@ -75,7 +75,8 @@ def test_calls_are_retried_bounded_and_made_once(spark, tmp_path):
     answers = infer_structured(requests, model, fields={"even": "boolean"})
 
     assert rows(answers.select("id", "n_calls", "even", "error")) == rows(
-        (n, 3, None, "no_reply") if n % 4 == 3 else (n, n % 4 + 1, n % 2 == 0, None) for n in range(60)
+        (n, 3, None, "no_reply") if n % 4 == 3 else (n, n % 4 + 1, n % 2 == 0, None)
+        for n in range(60)
     )
     assert answers.where(F.col("failure").contains("busy")).count() == 15
     assert Counter(log.entries()) == {"connect": 2} | {str(n): min(n % 4 + 1, 3) for n in range(60)}
@@ -94,7 +95,8 @@ def test_a_hosted_embedder_gets_each_text_once(spark, tmp_path):
     texts = spark.createDataFrame([("acme",)] * 40 + [("bolt",), ("",), (None,)], "content string")
     embedded = logged_embedder(log).embed(texts).withColumn("floats", as_floats("vector", 64))
     is_zero = embedded.select("content", F.array_max("floats") == 0)
-    assert rows(is_zero) == rows([("acme", False)] * 40 + [("bolt", False), ("", True), (None, True)])
+    expected = [("acme", False)] * 40 + [("bolt", False), ("", True), (None, True)]
+    assert rows(is_zero) == rows(expected)
     assert sorted(log.entries()) == ["acme", "bolt"]
 
 
@@ -132,8 +134,8 @@ def resolve_with(spark, log: CallLog, mode: str, reply_to) -> dict[str, tuple]:
 def test_a_chat_model_judges_listwise(spark, tmp_path):
     def reply_to(name: str, shown: list[int]) -> str:
         echo = {"similarity_score": -5, "confidence_score": 0.7}
-        replies = {"acme": verdict(document_id=shown[1], **echo), "bolt": verdict(document_id=3, **echo)}
-        return replies.get(name, "None of these fits.")
+        named = {"acme": shown[1], "bolt": 3}
+        return verdict(document_id=named[name], **echo) if name in named else "None of these fits."
 
     log = CallLog(tmp_path / "prompts")
     assert resolve_with(spark, log, "listwise", reply_to) == {

@@ -26,7 +26,8 @@ def paths(tmp_path, work_dir) -> dict[str, str]:
         'Firm Name,City\nAcme Corporation,Springfield\n"Blue River\nBlue River Wines,Napa\n'
     )
     (tmp_path / "incoming").mkdir()
-    (tmp_path / "incoming" / "a.csv").write_text("city,firm name,Staff\nSpringfield,ACME Corp.,12\n")
+    incoming = "city,firm name,Staff\nSpringfield,ACME Corp.,12\n"
+    (tmp_path / "incoming" / "a.csv").write_text(incoming)
     return {
         "master_path": str(tmp_path / "master.csv"),
         "incoming_path": str(tmp_path / "incoming"),
@@ -71,9 +72,8 @@ def test_the_command_line_runs_exports_and_searches(spark, paths, tmp_path, caps
 
     cli.main(["run", str(settings), "--export", str(tmp_path / "export")])
     exported = Path(capsys.readouterr().out.strip())
-    (match,) = (
-        row for part in exported.glob("*.csv") for row in csv.DictReader(part.read_text().splitlines())
-    )
+    parts = [part.read_text().splitlines() for part in exported.glob("*.csv")]
+    (match,) = (row for lines in parts for row in csv.DictReader(lines))
     assert match["from"] == "Springfield | ACME Corp. | 12"
     assert match["to"] == "Acme Corporation | Springfield"
 
@@ -94,7 +94,7 @@ def test_a_resumed_run_judges_nothing_twice(spark, small_dir, work_dir):
     with pytest.raises(Stopped):
         run.finish(*given, judge)
     judge.calls_left = None
-    results = run.finish(*given, judge).select("record_id", "origin", "matched_id", "confidence_score")
+    results = run.finish(*given, judge)["record_id", "origin", "matched_id", "confidence_score"]
 
     assert_matches_sql(results, small_dir, resolution_sql.RESUME_RESOLUTION)
     assert rows(zip(judge.seen)) == rows(results.where("origin = 'judged'").select("record_id"))
@@ -114,7 +114,10 @@ def test_a_refresh_judges_only_the_blocks_that_changed(spark, tmp_path, work_dir
     tables = {
         "master_records": [(1, *ACME), (2, *FOREIGN)],
         "incoming_records": [(10, 1, None, NOON, *ACME), (20, 1, None, NOON, *FOREIGN)],
-        "master_changes": [(1, 1, "update", NOON, NOON, *renamed), (2, 1, "update", NOON, NOON, *FOREIGN)],
+        "master_changes": [
+            (1, 1, "update", NOON, NOON, *renamed),
+            (2, 1, "update", NOON, NOON, *FOREIGN),
+        ],
     }
     inputs, judge = Inputs(spark, write_tables(tmp_path, tables)), WatchedJudge()
     BlockedMatches(spark, work_dir, by_postal_code()).resolve(inputs.records(), inputs.masters())
@@ -123,7 +126,7 @@ def test_a_refresh_judges_only_the_blocks_that_changed(spark, tmp_path, work_dir
     moved = stored.refresh(inputs.records(), inputs.masters(), feed)
 
     assert judge.seen == [10]
-    assert rows(moved.select("record_id", "old_id", "new_id", "old_confidence")) == rows([(10, 1, 1, 1.0)])
+    assert rows(moved.drop("new_confidence")) == rows([(10, 1, 1, 1.0)])
     assert rows(stored.results.read().selectExpr("record_id", "confidence_score < 1")) == rows(
         [(10, True), (20, False)]
     )

@@ -105,7 +105,10 @@ def test_a_tile_ranks_like_exact_arithmetic(queries, targets, k):
     tile, table = tile_and_queries(queries, targets, k)
     assert emitted(tile.nearest(table), 4) == top_hits(queries, targets, k)
     assert emitted(tile.at_least(table, 0.5), 3) == rows(
-        (row, *hit) for row, hits in all_scores(queries, targets).items() for hit in hits if hit[1] >= 0.5
+        (row, column, score)
+        for row, hits in all_scores(queries, targets).items()
+        for column, score in hits
+        if score >= 0.5
     )
 
 
@@ -113,7 +116,8 @@ def test_near_ties_beyond_single_precision_are_ranked_exactly():
     generator = np.random.default_rng(0)
     crowd = (1 + generator.normal(scale=1e-5, size=(700, DIMENSION))).astype(np.float32)
     targets = [(vector, 0) for vector in crowd]
-    queries = [(vector, [0]) for vector in generator.normal(size=(20, DIMENSION)).astype(np.float32)]
+    directions = generator.normal(size=(20, DIMENSION)).astype(np.float32)
+    queries = [(vector, [0]) for vector in directions]
     tile, table = tile_and_queries(queries, targets)
     assert emitted(tile.nearest(table), 4) == top_hits(queries, targets, 3)
 
@@ -137,9 +141,9 @@ def test_every_physical_plan_finds_the_same_hits(spark, tile_rows, shuffles_vect
 def test_a_hot_block_is_cut_into_bounded_tiles_that_cover_each_pair_once(spark):
     def note_meeting(targets: pa.Table):
         own = targets["target_id"].to_pylist()
-        return lambda queries: [pa.record_batch({"q": [queries["query_id"].to_pylist()], "t": [own]})]
+        return lambda met: [pa.record_batch({"q": [met["query_id"].to_pylist()], "t": [own]})]
 
-    queries = spark.range(300).select(F.col("id").alias("query_id"), F.array(F.lit("hot")).alias("blocks"))
+    queries = spark.range(300).toDF("query_id").withColumn("blocks", F.lit(["hot"]))
     targets = spark.range(200).select(F.col("id").alias("target_id"), F.lit("hot").alias("block"))
     schema = StructType.fromDDL("q array<bigint>, t array<bigint>")
     with configured(spark, {"spark.namesake.tileBytes": 50}):
@@ -150,7 +154,8 @@ def test_a_hot_block_is_cut_into_bounded_tiles_that_cover_each_pair_once(spark):
 
 
 def test_case_and_separators_do_not_change_a_vector(spark):
-    texts = spark.createDataFrame([("Acme Corp",), (" ACME -- corp.\n",), ("acme|corp",)], "content string")
+    spellings = ["Acme Corp", " ACME -- corp.\n", "acme|corp"]
+    texts = spark.createDataFrame(zip(spellings), "content string")
     assert len(rows(TrigramEmbedder().embed(texts).select("vector"))) == 1
 
 
@@ -176,7 +181,7 @@ def test_a_worked_example(spark):
     tied = knn_join(records, masters).where("record_id = 103").select("hit_rank", "master_id")
     assert rows(tied) == rows([(1, 3), (2, 4), (3, 5)])
     resolved = resolve_without_index(records, masters).select("id", "match_result.*")
-    assert rows(resolved.select("id", "matched_id", "similarity_score", "confidence_score")) == rows(
+    assert rows(resolved["id", "matched_id", "similarity_score", "confidence_score"]) == rows(
         [
             (102, 1, 0.800943, 0.758929),
             (103, 3, 0.884975, 0.907738),

@@ -2,7 +2,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from namesake.operators.skew import find_hot_keys, fold_preceding, lookup, rank_within, top_per_group
+from namesake.operators.skew import (
+    find_hot_keys,
+    fold_preceding,
+    lookup,
+    rank_within,
+    top_per_group,
+)
 from tests.support import configured, physical_plan, rows
 
 
@@ -10,7 +16,7 @@ from tests.support import configured, physical_plan, rows
 def facts(spark):
     """A third of the rows have the key 0, a tenth null, and the rest a key of their own."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 > 0, F.col("id")).cast("int")
-    return spark.range(900, numPartitions=8).select("id", key.alias("key"), (F.hash("id") % 5).alias("v"))
+    return spark.range(900, numPartitions=8).withColumns({"key": key, "v": F.hash("id") % 5})
 
 
 def largest_partition(frame) -> int:
@@ -47,8 +53,9 @@ def test_a_dimension_is_broadcast_only_if_it_is_small(spark, facts):
 def test_split_window_equals_a_plain_one(facts, as_if_large):
     order = [F.desc("v"), "id"]
     earlier = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    expected = facts.withColumns({"total": F.sum("v").over(earlier), "top": F.max("id").over(earlier)})
-    folded = fold_preceding(facts, ["key"], order, total=(F.sum, F.col("v")), top=(F.max, F.col("id")))
+    folds = {"total": (F.sum, F.col("v")), "top": (F.max, F.col("id"))}
+    expected = facts.withColumns({name: f(of).over(earlier) for name, (f, of) in folds.items()})
+    folded = fold_preceding(facts, ["key"], order, **folds)
     assert rows(folded) == rows(expected)
 
 

@@ -5,7 +5,6 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from namesake import MasterTable
 from namesake.jobs import ingest, upkeep
@@ -51,9 +50,11 @@ def test_upserts_are_folded_in_and_old_versions_stay_readable(spark, work_dir):
     table, expected = VersionedTable(spark, work_dir, ["id"]), {}
     for step in range(4):
         ids = range(step, 12, step + 1)
-        table.upsert(spark.createDataFrame([(n, step) for n in ids], "id bigint, step int"), step=step)
+        written = spark.createDataFrame([(n, step) for n in ids], "id bigint, step int")
+        table.upsert(written, step=step)
         expected |= dict.fromkeys(ids, step)
-        assert rows(table.read()) == rows(expected.items()) == rows(spark.sql(table.as_sql()).select("id", "step"))
+        assert rows(table.read()) == rows(expected.items())
+        assert rows(spark.sql(table.as_sql()).select("id", "step")) == rows(expected.items())
     assert len(table.latest().updates) < 3
     assert table.latest().properties == {"step": 3}
     assert rows(table.read(table.version(1))) == rows((n, 0) for n in range(12))
@@ -62,15 +63,13 @@ def test_upserts_are_folded_in_and_old_versions_stay_readable(spark, work_dir):
 
 def test_a_failed_write_is_never_seen(spark, work_dir):
     table = VersionedTable(spark, work_dir)
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("lost"))))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost'))")
     with pytest.raises(Exception, match="lost"):
         table.replace(failing.toDF("id"))
     assert not table.exists()
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="lost"):
         table.append(failing.toDF("id"))
-    with pytest.raises(ValueError, match="no columns"):
-        table.append(spark.range(2).toDF("other"))
     assert rows(table.read()) == rows([(0,), (1,)])
 
 
@@ -84,11 +83,11 @@ def test_a_master_with_a_broken_key_is_not_published(spark, work_dir):
 def test_the_master_tracks_its_changes_and_its_catalog_name(spark, work_dir):
     master = MasterTable(spark, work_dir, "tracking.firms")
     master.load(spark.createDataFrame([("acme",), ("bolt",), ("cork",)], "name string"))
-    master.merge_changes(spark.createDataFrame([(3, 5, "delete", None), (1, 5, "update", "ace")], FEED))
-    master.merge_changes(spark.createDataFrame([(3, 4, "update", "late"), (1, 5, "update", "ace")], FEED))
-    master.append(spark.createDataFrame([("dune",)], "name string"))
+    for change in ((3, 5, "delete", None), (3, 4, "update", "late")):
+        master.merge_changes(spark.createDataFrame([change, (1, 5, "update", "ace")], FEED))
+    master.append(spark.createDataFrame([("dune", "fax")], "name string, origin string"))
 
-    current = rows([(1, "ace", "ace"), (2, "bolt", "bolt"), (4, "dune", "dune")])
+    current = rows([(1, "ace", "ace", None), (2, "bolt", "bolt", None), (4, "dune", "dune", "fax")])
     assert rows(master.read()) == rows(spark.table("tracking.firms")) == current
     assert rows(master.changes_since(1).select("id", "change_type")) == rows(
         [(1, "upsert"), (3, "delete"), (4, "upsert")]

@@ -55,7 +55,8 @@ def run_in_waves(spark, awkward_dir, tmp_path, work_dir, monkeypatch):
         deliver(1)
         job(spark, data_dir, work_dir)
         deliver(2)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        stop = pytest.raises(StreamingQueryException, match="Stopped")
+        with monkeypatch.context() as patch, stop:
             patch.setattr(NumberedFiles, "publish", publish_then_stop)
             job(spark, data_dir, work_dir)
         return job(spark, data_dir, work_dir)
@@ -92,7 +93,8 @@ def test_a_stream_resolves_like_one_batch(spark, run_in_waves, awkward_dir):
 def test_csv_files_are_loaded_as_they_land(spark, tmp_path, work_dir):
     landing = tmp_path / "landing"
     landing.mkdir()
-    master, held = MasterTable(spark, f"{work_dir}/master"), VersionedTable(spark, f"{work_dir}/held")
+    master = MasterTable(spark, f"{work_dir}/master")
+    held = VersionedTable(spark, f"{work_dir}/held")
     # The line with a field too many is made up for the test.
     for name, text in (("z.csv", "Name\nacme\nacme\n"), ("a.csv", "NAME\nbolt,x\ncork\n")):
         (landing / name).write_text(text)
