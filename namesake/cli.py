@@ -45,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("namesake").setLevel(logging.INFO)
     try:
         options.action(options)
-    except SettingsError as error:
+    except (SettingsError, FileNotFoundError) as error:
         parser.error(str(error))
 
 
@@ -110,5 +110,5 @@ def _job(options: argparse.Namespace) -> None:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
-    for name, job in all_jobs().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    print("\n".join(f"{name:28}{purpose}" for name, purpose in purposes.items()))

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from namesake.jobs.inputs import Inputs, by_side
 from namesake.learning import labels
 from namesake.operators import reports
-from namesake.operators.candidates import rank_candidates
-from namesake.operators.judges import DEFAULT_JUDGE
+from namesake.operators.candidates import rank_candidates, retrieval_order
+from namesake.operators.judges import DEFAULT_JUDGE, Judge, judge_candidates
 from namesake.operators.matches import DEFAULT_THRESHOLDS
+from namesake.operators.skew import first_per_group, lookup
 from namesake.operators.verdicts import LISTWISE, PAIRWISE, best_verdicts, parse_call_log
-from namesake.runtime import spread
+from namesake.runtime import pin, pin_if_large, spread
 from namesake.sources.datasets import ATTRIBUTES
 
 
@@ -37,6 +38,22 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.threshold_sweep(DEFAULT_JUDGE.rate(inputs.pairs(inputs.labels())))
 
 
+def match_accuracy(spark: SparkSession, data_dir: str, judge: Judge = DEFAULT_JUDGE) -> DataFrame:
+    """Show how often the top candidate, and the judge in each mode, name a labelled true master."""
+    inputs = Inputs(spark, data_dir)
+    truth = inputs.labels()
+    labelled = truth.select("record_id").distinct()
+    asked = pin_if_large(lookup(inputs.candidates(), labelled, ["record_id"], "left_semi"))
+    pairs = pin(inputs.pairs(asked))
+    top = first_per_group(pairs, ["record_id"], retrieval_order())
+    matches = {
+        "search only": top.withColumnRenamed("master_id", "matched_id"),
+        LISTWISE: judge_candidates(pairs, LISTWISE, judge),
+        PAIRWISE: judge_candidates(pairs, PAIRWISE, judge),
+    }
+    return labels.match_accuracy(matches, truth)
+
+
 def audit_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare chat models and modes by how often they fail, invent ids or misreport the score."""
     inputs = Inputs(spark, data_dir)

@@ -35,6 +35,21 @@ SELECT pct::INT AS threshold_pct,
 FROM range(0, 101, 5) AS thresholds(pct) LEFT JOIN {sql.rated(sql.LABELS)} ON true GROUP BY pct
 """
 
+MATCH_ACCURACY = f"""
+WITH chosen AS (
+    SELECT 'search only' AS method, record_id, master_id
+    FROM {sql.ranked(sql.KNOWN_CANDIDATES)} WHERE hit_rank = 1
+    UNION ALL
+    SELECT 'listwise', record_id, master_id FROM {sql.best_overall(sql.rated(sql.CANDIDATES))}
+    UNION ALL SELECT 'pairwise', record_id, master_id FROM {sql.MATCHES})
+SELECT method, count(record_id) AS n_records, count(*) FILTER (is_match) AS n_right,
+       count(*) FILTER (NOT is_match) AS n_wrong, n_right / nullif(n_records, 0) AS accuracy
+FROM unnest(['search only', 'listwise', 'pairwise']) AS methods(method)
+LEFT JOIN (SELECT DISTINCT record_id FROM {sql.LABELS} WHERE is_match) ON true
+LEFT JOIN chosen USING (method, record_id) LEFT JOIN {sql.LABELS} USING (record_id, master_id)
+GROUP BY method
+"""
+
 AUDIT_MODEL_REPLIES = f"""
 SELECT model_name, judge_mode, count(*) AS n_calls, count(*) - count(reply) AS n_failed,
        count(document_id) AS n_valid, count(document_id) - count(score) AS n_foreign_id,

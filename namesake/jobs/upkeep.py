@@ -32,7 +32,8 @@ def table_changes(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     revision = inputs.table("master_revision")
     report = VersionedTable(spark, inputs.folder("key_problems"))
     report.replace(check_primary_key(revision).where(F.col("problem") != "repeated"))
-    log.info("Null and conflicting keys are listed in %s.", report.path)
+    if n_problems := report.read().count():
+        log.warning("%d null or conflicting keys are listed in %s.", n_problems, report.path)
 
     def without_problems(rows: DataFrame) -> DataFrame:
         keyed = rows.where(F.isnotnull("id"))

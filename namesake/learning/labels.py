@@ -1,5 +1,8 @@
 """Hand-labelled pairs, and how the search and the judge measure up against them."""
 
+import functools
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -21,16 +24,20 @@ def is_held_out() -> Column:
     return F.col("record_id") % _HELD_OUT_ONE_IN == 0
 
 
-def retrieval_recall(ranked: DataFrame, labels: DataFrame, max_k: int = MAX_K) -> DataFrame:
-    """For each `k`: how many records with a true master find one within a `hit_rank` of `k`."""
+def retrieval_recall(ranked: DataFrame, labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each `k`: how many records with a true master find one within a `hit_rank` of `k`.
+
+    `by` names columns of `labels` that divide the records into groups with a curve each.
+    """
     first_hits = (
         labels.where("is_match")
         .join(ranked, list(PAIR), "left")
-        .groupBy("record_id")
+        .groupBy(*by, "record_id")
         .agg(F.min("hit_rank").alias("first_hit"))
     )
     found = F.when(F.col("first_hit") <= F.col("k"), F.col("count")).otherwise(0)
-    totals = _sweep(first_hits.groupBy("first_hit").count(), "k", range(1, max_k + 1)).agg(
+    histogram = first_hits.groupBy(*by, "first_hit").count()
+    totals = _sweep(histogram, "k", range(1, MAX_K + 1), by).agg(
         F.sum("count").alias("n_records"),
         F.sum(found).alias("n_found"),
         F.sum(F.zeroifnull(found / F.col("first_hit"))).alias("reciprocals"),
@@ -66,8 +73,31 @@ def threshold_sweep(rated: DataFrame, step_pct: int = 5) -> DataFrame:
     )
 
 
-def _sweep(histogram: DataFrame, name: str, settings: range) -> GroupedData:
-    """A small histogram once per setting. An empty bin makes each appear even without any data."""
-    empty_bin = histogram.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("count"))
-    bins = histogram.unionByName(empty_bin, allowMissingColumns=True)
-    return bins.withColumn(name, F.explode(F.lit(list(settings)))).groupBy(name)
+def match_accuracy(matches: Mapping[str, DataFrame], labels: DataFrame) -> DataFrame:
+    """Per named `method`, over the records with a true master: how its matches were labelled.
+
+    A match that is neither right nor wrong has no label, or there was none.
+    """
+    answerable = labels.where("is_match").select("record_id").distinct()
+    verdicts = labels.withColumnRenamed("master_id", "matched_id")
+    scores = (
+        answerable.join(chosen, "record_id", "left")
+        .join(verdicts, ["record_id", "matched_id"], "left")
+        .agg(
+            F.lit(method).alias("method"),
+            F.count("*").alias("n_records"),
+            F.count_if("is_match").alias("n_right"),
+            F.count_if(~F.col("is_match")).alias("n_wrong"),
+        )
+        for method, chosen in matches.items()
+    )
+    totals = functools.reduce(DataFrame.union, scores)
+    return totals.withColumn("accuracy", F.try_divide("n_right", "n_records"))
+
+
+def _sweep(histogram: DataFrame, name: str, settings: range, by: Sequence[str] = ()) -> GroupedData:
+    """A small histogram once per setting. Without groups, each appears even if there is no data."""
+    if not by:
+        empty_bin = histogram.sparkSession.range(1, numPartitions=1).toDF("count")
+        histogram = histogram.unionByName(empty_bin, allowMissingColumns=True)
+    return histogram.withColumn(name, F.explode(F.lit(list(settings)))).groupBy(*by, name)

@@ -26,27 +26,19 @@ def duplicate_groups(
     One row per `id`, with its `group_id` (the lowest id), `group_size` and `survivor_id` (the
     fullest member, then the lowest id). `block` must be null for a row whose attributes are blank.
     """
-    values = F.array(*map(comparable, attributes))
+    metadata = F.struct(*(comparable(name).alias(name) for name in attributes))
+    values = [F.col("metadata")[name] for name in attributes]
     # Copies are certain to be linked, so they go on as one form. A row without a block stays alone.
-    keyed = spread(rows).withColumn(
-        "form", fingerprint(block, values, F.when(block.isNull(), F.col("id")))
+    form = fingerprint("block", "metadata", F.when(F.isnull("block"), F.col("id")))
+    keyed = (
+        spread(rows)
+        .select("id", block.alias("block"), metadata.alias("metadata"))
+        .withColumn("form", form)
     )
     forms = pin(
-        keyed.groupBy("form")
-        .agg(
-            F.min("id").alias("id"),
-            F.count("*").alias("n_copies"),
-            *(F.first(name).alias(name) for name in rows.columns if name != "id"),
-        )
-        .select(
-            "form",
-            "id",
-            "n_copies",
-            block.alias("block"),
-            count_filled(attributes).alias("n_filled"),
-            F.struct(*attributes).alias("metadata"),
-            sketch_fields(values).alias("sketch"),
-        )
+        keyed.groupBy("form", "block", "metadata")
+        .agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
+        .withColumns({"n_filled": count_filled(values), "sketch": sketch_fields(F.array(*values))})
     )
     components = _linked_components(forms.where(F.isnotnull("block")), len(attributes), threshold)
 

@@ -59,9 +59,14 @@ def triage(
 def exact_matches(records: DataFrame, masters: DataFrame) -> DataFrame:
     """The documents that equal a master but for case and punctuation, with the lowest such id."""
     plain = plain_form("content").alias("plain")
-    lowest = spread(masters).groupBy(plain).agg(F.min("id").alias("matched_id"))
     own = pin_if_large(spread(records).select(F.col("id").alias("record_id"), plain))
-    return lookup(own, lowest.where(F.col("plain") != ""), ["plain"]).drop("plain")
+    lowest = (
+        spread(masters)
+        .select("id", plain)
+        .groupBy("plain")
+        .agg(F.min(F.when(F.col("plain") != "", F.col("id"))).alias("matched_id"))
+    )
+    return lookup(own, lowest.where(F.isnotnull("matched_id")), ["plain"]).drop("plain")
 
 
 def entity_key(identity: Sequence[str]) -> Column:

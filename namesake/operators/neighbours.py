@@ -31,6 +31,10 @@ def nearest(
         raise ValueError("k must be at least 1.")
     own_k = F.least("k", F.lit(k)) if "k" in records.columns else F.lit(k)
 
+    def thin(targets: DataFrame) -> DataFrame:
+        """Copies of a vector tie, so only the `k` with the lowest ids can ever be a hit."""
+        return top_per_group(targets, ["block", "vector"], ["target_id"], k, "copy").drop("copy")
+
     def merge(hits: DataFrame) -> DataFrame:
         ranked = top_per_group(hits, ["record_id"], retrieval_order(), k, "hit_rank")
         return ranked.where(F.col("hit_rank") <= F.col("k"))
@@ -40,6 +44,7 @@ def nearest(
         lambda tile: CosineTile(tile, dimension).nearest,
         _hits_schema(records, masters).add("hit_rank", "integer").add("k", "integer"),
         row_bytes=4 * dimension,
+        thin=thin,
         merge=merge,
     ).drop("k")
 

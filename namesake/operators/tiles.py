@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from namesake.arrays import ArrowColumn
-from namesake.runtime import TILE_BYTES, parallelism
+from namesake.runtime import TILE_BYTES, parallelism, pin
 
 # Prepares a table of targets, and returns the function that compares a table of queries with them.
 Comparer = Callable[[pa.Table], Callable[[pa.Table], Iterator[pa.RecordBatch]]]
+Step = Callable[[DataFrame], DataFrame]
 
 # Blocks are hashed into at most this many groups, which bounds the broadcast table of group sizes.
 _MAX_GROUPS = 1 << 18
@@ -32,20 +33,22 @@ def compare_in_blocks(
     comparer: Comparer,
     schema: StructType,
     row_bytes: int,
-    merge: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+    thin: Step = lambda targets: targets,
+    merge: Step = lambda pieces: pieces,
 ) -> DataFrame:
     """Let each query (`query_id`, `blocks`) meet each target (`target_id`, `block`) of its blocks.
 
     They meet exactly once. `row_bytes` is the size of a row in a task's memory. A side that is
     counted to fit one tile is broadcast, and the other one is not shuffled; otherwise both are cut
-    into tiles. `merge` combines the outputs wherever a query may have met its targets in pieces.
+    into tiles. `thin` removes targets that can't affect the result, before they are copied. `merge`
+    combines the outputs wherever a query may have met its targets in pieces.
     """
     tile_rows = max(TILE_BYTES.of(queries.sparkSession) // row_bytes, 1)
     share = queries.sparkSession.sparkContext.broadcast
 
     n_targets = targets.count()
     if n_targets <= tile_rows:
-        all_targets = share(targets.toArrow())
+        all_targets = share(thin(targets).toArrow())
 
         def scan_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             compare = comparer(all_targets.value)
@@ -65,6 +68,7 @@ def compare_in_blocks(
         return merge(targets.mapInArrow(scan_targets, schema))
 
     n_groups = min(math.ceil(1.25 * n_targets / tile_rows), _MAX_GROUPS)
+    targets = pin(thin(targets))
     return merge(_compare_in_tiles(queries, targets, comparer, schema, n_groups, tile_rows))
 
 
@@ -93,11 +97,10 @@ def _compare_in_tiles(
 
     spark = queries.sparkSession
     query_columns, target_columns = queries.columns, targets.columns
-    queries = queries.withColumn(
-        "group", F.explode(F.array_distinct(F.transform("blocks", group_of)))
-    ).withColumn("blocks", F.filter("blocks", lambda block: group_of(block) == F.col("group")))
+    visits = queries.select(F.explode(F.array_distinct(F.transform("blocks", group_of))))
+    queries = _split_by_group(queries, group_of)
     targets = targets.withColumn("group", group_of(F.col("block")))
-    grids, n_tiles = _plan_grids(queries, targets, tile_rows)
+    grids, n_tiles = _plan_grids(visits.toDF("group"), targets, tile_rows)
 
     def placed(rows: DataFrame, in_slice: Column, in_shard: Column) -> DataFrame:
         tile = F.col("first_tile") + F.col("slice") * F.col("shards") + F.col("shard")
@@ -129,6 +132,22 @@ def _compare_in_tiles(
     )
 
 
+def _split_by_group(queries: DataFrame, group_of: Callable[[Column], Column]) -> DataFrame:
+    """One row per query and `group` that it visits, with only that group's `blocks`."""
+    tagged = F.transform("blocks", lambda b: F.struct(group_of(b).alias("g"), b.alias("b")))
+    ends = """array_compact(
+        transform(tagged, (it, i) -> if(it.g = get(tagged, i + 1).g, NULL, i + 1)))"""
+    runs = """transform(ends, (stop, i) -> slice(
+        tagged, zeroifnull(get(ends, i - 1)) + 1, stop - zeroifnull(get(ends, i - 1))))"""
+    return (
+        queries.withColumn("tagged", F.sort_array(tagged))
+        .withColumn("ends", F.expr(ends))
+        .withColumn("run", F.explode(F.expr(runs)))
+        .withColumns({"group": F.col("run")[0]["g"], "blocks": F.col("run.b")})
+        .drop("tagged", "ends", "run")
+    )
+
+
 def _plan_grids(queries: DataFrame, targets: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
     """`slices`, `shards` and `first_tile` per group that has both sides, and the tile count."""
     spark = queries.sparkSession
@@ -152,7 +171,7 @@ def _plan_grids(queries: DataFrame, targets: DataFrame, tile_rows: int) -> tuple
 
 
 def runs_of(rows: np.ndarray, length: int) -> Iterator[np.ndarray]:
-    """Inside a task: `rows` in consecutive runs of at most `length`, and at least one."""
+    """Inside a task: `rows` in consecutive runs of `length`, or of one if that is less."""
     length = max(length, 1)
     return (rows[start : start + length] for start in range(0, len(rows), length))
 

@@ -69,7 +69,7 @@ class VectorIndex:
         index also clusters the vectors into cells, most of which a search can then skip.
         """
         attributes = list(attributes or master.drop(key, text).columns)
-        require_distinct_names([*master.columns, *VECTOR_COLUMNS])
+        require_distinct_names([*master.columns, *VECTOR_COLUMNS, "commit_version", "change_type"])
         entries = changes.untouched_by_feed(self._embedded(master, text))
         layout = {"key": key, "text": text, "attributes": attributes, "approximate": approximate}
         self._replace(entries, layout | properties)
@@ -119,6 +119,10 @@ class VectorIndex:
         current = self.open()
         self._replace(current.stored, current.version.properties | {"approximate": True})
 
+    def set_default_probes(self, n_probe: int) -> None:
+        """Make this the effort of searches that name none, until the cells are refitted."""
+        self.open().table.annotate(n_probe=n_probe)
+
     def _embedded(self, rows: DataFrame, text: str) -> DataFrame:
         return self.embedder.embed(rows, text).withColumns(
             {CELL: F.lit(0), EMBEDDED_IN: F.lit(self.version.number + 1)}
@@ -151,6 +155,7 @@ class VectorIndex:
         properties = properties | {
             "embedder": self.embedder.name,
             "dimension": self.embedder.dimension,
+            "n_probe": None,
         }
         if properties["approximate"]:
             entries = pin(entries)

@@ -15,11 +15,14 @@ from namesake.plans.resolution import match_documents
 from namesake.runtime import pin, pin_if_large, scratch_scope
 from namesake.sources.tables import VersionedTable
 
+# Commits grow beyond their usual size once a run would need more than this many.
+_MAX_COMMITS = 1000
+
 
 class ResumableRun:
     """A listwise run whose results, one per record, are stored at `path` as they are paid for."""
 
-    def __init__(self, spark: SparkSession, path: str, records_per_commit: int = 5_000_000):
+    def __init__(self, spark: SparkSession, path: str, records_per_commit: int = 500_000):
         self.results = VersionedTable(spark, path)
         self.records_per_commit = records_per_commit
 
@@ -46,7 +49,7 @@ class ResumableRun:
                 self._keep(paid, masters, candidates)
                 unpaid = open_ids.join(paid, "record_id", "left_anti")
                 proposed = pin_if_large(lookup(candidates, unpaid, ["record_id"], "left_semi"))
-                n_commits = math.ceil(n_open / self.records_per_commit)
+                n_commits = min(math.ceil(n_open / self.records_per_commit), _MAX_COMMITS)
                 self._judge(unpaid, pair_up(proposed, records, masters), judge, n_commits)
         return self.results.read()
 
@@ -60,7 +63,8 @@ class ResumableRun:
             if n_commits <= 1:
                 return [rows]
             own_part = F.pmod(F.xxhash64("record_id"), n_commits)
-            parted = pin(rows.withColumn("_part", own_part), partition_by="_part")
+            grouped = rows.withColumn("_part", own_part).hint("rebalance", "_part")
+            parted = pin(grouped, partition_by="_part")
             return [parted.where(F.col("_part") == part).drop("_part") for part in range(n_commits)]
 
         for own_ids, own_pairs in zip(in_parts(ids), in_parts(pairs)):
@@ -85,8 +89,8 @@ class BlockedMatches:
     def refresh(self, records: DataFrame, masters: DataFrame, feed: DataFrame) -> DataFrame:
         """Update the results for a `feed` of documents that changes `masters`; return what moved.
 
-        A record sees only the masters of its block, so only the blocks that a change leaves or
-        enters are resolved again. A change that alters nothing touches no block.
+        `masters` is the state that the stored results reflect. A record sees only the masters of
+        its block, so only the blocks that a real change leaves or enters are resolved again.
         """
         before = self.results.latest()
         with scratch_scope(self.results.spark):

@@ -5,7 +5,7 @@ import sys
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.functions.text import comparable
@@ -31,6 +31,10 @@ def default_probes(n_cells: int) -> int:
     return math.ceil(2.5 * math.sqrt(n_cells))
 
 
+def _similarity_score() -> Column:
+    return F.col("score").alias("similarity_score")
+
+
 def centres_table(spark: SparkSession, index_path: str) -> VersionedTable:
     return VersionedTable(spark, f"{index_path}/centres")
 
@@ -87,7 +91,7 @@ class IndexReader:
         """The `k` nearest entries for each (`id`, `source`) of `records`, with their `columns`."""
         queries = self.embedder.embed(records.select("id", source), source)
         hits = nearest(*self._routed(queries, n_probe), self.embedder.dimension, k)
-        return self.with_columns(hits, columns)
+        return self._described(hits, hits.columns, columns)
 
     def search(
         self,
@@ -103,9 +107,9 @@ class IndexReader:
         query, targets = self._routed(self.embedder.embed(query, "text"), n_probe)
         if "blocks" in query.columns:
             targets = targets.where(F.col("block").isin(query.first().blocks))
-        hits = self.with_columns(nearest(query, targets, self.embedder.dimension, k), columns)
-        best = hits.orderBy("hit_rank").limit(k)
-        return best.select("hit_rank", *columns, F.col("score").alias("similarity_score"))
+        hits = nearest(query, targets, self.embedder.dimension, k)
+        found = self._described(hits, ["hit_rank"], columns, _similarity_score())
+        return found.orderBy("hit_rank").limit(k)
 
     def search_batch(
         self, requests: DataFrame, columns: Sequence[str] = (), filter_on: str | None = None
@@ -131,12 +135,8 @@ class IndexReader:
         most = queries.agg(F.max("k")).first()[0] or 1
         queries = self.embedder.embed(queries, "query_text")
         hits = nearest(queries, targets, self.embedder.dimension, most)
-        return self.with_columns(hits, columns).select(
-            F.col("record_id").alias("request_id"),
-            "hit_rank",
-            *columns,
-            F.col("score").alias("similarity_score"),
-        )
+        request = [F.col("record_id").alias("request_id"), "hit_rank"]
+        return self._described(hits, request, columns, _similarity_score())
 
     def near_duplicates(self, threshold: float, n_probe: int | None = None) -> DataFrame:
         """Pairs of entries, `id_a` below `id_b`, with a `similarity_score` of `threshold` or more.
@@ -148,12 +148,14 @@ class IndexReader:
         ordered = pairs.where(F.col("record_id") < F.col("master_id"))
         return ordered.toDF("id_a", "id_b", "similarity_score")
 
-    def with_columns(self, hits: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add master columns to hits. They come last, so that searches carry only vectors."""
+    def _described(
+        self, hits: DataFrame, first: Sequence[Column | str], columns: Sequence[str], *last: Column
+    ) -> DataFrame:
+        """Each hit's master `columns`, between columns of its own. Searches carry only vectors."""
         if not columns:
-            return hits
-        wanted = self.entries().select(F.col(self.key).alias("master_id"), *columns)
-        return lookup(pin_if_large(hits), wanted, ["master_id"])
+            return hits.select(*first, *last)
+        entries = self.entries().select(self.key, F.struct(*columns)).toDF("master_id", "entry")
+        return lookup(pin_if_large(hits), entries, ["master_id"]).select(*first, "entry.*", *last)
 
     def _routed(self, queries: DataFrame, n_probe: int | None) -> tuple[DataFrame, DataFrame]:
         """Both sides of a similarity join, with cells as blocks unless all cells are searched."""
@@ -165,7 +167,7 @@ class IndexReader:
         if n_probe == EXACT or self.centres is None:
             return queries, targets.drop("block")
         cells = self.occupied_cells
-        n_probe = n_probe or default_probes(len(cells))
+        n_probe = n_probe or self.version.properties["n_probe"] or default_probes(len(cells))
         if n_probe >= len(cells):
             return queries, targets.drop("block")
         probed = self.centres.nearest_cells("vector", n_probe, among=cells).alias("blocks")

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -149,17 +149,9 @@ class Delivery:
 
     def quarantine(self, path: str) -> DataFrame:
         """Store `problems` as the table at `path`, log how many there are, and return them."""
-        counts = Observation()
-        is_header = F.col("line_no") == 0
         table = VersionedTable(self.lines.sparkSession, path)
-        table.replace(
-            self.problems().observe(
-                counts, F.count_if(is_header).alias("files"), F.count_if(~is_header).alias("lines")
-            )
-        )
-        if any(counts.get.values()):
-            log.warning(
-                "Refused %(files)d headers and set aside %(lines)d lines in %(path)s.",
-                counts.get | {"path": path},
-            )
-        return table.read()
+        table.replace(self.problems())
+        problems = table.read()
+        if counts := dict(problems.groupBy("problem").count().collect()):
+            log.warning("Lines set aside in %s: %s", path, counts)
+        return problems

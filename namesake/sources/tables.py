@@ -21,7 +21,7 @@ from namesake.sources import files
 Audit = Callable[[DataFrame], dict]
 
 _WRITTEN_IN = "_written_in"
-_MAX_UPDATE_FOLDERS = 32
+MAX_UPDATE_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -72,11 +72,15 @@ class VersionedTable:
     def as_sql(self) -> str:
         """A query for the newest version that any Spark session can run."""
         version = self.latest()
-        base, updates = (
-            f"parquet.{quoted(self.folder('{' + ','.join(names) + '}'))} WITH (mergeSchema = true)"
-            for names in (version.base, version.updates)
-        )
-        return self._merge_sql(base, updates) if version.updates else f"SELECT * FROM {base}"
+
+        def source(folders: dict[str, int]) -> str:
+            pattern = "{" + ",".join(folders) + "}" if len(folders) > 1 else next(iter(folders))
+            path = files.absolute(self.spark, self._folder(pattern))
+            return f"parquet.{quoted(path)} WITH (mergeSchema = true)"
+
+        if not version.updates:
+            return f"SELECT * FROM {source(version.base)}"
+        return self._merge_sql(source(version.base), source(version.updates))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **properties) -> None:
         """Make `rows` the whole table. A partitioned table can only be replaced again."""
@@ -96,21 +100,34 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, **properties) -> None:
         """Let `rows`, at most one per key, take the place of the stored rows with their keys.
 
-        Only `rows` are written, until the updates add up to half of the table or to many folders.
-        Then they are folded in, so that reads stay cheap.
+        Only `rows` are written, until the updates add up to half of the table. Then they are folded
+        in, so that reads stay cheap. Before that, many small updates are merged with each other.
         """
         if not self.exists():
             return self.replace(rows, **properties)
         version, rows = self._next(rows)
-        heavy = 2 * sum(version.updates.values()) > sum(version.base.values())
-        if heavy or len(version.updates) >= _MAX_UPDATE_FOLDERS:
-            untouched = self._rows(version).join(rows, self.key, "left_anti")
-            folded = dataclasses.replace(version, base={}, updates={})
-            self._publish(folded, "base", rows.unionByName(untouched), properties)
+
+        def on_top_of(folders: dict[str, int]) -> DataFrame:
+            earlier = self._rows(dataclasses.replace(version, base=folders))
+            return rows.unionByName(earlier.join(rows, self.key, "left_anti"))
+
+        if 2 * sum(version.updates.values()) > sum(version.base.values()):
+            emptied = dataclasses.replace(version, base={}, updates={})
+            self._publish(emptied, "base", on_top_of(version.base), properties)
+        elif len(version.updates) >= MAX_UPDATE_FOLDERS:
+            emptied = dataclasses.replace(version, updates={})
+            self._publish(emptied, "updates", on_top_of(version.updates), properties)
         else:
             self._publish(version, "updates", rows, properties)
 
-    def folder(self, name: str) -> str:
+    def annotate(self, **properties) -> None:
+        """Publish the same rows with further properties."""
+        latest = self.latest()
+        entry = dataclasses.asdict(latest) | {"number": latest.number + 1}
+        entry["properties"] |= properties
+        self._versions.publish(entry["number"], entry)
+
+    def _folder(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
     def _rows(self, version: Version) -> DataFrame:
@@ -119,7 +136,7 @@ class VersionedTable:
         schema = StructType.fromJson(version.schema)
 
         def scan(names: dict[str, int]) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(*map(self.folder, names))
+            return self.spark.read.schema(schema).parquet(*map(self._folder, names))
 
         if not version.updates:
             return scan(version.base)
@@ -157,7 +174,7 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
     ) -> None:
         name = f"{version.number:010d}-{uuid.uuid4().hex[:8]}"
-        folder = self.folder(name)
+        folder = self._folder(name)
         rows.write.parquet(folder, partitionBy=list(partition_by))
         entry = dataclasses.asdict(version)
         entry[role][name] = files.total_bytes(self.spark, folder)

@@ -35,8 +35,10 @@ def small_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def medium_dir(tmp_path_factory, spark) -> str:
+    """Enough rows to measure recall and accuracy on, with the rows of `awkward_data` added."""
+    sample = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return write_tables(tmp_path_factory.mktemp("medium"), awkward_data.TABLES, onto=sample)
 
 
 @pytest.fixture(scope="session")

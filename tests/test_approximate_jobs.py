@@ -99,15 +99,15 @@ def test_near_duplicates_are_true_and_nearly_complete(spark, awkward_dir):
     assert all(score < 1 for *_, score in every - found)
 
 
-def test_the_recall_curve_predicts_real_searches(spark, small_dir):
-    curve = learning.tune_index_recall(spark, small_dir).toPandas().sort_values("n_probe")
+def test_the_recall_curve_predicts_later_searches(spark, small_dir, work_dir):
+    curve = learning.tune_index_recall(spark, small_dir, work_dir).toPandas().sort_values("n_probe")
     assert curve["recall"].is_monotonic_increasing
     assert curve["share_compared"].is_monotonic_increasing
     assert curve["recall"].iloc[-1] == 1
     (chosen,) = curve[curve["chosen"]].itertuples()
     assert chosen.n_probe == curve[curve["recall"] >= 0.9]["n_probe"].min()
 
-    hits = search.index_knn_join(spark, small_dir, columns=(), n_probe=chosen.n_probe)
+    hits = search.index_knn_join(spark, small_dir, work_dir, columns=())
     compared = hits_beside_exact(hits, small_dir, search_sql.KNN_JOIN)
     assert compared["found"].mean() == pytest.approx(chosen.recall)
 

@@ -70,6 +70,12 @@ def test_embedders_are_never_mixed(spark, work_dir):
         old.open()
 
 
+def test_master_columns_may_share_a_name_with_those_of_hits(spark, work_dir):
+    master = firms(spark, "acme", "bolt").selectExpr("*", "'AA' AS score", "-id AS record_id")
+    hit = VectorIndex(spark, work_dir).build(master).open().search("bolt", k=1).first()
+    assert (hit.score, hit.record_id, hit.similarity_score) == ("AA", -2, 1.0)
+
+
 def test_an_unfinished_build_is_no_index(spark, work_dir):
     index = VectorIndex(spark, work_dir)
     broken = firms(spark, "acme").selectExpr("id", "raise_error('lost') || name AS name", "content")

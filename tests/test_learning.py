@@ -125,9 +125,9 @@ def test_adapted_embeddings_see_through_a_noisy_subspace(spark, tmp_path):
         "match_labels": [(n, n, n, True, NOON) for n in range(1500)],
     }
     curves = learning.tune_embedder(spark, write_tables(tmp_path, tables))
-    recall = dict(list(rows(curves.where("k = 1").select("embeddings", "recall"))))
+    recall = dict(list(rows(curves.where("held_out AND k = 1").select("embeddings", "recall"))))
     assert recall["original"] < 0.6 and recall["adapted"] > 0.95
 
 
-def test_tuning_without_labels_reports_no_recall(spark, empty_dir):
-    assert rows(learning.tune_embedder(spark, empty_dir).select("recall")) == rows([(None,)] * 20)
+def test_tuning_without_labels_gives_no_curves(spark, empty_dir):
+    assert not rows(learning.tune_embedder(spark, empty_dir))

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import re
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -19,6 +20,7 @@ from namesake.models.embedders import trigram_counts
 from namesake.operators.cosine import CosineTile
 from namesake.operators.neighbours import nearest
 from namesake.operators.tiles import compare_in_blocks
+from namesake.runtime import parallelism
 from tests.support import configured, physical_plan, rows
 
 DIMENSION = 4
@@ -138,6 +140,15 @@ def test_every_physical_plan_finds_the_same_hits(spark, tile_rows, shuffles_vect
     assert rows(hits) == top_hits(queries, targets, 3)
 
 
+def test_a_crowd_of_copies_gives_its_lowest_ids_from_few_tiles(spark, as_if_large):
+    masters = spark.range(5000).withColumn("content", F.lit("Acme Corporation"))
+    records = spark.range(100).withColumn("content", F.lit("Acme"))
+    hits = knn_join(records, masters)
+    (n_tasks,) = re.findall(r"direct_shuffle_partition_id\(task#\d+\), (\d+)", physical_plan(hits))
+    assert int(n_tasks) <= 2 * parallelism(spark)
+    assert rows(hits["hit_rank", "master_id"]) == rows([(1, 0), (2, 1), (3, 2)] * 100)
+
+
 def test_a_hot_block_is_cut_into_bounded_tiles_that_cover_each_pair_once(spark):
     def note_meeting(targets: pa.Table):
         own = targets["target_id"].to_pylist()

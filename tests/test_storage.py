@@ -61,6 +61,16 @@ def test_upserts_are_folded_in_and_old_versions_stay_readable(spark, work_dir):
     assert rows(table.read(written_after=2)) == rows(row for row in expected.items() if row[1] >= 2)
 
 
+def test_many_small_updates_leave_a_large_table_unwritten(spark, work_dir, monkeypatch):
+    monkeypatch.setattr("namesake.sources.tables.MAX_UPDATE_FOLDERS", 2)
+    table = VersionedTable(spark, work_dir, ["id"])
+    table.replace(spark.range(50_000).selectExpr("id", "0 AS step"))
+    for step in (1, 2, 3):
+        table.upsert(spark.range(step, 4, numPartitions=1).selectExpr("id", f"{step} AS step"))
+    assert table.latest().base == table.version(1).base and len(table.latest().updates) == 1
+    assert rows(table.read().where("id < 5")) == rows([(0, 0), (1, 1), (2, 2), (3, 3), (4, 0)])
+
+
 def test_a_failed_write_is_never_seen(spark, work_dir):
     table = VersionedTable(spark, work_dir)
     failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost'))")
