@@ -18,7 +18,7 @@ from namesake.plans import resolution
 from namesake.plans.pipeline import Pipeline
 from namesake.plans.results import BlockedMatches, ResumableRun
 from namesake.plans.search import EXACT
-from namesake.plans.settings import Settings
+from namesake.plans.settings import Settings, require
 from namesake.runtime import pin
 from namesake.sources import csv_files
 from namesake.sources.datasets import ATTRIBUTES, table_path
@@ -104,6 +104,7 @@ def resolve_csv_listwise(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, judge: Judge = DEFAULT_JUDGE
 ) -> DataFrame:
     """Resolve incoming CSV files of any layout against the indexed master."""
+    require(data_dir=data_dir, judge=judge)
     inputs = Inputs(spark, data_dir, work_dir)
     lines, index = inputs.incoming_lines(), inputs.master_index()
     resolved = resolution.resolve_from_index(lines, index, judge=judge, n_probe=EXACT)

@@ -71,12 +71,12 @@ class MasterTable:
     def append_once(self, rows: DataFrame, identity: Sequence[str], marker: str) -> None:
         """Append the rows whose `identity` no stored row with a non-null `marker` has yet."""
         stored, entity = self.read(), entity_key(identity)
-        if marker in stored.columns:
-            earlier = stored.where(F.isnotnull(marker)).select(entity.alias("_entity"))
-            rows = rows.withColumn("_entity", entity).join(earlier, "_entity", "left_anti")
-        new = pin(rows.drop("_entity"))
+        if marker not in stored.columns:
+            return self.append(pin(rows))
+        earlier = stored.where(F.isnotnull(marker)).select(entity.alias("_entity"))
+        new = pin(rows.withColumn("_entity", entity).join(earlier, "_entity", "left_anti"))
         if not new.isEmpty():
-            self.append(new)
+            self.append(new.drop("_entity"))
 
     def merge_changes(self, feed: DataFrame) -> None:
         """Apply a change feed. Only the rows that it changes are written."""

@@ -29,6 +29,8 @@ HOT_KEY_ROWS = Limit("spark.namesake.hotKeyRows", 100_000)
 TILE_BYTES = Limit("spark.namesake.tileBytes", 128 << 20)
 # An iterative graph job finishes in one task once this few edges are left.
 FINISH_EDGES = Limit("spark.namesake.finishEdges", 500_000)
+# A stream works off a backlog in batches of about this size, saving its progress after each.
+BATCH_BYTES = Limit("spark.namesake.batchBytes", 256 << 30)
 
 # Parquet data below this size is often one row group, which Spark reads in a single task.
 _ROW_GROUP_BYTES = 128 << 20

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from namesake.runtime import BATCH_BYTES
+
 # What describes a company, in table order.
 ATTRIBUTES = ("company_name", "street", "city", "postal_code", "phone", "description")
 # Length of the embeddings in master_vectors and incoming_vectors.
@@ -48,5 +50,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream; files added to its folder later are picked up by later runs."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    # The lines of one CSV file may lie in several Parquet files, and must not be parted.
+    if SCHEMAS[name] != LINES_SCHEMA:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
     # The file source refuses a plain path to a single file, but accepts a pattern that matches it.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))

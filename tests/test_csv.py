@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from namesake import Delivery, read_csv, read_lines
 from namesake.functions.csv import clean_name, clean_names, split_fields
+from namesake.jobs import ingest
 from namesake.sources.csv_files import CsvExport
-from tests.support import configured, rows
+from tests.support import configured, rows, write_tables
 
 CLEANED = {
     " Company Name ": "Company_Name",
@@ -78,6 +79,13 @@ def test_a_delivery_of_mixed_layouts(spark, tmp_path, work_dir):
     )
 
 
+def test_records_can_be_read_under_an_explicit_schema(spark, tmp_path):
+    lines = [(1, 0, "Zip,Firm Name,Fax"), (1, 1, "02134,Acme,1"), (1, 2, "none,Bolt,2")]
+    data_dir = write_tables(tmp_path, {"incoming_csv": lines})
+    records = ingest.read_records(spark, data_dir, schema="firm_name string, zip int")
+    assert rows(records) == rows([(1, 1, 2, "Acme | 2134"), (1, 2, 1, "Bolt")])
+
+
 def test_an_export_survives_the_round_trip_and_replaces_the_last(spark, work_dir):
     pieces = ['"', ",", "\\", "\n", "\r", " ", "#", "\t", "\0", "🍇", "a"]
     texts = [None] + ["".join(t) for n in range(4) for t in itertools.product(pieces, repeat=n)]

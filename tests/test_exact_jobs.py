@@ -44,6 +44,7 @@ def test_plans_for_large_data_give_the_same_rows(spark, awkward_dir, as_if_large
     "name",
     [
         "append_master",
+        "promote_unmatched",
         "master_duplicate_groups",
         "resolve_listwise",
         "triage_matches",

@@ -12,12 +12,12 @@ from namesake import MasterTable
 from namesake.jobs import resolution, streams, streams_sql
 from namesake.plans.index import EmbedderMismatch
 from namesake.sources.csv_files import raw_lines
-from namesake.sources.datasets import SCHEMAS, table_path
+from namesake.sources.datasets import SCHEMAS, read_table, table_path
 from namesake.sources.files import NumberedFiles
 from namesake.sources.tables import VersionedTable
 from namesake.streaming.master import ingest_master
 from namesake.streaming.records import EmbeddingCache
-from tests.support import CallLog, Stopped, assert_matches_sql, logged_embedder, rows
+from tests.support import CallLog, Stopped, assert_matches_sql, configured, logged_embedder, rows
 
 STREAMED = ("master_csv", "master_changes", "incoming_records", "model_replies")
 
@@ -90,6 +90,15 @@ def test_a_stream_resolves_like_one_batch(spark, run_in_waves, awkward_dir):
     assert rows(streamed) == rows(resolution.resolve_listwise_approx(spark, awkward_dir))
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, small_dir, tmp_path, work_dir):
+    replies = read_table(spark, small_dir, "model_replies")
+    replies.repartition(3).write.parquet(table_path(str(tmp_path), "model_replies"))
+    with configured(spark, {"spark.namesake.batchBytes": 1}):
+        hourly = streams.stream_reply_health(spark, str(tmp_path), work_dir)
+    assert VersionedTable(spark, f"{work_dir}/reply_health").latest().number == 3
+    assert_matches_sql(hourly, small_dir, streams_sql.STREAM_REPLY_HEALTH)
+
+
 def test_csv_files_are_loaded_as_they_land(spark, tmp_path, work_dir):
     landing = tmp_path / "landing"
     landing.mkdir()
