@@ -125,6 +125,11 @@ class Inputs:
             index.recluster()
         return index
 
+    def dense_index(self, embeddings: DataFrame) -> VectorIndex:
+        """A newly built approximate index of ready-made master embeddings."""
+        index = self.index_of(DENSE_VECTORS)
+        return index.build(embeddings, text="embedding", approximate=True, recall=0.95)
+
     def master_delivery(self) -> Delivery:
         return Delivery(self.table("master_csv"), ATTRIBUTES)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from namesake.jobs.inputs import DENSE_VECTORS, Inputs, by_postal_code
+from namesake.jobs.inputs import Inputs, by_postal_code
 from namesake.models.chat import ChatModel
 from namesake.models.embedders import DEFAULT_EMBEDDER, Embedder
 from namesake.models.offline import DRY_RUN_CHAT, DRY_RUN_EMBEDDER
@@ -90,10 +90,7 @@ def resolve_by_vectors(
     """Retrieve approximately by the ready-made embeddings, then judge on the attributes."""
     inputs = Inputs(spark, data_dir, work_dir)
     records, masters = inputs.records(), inputs.masters()
-    index = inputs.index_of(DENSE_VECTORS)
-    known_masters = inputs.table("master_vectors").join(masters, "id", "left_semi")
-    index.build(known_masters, text="embedding", approximate=True)
-
+    index = inputs.dense_index(inputs.embeddings("master_vectors").join(masters, "id", "left_semi"))
     known_records = inputs.embeddings("incoming_vectors").join(records, "id", "left_semi")
     hits = index.open().knn_join(known_records, n_probe=n_probe, source="embedding")
     matches = resolution.match_documents(records, masters, hits, PAIRWISE)

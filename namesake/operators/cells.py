@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.arrays import to_lists, to_matrix, unit_rows, unpack_vectors
+from namesake.operators.skew import top_per_group
 from namesake.operators.tiles import runs_of
 from namesake.runtime import pin
 
@@ -31,6 +32,7 @@ _SUMMED_LENGTH = 1 << 26
 _SCORES_PER_STEP = 1 << 18
 _TRAINING_ROWS_PER_CELL = 32
 _TRAINING_PASSES = 2
+_TRIAL_QUERIES = 512
 
 
 class Centres:
@@ -114,6 +116,34 @@ def fit_search_cells(vectors: DataFrame, dimension: int) -> Centres:
     return centres
 
 
+def probes_for_recall(members: DataFrame, centres: Centres, k: int, recall: float) -> int:
+    """How many cells a search must probe to find the share `recall` of the true `k` nearest.
+
+    That depends on how clustered the data is. So a few hundred of the `members` (`id`, `vector`,
+    `cell`) stand in for queries, and one pass finds the cells that their neighbours lie in. Real
+    queries can be harder, so the answer has a floor: a share of the cells that falls as they grow.
+    """
+    dimension, floor = centres.dimension, math.ceil(2.5 * math.sqrt(len(centres)))
+    drawn = members.orderBy(F.xxhash64("id")).select("vector").limit(_TRIAL_QUERIES).toArrow()
+    trials = unit_rows(unpack_vectors(drawn["vector"].unique(), dimension))
+
+    def nearest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch, n = batch.sort_by("cell"), min(k + 1, len(batch))
+            directions = _snapped(unit_rows(unpack_vectors(batch["vector"], dimension)))
+            trial, rows = np.arange(len(trials)).repeat(n), _closest(trials, directions, n).ravel()
+            scores = np.vecdot(_snapped(trials)[trial], directions[rows])
+            cells = batch["cell"].take(rows)
+            yield pa.record_batch({"trial": trial, "score": scores, "cell": cells})
+
+    found = members.drop("id").mapInArrow(nearest_in_batch, "trial bigint, score float, cell int")
+    ranked = top_per_group(found, ["trial"], [F.desc("score"), "cell"], k + 1, "place")
+    neighbours = ranked.where(F.col("place") > 1).toArrow().to_pylist()
+    appeal = _snapped(trials) @ centres.shared.value.T
+    needed = [(appeal[n["trial"]] >= appeal[n["trial"], n["cell"]]).sum() for n in neighbours]
+    return max(floor, math.ceil(np.quantile(needed or [0], recall)))
+
+
 def cluster_vectors(
     vectors: DataFrame, dimension: int, max_unsettled: float = 0.025, max_passes: int = 200
 ) -> Clustering:

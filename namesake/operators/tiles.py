@@ -22,8 +22,9 @@ from namesake.runtime import TILE_BYTES, parallelism, pin
 Comparer = Callable[[pa.Table], Callable[[pa.Table], Iterator[pa.RecordBatch]]]
 Step = Callable[[DataFrame], DataFrame]
 
-# Blocks are hashed into at most this many groups, which bounds the broadcast table of group sizes.
-_MAX_GROUPS = 1 << 18
+# Rows are counted in at most this many hash buckets of blocks, which bounds the table of grids.
+_MAX_BUCKETS = 1 << 18
+_BUCKETS_PER_GROUP = 64
 _QUERIES_PER_CALL = 1 << 14
 
 
@@ -39,7 +40,7 @@ def compare_in_blocks(
     """Let each query (`query_id`, `blocks`) meet each target (`target_id`, `block`) of its blocks.
 
     They meet exactly once. `row_bytes` is the size of a row in a task's memory. A side that is
-    counted to fit one tile is broadcast, and the other one is not shuffled; otherwise both are cut
+    counted to be small is broadcast, and the other one is not shuffled; otherwise both are cut
     into tiles. `thin` removes targets that can't affect the result, before they are copied. `merge`
     combines the outputs wherever a query may have met its targets in pieces.
     """
@@ -58,7 +59,7 @@ def compare_in_blocks(
         return queries.mapInArrow(scan_queries, schema)
 
     n_queries = queries.count()
-    if n_queries <= tile_rows:
+    if n_queries <= min(tile_rows, _QUERIES_PER_CALL):
         all_queries = share(queries.toArrow())
 
         def scan_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,18 +68,15 @@ def compare_in_blocks(
 
         return merge(targets.mapInArrow(scan_targets, schema))
 
-    n_groups = min(math.ceil(1.25 * n_targets / tile_rows), _MAX_GROUPS)
+    # Groups are filled to four fifths, so that chance alone does not split one into two shards.
+    n_groups = min(math.ceil(1.25 * n_targets / tile_rows), _MAX_BUCKETS)
     targets = pin(thin(targets))
-    return merge(_compare_in_tiles(queries, targets, comparer, schema, n_groups, tile_rows))
+    grids = _lay_out_grids(queries, targets, n_queries, n_groups, tile_rows)
+    return merge(_compare_in_tiles(queries, targets, comparer, schema, grids))
 
 
 def _compare_in_tiles(
-    queries: DataFrame,
-    targets: DataFrame,
-    comparer: Comparer,
-    schema: StructType,
-    n_groups: int,
-    tile_rows: int,
+    queries: DataFrame, targets: DataFrame, comparer: Comparer, schema: StructType, grids: pa.Table
 ) -> DataFrame:
     """Pack small blocks into groups, and cut each group into query slices by target shards.
 
@@ -87,7 +85,7 @@ def _compare_in_tiles(
     """
 
     def group_of(block: Column) -> Column:
-        return F.pmod(F.xxhash64(block), n_groups)
+        return F.pmod(F.xxhash64(block), len(grids))
 
     def one_of(count: str, key: str) -> Column:
         return F.pmod(F.hash(key), F.col(count))
@@ -97,15 +95,14 @@ def _compare_in_tiles(
 
     spark = queries.sparkSession
     query_columns, target_columns = queries.columns, targets.columns
-    visits = queries.select(F.explode(F.array_distinct(F.transform("blocks", group_of))))
     queries = _split_by_group(queries, group_of)
     targets = targets.withColumn("group", group_of(F.col("block")))
-    grids, n_tiles = _plan_grids(visits.toDF("group"), targets, tile_rows)
+    used_grids = F.broadcast(spark.createDataFrame(grids).where(F.col("tiles") > 0))
 
     def placed(rows: DataFrame, in_slice: Column, in_shard: Column) -> DataFrame:
         tile = F.col("first_tile") + F.col("slice") * F.col("shards") + F.col("shard")
         return (
-            rows.join(F.broadcast(grids), "group")
+            rows.join(used_grids, "group")
             .select("*", in_slice.alias("slice"), in_shard.alias("shard"))
             .select(tile.alias("tile"), *rows.drop("group").columns)
         )
@@ -123,7 +120,7 @@ def _compare_in_tiles(
         placed(targets, each_of("slices"), one_of("shards", "target_id")), allowMissingColumns=True
     )
     # Tiles are dealt out in turn, since hashing so few would pile several onto one task.
-    n_tasks = min(max(n_tiles, 1), 8 * parallelism(spark))
+    n_tasks = min(max(pc.sum(grids["tiles"]).as_py(), 1), 8 * parallelism(spark))
     return (
         rows.withColumn("task", (F.col("tile") % n_tasks).cast("int"))
         .repartitionById(n_tasks, "task")
@@ -148,26 +145,29 @@ def _split_by_group(queries: DataFrame, group_of: Callable[[Column], Column]) ->
     )
 
 
-def _plan_grids(queries: DataFrame, targets: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
-    """`slices`, `shards` and `first_tile` per group that has both sides, and the tile count."""
-    spark = queries.sparkSession
-    sizes = (
-        queries.select("group", F.lit(1).alias("queries"))
-        .unionByName(targets.select("group", F.lit(1).alias("targets")), allowMissingColumns=True)
-        .groupBy("group")
-        .agg(F.sum("queries"), F.sum("targets"))
-        .toArrow()
-        .drop_null()
-    )
-    groups, n_queries, n_targets = (column.to_numpy() for column in sizes.columns)
-    shards = -(-n_targets // tile_rows)
-    # Slices get thinner, down to a point, where whole ones would leave cores idle.
-    fair_share = math.ceil(n_queries @ shards.astype(float) / (2 * parallelism(spark)))
-    slices = -(-n_queries // np.clip(fair_share, math.ceil(tile_rows / 16), tile_rows))
+def _lay_out_grids(
+    queries: DataFrame, targets: DataFrame, n_queries: int, n_groups: int, tile_rows: int
+) -> pa.Table:
+    """Each group's `slices`, `shards`, number of `tiles` and `first_tile`."""
+    per_group = min(_BUCKETS_PER_GROUP, _MAX_BUCKETS // n_groups)
+
+    def count_by_bucket(blocks: DataFrame) -> np.ndarray:
+        bucket = F.pmod(F.xxhash64("block"), per_group * n_groups)
+        buckets, counts = blocks.groupBy(bucket).count().toArrow().columns
+        return np.bincount(buckets, counts, per_group * n_groups).reshape(per_group, n_groups)
+
+    asking = count_by_bucket(queries.select(F.explode("blocks").alias("block")))
+    stored = count_by_bucket(targets)
+    visitors, work = np.minimum(asking.sum(axis=0), n_queries), (asking * stored).sum(axis=0)
+    shards = np.ceil(stored.sum(axis=0) / tile_rows).astype(int)
+
+    # A group with much of the work is sliced more thinly, down to a point, so that no core idles.
+    fair_tiles = 2 * parallelism(queries.sparkSession) * work / max(work.sum(), 1)
+    fewest = visitors / tile_rows
+    slices = np.ceil(np.clip(fair_tiles / np.maximum(shards, 1), fewest, 16 * fewest)).astype(int)
     tiles = slices * shards
-    first_tiles = tiles.cumsum() - tiles
-    grids = {"group": groups, "slices": slices, "shards": shards, "first_tile": first_tiles}
-    return spark.createDataFrame(pa.table(grids)), int(tiles.sum())
+    grids = {"group": np.arange(n_groups), "slices": slices, "shards": shards, "tiles": tiles}
+    return pa.table(grids | {"first_tile": tiles.cumsum() - tiles})
 
 
 def runs_of(rows: np.ndarray, length: int) -> Iterator[np.ndarray]:

@@ -1,5 +1,6 @@
 """The vector index: master rows with their embeddings, stored as a table and searched by joins."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from namesake.models.embedders import DEFAULT_EMBEDDER, Embedder
 from namesake.operators import changes
-from namesake.operators.cells import fit_search_cells
+from namesake.operators.cells import Centres, fit_search_cells, probes_for_recall
 from namesake.operators.documents import serialize_records
 from namesake.operators.keys import require_distinct_names
+from namesake.operators.neighbours import DEFAULT_K
 from namesake.operators.skew import lookup
 from namesake.plans.master import MasterTable
 from namesake.plans.search import CELL, EMBEDDED_IN, VECTOR_COLUMNS, IndexReader, centres_table
@@ -61,18 +63,20 @@ class VectorIndex:
         text: str = "content",
         attributes: Sequence[str] | None = None,
         approximate: bool = False,
+        recall: float = 0.9,
         **properties,
     ) -> "VectorIndex":
         """Embed the column `text` of every row, replacing any earlier index.
 
         `attributes` (default: all other columns) are what a judge gets to see. An `approximate`
-        index also clusters the vectors into cells, most of which a search can then skip.
+        index also clusters the vectors into cells, most of which a search can then skip. Its
+        default effort is measured on its own rows to find about the share `recall` of true hits.
         """
         attributes = list(attributes or master.drop(key, text).columns)
         require_distinct_names([*master.columns, *VECTOR_COLUMNS, "commit_version", "change_type"])
         entries = changes.untouched_by_feed(self._embedded(master, text))
         layout = {"key": key, "text": text, "attributes": attributes, "approximate": approximate}
-        self._replace(entries, layout | properties)
+        self._replace(entries, layout | {"recall": recall} | properties)
         return self
 
     def sync(self, feed: DataFrame) -> None:
@@ -155,8 +159,8 @@ class VectorIndex:
         properties = properties | {
             "embedder": self.embedder.name,
             "dimension": self.embedder.dimension,
-            "n_probe": None,
         }
+        key, calibrate = properties["key"], None
         if properties["approximate"]:
             entries = pin(entries)
             live = entries.where(~F.col(changes.DELETED))
@@ -171,4 +175,10 @@ class VectorIndex:
                 .hint("rebalance", CELL)
                 .sortWithinPartitions(CELL)
             )
-        VersionedTable(self.spark, self.path, [properties["key"]]).replace(entries, **properties)
+            calibrate = functools.partial(_default_effort, key, centres, properties["recall"])
+        VersionedTable(self.spark, self.path, [key], audit=calibrate).replace(entries, **properties)
+
+
+def _default_effort(key: str, centres: Centres, recall: float, entries: DataFrame) -> dict:
+    members = entries.select(key, "vector", CELL).toDF("id", "vector", "cell").dropna()
+    return {"n_probe": probes_for_recall(members, centres, DEFAULT_K, recall)}

@@ -1,6 +1,5 @@
 """Searching one version of a stored vector index. Only the queries are embedded."""
 
-import math
 import sys
 from collections.abc import Sequence
 from functools import cached_property
@@ -26,11 +25,6 @@ EMBEDDED_IN = "_embedded_in"
 VECTOR_COLUMNS = ("vector", CELL, EMBEDDED_IN)
 
 
-def default_probes(n_cells: int) -> int:
-    """Enough cells for about 90% of the exact top three: a share that falls as the index grows."""
-    return math.ceil(2.5 * math.sqrt(n_cells))
-
-
 def _similarity_score() -> Column:
     return F.col("score").alias("similarity_score")
 
@@ -43,7 +37,7 @@ class IndexReader:
     """Made by `VectorIndex.open`.
 
     `n_probe` is how many cells a query searches: more find more of the true neighbours, `EXACT`
-    finds all, and `None` is the default effort. An index without cells is always searched exactly.
+    finds all, and `None` is the index's own default. Without cells, every search is exact.
     """
 
     def __init__(self, table: VersionedTable, version: Version, embedder: Embedder):
@@ -167,7 +161,7 @@ class IndexReader:
         if n_probe == EXACT or self.centres is None:
             return queries, targets.drop("block")
         cells = self.occupied_cells
-        n_probe = n_probe or self.version.properties["n_probe"] or default_probes(len(cells))
+        n_probe = n_probe or self.version.properties["n_probe"]
         if n_probe >= len(cells):
             return queries, targets.drop("block")
         probed = self.centres.nearest_cells("vector", n_probe, among=cells).alias("blocks")

@@ -24,7 +24,7 @@ from namesake.jobs import (
 )
 from namesake.operators.cells import fit_search_cells
 from namesake.sources.deliveries import LINE_KEY
-from tests.support import assert_matches_sql, rows, run_sql
+from tests.support import assert_matches_sql, rows, run_sql, write_tables
 
 
 def beside_exact(result, data_dir: str, query: str, on: list[str]) -> pd.DataFrame:
@@ -68,6 +68,14 @@ def test_dense_index_search_recalls_the_exact_neighbours(spark, medium_dir):
     assert compared["found"].mean() >= 0.9
 
 
+def test_recall_holds_even_where_vectors_form_no_clusters(spark, tmp_path):
+    vectors = list(enumerate(np.random.default_rng(0).normal(size=(4300, 64)).tolist()))
+    tables = {"master_vectors": vectors[:4000], "incoming_vectors": vectors[4000:]}
+    data_dir = write_tables(tmp_path, tables)
+    hits = search.vector_index_join(spark, data_dir)
+    assert hits_beside_exact(hits, data_dir, search_sql.VECTOR_KNN_JOIN)["found"].mean() >= 0.9
+
+
 def test_full_effort_is_exact(spark, awkward_dir):
     hits = search.vector_index_join(spark, awkward_dir, n_probe=EXACT)
     assert_matches_sql(hits, awkward_dir, search_sql.VECTOR_KNN_JOIN)
