@@ -68,7 +68,7 @@ def pair_up(candidates: DataFrame, records: DataFrame, masters: DataFrame) -> Da
     The record's columns keep their names; the master's get the prefix `master_`.
     """
     masters = masters.toDF(*(f"master_{name}" for name in masters.columns))
-    # The records come second, so that later steps per record can reuse that partitioning.
+    # The records come second, so a record's pairs lie together and its best is found in place.
     with_masters = lookup(candidates, masters, ["master_id"])
     records = records.withColumnRenamed("id", "record_id")
     return lookup(with_masters, records, ["record_id"], keys_from=candidates)

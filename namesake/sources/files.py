@@ -25,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    system, location = locate(spark, folder)
+    return {entry.getPath().getName() for entry in system.listStatus(location)}
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()

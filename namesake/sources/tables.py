@@ -127,6 +127,15 @@ class VersionedTable:
         entry["properties"] |= properties
         self._versions.publish(entry["number"], entry)
 
+    def unused_folders(self) -> list[str]:
+        """What older versions and unfinished writes left behind, for the table's owner to remove.
+
+        Ask while nothing is writing, and leave time for readers of older versions to finish.
+        """
+        latest = self.latest()
+        unused = files.names_in(self.spark, self._folder("")) - {*latest.base, *latest.updates}
+        return [self._folder(name) for name in sorted(unused)]
+
     def _folder(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 

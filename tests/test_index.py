@@ -52,6 +52,8 @@ def test_provisioning_builds_then_follows_the_table(spark, tmp_path):
 
     assert sorted(log.entries()) == ["acme", "bolt", "cork", "dune"]
     assert rows(index.open().entries().select(*master.read().columns)) == rows(master.read())
+    with pytest.raises(ValueError, match="follows a master table"):
+        index.sync(spark.createDataFrame([], FEED))
 
 
 def test_embedders_are_never_mixed(spark, work_dir):

@@ -81,6 +81,8 @@ def test_a_failed_write_is_never_seen(spark, work_dir):
     with pytest.raises(Exception, match="lost"):
         table.append(failing.toDF("id"))
     assert rows(table.read()) == rows([(0,), (1,)])
+    assert len(table.unused_folders()) == 2
+    assert str(folder_of(table.read())) not in table.unused_folders()
 
 
 def test_a_master_with_a_broken_key_is_not_published(spark, work_dir):
