@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.runtime import Limit
+from namesake.runtime import Limit, spread
 
 # A table of ids or hashes is broadcast up to this many rows, and shuffled beyond.
 BROADCAST_ROWS = Limit("spark.namesake.broadcastRows", 1_000_000)
@@ -17,6 +17,13 @@ def id_and_text(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     return documents.select(F.col(key).cast("long").alias(key), text.alias("text"))
 
 
+def on_all_cores(documents: DataFrame) -> DataFrame:
+    """Deal out a small table that lies in too few files. Any other is read as it is."""
+    dealt = spread(documents)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents if dealt is documents or 2 * len(documents.inputFiles()) > cores else dealt
+
+
 def row_key() -> Column:
     """What tells documents apart even where ids are null or repeated. It is never null."""
     doc_id = F.col("doc_id").cast("long")

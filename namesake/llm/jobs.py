@@ -3,17 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesake.llm.corpus import id_and_text
+from namesake.llm.bm25 import Bm25Index
+from namesake.llm.corpus import id_and_text, is_held_out
 from namesake.llm.datasets import read_table
+from namesake.llm.decontamination import find_contamination
+from namesake.llm.jaccard_join import near_duplicate_groups
+from namesake.llm.language_model import ClassBigramModel
 from namesake.llm.packing import pack_documents
+from namesake.llm.quality import fit_quality, quality_scores
 from namesake.llm.sharding import assign_shards, shard_of
 from namesake.llm.token_files import read_token_files, write_token_files
 from namesake.llm.tokens import TokenEncoder, tokenizer_file
+from namesake.llm.toxicity import fit_toxicity, toxicity_scores
 from namesake.llm.url_filter import judge_urls
 from namesake.runtime import new_folder, pin
 
 SEQUENCE_TOKENS = 1024
 N_SHARDS = 24
+LEAST_QUALITY = 0.3
+LEAST_TOXIC = 0.5
+# One in so many documents is kept out of training, to measure on.
+LABEL_FOLDS, TEXT_FOLDS = 5, 10
 # The crawl's rules: host, path and verdict.
 URL_RULES = (
     ("net", "/", "block"),
@@ -27,6 +37,11 @@ def training_encoder() -> TokenEncoder:
     return TokenEncoder(tokenizer_file("byte_bpe_50k.json"), end_id=2)
 
 
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(LABEL_FOLDS))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out all documents in as few training sequences of 1,024 tokens as possible."""
     documents = read_table(spark, data_dir, "documents")
@@ -41,6 +56,17 @@ def store_token_ids(spark: SparkSession, data_dir: str, folder: str | None = Non
     return read_token_files(spark, folder, with_ids=False)
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles, also in chains."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the documents that hold a benchmark item, also with other numbers, names or units."""
+    documents = read_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_table(spark, data_dir, "benchmark"))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's size, checksum, shard and slot, and its shard if there were one more."""
     content = F.col("text").cast("binary")
@@ -60,3 +86,38 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.tvf.inline(listed).toDF("host", "path", "verdict")
     judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules)
     return judged.drop("url")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, by the votes of the nearest labelled documents."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_quality(documents, training_labels(spark, data_dir, "quality"))
+    return _with_prediction(quality_scores(documents, model), LEAST_QUALITY)
+
+
+def search_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every hundredth document as a query, and find its ten best matches by BM25."""
+    documents = read_table(spark, data_dir, "documents")
+    queries = documents.where(F.col("doc_id") % 100 == 0).withColumnRenamed("doc_id", "query_id")
+    return Bm25Index.build(documents).search(queries)
+
+
+def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a class bigram model to nine tenths of the documents, and score all of them with it."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = is_held_out(TEXT_FOLDS)
+    scored = ClassBigramModel.fit(documents.where(~held_out)).score(documents)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and name the labelled documents that speak for it."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, training_labels(spark, data_dir, "toxic"))
+    return _with_prediction(toxicity_scores(documents, model), LEAST_TOXIC)
+
+
+def _with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
+    held_out = is_held_out(LABEL_FOLDS).alias("held_out")
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out, "score", predicted, *scored.columns[2:])

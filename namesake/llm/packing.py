@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.llm.bin_packing import best_fit_decreasing, improve_by_swaps
-from namesake.llm.corpus import id_and_text
+from namesake.llm.corpus import id_and_text, on_all_cores
 from namesake.llm.ragged import as_lists, bounds_of, owners_of, ranges, runs
 from namesake.llm.shared import Shared
 from namesake.llm.tokens import TokenEncoder
 from namesake.llm.words import small_batches
-from namesake.runtime import pin, spread
+from namesake.runtime import pin
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -47,7 +47,7 @@ def pack_documents(
     schema = _PIECE + (", ids array<int>" if with_ids else "")
     # Each piece starts as a sequence of its own. Storing it fixes those numbers for good.
     pieces = pin(
-        spread(id_and_text(documents))
+        on_all_cores(id_and_text(documents))
         .mapInArrow(cut, schema)
         .withColumn("sequence_id", F.monotonically_increasing_id())
         .withColumn("offset", F.lit(0).cast("long"))

@@ -5,6 +5,7 @@ are worth. A task therefore packs its records for each bucket into one parcel, S
 parcels by bucket, and the next task unpacks them.
 """
 
+import functools
 import math
 from collections.abc import Callable, Iterable, Iterator
 
@@ -12,38 +13,84 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from namesake.llm.ragged import runs
-from namesake.runtime import Limit
+from namesake.runtime import Limit, parallelism
 
-SCHEMA = "bucket int, parcel binary"
+PARCEL = "bucket int, parcel binary"
 
-# About how many records one task gathers in memory.
+# About how many records one task holds in memory.
 BUCKET_RECORDS = Limit("spark.namesake.bucketRecords", 1_000_000)
+# Into how many parcels those are cut at most. More buckets are reached in several hops.
+FAN_OUT = Limit("spark.namesake.parcelFanOut", 4096)
 
+Columns = list[np.ndarray]
 
-class Parcels:
-    """The layout of one kind of record: a NumPy type per column."""
 
-    def __init__(self, *types: str):
-        self.types = [np.dtype(name) for name in types]
+def bucket_count(spark: SparkSession, n_records: int) -> int:
+    """Enough buckets to bound their size, and to use all cores if there is work for them."""
+    needed = n_records / BUCKET_RECORDS.of(spark)
+    return math.ceil(max(needed, min(16 * needed, spark.sparkContext.defaultParallelism), 1))
+
 
-    def pack(self, buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-        """One row per bucket that has records. They keep their order."""
-        narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-        order = np.argsort(narrow, kind="stable")
-        starts, lengths = runs(narrow[order])
-        columns = [np.asarray(c, kind)[order] for c, kind in zip(columns, self.types, strict=True)]
+class Parcels:
+    """Records with one NumPy type per column, on their way to `n_buckets` buckets."""
+
+    def __init__(self, spark: SparkSession, n_buckets: int, *types: str):
+        self.n_buckets = n_buckets
+        self.types = [np.dtype(name) for name in ("u4", *types)]
+        self.chunk_records = BUCKET_RECORDS.of(spark)
+        # How many adjacent buckets share a parcel, from the first hop to the last.
+        self.strides = [1]
+        while self.strides[0] * FAN_OUT.of(spark) < n_buckets:
+            self.strides.insert(0, self.strides[0] * FAN_OUT.of(spark))
+
+    def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Buckets by the upper half of 64-bit hashes."""
+        return (hashes.view(np.uint64) >> 32) * np.uint64(self.n_buckets) >> 32
+
+    def pack(self, buckets: np.ndarray, *columns: np.ndarray, hop: int = 0) -> pa.RecordBatch:
+        """Rows of `PARCEL`. Records keep their order, so that runs of equal values compress."""
+        targets = (buckets // self.strides[hop]).astype(np.min_scalar_type(self.n_buckets))
+        order = np.argsort(targets, kind="stable")
+        starts, lengths = runs(targets[order])
+        typed = zip((buckets, *columns), self.types, strict=True)
+        columns = [column.astype(kind, copy=False)[order] for column, kind in typed]
         compress = zstandard.ZstdCompressor(level=1).compress
         parcels = [
             compress(b"".join(column[start:end] for column in columns))
             for start, end in zip(starts.tolist(), (starts + lengths).tolist())
         ]
-        numbers = narrow[order[starts]].astype(np.int32)
+        numbers = targets[order[starts]].astype(np.int32)
         return pa.record_batch({"bucket": numbers, "parcel": pa.array(parcels, pa.binary())})
 
-    def each(self, batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         """The columns of one parcel after another."""
+        return (columns[1:] for columns in self._opened(batches))
+
+    def unpack_all(self, batches: Iterable[pa.RecordBatch]) -> Columns:
+        return joined([[np.zeros(0, kind) for kind in self.types[1:]], *self.unpack(batches)])
+
+    def delivered(self, parcels: DataFrame) -> DataFrame:
+        """Packed rows after any further hops, when each holds the records of one bucket."""
+        for hop in range(1, len(self.strides)):
+            # Lanes spread the few coarse buckets of an early hop over all tasks.
+            n_lanes = parallelism(parcels.sparkSession) * self.strides[hop - 1] // self.n_buckets
+            relayed = parcels.repartition("bucket", F.spark_partition_id() % (4 * n_lanes + 1))
+            repack = functools.partial(self._repack, hop=hop)
+            parcels = relayed.sortWithinPartitions("bucket").mapInArrow(repack, PARCEL)
+        return parcels
+
+    def per_bucket(self, parcels: DataFrame, work: Callable, schema: str) -> DataFrame:
+        """Call `work` with a stream of each bucket's rows. It returns one batch of `schema`."""
+
+        def streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield work(batches)
+
+        return self.delivered(parcels).groupBy("bucket").applyInArrow(streamed, schema)
+
+    def _opened(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         decompress = zstandard.ZstdDecompressor().decompress
         widths = np.cumsum([0, *(kind.itemsize for kind in self.types)]).tolist()
         for batch in batches:
@@ -52,48 +99,60 @@ class Parcels:
                 n = len(data) // widths[-1]
                 yield [np.frombuffer(data, kind, n, n * at) for kind, at in zip(self.types, widths)]
 
-    def unpack(self, batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
-        return [np.concatenate(parts) for parts in zip(*self.each(batches))]
+    def _repack(self, batches: Iterator[pa.RecordBatch], hop: int) -> Iterator[pa.RecordBatch]:
+        for columns in in_chunks(self._opened(batches), self.chunk_records):
+            yield self.pack(*columns, hop=hop)
 
 
-def bucket_count(spark: SparkSession, n_records: int) -> int:
-    """Enough buckets to bound each one's size, and to keep all cores busy."""
-    return max(math.ceil(n_records / BUCKET_RECORDS.of(spark)), spark.sparkContext.defaultParallelism)
-
-
-def per_bucket(
-    parcels: DataFrame,
-    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Run `work` on the parcels of each bucket, which it gets as a stream."""
+def joined(parts: Iterable[Columns]) -> Columns:
+    return [np.concatenate(column) for column in zip(*parts)]
 
-    def streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(batches)
 
-    return parcels.groupBy("bucket").applyInArrow(streamed, schema)
+def in_chunks(parts: Iterable[Columns], n_records: int) -> Iterator[Columns]:
+    """Join small sets of columns until each chunk has `n_records`."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        if (count := count + len(part[0])) >= n_records:
+            chunk, held, count = joined(held), [], 0
+            yield chunk
+    if held:
+        yield joined(held)
 
 
 class Tally:
-    """Sums of counts by integer key. Memory follows the number of distinct keys."""
+    """Sums of counts by 64-bit key. Memory follows the number of distinct keys."""
 
     def __init__(self):
         self.parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         self.unmerged = 0
 
-    def __len__(self) -> int:
-        return len(self.parts[0][0])
-
-    def add(self, keys: np.ndarray, counts: np.ndarray | None = None) -> None:
-        self.parts.append(np.unique_counts(keys) if counts is None else (keys, counts))
-        self.unmerged += len(self.parts[-1][0])
-        if self.unmerged > max(len(self) // 2, 1 << 19):
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.parts.append((keys, counts))
+        self.unmerged += len(keys)
+        if self.unmerged > max(self.size() // 2, 1 << 19):
             self.totals()
 
+    def size(self) -> int:
+        """The number of distinct keys when they were last merged."""
+        return len(self.parts[0][0])
+
     def totals(self) -> tuple[np.ndarray, np.ndarray]:
         """The keys in ascending order, and their sums."""
-        keys, counts = map(np.concatenate, zip(*self.parts))
+        keys, counts = joined(self.parts)
+        self.parts, self.unmerged = [], 0
         order = np.argsort(keys, kind="stable")
         starts, _ = runs(keys := keys[order])
-        self.parts, self.unmerged = [(keys[starts], np.add.reduceat(counts[order], starts))], 0
+        self.parts.append((keys[starts], np.add.reduceat(counts[order], starts)))
         return self.parts[0]
+
+
+def summed(parts: Iterable[Columns], max_keys: float = math.inf) -> Iterator[Columns]:
+    """Add up (keys, counts), handing over the totals whenever they exceed `max_keys`, and at last."""
+    tally = Tally()
+    for keys, counts in parts:
+        tally.add(keys, counts)
+        if tally.size() > max_keys:
+            yield tally.totals()
+            tally = Tally()
+    yield tally.totals()

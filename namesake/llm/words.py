@@ -1,5 +1,6 @@
 """Splitting batches of texts into words and hashing them, without a Python object per word."""
 
+import itertools
 import string
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -8,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from namesake.llm.ragged import bounds_of, from_binary, ranges, slices_by_weight
+from namesake.llm.ragged import bounds_of, from_binary, owners_of, ranges, runs, slices_by_weight
 
 # Texts are worked on in slices of this size, so that the arrays made from them stay in cache.
 _SLICE_BYTES = 1 << 20
@@ -59,6 +60,23 @@ def split_words(texts: pa.Array, folding: bytes = AT_WHITE_SPACE) -> Words:
     return Words(np.frombuffer(written, np.uint8), folded, starts, lengths, counts)
 
 
+class Bags(NamedTuple):
+    """Each text's distinct `terms` in ascending order, their `counts`, and how many there are."""
+
+    terms: np.ndarray
+    counts: np.ndarray
+    sizes: np.ndarray
+
+
+def bags_of(terms: np.ndarray, n_terms: np.ndarray) -> Bags:
+    """Count the terms of each text, given end to end. They are sorted in place."""
+    bounds = bounds_of(n_terms)
+    for start, end in itertools.pairwise(bounds.tolist()):
+        terms[start:end].sort()
+    firsts, counts = runs(terms, owners_of(n_terms))
+    return Bags(terms[firsts], counts.astype(np.uint32), np.diff(np.searchsorted(firsts, bounds)))
+
+
 def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Up to eight bytes of each span as one number. `data` must end with eight spare bytes."""
     at_every_byte = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
