@@ -34,7 +34,7 @@ from namesake.llm.words import (
 from namesake.runtime import pin
 
 # A word also counts as its first bytes, so that an unseen form of a known stem is noticed.
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
 # A cue at least triples the odds that a text is toxic.
 _LEAST_ODDS_RATIO = 3
 # The weight of an imagined clean neighbour, which outvotes neighbours that are all far away.
@@ -173,10 +173,12 @@ def _platt_curve(shares: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word and its stem as hashes with a clear lowest bit, and how many each text has."""
+    """Each word and its stems as hashes with a clear lowest bit, and how many each text has."""
     words = split_words(texts, AT_PUNCTUATION)
-    stems = mix(leading_bytes(words.folded, words.starts, np.minimum(words.lengths, _STEM_BYTES)))
-    return np.stack([words.hashes(), stems], axis=1).ravel().view(np.int64) & ~1, 2 * words.counts
+    beginning = leading_bytes(words.folded, words.starts, words.lengths)
+    stems = (mix(beginning << np.uint64(64 - 8 * n)) for n in _STEM_BYTES)
+    terms = np.stack([words.hashes(), *stems], axis=1).view(np.int64)
+    return terms.ravel() & ~1, terms.shape[1] * words.counts
 
 
 def _telling_terms(sample: DataFrame, max_cues: int) -> np.ndarray:
