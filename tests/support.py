@@ -65,13 +65,17 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]], onto: str | None
 
 @contextmanager
 def configured(spark: SparkSession, settings: dict) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def physical_plan(frame: DataFrame) -> str:
