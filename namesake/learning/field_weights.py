@@ -3,17 +3,16 @@
 This is the model of Fellegi and Sunter (1969), fitted by expectation-maximization.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.arrays import to_matrix
 from namesake.operators.agreement import comparable_fields
+from namesake.runtime import pin
 
-_EQUAL, _UNEQUAL, _NOT_COMPARED = 1, -1, 0
-# Each attribute has three outcomes, so this bounds the patterns at about half a million.
-_MAX_ATTRIBUTES = 12
 _START = {"match_share": 0.3, "m_prob": 0.9, "u_prob": 0.1}
 
 
@@ -21,43 +20,46 @@ def learn_field_weights(pairs: DataFrame, iterations: int = 20) -> DataFrame:
     """Per attribute: its chance of being equal in a match (`m_prob`) and in a non-match (`u_prob`).
 
     A pair matters only through which attributes are equal. So one pass counts the pairs by that
-    pattern, and the iterations run over the patterns alone.
+    pattern, and each iteration is an aggregate over the patterns alone.
     """
     fields = comparable_fields(pairs)
     names = fields.schema["own"].dataType.names
-    if len(names) > _MAX_ATTRIBUTES:
-        raise ValueError(f"Weights can be learned for at most {_MAX_ATTRIBUTES} attributes.")
-    same = [F.col("own")[name] == F.col("other")[name] for name in names]
-    outcomes = [F.when(it, _EQUAL).when(~it, _UNEQUAL).otherwise(_NOT_COMPARED) for it in same]
-    tally = fields.groupBy(F.array(*outcomes).alias("pattern")).count().toArrow()
-
-    patterns, counts = to_matrix(tally["pattern"], len(names)), tally["count"].to_numpy()
-    order = np.lexsort(patterns.T)
-    patterns, counts = patterns[order], counts[order]
-    equal, unequal = patterns == _EQUAL, patterns == _UNEQUAL
-    compared = equal | unequal
-
-    def likelihood(chances: np.ndarray) -> np.ndarray:
-        return np.exp(equal @ np.log(chances) + unequal @ np.log1p(-chances))
+    # An element is null where the attribute is not compared.
+    pattern = F.array(*(F.col("own")[name] == F.col("other")[name] for name in names))
+    patterns = pin(fields.groupBy(pattern.alias("equal")).count())
 
-    def equality_rate(weights: np.ndarray) -> np.ndarray:
-        return (weights @ equal + 1) / (weights @ compared + 2)
+    def totals(weight: Column) -> tuple[float, np.ndarray, np.ndarray]:
+        """The weight of all pairs and, per attribute, of those that compare it and find it equal."""
+        outcomes = [F.col("equal")[at] for at in range(len(names))]
+        conditions = [F.lit(True), *map(F.isnotnull, outcomes), *outcomes]
+        weighted = patterns.withColumn("weight", F.col("count") * weight)
+        sums = weighted.agg(*(F.zeroifnull(F.sum(F.when(it, F.col("weight")))) for it in conditions))
+        everything, *by_attribute = sums.first()
+        return everything, *np.reshape(by_attribute, (2, -1))
 
+    n_pairs, n_compared, n_equal = totals(F.lit(1))
     share = _START["match_share"]
     m_prob, u_prob = (np.full(len(names), _START[name]) for name in ("m_prob", "u_prob"))
-    for _ in range(iterations):
-        as_match, as_non_match = share * likelihood(m_prob), (1 - share) * likelihood(u_prob)
-        matches = counts * as_match / (as_match + as_non_match)
-        m_prob, u_prob = equality_rate(matches), equality_rate(counts - matches)
-        if len(counts):
-            share = matches.sum() / counts.sum()
+    for _ in range(iterations if n_pairs else min(iterations, 1)):
+        matches, compared, equal = totals(_chance_of_match(share, m_prob, u_prob))
+        m_prob = (equal + 1) / (compared + 2)
+        u_prob = (n_equal - equal + 1) / (n_compared - compared + 2)
+        share = matches / n_pairs if n_pairs else share
 
     learned = {
         "attribute": names,
-        "n_compared": counts @ compared,
-        "n_equal": counts @ equal,
+        "n_compared": n_compared,
+        "n_equal": n_equal,
         "m_prob": m_prob,
         "u_prob": u_prob,
         "match_share": np.full(len(names), share),
     }
     return pairs.sparkSession.createDataFrame(pa.table(learned))
+
+
+def _chance_of_match(share: float, m_prob: np.ndarray, u_prob: np.ndarray) -> Column:
+    def against(at: int) -> Column:
+        equal, m, u = F.col("equal")[at], m_prob[at], u_prob[at]
+        return F.when(equal, math.log(u / m)).when(~equal, math.log((1 - u) / (1 - m))).otherwise(0)
+
+    return share / (share + (1 - share) * F.exp(sum(map(against, range(len(m_prob))))))

@@ -5,9 +5,8 @@ checked. All arithmetic is on whole numbers, which add up the same in any order,
 depend on partitioning, batching or hardware.
 """
 
-import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.arrays import to_lists, to_matrix, unit_rows, unpack_vectors
-from namesake.operators.skew import top_per_group
 from namesake.operators.tiles import runs_of
-from namesake.runtime import pin
-
-log = logging.getLogger(__name__)
 
 # Centres are broadcast, so their count times their dimension is limited to this.
 MAX_CENTRE_VALUES = 1 << 25
@@ -30,9 +25,8 @@ _COMPARED_LENGTH = 4000
 # They are summed at this length, which leaves room for a hundred billion in one cell.
 _SUMMED_LENGTH = 1 << 26
 _SCORES_PER_STEP = 1 << 18
-_TRAINING_ROWS_PER_CELL = 32
-_TRAINING_PASSES = 2
-_TRIAL_QUERIES = 512
+# Clustering within a task has converged once a pass raises the mean cosine by less than this.
+_LEAST_GAIN = 1e-3
 
 
 class Centres:
@@ -42,29 +36,24 @@ class Centres:
         self.spark = spark
         self.matrix = matrix
         self.dimension = matrix.shape[1]
-        self.shared = spark.sparkContext.broadcast(_snapped(matrix))
+        self.shared = spark.sparkContext.broadcast(snapped(matrix))
 
     def __len__(self) -> int:
         return len(self.matrix)
 
-    @classmethod
-    def from_frame(cls, centres: DataFrame, dimension: int) -> "Centres":
-        stored = centres.toArrow().sort_by("cell")
-        return cls(centres.sparkSession, to_matrix(stored["centre"], dimension))
-
     def to_frame(self) -> DataFrame:
         cells = np.arange(len(self), dtype=np.int32)
         table = pa.table({"cell": cells, "centre": to_lists(self.matrix)})
         return self.spark.createDataFrame(table)
 
-    def nearest_cells(self, vector: Column | str, n: int, among: Sequence[int]) -> Column:
-        """The `n` of the cells `among` whose centres are most similar, best first."""
-        shared, dimension, allowed = self.shared, self.dimension, np.array(among, dtype=np.int32)
+    def nearest_cells(self, vector: Column | str, n: int, names: np.ndarray) -> Column:
+        """The `names` of the `n` cells whose centres are most similar, best first."""
+        shared, dimension = self.shared, self.dimension
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("array<bigint>")
         def nearest_cells(vectors: pa.Array) -> pa.Array:
             units = unit_rows(unpack_vectors(vectors, dimension))
-            return to_lists(allowed[_closest(units, shared.value[allowed], min(n, len(allowed)))])
+            return to_lists(names[_closest(units, shared.value, min(n, len(names)))])
 
         return nearest_cells.asNondeterministic()(vector)
 
@@ -98,76 +87,68 @@ class Clustering(NamedTuple):
     centres: Centres
 
 
-def fit_search_cells(vectors: DataFrame, dimension: int) -> Centres:
-    """Centres that are good enough to route searches, learned in a few passes over `vector`.
+class Settled(NamedTuple):
+    """`means` are those of the cells that `centres` make. `sizes` count the vectors near each mean."""
 
-    There are four times the square root of the row count, since small cells reach a given recall
-    with the fewest comparisons. The passes see a hashed share of a large input; every row is still
-    indexed and searched.
-    """
-    n_vectors = vectors.count()
-    n_cells = min(math.ceil(4 * math.sqrt(n_vectors)), MAX_CENTRE_VALUES // dimension)
-    training = vectors.select("vector")
-    if (one_in := n_vectors // max(n_cells * _TRAINING_ROWS_PER_CELL, 1)) > 1:
-        training = pin(training.where(F.pmod(F.xxhash64("vector"), one_in) == 0))
-    centres = _seed(training, dimension, n_cells)
-    for _ in range(_TRAINING_PASSES):
-        centres, _ = _move_to_means(training, centres)
-    return centres
-
-
-def probes_for_recall(members: DataFrame, centres: Centres, k: int, recall: float) -> int:
-    """How many cells a search must probe to find the share `recall` of the true `k` nearest.
-
-    That depends on how clustered the data is. So a few hundred of the `members` (`id`, `vector`,
-    `cell`) stand in for queries, and one pass finds the cells that their neighbours lie in. Real
-    queries can be harder, so the answer has a floor: a share of the cells that falls as they grow.
-    """
-    dimension, floor = centres.dimension, math.ceil(2.5 * math.sqrt(len(centres)))
-    drawn = members.orderBy(F.xxhash64("id")).select("vector").limit(_TRIAL_QUERIES).toArrow()
-    trials = unit_rows(unpack_vectors(drawn["vector"].unique(), dimension))
+    centres: Centres
+    means: Centres
+    sizes: np.ndarray
 
-    def nearest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch, n = batch.sort_by("cell"), min(k + 1, len(batch))
-            directions = _snapped(unit_rows(unpack_vectors(batch["vector"], dimension)))
-            trial, rows = np.arange(len(trials)).repeat(n), _closest(trials, directions, n).ravel()
-            scores = np.vecdot(_snapped(trials)[trial], directions[rows])
-            cells = batch["cell"].take(rows)
-            yield pa.record_batch({"trial": trial, "score": scores, "cell": cells})
-
-    found = members.drop("id").mapInArrow(nearest_in_batch, "trial bigint, score float, cell int")
-    ranked = top_per_group(found, ["trial"], [F.desc("score"), "cell"], k + 1, "place")
-    neighbours = ranked.where(F.col("place") > 1).toArrow().to_pylist()
-    appeal = _snapped(trials) @ centres.shared.value.T
-    needed = [(appeal[n["trial"]] >= appeal[n["trial"], n["cell"]]).sum() for n in neighbours]
-    return max(floor, math.ceil(np.quantile(needed or [0], recall)))
-
-
-def cluster_vectors(
-    vectors: DataFrame, dimension: int, max_unsettled: float = 0.025, max_passes: int = 200
-) -> Clustering:
+
+def settle(
+    vectors: DataFrame, dimension: int, n_cells: int, max_unsettled: float, max_passes: int = 200
+) -> Settled:
+    """Pass over all of `vector` until at most the share `max_unsettled` is closer to another mean."""
+    centres = _seed(vectors, dimension, n_cells)
+    means, *_ = _move_to_means(vectors, centres)
+    for _ in range(max_passes):
+        next_means, sizes, n_moved = _move_to_means(vectors, means, assigned_by=centres)
+        if n_moved <= max_unsettled * sizes.sum():
+            return Settled(centres, means, sizes)
+        centres.shared.destroy()
+        centres, means = means, next_means
+    raise RuntimeError(f"The clustering has not settled after {max_passes} passes.")
+
+
+def cluster_vectors(vectors: DataFrame, dimension: int, max_unsettled: float = 0.025) -> Clustering:
     """Cluster the non-zero `vector` column into as many cells as the square root of its row count.
 
     A cell's centre is the mean direction of its members. Passes go on until at most a share of
     `max_unsettled` of the vectors is closer to another centre than to its own.
     """
-    centres = _seed(vectors, dimension, math.ceil(math.sqrt(vectors.count())))
-    means, _ = _move_to_means(vectors, centres)
-    for _ in range(max_passes):
-        next_means, unsettled = _move_to_means(vectors, means, assigned_by=centres)
-        if unsettled <= max_unsettled:
-            break
-        centres, means = means, next_means
-    else:
-        log.warning("Clustering stopped after %d passes before it had settled.", max_passes)
+    n_cells = math.ceil(math.sqrt(vectors.count()))
+    centres, means, _ = settle(vectors, dimension, n_cells, max_unsettled)
     members = vectors.withColumn("cell", centres.cell_of("vector")).withColumn(
         "centre_similarity", means.similarity("vector", "cell")
     )
     return Clustering(members, means)
 
 
-def _snapped(units: np.ndarray) -> np.ndarray:
+def centres_in_memory(units: np.ndarray, n_cells: int) -> np.ndarray:
+    """Inside a task: up to `n_cells` converged centres of unit vectors, whatever their order."""
+    directions = snapped(units)
+    directions = directions[np.unique(_lots(directions), return_index=True)[1]]
+    units, fit = unit_rows(directions), 0.0
+    centres = units[:n_cells]
+    while True:
+        cells = _closest(units, snapped(centres), 1)[:, 0]
+        order = np.argsort(cells)
+        starts = np.unique(cells[order], return_index=True)[1]
+        sums = np.add.reduceat(directions[order], starts, dtype=np.float64)
+        centres, before = unit_rows(sums), fit
+        fit = np.linalg.norm(sums, axis=1).sum() / _COMPARED_LENGTH / len(units)
+        if fit - before < _LEAST_GAIN:
+            return centres
+
+
+def _lots(directions: np.ndarray) -> np.ndarray:
+    """A hash of each snapped direction."""
+    mixer = np.random.default_rng(0).integers(1 << 62, size=directions.shape[1])
+    return directions.astype(np.int64) @ mixer
+
+
+def snapped(units: np.ndarray) -> np.ndarray:
+    """Unit vectors scaled to whole numbers, whose dot products are exact."""
     return np.rint(units * _COMPARED_LENGTH).astype(np.float32)
 
 
@@ -176,7 +157,7 @@ def _closest(units: np.ndarray, snapped_centres: np.ndarray, n: int) -> np.ndarr
     n_cells = len(snapped_centres)
     cells = np.empty((len(units), n), dtype=np.int32)
     for rows in runs_of(np.arange(len(units)), max(_SCORES_PER_STEP // n_cells, 64)):
-        scores = _snapped(units[rows]) @ snapped_centres.T
+        scores = snapped(units[rows]) @ snapped_centres.T
         if n == 1:
             cells[rows, 0] = scores.argmax(axis=1)
         else:
@@ -191,11 +172,10 @@ def _seed(vectors: DataFrame, dimension: int, n_cells: int) -> Centres:
         raise ValueError(f"{n_cells} centres of {dimension} numbers are too many to broadcast.")
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = np.random.default_rng(0).integers(1 << 62, size=dimension)
         for batch in batches:
-            directions = _snapped(unit_rows(unpack_vectors(batch["vector"], dimension)))
+            directions = snapped(unit_rows(unpack_vectors(batch["vector"], dimension)))
             non_zero = np.flatnonzero(directions.any(axis=1))
-            lots, rows = np.unique(directions[non_zero].astype(np.int64) @ mixer, return_index=True)
+            lots, rows = np.unique(_lots(directions[non_zero]), return_index=True)
             drawn = batch["vector"].take(non_zero[rows[:n_cells]])
             yield pa.record_batch({"lot": lots[:n_cells], "vector": drawn})
 
@@ -208,8 +188,8 @@ def _seed(vectors: DataFrame, dimension: int, n_cells: int) -> Centres:
 
 def _move_to_means(
     vectors: DataFrame, centres: Centres, assigned_by: Centres | None = None
-) -> tuple[Centres, float]:
-    """One pass of Lloyd's algorithm, and the share of rows that left their `assigned_by` cell."""
+) -> tuple[Centres, np.ndarray, int]:
+    """One pass of Lloyd's algorithm: means, sizes, and how many left their `assigned_by` cell."""
     current, earlier = centres.shared, assigned_by and assigned_by.shared
     n_cells, dimension = centres.matrix.shape
 
@@ -244,5 +224,6 @@ def _move_to_means(
     totals = to_matrix(summed["totals"], dimension + 2)
     means = centres.matrix.copy()
     means[summed["cell"].to_numpy()] = unit_rows(totals[:, :dimension])
-    n_members, n_moved = totals[:, dimension:].sum(axis=0)
-    return Centres(centres.spark, means), n_moved / max(n_members, 1)
+    sizes = np.zeros(n_cells, dtype=np.int64)
+    sizes[summed["cell"].to_numpy()] = totals[:, dimension]
+    return Centres(centres.spark, means), sizes, totals[:, -1].sum()

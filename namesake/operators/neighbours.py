@@ -15,13 +15,17 @@ from namesake.models.embedders import DEFAULT_EMBEDDER, Embedder
 from namesake.operators.candidates import retrieval_order
 from namesake.operators.cosine import CosineTile
 from namesake.operators.skew import top_per_group
-from namesake.operators.tiles import compare_in_blocks
+from namesake.operators.tiles import Locality, compare_in_blocks
 
 DEFAULT_K = 3
 
 
 def nearest(
-    records: DataFrame, masters: DataFrame, dimension: int, k: int = DEFAULT_K
+    records: DataFrame,
+    masters: DataFrame,
+    dimension: int,
+    k: int = DEFAULT_K,
+    locality: Locality = F.xxhash64,
 ) -> DataFrame:
     """Each record's `k` most similar masters, with `hit_rank` from 1. Ties go to the lower id.
 
@@ -46,11 +50,16 @@ def nearest(
         row_bytes=4 * dimension,
         thin=thin,
         merge=merge,
+        locality=locality,
     ).drop("k")
 
 
 def similar_pairs(
-    records: DataFrame, masters: DataFrame, dimension: int, threshold: float
+    records: DataFrame,
+    masters: DataFrame,
+    dimension: int,
+    threshold: float,
+    locality: Locality = F.xxhash64,
 ) -> DataFrame:
     """Every pair with a score of `threshold` or more."""
     return compare_in_blocks(
@@ -58,6 +67,7 @@ def similar_pairs(
         lambda tile: functools.partial(CosineTile(tile, dimension).at_least, threshold=threshold),
         _hits_schema(records, masters),
         row_bytes=4 * dimension,
+        locality=locality,
     )
 
 

@@ -21,6 +21,8 @@ from namesake.runtime import TILE_BYTES, parallelism, pin
 # Prepares a table of targets, and returns the function that compares a table of queries with them.
 Comparer = Callable[[pa.Table], Callable[[pa.Table], Iterator[pa.RecordBatch]]]
 Step = Callable[[DataFrame], DataFrame]
+# A number for each block. Blocks with the same number are kept in one group.
+Locality = Callable[[Column], Column]
 
 # Rows are counted in at most this many hash buckets of blocks, which bounds the table of grids.
 _MAX_BUCKETS = 1 << 18
@@ -36,13 +38,15 @@ def compare_in_blocks(
     row_bytes: int,
     thin: Step = lambda targets: targets,
     merge: Step = lambda pieces: pieces,
+    locality: Locality = F.xxhash64,
 ) -> DataFrame:
     """Let each query (`query_id`, `blocks`) meet each target (`target_id`, `block`) of its blocks.
 
     They meet exactly once. `row_bytes` is the size of a row in a task's memory. A side that is
     counted to be small is broadcast, and the other one is not shuffled; otherwise both are cut
     into tiles. `thin` removes targets that can't affect the result, before they are copied. `merge`
-    combines the outputs wherever a query may have met its targets in pieces.
+    combines the outputs wherever a query may have met its targets in pieces. A `locality` that
+    keeps the blocks of a query together saves copies of that query.
     """
     tile_rows = max(TILE_BYTES.of(queries.sparkSession) // row_bytes, 1)
     share = queries.sparkSession.sparkContext.broadcast
@@ -71,12 +75,17 @@ def compare_in_blocks(
     # Groups are filled to four fifths, so that chance alone does not split one into two shards.
     n_groups = min(math.ceil(1.25 * n_targets / tile_rows), _MAX_BUCKETS)
     targets = pin(thin(targets))
-    grids = _lay_out_grids(queries, targets, n_queries, n_groups, tile_rows)
-    return merge(_compare_in_tiles(queries, targets, comparer, schema, grids))
+    grids = _lay_out_grids(queries, targets, locality, n_groups, tile_rows)
+    return merge(_compare_in_tiles(queries, targets, comparer, schema, grids, locality))
 
 
 def _compare_in_tiles(
-    queries: DataFrame, targets: DataFrame, comparer: Comparer, schema: StructType, grids: pa.Table
+    queries: DataFrame,
+    targets: DataFrame,
+    comparer: Comparer,
+    schema: StructType,
+    grids: pa.Table,
+    locality: Locality,
 ) -> DataFrame:
     """Pack small blocks into groups, and cut each group into query slices by target shards.
 
@@ -85,7 +94,7 @@ def _compare_in_tiles(
     """
 
     def group_of(block: Column) -> Column:
-        return F.pmod(F.xxhash64(block), len(grids))
+        return F.pmod(locality(block), len(grids))
 
     def one_of(count: str, key: str) -> Column:
         return F.pmod(F.hash(key), F.col(count))
@@ -146,19 +155,20 @@ def _split_by_group(queries: DataFrame, group_of: Callable[[Column], Column]) ->
 
 
 def _lay_out_grids(
-    queries: DataFrame, targets: DataFrame, n_queries: int, n_groups: int, tile_rows: int
+    queries: DataFrame, targets: DataFrame, locality: Locality, n_groups: int, tile_rows: int
 ) -> pa.Table:
     """Each group's `slices`, `shards`, number of `tiles` and `first_tile`."""
     per_group = min(_BUCKETS_PER_GROUP, _MAX_BUCKETS // n_groups)
 
-    def count_by_bucket(blocks: DataFrame) -> np.ndarray:
-        bucket = F.pmod(F.xxhash64("block"), per_group * n_groups)
-        buckets, counts = blocks.groupBy(bucket).count().toArrow().columns
+    def count_by_bucket(places: DataFrame) -> np.ndarray:
+        bucket = F.pmod("place", per_group * n_groups)
+        buckets, counts = places.dropna().groupBy(bucket).count().toArrow().columns
         return np.bincount(buckets, counts, per_group * n_groups).reshape(per_group, n_groups)
 
-    asking = count_by_bucket(queries.select(F.explode("blocks").alias("block")))
-    stored = count_by_bucket(targets)
-    visitors, work = np.minimum(asking.sum(axis=0), n_queries), (asking * stored).sum(axis=0)
+    visited = F.array_distinct(F.transform("blocks", lambda block: locality(block)))
+    asking = count_by_bucket(queries.select(F.explode(visited).alias("place")))
+    stored = count_by_bucket(targets.select(locality(F.col("block")).alias("place")))
+    visitors, work = asking.sum(axis=0), (asking * stored).sum(axis=0)
     shards = np.ceil(stored.sum(axis=0) / tile_rows).astype(int)
 
     # A group with much of the work is sliced more thinly, down to a point, so that no core idles.

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from namesake.models.embedders import DEFAULT_EMBEDDER, Embedder
 from namesake.operators import changes
-from namesake.operators.cells import Centres, fit_search_cells, probes_for_recall
 from namesake.operators.documents import serialize_records
-from namesake.operators.keys import require_distinct_names
-from namesake.operators.neighbours import DEFAULT_K
+from namesake.operators.keys import require_distinct_names, require_primary_key
+from namesake.operators.routing import SearchCells
 from namesake.operators.skew import lookup
 from namesake.plans.master import MasterTable
 from namesake.plans.search import CELL, EMBEDDED_IN, VECTOR_COLUMNS, IndexReader, centres_table
@@ -63,14 +62,14 @@ class VectorIndex:
         text: str = "content",
         attributes: Sequence[str] | None = None,
         approximate: bool = False,
-        recall: float = 0.9,
+        recall: float | None = None,
         **properties,
     ) -> "VectorIndex":
         """Embed the column `text` of every row, replacing any earlier index.
 
         `attributes` (default: all other columns) are what a judge gets to see. An `approximate`
-        index also clusters the vectors into cells, most of which a search can then skip. Its
-        default effort is measured on its own rows to find about the share `recall` of true hits.
+        index also clusters the vectors into cells, most of which a search can then skip. With a
+        `recall`, its default effort is measured on all its rows to find that share of true hits.
         """
         attributes = list(attributes or master.drop(key, text).columns)
         require_distinct_names([*master.columns, *VECTOR_COLUMNS, "commit_version", "change_type"])
@@ -108,6 +107,31 @@ class VectorIndex:
             self.recluster()
         return self.open().version != before
 
+    def follow_table(self, name: str, key: str, text: str) -> bool:
+        """Build the index over a catalog table if it is missing, else catch up. True if it was built.
+
+        The table is only read, and needs no change feed: it is compared with the stored entries.
+        """
+        if not self.spark.catalog.tableExists(name):
+            raise FileNotFoundError(f"The catalog has no table {name}.")
+        self.spark.catalog.refreshTable(name)
+        if missing := {key, text} - set(self.spark.table(name).columns):
+            raise ValueError(f"The table {name} has no column {', '.join(sorted(missing))}.")
+        # Its owner may overwrite it at any time, so all further steps work on one copy.
+        rows = pin(self.spark.table(name))
+        require_primary_key(rows, key)
+        if not self.exists():
+            self.build(rows, key, text)
+            return True
+        current = self.open()
+        before = changes.live_rows(current.stored).drop(*VECTOR_COLUMNS)
+        if (dict(before.dtypes), current.key, current.text) != (dict(rows.dtypes), key, text):
+            self.refresh(rows, key=key, text=text, attributes=rows.drop(key, text).columns)
+        else:
+            feed = changes.table_changes(before, rows, key)
+            self.sync(feed.withColumn("commit_version", F.lit(current.version.number).cast("bigint")))
+        return False
+
     def migrate(self, embedder: Embedder) -> "VectorIndex":
         """Embed every row again with another model, and return the index as that model uses it."""
         current = self.open()
@@ -129,7 +153,7 @@ class VectorIndex:
 
     def _embedded(self, rows: DataFrame, text: str) -> DataFrame:
         return self.embedder.embed(rows, text).withColumns(
-            {CELL: F.lit(0), EMBEDDED_IN: F.lit(self.version.number + 1)}
+            {CELL: F.lit(0).cast("bigint"), EMBEDDED_IN: F.lit(self.version.number + 1)}
         )
 
     def _apply(self, feed: DataFrame, **properties) -> None:
@@ -139,7 +163,8 @@ class VectorIndex:
         unseen = pin(changes.unseen_changes(feed, current.stored, current.key))
         entries = self._with_vectors(unseen.where(~F.col(changes.DELETED)), current)
         written = entries.unionByName(unseen.where(changes.DELETED), allowMissingColumns=True)
-        current.table.upsert(written, **properties)
+        census = current.cells and functools.partial(self._recount, current)
+        VersionedTable(self.spark, self.path, [current.key], census).upsert(written, **properties)
 
     def _with_vectors(self, rows: DataFrame, current: IndexReader) -> DataFrame:
         """Give each row the stored vector of its text, or else a new one."""
@@ -150,8 +175,8 @@ class VectorIndex:
         known = pin(lookup(stored, texts, ["_text"], "left_semi").dropDuplicates(["_text"]))
         unknown = texts.join(known, "_text", "left_anti").select("_text", "_text.*")
         new = self._embedded(unknown, current.text)
-        if current.centres:
-            new = new.withColumn(CELL, current.centres.cell_of("vector"))
+        if current.cells:
+            new = current.all_cells.placed(pin(new), "_text", CELL)
         vectors = known.unionByName(new.select(*known.columns))
         return lookup(rows.select("*", text_key), vectors, ["_text"]).drop("_text")
 
@@ -160,25 +185,31 @@ class VectorIndex:
             "embedder": self.embedder.name,
             "dimension": self.embedder.dimension,
         }
-        key, calibrate = properties["key"], None
+        key, census = properties["key"], None
         if properties["approximate"]:
             entries = pin(entries)
             live = entries.where(~F.col(changes.DELETED))
-            centres = fit_search_cells(live, self.embedder.dimension)
-            stored_centres = centres_table(self.spark, self.path)
-            stored_centres.replace(centres.to_frame())
-            properties["centres_version"] = stored_centres.latest().number
+            cells = SearchCells.fit(live, self.embedder.dimension)
             # Sorted files let a search for few cells skip the rest by their statistics.
             entries = (
-                live.withColumn(CELL, centres.cell_of("vector"))
+                cells.placed(live, key, CELL)
                 .unionByName(entries.where(changes.DELETED))
                 .hint("rebalance", CELL)
                 .sortWithinPartitions(CELL)
             )
-            calibrate = functools.partial(_default_effort, key, centres, properties["recall"])
-        VersionedTable(self.spark, self.path, [key], audit=calibrate).replace(entries, **properties)
-
-
-def _default_effort(key: str, centres: Centres, recall: float, entries: DataFrame) -> dict:
-    members = entries.select(key, "vector", CELL).toDF("id", "vector", "cell").dropna()
-    return {"n_probe": probes_for_recall(members, centres, DEFAULT_K, recall)}
+            census, properties["n_probe"] = functools.partial(self._store_cells, cells), None
+        VersionedTable(self.spark, self.path, [key], census).replace(entries, **properties)
+        if census and properties["recall"]:
+            self.set_default_probes(self.open().probes_for(properties["recall"]))
+
+    def _recount(self, current: IndexReader, written: DataFrame) -> dict:
+        untouched = current.stored.join(written, current.key, "left_anti")
+        return self._store_cells(current.all_cells, untouched[[CELL]].union(written[[CELL]]))
+
+    def _store_cells(self, cells: SearchCells, entries: DataFrame) -> dict:
+        """Store the cells with the number of entries in each, so that no search has to count them."""
+        counts = entries.groupBy(F.col(CELL).alias("cell")).count()
+        counted = cells.table.select("cell", "centre").join(counts, "cell", "left")
+        table = centres_table(self.spark, self.path)
+        table.replace(counted.select("cell", "centre", F.zeroifnull("count").alias("n_entries")))
+        return {"centres_version": table.latest().number}

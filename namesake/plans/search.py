@@ -1,5 +1,6 @@
 """Searching one version of a stored vector index. Only the queries are embedded."""
 
+import math
 import sys
 from collections.abc import Sequence
 from functools import cached_property
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from namesake.functions.text import comparable
 from namesake.models.embedders import Embedder
-from namesake.operators.cells import Centres
+from namesake.operators.candidates import PAIR
 from namesake.operators.changes import live_rows
 from namesake.operators.neighbours import DEFAULT_K, nearest, similar_pairs
+from namesake.operators.routing import SearchCells, region_of
 from namesake.operators.skew import lookup
-from namesake.runtime import pin_if_large, spread
+from namesake.runtime import pin, pin_if_large, spread
 from namesake.sources.tables import Version, VersionedTable
 
 # As `n_probe`: search every cell, which is exact.
@@ -50,18 +52,24 @@ class IndexReader:
         self.stored = table.read(version)
 
     @cached_property
-    def centres(self) -> Centres | None:
+    def all_cells(self) -> SearchCells | None:
         if not self.version.properties["approximate"]:
             return None
         table = centres_table(self.table.spark, self.table.path)
         stored = table.read(table.version(self.version.properties["centres_version"]))
-        return Centres.from_frame(stored, self.embedder.dimension)
+        return SearchCells(stored, self.embedder.dimension)
 
     @cached_property
-    def occupied_cells(self) -> list[int]:
+    def cells(self) -> SearchCells | None:
         """Deletes can empty a cell. Probing only the others means that every query gets a hit."""
-        cells = self.entries().select(CELL).dropna().distinct()
-        return sorted(cells.toArrow()[CELL].to_pylist())
+        return self.all_cells and SearchCells(
+            self.all_cells.table.where("cell < 0 OR n_entries > 0"), self.embedder.dimension
+        )
+
+    @property
+    def default_probes(self) -> int:
+        """The effort that was chosen for this index, or else a share of cells that falls with size."""
+        return self.version.properties.get("n_probe") or math.ceil(3 * math.sqrt(self.cells.n_cells))
 
     def entries(self) -> DataFrame:
         """The live rows, with their vectors and the `commit_version` that set them."""
@@ -84,7 +92,7 @@ class IndexReader:
     ) -> DataFrame:
         """The `k` nearest entries for each (`id`, `source`) of `records`, with their `columns`."""
         queries = self.embedder.embed(records.select("id", source), source)
-        hits = nearest(*self._routed(queries, n_probe), self.embedder.dimension, k)
+        hits = self._nearest(queries, k, n_probe)
         return self._described(hits, hits.columns, columns)
 
     def search(
@@ -100,7 +108,8 @@ class IndexReader:
         query = self.table.spark.range(1, numPartitions=1).withColumn("text", F.lit(text))
         query, targets = self._routed(self.embedder.embed(query, "text"), n_probe)
         if "blocks" in query.columns:
-            targets = targets.where(F.col("block").isin(query.first().blocks))
+            probed = [cell for route in query.take(1) for cell in route.blocks]
+            targets = targets.where(F.col("block").isin(probed))
         hits = nearest(query, targets, self.embedder.dimension, k)
         found = self._described(hits, ["hit_rank"], columns, _similarity_score())
         return found.orderBy("hit_rank").limit(k)
@@ -137,10 +146,37 @@ class IndexReader:
 
         Equal vectors share a cell, so those pairs are found at any effort.
         """
-        queries = spread(self.entries().select(F.col(self.key).alias("id"), "vector"))
-        pairs = similar_pairs(*self._routed(queries, n_probe), self.embedder.dimension, threshold)
-        ordered = pairs.where(F.col("record_id") < F.col("master_id"))
-        return ordered.toDF("id_a", "id_b", "similarity_score")
+        sides = self._routed(self._members(), n_probe)
+        found = similar_pairs(*sides, self.embedder.dimension, threshold, region_of)
+        # A pair may be found from either of its ends, or from both.
+        pairs = found.select(F.least(*PAIR), F.greatest(*PAIR), "score")
+        return pairs.toDF("id_a", "id_b", "similarity_score").where("id_a < id_b").distinct()
+
+    def probes_for(self, recall: float, k: int = DEFAULT_K) -> int:
+        """The effort at which the entries, all used as queries, find about `recall` of their hits.
+
+        It doubles until doubling again adds under half of the share that may be missed. That needs
+        no exact search, unless the vectors form no clusters.
+        """
+
+        def hits(n_probe: int) -> DataFrame:
+            found = self._nearest(self._members(), k + 1, n_probe)
+            return pin(found.where(F.col("record_id") != F.col("master_id")).select(*PAIR))
+
+        n_probe = self.default_probes
+        narrow = hits(n_probe or 1)
+        while n_probe < self.cells.n_cells:
+            wide = hits(2 * n_probe)
+            if wide.join(narrow, list(PAIR), "left_anti").count() <= (1 - recall) / 2 * wide.count():
+                break
+            n_probe, narrow = 2 * n_probe, wide
+        return n_probe
+
+    def _members(self) -> DataFrame:
+        return spread(self.entries().select(F.col(self.key).alias("id"), "vector"))
+
+    def _nearest(self, queries: DataFrame, k: int, n_probe: int | None) -> DataFrame:
+        return nearest(*self._routed(queries, n_probe), self.embedder.dimension, k, region_of)
 
     def _described(
         self, hits: DataFrame, first: Sequence[Column | str], columns: Sequence[str], *last: Column
@@ -158,11 +194,9 @@ class IndexReader:
         targets = self.entries().select(
             F.col(self.key).alias("id"), "vector", F.col(CELL).alias("block")
         )
-        if n_probe == EXACT or self.centres is None:
+        if n_probe == EXACT or self.cells is None:
             return queries, targets.drop("block")
-        cells = self.occupied_cells
-        n_probe = n_probe or self.version.properties["n_probe"]
-        if n_probe >= len(cells):
+        n_probe = n_probe or self.default_probes
+        if n_probe >= self.cells.n_cells:
             return queries, targets.drop("block")
-        probed = self.centres.nearest_cells("vector", n_probe, among=cells).alias("blocks")
-        return pin_if_large(queries.select("id", "vector", probed)), targets
+        return pin(self.cells.probed(queries, n_probe)), targets

@@ -41,6 +41,11 @@ def medium_dir(tmp_path_factory, spark) -> str:
     return write_tables(tmp_path_factory.mktemp("medium"), awkward_data.TABLES, onto=sample)
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory, spark, small_dir) -> str:
     """The smallest data folder with the rows of `awkward_data` added."""

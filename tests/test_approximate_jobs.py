@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from namesake import EXACT, ReadyMadeVectors
+from namesake import EXACT
 from namesake.jobs import (
     indexing,
     learning,
@@ -22,7 +22,6 @@ from namesake.jobs import (
     upkeep,
     upkeep_sql,
 )
-from namesake.operators.cells import fit_search_cells
 from namesake.sources.deliveries import LINE_KEY
 from tests.support import assert_matches_sql, rows, run_sql, write_tables
 
@@ -62,6 +61,10 @@ def test_index_search_recalls_the_exact_neighbours(spark, medium_dir):
     assert strong(compared)["found"].mean() >= 0.95
 
 
+def test_the_recall_holds_on_the_plan_for_large_data(spark, medium_dir, as_if_large):
+    test_index_search_recalls_the_exact_neighbours(spark, medium_dir)
+
+
 def test_dense_index_search_recalls_the_exact_neighbours(spark, medium_dir):
     hits = search.vector_index_join(spark, medium_dir)
     compared = hits_beside_exact(hits, medium_dir, search_sql.VECTOR_KNN_JOIN)
@@ -157,16 +160,6 @@ def test_cells_are_settled_filled_and_stored_apart(spark, medium_dir, work_dir):
     assert len(list(Path(work_dir).glob("cells/data/*/cell=*"))) == len(used)
 
 
-def test_cells_ignore_partitioning_and_a_crowd_of_copies(spark):
-    vectors = np.random.default_rng(0).normal(size=(400, 8))
-    vectors[:300] = vectors[0] * 2.0 ** (np.arange(300) % 5)[:, None]
-    frame = spark.createDataFrame(zip(vectors.tolist()), "embedding array<float>")
-    packed = ReadyMadeVectors(8).embed(frame)
-    first, second = (fit_search_cells(packed.repartition(n), 8).matrix for n in (1, 5))
-    assert np.array_equal(first, second)
-    assert len(np.unique(first, axis=0)) == 80
-
-
 def test_the_profile_is_exact_but_for_its_distinct_counts(spark, awkward_dir, empty_dir):
     exact = run_sql(awkward_dir, reports_sql.EXACT_ATTRIBUTE_PROFILE).fetchall()
     profile = rows(reports.profile_attributes(spark, awkward_dir))

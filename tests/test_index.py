@@ -97,5 +97,5 @@ def test_an_approximate_index_follows_syncs(spark, work_dir):
     assert best_id(index, "echo freight", n_probe=1) == 99
     assert best_id(index, "acme mills", n_probe=1) in (len(names), 99)
     index.recluster()
-    assert len(index.open().centres) == 2
+    assert index.open().cells.n_cells == 2
     assert best_id(index, "dune", n_probe=1) == best_id(index, "dune", n_probe=EXACT) == len(names)
