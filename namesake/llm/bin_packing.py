@@ -1,4 +1,4 @@
-"""Bin packing for one bounded group of items: best fit decreasing, then a swap-based local search."""
+"""Bin packing for one bounded group of items: best fit decreasing, then a search by swaps."""
 
 import bisect
 from typing import NamedTuple
@@ -67,7 +67,7 @@ def _bundles(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> _Bundles:
 
 
 def _exchange_once_per_bin(bundles: _Bundles, bins: np.ndarray, capacity: int) -> bool:
-    """One sweep from the fullest bin on, in which each takes the best bundle left. False if none."""
+    """One sweep in which each bin, fullest first, takes the best bundle left. False if none did."""
     market = _Market(bundles, capacity)
     for taker in np.argsort(-(bundles.rest + bundles.size), kind="stable").tolist():
         if (giver := market.best_for(taker)) is not None:
@@ -97,7 +97,7 @@ class _Market:
         np.minimum.at(self.least_rest, bundles.size, bundles.rest)
 
     def best_for(self, taker: int) -> int | None:
-        """The largest bundle of another bin that fits in place of `taker` and is worth the trade."""
+        """The largest bundle of another bin that fits in place of `taker` and is worth taking."""
         size, rest = self.size[taker], self.rest[taker]
         if self.bin[taker] in self.changed or (size, rest) in self.hopeless:
             return None

@@ -20,8 +20,9 @@ _SEEK_COST = 2
 class BlockMaxIndex:
     """Lists of (document, positive impact), end to end, with documents ascending within each list.
 
-    A list is long if it has a posting per block on average. For each block it then keeps its highest
-    impact, where its postings start, and a bit per document, by which a seek takes constant time.
+    A list is long if it has a posting per block on average. For each block it then keeps its
+    highest impact, where its postings start, and a bit per document, by which a seek takes constant
+    time.
     """
 
     def __init__(
@@ -56,7 +57,8 @@ class BlockMaxIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The best `k` documents that score above 0 and at least `floor`, and their scores.
 
-        The query is a positive weight for each of some distinct lists. Ties go to the lower document.
+        The query is a positive weight for each of some distinct lists. Ties go to the lower
+        document.
         """
         is_long = self.row_of_list[lists] >= 0
         scores = self._read(lists[~is_long], weights[~is_long])
@@ -101,7 +103,7 @@ class BlockMaxIndex:
         """What long lists add to the scores of a few documents."""
         blocks, bits = np.divmod(documents, _BLOCK)
         cells = self.row_of_list[lists, None].astype(np.int64) * self.n_blocks + blocks
-        # Shifted so that the document's own bit is the highest, with those of earlier ones below it.
+        # Shifted so that the document's own bit is the highest, above those of earlier ones.
         up_to = self.block_bits.take(cells) << (_BLOCK - 1 - bits).astype(np.uint64)
         postings = self.block_start.take(cells) + np.bitwise_count(up_to) - 1
         return weights @ np.where(up_to.view(np.int64) < 0, self.impacts.take(postings), 0)

@@ -53,13 +53,15 @@ class Bm25Index:
         lists = shards.select(F.inline(F.arrays_zip("terms", "lengths"))).toDF("term", "length")
         return cls(shards, pin(lists.groupBy("term").agg(F.sum("length").alias("n_holding"))))
 
-    def search(self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
-        """The best `k` documents for each (`query_id`, `text`): `rank` from 1, `doc_id` and `score`.
+    def search(
+        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
+    ) -> DataFrame:
+        """The best `k` documents for each (`query_id`, `text`): `rank` from 1, `doc_id`, `score`.
 
-        The score adds up, over the query's distinct words, `ln(1 + (N - n + 0.5) / (n + 0.5))` times
-        `tf (k1 + 1) / (tf + k1 (1 - b + b length / mean length))`, to six places. Ties go to the
-        lower `doc_id`, nulls last. A document must share a word with the query, so a null or empty
-        query has no rows. Each query row is answered, also if its id is null or repeated.
+        The score adds up, over the query's distinct words, `ln(1 + (N - n + 0.5) / (n + 0.5))`
+        times `tf (k1 + 1) / (tf + k1 (1 - b + b length / mean length))`, to six places. Ties go to
+        the lower `doc_id`, nulls last. A document must share a word with the query, so a null or
+        empty query has no rows. Each query row is answered, also if its id is null or repeated.
 
         Shards are searched in waves, and each query's k-th score so far prunes the next wave. Tasks
         stream the queries from the shared folder in blocks, so there may be any number of them.
@@ -67,7 +69,8 @@ class Bm25Index:
         if k < 1 or k1 < 0 or not 0 <= b <= 1:
             raise ValueError("BM25 needs k >= 1, k1 >= 0 and b between 0 and 1.")
         sizes = self.shards.select("part", F.explode("n_words").alias("n"))
-        n_documents, mean_words, last_part = sizes.agg(F.count("*"), F.avg("n"), F.max("part")).first()
+        totals = sizes.agg(F.count("*"), F.avg("n"), F.max("part"))
+        n_documents, mean_words, last_part = totals.first()
         asked = pin(
             id_and_text(queries, "query_id")
             .mapInArrow(_query_terms, "query_id bigint, terms array<bigint>")
@@ -111,7 +114,7 @@ def _word_bags(texts: pa.Array) -> Bags:
 def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         bags = _word_bags(batch["text"])
-        yield pa.record_batch({"query_id": batch["query_id"], "terms": as_lists(bags.terms, bags.sizes)})
+        yield batch.select(["query_id"]).append_column("terms", as_lists(bags.terms, bags.sizes))
 
 
 def _build_shards(batches: Iterator[pa.RecordBatch], max_postings: int) -> Iterator[pa.RecordBatch]:
@@ -139,17 +142,24 @@ def _invert(doc_ids: pa.Array, bags: Bags) -> pa.RecordBatch:
     lists = [doc_ids.take(by_id), n_words, bags.terms[postings[starts]], lengths]
     columns = [as_lists(values, [len(values)]) for values in lists]
     columns += [as_binary(values, [len(values)]) for values in (documents, bags.counts[postings])]
-    return pa.record_batch(columns, ["doc_ids", "n_words", "terms", "lengths", "documents", "counts"])
+    names = ["doc_ids", "n_words", "terms", "lengths", "documents", "counts"]
+    return pa.record_batch(columns, names)
 
 
 def _search_shards(
-    batches: Iterator[pa.RecordBatch], files: list[str], k: int, k1: float, b: float, mean_words: float
+    batches: Iterator[pa.RecordBatch],
+    files: list[str],
+    k: int,
+    k1: float,
+    b: float,
+    mean_words: float,
 ) -> Iterator[pa.RecordBatch]:
     for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
         n_words, vocabulary, lengths = (
             shard[name].flatten().to_numpy() for name in ("n_words", "terms", "lengths")
         )
-        documents, counts = (from_binary(shard[name], np.uint32)[0] for name in ("documents", "counts"))
+        documents, _ = from_binary(shard["documents"], np.uint32)
+        counts, _ = from_binary(shard["counts"], np.uint32)
         impacts = (k1 * (1 - b + b * n_words / mean_words))[documents] + counts
         np.divide(counts, impacts, out=impacts)
         impacts *= k1 + 1
@@ -171,7 +181,8 @@ def _answer(
     queries: pa.RecordBatch, vocabulary: np.ndarray, index: BlockMaxIndex, k: int
 ) -> Iterator[list[np.ndarray]]:
     floors = queries["floor"].fill_null(0.0).to_pylist()
-    for query, terms, weights, floor in zip(queries["query"], queries["term"], queries["weight"], floors):
+    each = zip(queries["query"], queries["term"], queries["weight"], floors)
+    for query, terms, weights, floor in each:
         is_known, lists = find(vocabulary, terms.values.to_numpy())
         found, scores = index.top(lists[is_known], weights.values.to_numpy()[is_known], k, floor)
         yield [np.full(len(found), query.as_py()), found, scores]

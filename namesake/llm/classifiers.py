@@ -66,13 +66,16 @@ def inverse_frequencies(
             totals += np.append(n_holding(batch["text"]), len(batch))
         yield pa.record_batch({"term": np.arange(len(totals)), "n": totals})
 
-    counted = on_all_cores(id_and_text(documents).select("text")).mapInArrow(count, "term long, n long")
+    texts = on_all_cores(id_and_text(documents).select("text"))
+    counted = texts.mapInArrow(count, "term long, n long")
     terms, sums = counted.groupBy("term").sum("n").toArrow().columns
     totals = np.bincount(terms.to_numpy(), sums.to_numpy(), n_terms + 1)
     return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
 
 
-def applied_to_text(spark: SparkSession, judge: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+def applied_to_text(
+    spark: SparkSession, judge: Callable[[pa.Array], pa.Array], kind: str
+) -> Column:
     """`judge` of the column `text`, as an expression of type `kind`. Its model is broadcast."""
     shared = Shared(spark, judge)
 

@@ -28,7 +28,8 @@ def row_key() -> Column:
     """What tells documents apart even where ids are null or repeated. It is never null."""
     doc_id = F.col("doc_id").cast("long")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return F.struct(F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64(doc_id, text).alias("hash"))
+    digest = F.xxhash64(doc_id, text)
+    return F.struct(F.coalesce(doc_id, F.lit(0)).alias("id"), digest.alias("hash"))
 
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Finding benchmark items in documents, also with other numbers, names or units. SQL functions only.
+"""Finding benchmark items in documents, also with other numbers, names or units, in SQL functions.
 
 "Tom drives 5 km" and "Maria drives 12 miles" share the template "<name> drives <number> <unit>".
 Windows of both the words and the template are hashed and joined with those of the benchmark. The
-hits that lie at one offset between a document and an item form an alignment. Its template hits count
-only if its slots are consistent: a value that the item repeats is replaced in the same way each time,
-and two names don't become one. Case, punctuation and spacing never matter to a literal hit.
+hits that lie at one offset between a document and an item form an alignment. Its template hits
+count only if its slots are consistent: a value that the item repeats is replaced in the same way
+each time, and two names don't become one. Case, punctuation and spacing never matter to a literal
+hit.
 """
 
 from dataclasses import dataclass
@@ -18,9 +19,9 @@ from namesake.runtime import pin
 
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
 
-# A word, a number with its separators, or a single sign: a unit, or a Chinese or Japanese character.
+# A word, a number with its separators, or one sign: a unit, or a Chinese or Japanese character.
 _TOKEN = (
-    r"[a-zA-Z[\p{L}\p{M}&&[^぀-鿿]]]++|\p{N}++(?:[.,]\p{N}++)*+|[%°\p{Sc}぀-鿿]"
+    r"[a-zA-Z[\p{L}\p{M}&&[^\u3040-\u9fff]]]++|\p{N}++(?:[.,]\p{N}++)*+|[%°\p{Sc}\u3040-\u9fff]"
 )
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 # English number words.
@@ -66,9 +67,9 @@ def find_contamination(
     """Per document: `doc_id`, `contaminated`, `n_items`, and evidence from its best covered item.
 
     `benchmark` has `item_id` and `text`. The evidence is `item_id`, `coverage` (the share of its
-    tokens that were found) and `n_changed` (values that were replaced), all null in a clean document.
-    Equal coverage goes to the lower `item_id`. Null and empty texts are clean on either side, an item
-    that is listed twice counts once, and with no items every document is clean.
+    tokens that were found) and `n_changed` (values that were replaced), all null in a clean
+    document. Equal coverage goes to the lower `item_id`. Null and empty texts are clean on either
+    side, an item that is listed twice counts once, and with no items every document is clean.
     """
     preferred = F.struct((-F.col("coverage")).alias("gap"), "item_id", "coverage", "n_changed")
     leaks = _leaks(documents, benchmark, overlap).groupBy("row_key")
@@ -127,7 +128,7 @@ def _is_placeholder(token: Column) -> Column:
 
 
 def _are_consistent(slots: Column) -> Column:
-    """Whether distinct (kind, was, now) give each old value one new one, and each new name one old."""
+    """Whether the distinct slots give each old value one new one, and each new name one old."""
     names = F.filter(slots, lambda slot: slot.kind == _NAME)
     old = F.transform(slots, lambda slot: F.concat(slot.kind, slot.was))
     return (F.size(F.array_distinct(old)) == F.size(slots)) & (
@@ -184,7 +185,7 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         widths = range(1, overlap.window + 1)
         return F.get(F.array(*(_window_hash(form, "item_start", n) for n in widths)), width - 1)
 
-    width = F.col("width")
+    width, is_literal = F.col("width"), F.col("is_literal")
     n_slots = F.size(F.filter("kind", _is_placeholder))
     items = id_and_text(benchmark, "item_id").distinct().withColumn("item", F.xxhash64("text"))
     return (
@@ -196,7 +197,7 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         .withColumn("is_literal", F.explode(F.array(F.lit(True), F.lit(False))))
         .withColumn("kind", _window("template", "item_start", width))
         .withColumn("was", _window("words", "item_start", width))
-        .where(F.col("is_literal") | n_slots.between(1, width / 2))
-        .withColumn("hash", F.when(F.col("is_literal"), own_hash("words")).otherwise(own_hash("template")))
+        .where(is_literal | n_slots.between(1, width / 2))
+        .withColumn("hash", F.when(is_literal, own_hash("words")).otherwise(own_hash("template")))
         .drop("words", "template")
     )

@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles, and the groups of near duplicates that it forms.
 
 1. Documents with the same shingle set are one set from here on.
-2. The segment subsets of all sets are indexed. A set with enough subsets of its own has lookups that
-   cost nothing, and so no partner. That settles most of a corpus without moving any text.
+2. The segment subsets of all sets are indexed. A set with enough subsets of its own has lookups
+   that cost nothing, and so no partner. That settles most of a corpus without moving any text.
 3. The rest also index their one-deletion neighbourhoods, and allocate their lookups by cost.
 4. Each set is compared with the most typical member of the lists that it probes. That links a crowd
    of near copies in linear time. Only lists that still span two groups are then compared in full.
@@ -20,7 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.llm.corpus import broadcast_if_few, id_and_text, match_rows, on_all_cores, row_key, unused_name
+from namesake.llm.corpus import (
+    broadcast_if_few,
+    id_and_text,
+    match_rows,
+    on_all_cores,
+    row_key,
+    unused_name,
+)
 from namesake.llm.overlaps import verify
 from namesake.llm.ragged import as_lists
 from namesake.llm.segment_index import allocate_lookups, count_shared_segments
@@ -63,7 +70,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 class SimilarPairs(NamedTuple):
-    """`pairs` of (`doc_id_a`, `doc_id_b`, `jaccard`), and every `doc_id` with its `representative`."""
+    """`pairs` (`doc_id_a`, `doc_id_b`, `jaccard`), and every `doc_id` with its `representative`."""
 
     pairs: DataFrame
     members: DataFrame
@@ -72,12 +79,14 @@ class SimilarPairs(NamedTuple):
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
     """Every link between two different shingle sets, each set standing under its lowest id.
 
-    A crowd of n near copies has about n²/2 links. Where groups will do, use `near_duplicate_groups`.
+    A crowd of n near copies has about n²/2 links. Where groups will do, use
+    `near_duplicate_groups`.
     """
     join = _prepare(documents, similarity)
     alone = join.lookups.withColumns({"component": F.col("rank"), "n_sets": F.lit(1)})
     links = verify(_across_components(alone), join.texts, similarity, every_link=True)
-    links = pin(links.select(F.least("a", "b"), F.greatest("a", "b"), "jaccard").toDF(*links.columns))
+    ordered = links.select(F.least("a", "b"), F.greatest("a", "b"), "jaccard")
+    links = pin(ordered.toDF(*links.columns))
     named = links.distinct()
     for end in ("a", "b"):
         ids = join.suspects.select("rank", "first.doc_id").toDF(end, f"id_{end}")
@@ -152,13 +161,14 @@ def _precedence() -> Column:
 
 
 def _suspects(sets: DataFrame, shared: DataFrame) -> DataFrame:
-    """The sets with too few subsets of their own, with a `rank` that is low where most is shared."""
+    """The sets with too few subsets of their own. `rank` is low where most is shared."""
     n_shared = F.coalesce("n_shared", F.lit(0))
+    too_many = n_shared > F.col("n_spare")
     return (
         sets.select("*", F.inline("entries"))
         .join(shared, "entry", "left")
         .groupBy(*_SET, "n_shingles", "n_subsets", "first")
-        .agg(F.sum(n_shared).alias("n_shared"), F.bool_or(n_shared > F.col("n_spare")).alias("open"))
+        .agg(F.sum(n_shared).alias("n_shared"), F.bool_or(too_many).alias("open"))
         .where("open")
         .orderBy(F.desc(F.col("n_shared") / F.col("n_subsets")), *_SET)
         .select(*_SET, "n_shingles", "first", F.monotonically_increasing_id().alias("rank"))
@@ -169,7 +179,8 @@ def _with_first_of_group(documents: DataFrame, similarity: Similarity) -> DataFr
     join = _prepare(documents, similarity)
     stars = connected_components(verify(_around_pivots(join.lookups), join.texts, similarity))
     sized = lookup(stars, stars.groupBy("component").count(), ["component"])
-    labelled = join.lookups.join(sized.withColumnRenamed("node", "rank"), "rank", "left").withColumns(
+    labelled = join.lookups.join(sized.withColumnRenamed("node", "rank"), "rank", "left")
+    labelled = labelled.withColumns(
         {"component": F.coalesce("component", "rank"), "n_sets": F.coalesce("count", F.lit(1))}
     )
     bridges = verify(_across_components(pin(labelled)), join.texts, similarity).select("a", "b")
@@ -198,9 +209,9 @@ def _around_pivots(lookups: DataFrame) -> DataFrame:
 def _across_components(lookups: DataFrame) -> DataFrame:
     """Candidates for `verify` that hold every link between two components.
 
-    Each end of a link probes a list that holds the other, so it is enough for the end in the smaller
-    component to do so. The lists are merged by their largest component, which keeps a crowd from
-    being sent once for each of its lists.
+    Each end of a link probes a list that holds the other, so it is enough for the end in the
+    smaller component to do so. The lists are merged by their largest component, which keeps a crowd
+    from being sent once for each of its lists.
     """
     own = ("rank", "n_shingles", "component")
     weight = F.struct("n_sets", "component").alias("weight")

@@ -73,7 +73,8 @@ class ClassBigramModel:
         commonest = proper.orderBy(F.desc("count"), "token").limit(n_words)
         words = np.sort(commonest.toArrow()["token"].to_numpy())
         pool = F.col("token").bitwiseAND(_POOLS - 1)
-        pools, sizes, totals = proper.groupBy(pool).agg(F.count("*"), F.sum("count")).toArrow().columns
+        by_pool = proper.groupBy(pool).agg(F.count("*"), F.sum("count"))
+        pools, sizes, totals = by_pool.toArrow().columns
         in_pools = np.bincount(pools.to_numpy(), sizes.to_numpy(), _POOLS)
         in_pools -= np.bincount(words % _POOLS, minlength=_POOLS)
         n_types = np.concatenate([np.ones(1 + len(words)), in_pools])
@@ -98,7 +99,9 @@ class ClassBigramModel:
         """
         head, is_whole = self._head()
         tables = Shared(documents.sparkSession, _Tables(*head, *self._class_scores(), self.words))
-        add_up = functools.partial(_add_up, tables=tables, smoothing=self.smoothing, is_whole=is_whole)
+        add_up = functools.partial(
+            _add_up, tables=tables, smoothing=self.smoothing, is_whole=is_whole
+        )
         sums = on_all_cores(id_and_text(documents)).mapInArrow(add_up, _SUMS)
         if not is_whole:
             sums = self._with_tail(sums)
@@ -123,11 +126,12 @@ class ClassBigramModel:
         levels = self.vocabulary.groupBy(level).agg(F.count("*")).collect()
         levels, sizes = np.array(sorted(levels, reverse=True)).reshape(-1, 2).T
         left_out = levels[np.cumsum(sizes) > BROADCAST_ROWS.of(self.vocabulary.sparkSession)]
-        head = self.vocabulary.where(level > int(left_out.max(initial=-1))).toArrow().sort_by("token")
+        common = self.vocabulary.where(level > int(left_out.max(initial=-1)))
+        head = common.toArrow().sort_by("token")
         return [head["token"].to_numpy(), head["count"].to_numpy()], not len(left_out)
 
     def _class_scores(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each unit's class, and log10 of P(class | previous class) over the class's smoothed size."""
+        """Each unit's class, and log10 of P(class | previous) over the class's smoothed size."""
         classes, transitions = self.clustering
         n_outcomes = self.n_types + (np.arange(len(classes)) > len(self.words))
         sizes = transitions.sum(axis=0)
@@ -143,7 +147,8 @@ class ClassBigramModel:
         sums = pin(sums.withColumn("row", F.monotonically_increasing_id()))
         tokens = sums.select("row", F.explode("tail").alias("token"))
         gain = F.sum(F.log10(1 + F.col("count") / self.smoothing)).alias("gain")
-        known = lookup(tokens, self.vocabulary, ["token"]).groupBy("row").agg(F.count("*").alias("n"), gain)
+        counted = lookup(tokens, self.vocabulary, ["token"])
+        known = counted.groupBy("row").agg(F.count("*").alias("n"), gain)
         return sums.drop("tail").join(known, "row", "left").withColumns(
             {
                 "n_known": F.col("n_known") + F.zeroifnull("n"),

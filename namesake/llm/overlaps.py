@@ -53,7 +53,8 @@ def _deal_to_tiles(candidates: DataFrame, block_shingles: int) -> DataFrame:
         return F.explode(F.when(on_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     probes = F.col("is_prober")
-    grid = candidates.groupBy("group").agg(n_blocks(probes).alias("p"), n_blocks(~probes).alias("m"))
+    sides = n_blocks(probes).alias("p"), n_blocks(~probes).alias("m")
+    grid = candidates.groupBy("group").agg(*sides)
     return (
         lookup(candidates, grid, ["group"])
         .withColumn("prober_block", blocks(probes, "p"))

@@ -148,7 +148,7 @@ class Tally:
 
 
 def summed(parts: Iterable[Columns], max_keys: float = math.inf) -> Iterator[Columns]:
-    """Add up (keys, counts), handing over the totals whenever they exceed `max_keys`, and at last."""
+    """Add up (keys, counts). The totals are handed over whenever they pass `max_keys`, and last."""
     tally = Tally()
     for keys, counts in parts:
         tally.add(keys, counts)

@@ -1,8 +1,8 @@
 """A quality classifier: the nearest labelled documents in a latent semantic space vote.
 
 A text is a TF-IDF vector over hashed words and word shapes. Shapes (case, last character, length,
-repetition) carry what marks junk in any language. A truncated SVD of the examples' vectors gives the
-latent space (Deerwester et al., 1990). Every document is compared with every example, exactly.
+repetition) carry what marks junk in any language. A truncated SVD of the examples' vectors gives
+the latent space (Deerwester et al., 1990). Every document is compared with every example, exactly.
 """
 
 import string
@@ -11,8 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from namesake.arrays import pack_vectors, unit_rows, unpack_vectors
 from namesake.llm.classifiers import applied_to_text, inverse_frequencies, labelled_examples
@@ -102,10 +101,11 @@ def _count_blocks(texts: pa.Array) -> Iterator[np.ndarray]:
     hashes, owners = words.hashes(), owners_of(words.counts)
     repeats = np.zeros(len(hashes), dtype=np.int64)
     repeats[1:] = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
-    first, last = (_BYTE_CLASS[words.written[at]] for at in (words.starts, words.starts + words.lengths - 1))
+    first = _BYTE_CLASS[words.written[words.starts]]
+    last = _BYTE_CLASS[words.written[words.starts + words.lengths - 1]]
     shapes = mix(first << 16 | last << 8 | np.minimum(words.lengths // 3, 7) << 1 | repeats)
     cells = owners * _N_TERMS + np.stack(
-        [(hashes >> 32).view(np.int64) % _WORD_TERMS, _WORD_TERMS + shapes.view(np.int64) % _SHAPE_TERMS]
+        [hashes.view(np.int64) % _WORD_TERMS, _WORD_TERMS + shapes.view(np.int64) % _SHAPE_TERMS]
     )
     for start in range(0, len(texts), _BLOCK_ROWS):
         n_rows = min(_BLOCK_ROWS, len(texts) - start)

@@ -98,7 +98,8 @@ def allocate_lookups(
 
     Of two linked sets, each probes a list that holds the other. A list is named by a digest of its
     members, so that the many lists with the same members count once. `pivots` has the lowest rank
-    of each probed list. Empty subsets are indexed only in `sparse_bands`, where some set needs them.
+    of each probed list. Empty subsets are indexed only in `sparse_bands`, where some set needs
+    them.
     """
     spark = sets.sparkSession
     n_buckets = bucket_count(spark, 3 * n_shingles)
@@ -151,7 +152,7 @@ class _Lists(NamedTuple):
         return _Lists(*(fold.reduceat(part[order], starts) for fold, part in zip(folds, self)))
 
     def get(self, signatures: np.ndarray) -> "_Lists":
-        """The lists with these signatures, from lists in ascending order. Unknown ones are empty."""
+        """Of lists in ascending order, those with these signatures. Unknown ones are empty."""
         is_known, places = find(self.signature, signatures)
         places[~is_known] = -1
         return _Lists(signatures, *(np.append(column, 0)[places] for column in self[1:]))

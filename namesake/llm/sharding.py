@@ -37,7 +37,9 @@ def shard_of(key: Column, shards: Shards, seed: int = 0) -> Column:
     return F.element_at(F.lit(numbers), winner.cast("int"))
 
 
-def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id", seed: int = 0) -> DataFrame:
+def assign_shards(
+    records: DataFrame, shards: Shards, key: str = "doc_id", seed: int = 0
+) -> DataFrame:
     """Add `shard`, and `slot`: the record's place in it from 0, in a shuffled but repeatable order.
 
     Every row is kept, whatever its other columns hold. Rows with equal or null keys share a shard

@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 class Shared[T]:
     """A broadcast of a bounded object. Each Python worker builds it once, for all its tasks.
 
-    Unlike a plain broadcast it takes the object's class along, so executors don't need this package.
+    Unlike a plain broadcast it takes the object's class along, so executors don't need this
+    package.
     """
 
     def __init__(self, spark: SparkSession, value: T):

@@ -1,8 +1,8 @@
 """A corpus as compressed token ids, from which single documents can be read.
 
 A token folder holds seekable zstandard files and a Parquet `manifest` of them. Each document is one
-frame of little-endian ids, 16 or 32 bits wide. A file's note lists its documents' ids. Only files in
-the manifest count, so what a lost or repeated task left behind is never read.
+frame of little-endian ids, 16 or 32 bits wide. A file's note lists its documents' ids. Only files
+in the manifest count, so what a lost or repeated task left behind is never read.
 """
 
 import functools
@@ -140,7 +140,9 @@ def _read_files(
 
 def _may_hold(entry: dict, wanted: np.ndarray) -> bool:
     lowest, highest = entry["min_doc_id"], entry["max_doc_id"]
-    return lowest is not None and wanted.searchsorted(lowest) < wanted.searchsorted(highest, "right")
+    if lowest is None:
+        return False
+    return wanted.searchsorted(lowest) < wanted.searchsorted(highest, "right")
 
 
 def _read_file(
@@ -166,4 +168,6 @@ def _read_file(
             "n_tokens": n_tokens[frames],
             "ids_crc32": [zlib.crc32(document) for document in each],
         }
-        yield pa.record_batch(columns | ({"ids": as_lists(ids, n_tokens[frames])} if with_ids else {}))
+        if with_ids:
+            columns["ids"] = as_lists(ids, n_tokens[frames])
+        yield pa.record_batch(columns)

@@ -52,8 +52,8 @@ class TokenEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, and then `end_id`.
 
     The file is read where the encoder is made and travels with it. Broadcast the encoder, and each
-    Python worker keeps one cache of words, of fixed size, for all its tasks. A tokenizer that is not
-    known to work word by word is given whole texts instead.
+    Python worker keeps one cache of words, of fixed size, for all its tasks. A tokenizer that is
+    not known to work word by word is given whole texts instead.
     """
 
     def __init__(self, path: str, end_id: int):

@@ -76,8 +76,8 @@ def toxicity_scores(documents: DataFrame, model: "ToxicityModel") -> DataFrame:
 
     The evidence lists up to `k` nearest examples, with ties going to the lower id. Each votes with
     the square of its cosine. A text without a cue, such as a null or empty one, has no evidence and
-    scores like the examples that got no toxic vote. If the model has no cue, as when the labels lack
-    either class, every score is 0.
+    scores like the examples that got no toxic vote. If the model has no cue, as when the labels
+    lack either class, every score is 0.
     """
     verdict = applied_to_text(documents.sparkSession, model.verdicts, _VERDICT).alias("of")
     return on_all_cores(id_and_text(documents)).select("doc_id", verdict).select("doc_id", "of.*")
@@ -236,7 +236,8 @@ class _Cues:
         terms, n_terms = _terms(texts)
         likely = np.flatnonzero(self.may_be_cue[terms >> 64 - _FILTER_BITS])
         is_cue, numbers = find(self.terms, terms[likely])
-        return bags_of(numbers[is_cue], np.diff(np.searchsorted(likely[is_cue], bounds_of(n_terms))))
+        n_cues = np.diff(np.searchsorted(likely[is_cue], bounds_of(n_terms)))
+        return bags_of(numbers[is_cue], n_cues)
 
     def unit_vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse vectors of `(1 + ln tf) idf`: the cues, their weights, and how many per text."""
@@ -251,7 +252,8 @@ class _Cues:
                 listed = {"cues": as_lists(cues, sizes), "weights": as_lists(weights, sizes)}
                 yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"]} | listed)
 
-        return sample.mapInArrow(embed, "doc_id long, label int, cues array<long>, weights array<double>")
+        schema = "doc_id long, label int, cues array<long>, weights array<double>"
+        return sample.mapInArrow(embed, schema)
 
 
 def _weighted(cues: _Cues, documents: DataFrame) -> _Cues:

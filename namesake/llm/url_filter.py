@@ -2,8 +2,8 @@
 
 With its labels reversed, `example.net` becomes `net.example.`, a prefix of all its subdomains. The
 keys with one prefix form an interval, and two such intervals are nested or apart. Sorting URLs and
-interval ends together, one sweep keeps the stack of open rules, which are the ones that fit. A first
-sweep does this for hosts, and a second for paths. No rule list is broadcast, however long.
+interval ends together, one sweep keeps the stack of open rules, which are the ones that fit. A
+first sweep does this for hosts, and a second for paths. No rule list is broadcast, however long.
 """
 
 from collections.abc import Sequence
@@ -27,8 +27,8 @@ def judge_urls(
     """Add `host`, `path`, the winning `rule` and its `verdict` to every row of `pages`.
 
     `rules` has `host`, `path` and `verdict` (allow or block). A rule fits its host and all its
-    subdomains if the URL's path starts with the rule's. The longest rule wins; then the longer host,
-    and then block. With no rule, `rule` is null and the verdict is `default`.
+    subdomains if the URL's path starts with the rule's. The longest rule wins; then the longer
+    host, and then block. With no rule, `rule` is null and the verdict is `default`.
 
     A URL that is null or lacks `://` has an empty host and path. A rule with a null path fits every
     path, and one with a null host or verdict is ignored. Repeated rows stay repeated, and columns

@@ -1,8 +1,8 @@
 """Exchange clustering: the word classes under which a class bigram model fits a corpus best.
 
-Each unit (a word, or a pool of rare words) moves in turn to the class that most raises the likelihood
-(Kneser and Ney, 1993). As in Uszkoreit and Brants (2008), tasks do so side by side, each for a part
-of its own units, and the class counts are brought up to date between rounds.
+Each unit (a word, or a pool of rare words) moves in turn to the class that most raises the
+likelihood (Kneser and Ney, 1993). As in Uszkoreit and Brants (2008), tasks do so side by side, each
+for a part of its own units, and the class counts are brought up to date between rounds.
 """
 
 import functools
@@ -38,7 +38,7 @@ class Clustering(NamedTuple):
 
 
 def count_neighbours(texts: DataFrame, bigrams, n_units: int, n_tokens: int) -> DataFrame:
-    """A stored row per `unit`, with the `counts` of its `neighbours`: 2u if u follows it, else 2u+1.
+    """A stored row per `unit`, with `counts` of its `neighbours`: 2u if u follows it, else 2u+1.
 
     `bigrams` turns batches of `texts` into (first units, second units). A task adds up its bigrams
     before it sends them, so a common word costs no more than one record per neighbour and task.
@@ -82,10 +82,13 @@ def cluster(neighbours: DataFrame, n_units: int, n_classes: int, max_rounds: int
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
         for unit, neighbours, counts in zip(batch["unit"].to_pylist(), *batch.columns[1:]):
-            yield unit, np.frombuffer(neighbours.as_buffer(), "u2"), np.frombuffer(counts.as_buffer(), "i8")
+            others = np.frombuffer(neighbours.as_buffer(), np.uint16)
+            yield unit, others, np.frombuffer(counts.as_buffer(), np.int64)
 
 
-def _by_class(neighbours: np.ndarray, counts: np.ndarray, classes: np.ndarray, n_classes: int) -> Columns:
+def _by_class(
+    neighbours: np.ndarray, counts: np.ndarray, classes: np.ndarray, n_classes: int
+) -> Columns:
     """How often each class follows a unit, and how often each precedes it."""
     cells = 2 * classes[neighbours >> 1] + (neighbours & 1)
     return list(np.bincount(cells, counts, 2 * n_classes).reshape(n_classes, 2).T)

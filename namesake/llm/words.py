@@ -43,7 +43,8 @@ class Words(NamedTuple):
         longer = np.flatnonzero(self.lengths > 8)
         n_parts = (self.lengths[longer] - 1) // 8
         word, skipped = np.repeat(longer, n_parts), 8 * ranges(1, n_parts)
-        parts = leading_bytes(self.folded, self.starts[word] + skipped, self.lengths[word] - skipped)
+        starts, left = self.starts[word] + skipped, self.lengths[word] - skipped
+        parts = leading_bytes(self.folded, starts, left)
         hashes[longer] += np.add.reduceat(mix(parts ^ mix(skipped)), bounds_of(n_parts)[:-1])
         return hashes + self.lengths.view(np.uint64)
 

@@ -51,7 +51,8 @@ def test_examples_are_bounded_and_ignore_odd_labels_and_copies(spark):
     documents = table(spark, MIXED + crowd + ODD_ROWS)
     found = labelled_examples(documents, labels(spark, marks), 100).select("doc_id", "label")
     assert rows(found) == rows([(1, 1), (500, 1), (9001, 0), (9008, 0)])
-    assert labelled_examples(documents, labels(spark, [(n, 1) for n in range(1, 400, 4)]), 9).count() == 9
+    many = labels(spark, [(n, 1) for n in range(1, 400, 4)])
+    assert labelled_examples(documents, many, 9).count() == 9
 
 
 def test_junk_is_dropped_from_held_out_documents(spark, quality_model):
@@ -106,6 +107,7 @@ def test_the_evidence_is_the_exact_nearest_examples(spark, toxicity_model):
 @pytest.mark.parametrize("documents", [[], MIXED[:8]])
 def test_without_examples_nothing_with_words_is_rejected(spark, documents):
     given, marks = table(spark, documents), labels(spark, [])
-    assert rows(quality_scores(given, fit_quality(given, marks))) == rows((n, 0.5) for n, _ in documents)
+    scored = quality_scores(given, fit_quality(given, marks))
+    assert rows(scored) == rows((n, 0.5) for n, _ in documents)
     scored = toxicity_scores(given, fit_toxicity(given, marks))
     assert rows(scored) == rows((n, 0.0, []) for n, _ in documents)

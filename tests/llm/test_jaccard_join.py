@@ -83,7 +83,8 @@ def test_no_link_is_lost(spark, threshold, width):
     sets = sorted(lowest, key=lowest.get)
     found = similar_pairs(table(spark, documents), Similarity(float(threshold), width))
     wanted = links(sets, threshold).items()
-    assert rows(found.pairs) == rows((lowest[sets[a]], lowest[sets[b]], float(j)) for (a, b), j in wanted)
+    named = [(lowest[sets[a]], lowest[sets[b]], float(index)) for (a, b), index in wanted]
+    assert rows(found.pairs) == rows(named)
     assert rows(found.members) == rows((n, lowest[shingles(text, width)]) for n, text in documents)
 
 

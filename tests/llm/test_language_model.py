@@ -33,7 +33,8 @@ def test_scores_follow_from_the_counts(spark, either_plan):
 
     counts = Counter(token for _, text in training for token in tokens(text))
     pairs = Counter(step for _, text in training for step in steps(text))
-    sizes, outcomes = Counter(kind for _, kind in counts.elements()), Counter(dict(counts.keys()).values())
+    sizes = Counter(kind for _, kind in counts.elements())
+    outcomes = Counter(kind for _, kind in counts)
     outcomes.update(model.clustering.classes[1 + len(model.words) :].tolist())
 
     wanted = []
@@ -46,7 +47,8 @@ def test_scores_follow_from_the_counts(spark, either_plan):
             for n, (before, kind) in zip(own, steps(text))
         )
         known = sum(n > 1 for n in own)
-        wanted.append((doc_id, len(own), known, counts.total(), base, score, 10 ** (-score / len(own))))
+        perplexity = 10 ** (-score / len(own))
+        wanted.append((doc_id, len(own), known, counts.total(), base, score, perplexity))
     found = model.score(table(spark, training + unseen)).collect()
     in_order = (sorted(side, key=lambda row: (str(row[0]), row[4])) for side in (found, wanted))
     for got, expected in zip(*in_order, strict=True):

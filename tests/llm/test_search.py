@@ -52,7 +52,9 @@ def test_later_waves_lose_nothing_to_the_scores_of_earlier_ones(spark, work_dir)
     assert rows(found) == rows(best_by_formula(DOCUMENTS, QUERIES, 3))
 
 
-@pytest.mark.parametrize(("documents", "queries"), [([], QUERIES), (ODD_ROWS[:3], QUERIES), (DOCUMENTS, [])])
+@pytest.mark.parametrize(
+    ("documents", "queries"), [([], QUERIES), (ODD_ROWS[:3], QUERIES), (DOCUMENTS, [])]
+)
 def test_without_words_on_one_side_there_are_no_hits(spark, documents, queries):
     index = Bm25Index.build(table(spark, documents))
     assert index.search(table(spark, queries, "query_id")).count() == 0

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from namesake.llm.seekable import CorruptFile, FrameReader, FrameWriter
 from namesake.llm.token_files import read_token_files, write_token_files
@@ -47,7 +48,7 @@ def test_documents_come_back_in_id_order_with_their_positions(spark, folder):
 
 def test_single_documents_can_be_read(spark, folder):
     wanted = [3, 4, 6, 9008, 123456]
-    everything = [row for row in records(read_token_files(spark, folder)) if row["doc_id"] in wanted]
+    everything = records(read_token_files(spark, folder).where(F.col("doc_id").isin(wanted)))
     chosen = records(read_token_files(spark, folder, wanted))
     assert len(chosen) == 6
     assert sorted(map(str, chosen)) == sorted(map(str, everything))

@@ -9,7 +9,7 @@ RULE = "host string, path string, verdict string"
 PAGE = "url string, verdict string, key string, `a.b` string"
 HOSTS = ["net", "a.net", "b.a.net", "c.b.a.net", "aa.net", "a-b.net", "é.org", "a.net.org", ""]
 PATHS = ["", "/", "/en", "/en/", "/en/x", "/é", "/en/\U0010ffff"]
-ODD_URLS = [None, "", "a.net/en/", "://", "x://A.NET:80/en/", "x://B.A.Net?u=y://z/", "x://É.org/#/"]
+ODD_URLS = [None, "", "a.net/", "://", "x://A.NET:80/en/", "x://B.A.Net?u=y://z/", "x://É.org/#/"]
 
 
 def judged(url: str | None, rules: list[tuple]) -> tuple:
