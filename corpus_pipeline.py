@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes (spark, docs, sf_dir), where `sf_dir` holds the `labels` and `benchmark` tables, and
-works on all that the stage before it kept. The four filters return rows of `docs` unchanged, with
-any extra columns. A null id, a repeated row or an empty table passes through every stage; what
+Each stage takes (spark, docs, sf_dir), where `sf_dir` holds the `labels` and `benchmark` tables,
+and works on all that the stage before it kept. The four filters return rows of `docs` unchanged,
+with any extra columns. A null id, a repeated row or an empty table passes through every stage; what
 becomes of texts without words and of copies is said below.
 """
 
@@ -60,8 +60,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, writing each result as Parquet and reading it back.
 
-    With a `work_dir`, a stopped run goes on behind the last stage that it finished there. Take a new
-    folder for new documents.
+    With a `work_dir`, a stopped run goes on behind the last stage that it finished there. Take a
+    new folder for new documents.
     """
     work_dir = work_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
