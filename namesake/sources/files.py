@@ -30,6 +30,17 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {entry.getPath().getName() for entry in system.listStatus(location)}
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    system, location = locate(spark, source)
+    if not system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    system, location = locate(spark, path)
+    system.create(location, False).close()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()

@@ -91,12 +91,14 @@ def test_an_export_survives_the_round_trip_and_replaces_the_last(spark, work_dir
     texts = [None] + ["".join(t) for n in range(4) for t in itertools.product(pieces, repeat=n)]
     written = [(text, n / 7, text) for n, text in enumerate(texts)]
     export = CsvExport(spark, work_dir)
-    export.write(spark.range(3))
+    export.write(spark.range(30, numPartitions=30))
+    (foreign := Path(work_dir) / "_notes.txt").write_text("not part of any export")
     export.write(spark.createDataFrame(written, "first string, score double, last string"))
     assert rows(export.read()) == rows(written)
 
     seen_by_another_tool = []
-    for part in Path(export.current).glob("*.csv"):
+    assert foreign.exists()
+    for part in Path(work_dir).rglob("*.csv"):
         with open(part, newline="") as file:
             seen_by_another_tool += [(row["first"], row["last"]) for row in csv.DictReader(file)]
     assert rows(seen_by_another_tool) == rows((text or "", text or "") for text in texts)
