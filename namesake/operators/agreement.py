@@ -9,12 +9,14 @@ from pyspark.sql.types import MapType
 from namesake.functions.distances import long_text_distances
 from namesake.functions.scores import round_score
 from namesake.functions.text import quoted
+from namesake.runtime import pin
 
 # Stands in for the attributes when two layouts have none in common.
 WHOLE_TEXT = "whole text"
 
 # A pair leaves the JVM only if both sides have a value of more bytes than this.
 _LONG_TEXT = 128
+_IN_THE_JVM = "levenshtein({a}, {b})"
 
 
 def comparable_fields(pairs: DataFrame, renamed: Mapping[str, str] | None = None) -> DataFrame:
@@ -54,29 +56,39 @@ def with_agreement(pairs: DataFrame, renamed: Mapping[str, str] | None = None) -
 
     Similarity is 1 minus the Levenshtein distance over the longer length. Also adds `similarities`
     (a struct, null where not compared), `n_compared`, `n_equal` and the `equal_fields` by name.
+    The rare pairs of two long values are picked out and rated first, so `pairs` is read twice.
     """
     fields = comparable_fields(pairs, renamed)
     names = fields.schema["own"].dataType.names
     sides = [(f"own.{quoted(name)}", f"other.{quoted(name)}") for name in names]
 
-    any_is_long = " OR ".join(
-        f"least(octet_length({a}), octet_length({b})) > {_LONG_TEXT} AND {a} != {b}"
-        for a, b in sides
-    )
-    both_sides = ", ".join(f"array({a}, {b})" for a, b in sides)
-    # Ordinary pairs send an empty array; Arrow is slow to write long runs of null ones.
-    long_pairs = F.expr(f"if({any_is_long}, array({both_sides}), array())")
-    similarities = (
-        f"if({a} = {b}, 1, 1 - coalesce(get(_long, {at}), levenshtein({a}, {b}))"
-        f" / greatest(length({a}), length({b})))"
-        for at, (a, b) in enumerate(sides)
-    )
-    compared = (
-        fields.withColumn("_long", long_text_distances(long_pairs))
-        .withColumn("similarities", _struct(names, similarities))
-        .drop("own", "other", "_long")
+    # Each side's length is tested on its own, so that Catalyst can push the test down to its scan.
+    is_long = F.expr(
+        " OR ".join(
+            f"octet_length({a}) > {_LONG_TEXT} AND octet_length({b}) > {_LONG_TEXT}"
+            for a, b in sides
+        )
     )
 
+    def with_similarities(rows: DataFrame, distance: str) -> DataFrame:
+        similarities = (
+            f"if({a} = {b}, 1, 1 - {distance.format(a=a, b=b, at=at)}"
+            f" / greatest(length({a}), length({b})))"
+            for at, (a, b) in enumerate(sides)
+        )
+        rated = rows.withColumn("similarities", _struct(names, similarities))
+        return rated.drop("own", "other", "_long")
+
+    both_sides = F.array(*(F.array(*map(F.expr, side)) for side in sides))
+    long = fields.where(is_long).withColumn("_long", long_text_distances(both_sides))
+    long = pin(with_similarities(long, "_long[{at}]"))
+    if long.isEmpty():
+        compared = with_similarities(fields, _IN_THE_JVM)
+    else:
+        # Exploding a single value keeps the filter above it, where the fields are already prepared.
+        marked = fields.withColumn("_long", F.explode(F.array(is_long)))
+        compared = with_similarities(marked.where("_long IS NOT TRUE"), _IN_THE_JVM).union(long)
+
     def total(term: str) -> Column:
         return F.expr(" + ".join(term.format(f"similarities.{quoted(name)}") for name in names))
 
