@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.operators.candidates import PAIR
+from namesake.operators.components import connected_components
 from namesake.operators.skew import first_per_group, lookup
-from namesake.runtime import FINISH_EDGES, pin
+from namesake.runtime import FINISH_EDGES, parallelism, pin
 
 # A parallel pass that leaves more than this share of the pairs open has met a long chain.
 _STALLED_SHARE = 0.9
@@ -20,23 +21,21 @@ def one_to_one(candidates: DataFrame) -> DataFrame:
     """The pairs that a greedy walk keeps, going by score, then `record_id`, then `master_id`.
 
     The walk keeps every pair that is the first choice of both its ends, whatever else happens
-    (Preis, 1999), so each pass takes all of those at once and drops their rivals. Once few pairs
-    are open, or where a chain makes passes slow, one task walks a bounded run of the strongest.
+    (Preis, 1999), so each pass takes all of those at once and drops their rivals. Where chains make
+    passes slow, the open pairs are split into connected components, and each is walked on its own.
+    Of a component too large for one task, a bounded run of the strongest pairs is walked.
     """
     bound = FINISH_EDGES.of(candidates.sparkSession)
     open_pairs = pin(candidates)
-    n_open, walk = open_pairs.count(), False
-    kept = [open_pairs.limit(0)]
-    while n_open:
-        chosen = _walk_strongest(open_pairs, bound, n_open) if walk else _mutual_firsts(open_pairs)
-        if walk and n_open <= bound:
-            kept.append(chosen)
-            break
+    n_open, stalled = open_pairs.count(), False
+    kept = []
+    while n_open > bound or not kept:
+        chosen = _walk_components(open_pairs, bound) if stalled else _mutual_firsts(open_pairs)
         kept.append(pin(chosen))
         open_pairs = pin(_without_rivals(open_pairs, kept[-1]))
         n_before, n_open = n_open, open_pairs.count()
-        walk = n_open <= bound or (not walk and n_open > _STALLED_SHARE * n_before)
-    return functools.reduce(DataFrame.unionByName, kept)
+        stalled = not stalled and n_open > _STALLED_SHARE * n_before
+    return functools.reduce(DataFrame.unionByName, kept, _walked(open_pairs.repartition(1)))
 
 
 def _strongest_first() -> list[Column | str]:
@@ -55,21 +54,46 @@ def _without_rivals(pairs: DataFrame, chosen: DataFrame) -> DataFrame:
     return remaining
 
 
-def _walk_strongest(pairs: DataFrame, n: int, n_open: int) -> DataFrame:
-    """Walk up to `n` of the first pairs. No later pair can change what is decided about them."""
+def _walk_components(pairs: DataFrame, bound: int) -> DataFrame:
+    anchors = pairs.groupBy("record_id").agg(F.min("master_id").alias("anchor"))
+    rivals = lookup(pairs, anchors, ["record_id"]).select("anchor", "master_id").toDF("a", "b")
+    components = connected_components(rivals).toDF("master_id", "_component")
+    labelled = lookup(pairs, components, ["master_id"], "left")
+    labelled = pin(labelled.withColumn("_component", F.coalesce("_component", "master_id")))
+    large = pin(labelled.groupBy("_component").count().where(F.col("count") > bound))
+
+    small = lookup(labelled, large, ["_component"], "left_anti")
+    dealt = small.repartition(parallelism(pairs.sparkSession), "_component")
+    chosen = _walked(dealt, "_component").select(*pairs.columns)
+    if n_left := large.agg(F.sum("count")).first()[0]:
+        rest = lookup(labelled, large, ["_component"], "left_semi").select(*pairs.columns)
+        return chosen.union(_walk_strongest(rest, bound, n_left))
+    return chosen
+
+
+def _walked(pairs: DataFrame, *component: str) -> DataFrame:
+    """The greedy walk within each partition, one `component` after another."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, masters = set(), set()
+        current = None
         for batch in batches:
             kept = []
-            ends = zip(batch["record_id"].to_pylist(), batch["master_id"].to_pylist())
-            for row, (record, master) in enumerate(ends):
+            columns = (batch[name].to_pylist() for name in (*PAIR, *component))
+            for row, (record, master, *own) in enumerate(zip(*columns)):
+                if own != current:
+                    current, records, masters = own, set(), set()
                 if record not in records and master not in masters:
                     records.add(record)
                     masters.add(master)
                     kept.append(row)
             yield batch.take(pa.array(kept, pa.int64()))
 
+    in_order = pairs.sortWithinPartitions(*component, *_strongest_first())
+    return in_order.mapInArrow(walk, pairs.schema)
+
+
+def _walk_strongest(pairs: DataFrame, n: int, n_open: int) -> DataFrame:
+    """Walk up to `n` of the first pairs. No later pair can change what is decided about them."""
     if n_open > n:
         # A cut near the n-th pair keeps every partition from sending its own first n to one task.
         probes = pairs.sample(min(_CUT_PLACE / n, 1.0), seed=0).orderBy(*_strongest_first())
@@ -77,6 +101,4 @@ def _walk_strongest(pairs: DataFrame, n: int, n_open: int) -> DataFrame:
             cut = (F.lit(first[-1][end]).cast(pairs.schema[end].dataType) for end in PAIR)
             place = F.struct(-F.col("score"), *PAIR)
             pairs = pairs.where(place <= F.struct(F.lit(-first[-1].score), *cut))
-    strongest = pairs.orderBy(*_strongest_first()).limit(n)
-    in_order = strongest.repartition(1).sortWithinPartitions(*_strongest_first())
-    return in_order.mapInArrow(walk, pairs.schema)
+    return _walked(pairs.orderBy(*_strongest_first()).limit(n).repartition(1))

@@ -50,6 +50,14 @@ def test_one_to_one_gets_through_a_chain_of_tied_scores(spark):
     assert not rows(one_to_one(pairs.limit(0)))
 
 
+def test_separate_chains_are_walked_side_by_side(spark, monkeypatch):
+    chains = [(s + n // 2, s + (n + 1) // 2, 0.5) for s in range(0, 1000, 100) for n in range(60)]
+    pairs = spark.createDataFrame(chains, "record_id bigint, master_id bigint, score double")
+    monkeypatch.delattr("namesake.operators.assignment._walk_strongest")
+    with configured(spark, {"spark.namesake.finishEdges": 70}):
+        assert rows(one_to_one(pairs)) == rows(greedy(chains))
+
+
 def test_duplicates_in_one_crowded_block_are_grouped_exactly(spark):
     """Two letters make most pairs look alike, so that both passes and many tiles are needed."""
     generator = random.Random(1)
