@@ -6,6 +6,7 @@ from pyspark import cloudpickle
 
 from namesake.models.chat import ChatModel
 from namesake.models.embedders import HostedEmbedder, ReadyMadeVectors, TrigramEmbedder
+from namesake.models.ledger import Ledger
 from namesake.models.retries import Retries
 from namesake.operators.documents import prepare_records, to_documents
 from namesake.operators.judges import AgreementJudge, ChatJudge
@@ -16,6 +17,7 @@ from namesake.plans.pipeline import Pipeline
 from namesake.plans.resolution import resolve_from_index, resolve_without_index
 from namesake.plans.search import EXACT
 from namesake.plans.settings import Settings
+from namesake.runtime import scratch_scope
 from namesake.session import build_session
 from namesake.sources.csv_files import export_matches, read_csv, read_lines
 from namesake.sources.deliveries import Delivery
@@ -27,6 +29,7 @@ __all__ = [
     "ChatModel",
     "Delivery",
     "HostedEmbedder",
+    "Ledger",
     "MasterTable",
     "Pipeline",
     "ReadyMadeVectors",
@@ -42,6 +45,7 @@ __all__ = [
     "read_lines",
     "resolve_from_index",
     "resolve_without_index",
+    "scratch_scope",
     "to_documents",
 ]
 

@@ -1,24 +1,40 @@
 """Typed values from the JSON text that a chat model returns. Bad text gives null, not an error."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from namesake.functions.text import quoted
+
+_JSON_TYPES = {"bigint": "integer", "double": "number", "string": "string", "boolean": "boolean"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER_KINDS = r"\A(?:BIGINT|DECIMAL|DOUBLE)"
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null."""
+def reply_schema(fields: Mapping[str, str]) -> dict:
+    """The JSON Schema of an object with `fields`, which maps names to SQL types."""
+    return {
+        "type": "object",
+        "properties": {name: {"type": _JSON_TYPES[kind]} for name, kind in fields.items()},
+        "required": list(fields),
+        "additionalProperties": False,
+    }
+
+
+def parse_object(text: Column, names: Iterable[str]) -> Column:
+    """The fields `names` as variants if the text is exactly one JSON object, else null.
+
+    Other fields are only checked to be JSON, so they may repeat a key.
+    """
     # Spark stops reading after the first JSON value. So the text is wrapped, and must be followed
     # by a marker that it cannot contain itself: its own digest.
     marker = F.md5(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
-
-    def sole_value(values: Column) -> Column:
-        is_alone = F.try_variant_get(values, "$[1]", "string") == marker
-        return F.when(is_alone, F.try_variant_get(values, "$[0]", "variant"))
-
-    # The one-element array names the parsed value, so that it is parsed only once.
-    return F.when(text.rlike(r"\A\s*\{"), F.transform(F.array(wrapped), sole_value)[0])
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"marker":"'), marker, F.lit('"}]'))
+    values = F.from_json(wrapped, "array<struct<marker: string>>", _STRICT)
+    is_alone = F.get(values, 1).marker == marker
+    wanted = ", ".join(f"{quoted(name)} variant" for name in names)
+    return F.when(text.rlike(r"\A\s*\{") & is_alone, F.from_json(text, wanted, _STRICT))
 
 
 def typed_field(parsed: Column, name: str, data_type: str) -> Column:
@@ -28,7 +44,7 @@ def typed_field(parsed: Column, name: str, data_type: str) -> Column:
     """
 
     def get(as_type: str) -> Column:
-        return F.try_variant_get(parsed, f'$["{name}"]', as_type)
+        return F.try_variant_get(parsed[name], "$", as_type)
 
     kind = F.schema_of_variant(get("variant"))
     if data_type in ("string", "boolean"):

@@ -10,15 +10,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.arrays import character_grams, gram_text, pack_vectors, to_matrix
 from namesake.functions.text import plain_form
 from namesake.functions.vectors import embedding_problem
+from namesake.models.ledger import Ledger
 from namesake.models.retries import Retries
-from namesake.operators.skew import lookup
-from namesake.runtime import pin, spread
+from namesake.runtime import spread
 
 
 class Embedder(Protocol):
@@ -83,6 +83,7 @@ class HostedEmbedder:
     batch_size: int = 128
     max_tasks: int = 8
     retries: Retries = Retries()
+    ledger: Ledger = Ledger(slice_size=2_000_000)
 
     def embed(self, frame: DataFrame, source: str = "content") -> DataFrame:
         name, dimension, connect = self.name, self.dimension, self.connect
@@ -108,11 +109,13 @@ class HostedEmbedder:
                     vectors[list(rows)] = request(client, [texts[row] for row in rows])
                 yield pack_vectors(vectors)
 
-        # Inside a struct, a null text joins like any other.
-        keyed = frame.withColumn("_sent", F.struct(F.col(source).alias("text")))
-        texts = keyed.select("_sent").distinct().repartition(self.max_tasks, "_sent")
-        vectors = pin(texts.withColumn("vector", call_embedder.asNondeterministic()("_sent.text")))
-        return lookup(spread(keyed), vectors, ["_sent"]).drop("_sent")
+        def call(text: str) -> Column:
+            vector = call_embedder.asNondeterministic()(text)
+            return F.struct(vector.alias("vector"), F.lit(None).cast("string").alias("failure"))
+
+        fields, asked = "vector binary, failure string", f"{name}/{dimension}"
+        embedded = self.ledger.answer(frame, source, asked, call, fields, self.max_tasks)
+        return spread(embedded.drop("failure"))
 
 
 @dataclass(frozen=True)

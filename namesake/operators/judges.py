@@ -21,6 +21,7 @@ from namesake.operators.candidates import PAIR, in_retrieval_order, retrieval_or
 from namesake.operators.skew import first_per_group
 from namesake.operators.verdicts import (
     LISTWISE,
+    NO_REPLY,
     PAIRWISE,
     attach_match,
     infer_structured,
@@ -53,8 +54,11 @@ def combined_evidence() -> Column:
 
 
 def best_match(rated: DataFrame) -> DataFrame:
-    """Each record's most confident pair as its match; ties go to the earlier candidate."""
-    return _winners(rated, confidence_order())
+    """Each record's most confident pair as its match; ties go to the earlier candidate.
+
+    While one of its pairs has no reply, a record has no match, since that pair might be the best.
+    """
+    return _winners(rated, [F.desc(F.equal_null("error", F.lit(NO_REPLY))), *confidence_order()])
 
 
 def listwise_prompts(pairs: DataFrame, template: str = prompts.LISTWISE_TEMPLATE) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.functions.replies import parse_object, typed_field
+from namesake.functions.replies import parse_object, reply_schema, typed_field
 from namesake.functions.text import comparable, fingerprint
 from namesake.models.chat import ChatModel
 from namesake.operators.candidates import PAIR, best_of_ranked, rank_candidates
@@ -14,6 +14,8 @@ from namesake.runtime import pin_if_large, spread
 
 LISTWISE = "listwise"
 PAIRWISE = "pairwise"
+# The one error that is no verdict: the model was not reached, and a later run should ask again.
+NO_REPLY = "no_reply"
 
 VERDICT_FIELDS = {
     "document_id": "bigint",
@@ -31,13 +33,13 @@ def parse_replies(calls: DataFrame, fields: Mapping[str, str] = VERDICT_FIELDS)
     """
     # Exploding a single value keeps later filters from being pushed below it, where each of their
     # terms would parse the reply again.
-    parsed = calls.withColumn("_object", F.explode(F.array(parse_object(F.col("reply")))))
+    parsed = calls.withColumn("_object", F.explode(F.array(parse_object(F.col("reply"), fields))))
     reply = F.col("_object")
     values = [typed_field(reply, name, kind).alias(name) for name, kind in fields.items()]
     typed = parsed.select("*", F.inline(F.array(F.struct(*values))))
 
     error = (
-        F.when(F.isnull("reply"), "no_reply")
+        F.when(F.isnull("reply"), NO_REPLY)
         .when(F.isnull("_object"), "not_json")
         .when(F.array_contains(F.array(*map(F.isnull, fields)), True), "bad_field")
     )
@@ -57,7 +59,7 @@ def infer_structured(
     fields: Mapping[str, str] = VERDICT_FIELDS,
 ) -> DataFrame:
     """Send each prompt to the model, and add its typed answer as `parse_replies` does."""
-    return parse_replies(model.ask(requests, prompt), fields)
+    return parse_replies(model.ask(requests, reply_schema(fields), prompt), fields)
 
 
 def parse_call_log(log: DataFrame) -> DataFrame:

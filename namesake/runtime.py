@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from namesake.sources import files
 
@@ -78,6 +79,14 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="namesake-", ignore_cleanup_errors=True)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A `new_folder` that is removed with the enclosing `scratch_scope`, if there is one."""
+    folder = new_folder(spark, "scratch")
+    if (scope := _scoped_folders.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
 def pin(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `frame` once, into the shared folder, and read it from there.
 
@@ -85,9 +94,7 @@ def pin(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     its true size for join planning, and later scans read only the columns they need.
     """
     spark = frame.sparkSession
-    folder = new_folder(spark, "scratch")
-    if (scope := _scoped_folders.get()) is not None:
-        scope.append(folder)
+    folder = scratch_folder(spark)
     frame.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(folder)
 
@@ -97,6 +104,15 @@ def pin_if_large(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else pin(frame)
 
 
+def pin_in_parts(frame: DataFrame, key: str, n_parts: int) -> Iterator[DataFrame]:
+    """`frame` cut into `n_parts` by a hash of `key`. Each part can be read without the others."""
+    if n_parts <= 1:
+        return iter([frame] * n_parts)
+    dealt = frame.withColumn("_part", F.pmod(F.xxhash64(key), n_parts)).hint("rebalance", "_part")
+    parted = pin(dealt, partition_by="_part")
+    return (parted.where(F.col("_part") == part).drop("_part") for part in range(n_parts))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the folders that `pin` wrote inside the block, and only those.

@@ -14,6 +14,8 @@ from namesake import (
     ChatJudge,
     ChatModel,
     HostedEmbedder,
+    Ledger,
+    Retries,
     prepare_records,
     resolve_without_index,
     to_documents,
@@ -46,6 +48,12 @@ def test_replies_are_parsed_strictly(spark):
         (verdict() + "]", None, "not_json"),
         (verdict() + ', "x"', None, "not_json"),
         ('{"a":' * 5000 + "1" + "}" * 4999, None, "not_json"),
+        (with_id('7, "extra": {"a": 1, "a": 2}, "extra": 3, "marker": [4]'), 7, None),
+        (with_id('7, "extra": "a\nb"'), None, "not_json"),
+        (with_id('7, "extra": [1,]'), None, "not_json"),
+        (with_id("07"), None, "not_json"),
+        (with_id("null"), None, "bad_field"),
+        ("{}", None, "bad_field"),
         (None, None, "no_reply"),
     ]
     replies = spark.createDataFrame([case[:1] for case in expected], "reply string")
@@ -59,7 +67,7 @@ def test_calls_are_retried_bounded_and_made_once(spark, tmp_path):
         log.note("connect")
         calls, slots = Counter(), threading.BoundedSemaphore(10)
 
-        def answer(prompt: str) -> str:
+        def answer(prompt: str, schema: dict) -> str:
             log.note(prompt if slots.acquire(blocking=False) else "too many at once")
             time.sleep(0.01)
             slots.release()
@@ -82,12 +90,39 @@ def test_calls_are_retried_bounded_and_made_once(spark, tmp_path):
     assert Counter(log.entries()) == {"connect": 2} | {str(n): min(n % 4 + 1, 3) for n in range(60)}
 
 
+def test_a_call_that_hangs_is_given_up():
+    hung = threading.Event()
+    attempt = Retries(2, first_wait_seconds=0, timeout_seconds=0.05).call(hung.wait, 30)
+    hung.set()
+    assert (attempt.n_calls, type(attempt.failure)) == (2, TimeoutError)
+
+
+def test_a_stop_keeps_the_slices_that_were_paid_for(spark, tmp_path, work_dir):
+    log = CallLog(tmp_path / "calls")
+
+    def ask(connections_allowed: int):
+        def connect():
+            log.note("connect")
+            if log.entries().count("connect") > connections_allowed:
+                raise ConnectionError("stopped")
+            return lambda prompt, schema: log.note(prompt) or prompt
+
+        model = ChatModel("echo", connect, max_tasks=1, ledger=Ledger(work_dir, slice_size=10))
+        return model.ask(spark.range(30).withColumn("prompt", F.col("id").cast("string")), {})
+
+    with pytest.raises(Exception, match="stopped"):
+        ask(connections_allowed=2)
+    assert 3 < len(log.entries()) < 33
+    assert rows(ask(connections_allowed=9)["id", "reply"]) == rows((n, str(n)) for n in range(30))
+    assert sorted(int(entry) for entry in log.entries() if entry != "connect") == list(range(30))
+
+
 def test_a_model_that_cannot_start_fails_the_job(spark):
     def connect():
         raise PermissionError("no such model")
 
     with pytest.raises(Exception, match="no such model"):
-        ChatModel("absent", connect).ask(spark.range(1).withColumn("prompt", F.lit("x")))
+        ChatModel("absent", connect).ask(spark.range(1).withColumn("prompt", F.lit("x")), {})
 
 
 def test_a_hosted_embedder_gets_each_text_once(spark, tmp_path):
@@ -116,8 +151,8 @@ def test_only_the_placeholder_of_a_template_is_filled(spark):
 def resolve_with(spark, log: CallLog, mode: str, reply_to) -> dict[str, tuple]:
     """Resolve three names, one of them sent twice, against four masters."""
 
-    def answer(prompt: str) -> str:
-        log.note(prompt)
+    def answer(prompt: str, schema: dict) -> str:
+        log.note(schema)
         shown = [int(found) for found in re.findall(r"Document Id: (\d+)", prompt)]
         return reply_to(re.search(r'\{"name":"(\w+)"', prompt)[1], shown)
 
@@ -143,7 +178,10 @@ def test_a_chat_model_judges_listwise(spark, tmp_path):
         "bolt": (None, None, None, 0.7, None),
         "cork": (None, None, None, None, "not_json"),
     }
-    assert len(log.entries()) == 3
+    first, *others = log.entries()
+    assert others == [first] * 2
+    assert first["required"] == ["document_id", "similarity_score", "confidence_score", "reason"]
+    assert first["properties"]["document_id"] == {"type": "integer"}
 
 
 def test_a_chat_model_judges_pairwise(spark, tmp_path):

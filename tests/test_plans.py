@@ -3,7 +3,8 @@
 import re
 
 from namesake.jobs import judging, learning, search, upkeep
-from tests.support import configured, physical_plan
+from namesake.operators.agreement import with_agreement
+from tests.support import configured, physical_plan, rows
 
 
 def columns_read(plan: str) -> list[set[str]]:
@@ -20,11 +21,21 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, small_dir):
 
 
 def test_filters_do_not_repeat_costly_expressions(spark, small_dir):
-    assert physical_plan(judging.best_match(spark, small_dir)).count("parseJson") == 1
+    assert physical_plan(judging.best_match(spark, small_dir)).count("from_json(StructField") == 1
     assert physical_plan(upkeep.enrich_master(spark, small_dir)).count("levenshtein(") == 6
     assert physical_plan(search.knn_join_blocked(spark, small_dir)).count("count_trigrams(") == 1
 
 
+def test_pairs_of_short_values_stay_in_the_jvm(spark):
+    values = [("acme", "acne"), ("ab" * 100, "ba" * 100), (None, "acme")]
+    pairs = spark.createDataFrame(values, "a string, b string").selectExpr(
+        "struct(a AS name) AS metadata", "struct(b AS name) AS master_metadata"
+    )
+    rated = with_agreement(pairs).select("agreement")
+    assert "Python" not in physical_plan(rated) and "levenshtein(" in physical_plan(rated)
+    assert rows(rated) == rows([(0.75,), (0.99,), (0.0,)])
+
+
 def test_a_small_master_is_searched_without_shuffling_by_key(spark, small_dir):
     assert "hashpartitioning" not in physical_plan(search.knn_join_blocked(spark, small_dir))
 
