@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 from namesake.operators.candidates import pair_up
 from namesake.operators.changes import is_delete, latest_changes
 from namesake.operators.judges import DEFAULT_JUDGE, MATCH_COLUMNS, Judge, judge_candidates
-from namesake.operators.neighbours import knn_join
+from namesake.operators.neighbours import DEFAULT_K, knn_join
 from namesake.operators.skew import lookup
-from namesake.operators.verdicts import LISTWISE, PAIRWISE, attach_match
+from namesake.operators.verdicts import LISTWISE, NO_REPLY, PAIRWISE, attach_match
 from namesake.plans.resolution import match_documents
-from namesake.runtime import pin, pin_if_large, scratch_scope
+from namesake.runtime import pin, pin_if_large, pin_in_parts, scratch_scope
 from namesake.sources.tables import VersionedTable
 
-# Commits grow beyond their usual size once a run would need more than this many.
-_MAX_COMMITS = 1000
-
 
 class ResumableRun:
     """A listwise run whose results, one per record, are stored at `path` as they are paid for."""
@@ -36,10 +33,13 @@ class ResumableRun:
     ) -> DataFrame:
         """Store a result for every record that lacks one, and return all results.
 
-        Their `origin` is `kept` if `verdicts` had one, `judged`, or `none` without candidates.
+        Their `origin` is `kept` if `verdicts` had one, `judged`, or `none` without candidates. A
+        record on which the judge could not be reached is `open`. It is not stored, so the next run
+        judges it.
         """
+        every_id = records.select(F.col("id").alias("record_id"))
         with scratch_scope(self.results.spark):
-            open_ids = records.select(F.col("id").alias("record_id"))
+            open_ids = every_id
             if self.results.exists():
                 open_ids = open_ids.join(self.results.read(), "record_id", "left_anti")
             open_ids = pin_if_large(open_ids)
@@ -49,9 +49,9 @@ class ResumableRun:
                 self._keep(paid, masters, candidates)
                 unpaid = open_ids.join(paid, "record_id", "left_anti")
                 proposed = pin_if_large(lookup(candidates, unpaid, ["record_id"], "left_semi"))
-                n_commits = min(math.ceil(n_open / self.records_per_commit), _MAX_COMMITS)
+                n_commits = math.ceil(n_open / self.records_per_commit)
                 self._judge(unpaid, pair_up(proposed, records, masters), judge, n_commits)
-        return self.results.read()
+        return every_id.join(self.results.read(), "record_id", "left").fillna("open", "origin")
 
     def _keep(self, verdicts: DataFrame, masters: DataFrame, candidates: DataFrame) -> None:
         kept = attach_match(verdicts, candidates, masters)
@@ -59,18 +59,12 @@ class ResumableRun:
         self.results.append(kept.select("record_id", *MATCH_COLUMNS, "origin"))
 
     def _judge(self, ids: DataFrame, pairs: DataFrame, judge: Judge, n_commits: int) -> None:
-        def in_parts(rows: DataFrame) -> list[DataFrame]:
-            if n_commits <= 1:
-                return [rows]
-            own_part = F.pmod(F.xxhash64("record_id"), n_commits)
-            grouped = rows.withColumn("_part", own_part).hint("rebalance", "_part")
-            parted = pin(grouped, partition_by="_part")
-            return [parted.where(F.col("_part") == part).drop("_part") for part in range(n_commits)]
-
-        for own_ids, own_pairs in zip(in_parts(ids), in_parts(pairs)):
+        parts = (pin_in_parts(rows, "record_id", n_commits) for rows in (ids, pairs))
+        for own_ids, own_pairs in zip(*parts):
             matches = judge_candidates(own_pairs, LISTWISE, judge)
             matches = matches.withColumn("origin", F.lit("judged"))
-            self.results.append(own_ids.join(matches, "record_id", "left").fillna("none", "origin"))
+            results = own_ids.join(matches, "record_id", "left").fillna("none", "origin")
+            self.results.append(results.where(~F.equal_null("error", F.lit(NO_REPLY))))
 
 
 class BlockedMatches:
@@ -89,30 +83,46 @@ class BlockedMatches:
     def refresh(self, records: DataFrame, masters: DataFrame, feed: DataFrame) -> DataFrame:
         """Update the results for a `feed` of documents that changes `masters`; return what moved.
 
-        `masters` is the state that the stored results reflect. A record sees only the masters of
-        its block, so only the blocks that a real change leaves or enters are resolved again.
+        `masters` is the state that the stored results reflect. Only the changed masters are
+        searched for. A record is resolved again if one of them was its candidate, or now reaches
+        its weakest.
         """
         before = self.results.latest()
         with scratch_scope(self.results.spark):
             latest = pin(latest_changes(feed))
             old = masters.join(latest, "id", "left_semi")
             new = latest.where(~is_delete()).select(*masters.columns)
-            altered = old.unionByName(new).groupBy(*masters.columns).count().where("count = 1")
-            touched = pin(altered.select(self.block.alias("_block")).distinct())
-
-            def affected(documents: DataFrame) -> DataFrame:
-                blocked = documents.withColumn("_block", self.block)
-                inside = lookup(blocked, touched, ["_block"], "left_semi")
-                return pin_if_large(inside.drop("_block"))
-
+            affected = self._affected(records, pin(old.subtract(new)), pin(new.subtract(old)))
+            affected = pin(records.join(affected, "id", "left_semi"))
             current = masters.join(latest, "id", "left_anti").unionByName(new)
-            self.results.upsert(self._matches(affected(records), affected(current)))
+            self.results.upsert(self._matches(affected, self._in_blocks_of(affected, current)))
         return _moved(self.results.read(before), self.results.read(written_after=before.number))
 
+    def _affected(self, records: DataFrame, gone: DataFrame, added: DataFrame) -> DataFrame:
+        nearby = self._in_blocks_of(gone.union(added), records)
+        nearby_ids = nearby.select(F.col("id").alias("record_id"))
+        stored = self.results.read().join(nearby_ids, "record_id", "left_semi")
+        held = stored.select("record_id", F.explode("candidate_ids").alias("id"))
+        rivals = knn_join(nearby, added, k=1, block=self.block).join(stored, "record_id")
+        outscored = rivals.where(F.isnull("least_score") | (F.col("score") >= F.col("least_score")))
+        lost = lookup(held, gone[["id"]], ["id"], "left_semi")
+        return lost[["record_id"]].union(outscored[["record_id"]]).toDF("id")
+
+    def _in_blocks_of(self, some: DataFrame, documents: DataFrame) -> DataFrame:
+        blocks = pin(some.select(self.block.alias("_block")).distinct())
+        inside = lookup(documents.withColumn("_block", self.block), blocks, ["_block"], "left_semi")
+        return pin_if_large(inside.drop("_block"))
+
     def _matches(self, records: DataFrame, masters: DataFrame) -> DataFrame:
-        hits = knn_join(records, masters, block=self.block)
+        """With each match, its `candidate_ids` and, if that list is full, their `least_score`."""
+        hits = pin(knn_join(records, masters, block=self.block))
+        lists = hits.groupBy("record_id").agg(
+            F.collect_list("master_id").alias("candidate_ids"),
+            F.when(F.count("*") == DEFAULT_K, F.min("score")).alias("least_score"),
+        )
         matches = match_documents(records, masters, hits, PAIRWISE, self.judge)
-        return records.select(F.col("id").alias("record_id")).join(matches, "record_id", "left")
+        every_id = records.select(F.col("id").alias("record_id"))
+        return every_id.join(matches.join(lists, "record_id"), "record_id", "left")
 
 
 def _moved(old: DataFrame, new: DataFrame) -> DataFrame:

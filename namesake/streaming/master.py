@@ -1,10 +1,9 @@
 """Keeping the master table and its index current."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from namesake.plans.index import VectorIndex
 from namesake.plans.master import MasterTable
 from namesake.runtime import pin
 from namesake.sources.csv_files import number_lines
@@ -39,6 +38,9 @@ def ingest_master(
     run_available(lines, checkpoint, load)
 
 
-def sync_index(feed: DataFrame, index: VectorIndex, checkpoint: str) -> None:
-    """Apply an arriving change feed to `index`. Its stored versions make a replay harmless."""
-    run_available(feed, checkpoint, lambda batch: index.sync(batch.rows))
+def follow_changes(feed: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str) -> None:
+    """Hand an arriving change feed to `apply`: an index's `sync`, or a table's `merge_changes`.
+
+    Both store the version of each row, which makes a replay harmless.
+    """
+    run_available(feed, checkpoint, lambda batch: apply(batch.rows))

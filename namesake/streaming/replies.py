@@ -1,10 +1,10 @@
 """Following the log of chat model calls."""
 
-from collections.abc import Iterator
+import functools
+import operator
+from collections.abc import Callable
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +16,22 @@ from namesake.runtime import pin, pin_if_large, spread
 from namesake.sources.tables import VersionedTable
 from namesake.streaming.runs import Batch, run_available
 
+# The records of a batch are covered by up to about two to this power of ranges.
+_RANGE_BITS = 5
 
-def _of_records(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    return lookup(rows, touched.select("record_id").distinct(), ["record_id"], "left_semi")
 
+def _of_records(touched: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps a table's rows of the `touched` records.
 
-def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["call_id"], return_index=True)[1])
+    Their ids are first summed up as a few ranges. Those reach the scan, which then skips every file
+    and page of a table in `record_id` order that lies outside them.
+    """
+    record, ids = F.col("record_id"), touched.select("record_id").distinct()
+    lowest, highest = ids.agg(F.min(record), F.max(record)).first()
+    shift = max(((highest or 0) - (lowest or 0)).bit_length() - _RANGE_BITS, 0)
+    ranges = ids.groupBy(F.shiftright(record, shift)).agg(F.min(record), F.max(record)).collect()
+    inside = functools.reduce(operator.or_, (record.between(*r[1:]) for r in ranges), F.lit(False))
+    return lambda rows: lookup(rows.where(inside), ids, ["record_id"], "left_semi")
 
 
 class BestMatches:
@@ -46,20 +54,19 @@ class BestMatches:
     def _store(self, batch: Batch) -> None:
         """Keeping the lowest `call_id` is idempotent, so a replayed batch needs no receipt."""
         verdicts = pin(standing_verdicts(batch.rows, PAIRWISE))
+        of_these = _of_records(verdicts)
         if self.verdicts.exists():
-            known = _of_records(self.verdicts.read(), verdicts)
+            known = of_these(self.verdicts.read())
             verdicts = pin(first_per_group(verdicts.unionByName(known), PAIR, ["call_id"]))
-        self.verdicts.upsert(verdicts)
-        candidates = distinct_candidates(_of_records(self.candidates, verdicts))
+        self.verdicts.upsert(verdicts.orderBy(*PAIR))
+        candidates = distinct_candidates(of_these(self.candidates))
         self.best.upsert(best_verdicts(verdicts, candidates))
 
 
 def watch_reply_health(calls: DataFrame, hourly: VersionedTable, checkpoint: str) -> None:
     """Keep `hourly`, keyed by `model_name` and `hour_start`, current with each model's calls."""
-    # Unlike an aggregation, deduplication is not combined before its shuffle.
-    thinned = calls.mapInArrow(_without_nearby_repeats, calls.schema)
     health = (
-        parse_replies(thinned.dropDuplicates(["call_id"]))
+        parse_replies(calls.dropDuplicates(["call_id"]))
         .groupBy("model_name", utc_hour("called_at").alias("hour_start"))
         .agg(
             F.count("*").alias("n_calls"),
@@ -97,8 +104,8 @@ class UnansweredQueue:
     def _store(self, batch: Batch) -> None:
         parsed = parse_replies(spread(batch.rows)).withColumn("is_valid", F.isnull("error"))
         fresh = pin(parsed.select(*batch.rows.drop("reply").columns, "is_valid"))
-        batch.append_once(self.events, fresh)
-        events = pin_if_large(_of_records(self.events.read(), fresh))
+        batch.append_once(self.events, fresh.orderBy("record_id", "call_id"))
+        events = pin_if_large(_of_records(fresh)(self.events.read()))
 
         deadline = F.timestamp_micros(
             F.unix_micros("received_at") + self.patience // timedelta(microseconds=1)

@@ -17,7 +17,16 @@ from namesake.sources.files import NumberedFiles
 from namesake.sources.tables import VersionedTable
 from namesake.streaming.master import ingest_master
 from namesake.streaming.records import EmbeddingCache
-from tests.support import CallLog, Stopped, assert_matches_sql, configured, logged_embedder, rows
+from namesake.streaming.replies import _of_records
+from tests.support import (
+    CallLog,
+    Stopped,
+    assert_matches_sql,
+    configured,
+    logged_embedder,
+    physical_plan,
+    rows,
+)
 
 STREAMED = ("master_csv", "master_changes", "incoming_records", "model_replies")
 
@@ -99,6 +108,16 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, small_dir, tmp_path,
     assert_matches_sql(hourly, small_dir, streams_sql.STREAM_REPLY_HEALTH)
 
 
+def test_a_small_batch_reads_only_its_own_ranges_of_a_table(spark, small_dir):
+    touched = spark.createDataFrame([(3,), (4,), (390,)], "record_id bigint")
+    candidates = read_table(spark, small_dir, "candidate_pairs")
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        own = _of_records(touched)(candidates)
+        plan = physical_plan(own)
+        assert "And(GreaterThanOrEqual(record_id,3),LessThanOrEqual(record_id,4))" in plan
+    assert rows(own) == rows(candidates.where("record_id IN (3, 4, 390)"))
+
+
 def test_csv_files_are_loaded_as_they_land(spark, tmp_path, work_dir):
     landing = tmp_path / "landing"
     landing.mkdir()
