@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -18,15 +19,17 @@ from namesake.jobs import (
     streams,
     upkeep,
 )
+from namesake.models.embedders import DEFAULT_EMBEDDER
 from namesake.operators.neighbours import DEFAULT_K
+from namesake.plans.index import VectorIndex
 from namesake.plans.pipeline import Pipeline
-from namesake.plans.settings import Settings, SettingsError
+from namesake.plans.settings import Settings, SettingsError, require
 from namesake.runtime import scratch_scope
 from namesake.session import build_session
 from namesake.sources.csv_files import export_matches
-from namesake.sources.deliveries import LINE_KEY
 
 _JOB_MODULES = (ingest, upkeep, indexing, search, judging, resolution, reports, learning, streams)
+_MODELS = ("embedder", "chat", "judge")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -73,6 +76,17 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--work-dir", help="where the job keeps its tables, index and checkpoints")
     job.add_argument("--output", metavar="FOLDER", help="a new folder for the result, as Parquet")
 
+    for model in _MODELS:
+        job.add_argument(f"--{model}", metavar="MODULE:NAME", type=pkgutil.resolve_name)
+
+    index = command("index", _index)
+    for name in ("table", "key", "text"):
+        index.add_argument(name)
+    index.add_argument("index", help="the index's folder")
+    index.add_argument(
+        "--embedder", metavar="MODULE:NAME", type=pkgutil.resolve_name, default=DEFAULT_EMBEDDER
+    )
+
     command("jobs", _list_jobs)
     return parser
 
@@ -82,7 +96,8 @@ def _run(options: argparse.Namespace) -> None:
     settings = Settings.from_toml(options.settings)
     results = Pipeline(build_session(), settings).run()
     if options.export:
-        print(export_matches(results, options.export, LINE_KEY).current)
+        own = results.drop("content", "metadata", "match_result", *settings.attributes or ())
+        print(export_matches(results, options.export, tuple(own.columns)).path)
 
 
 def _search(options: argparse.Namespace) -> None:
@@ -98,16 +113,31 @@ def _search(options: argparse.Namespace) -> None:
 def _job(options: argparse.Namespace) -> None:
     """Run a ready-made job over a data folder."""
     job = all_jobs()[options.name]
-    stores = "work_dir" in inspect.signature(job).parameters
+    parameters = inspect.signature(job).parameters
+    given = {name: vars(options)[name] for name in _MODELS if vars(options)[name]}
+    if unused := given.keys() - parameters.keys():
+        raise SettingsError(f"{options.name} takes no {' or '.join(sorted(unused))}.")
+    require(**{p.name: given.get(p.name) for p in parameters.values() if p.kind == p.KEYWORD_ONLY})
+    if "work_dir" in parameters:
+        given["work_dir"] = options.work_dir
     spark = build_session()
     with scratch_scope(spark):
-        result = job(spark, options.data_dir, **({"work_dir": options.work_dir} if stores else {}))
+        result = job(spark, options.data_dir, **given)
         if options.output:
             result.write.parquet(options.output)
         else:
             result.show()
 
 
+def _index(options: argparse.Namespace) -> None:
+    """Build or sync an index over a catalog table that another tool maintains."""
+    spark = build_session()
+    with scratch_scope(spark):
+        index = VectorIndex(spark, options.index, options.embedder)
+        entries = index.follow_table(options.table, options.key, options.text)
+        entries.groupBy("outcome").count().show()
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
     purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}

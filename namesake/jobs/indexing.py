@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from namesake.functions.vectors import as_floats
 from namesake.jobs.inputs import DENSE_VECTORS, Inputs, by_side, described
 from namesake.models.embedders import DEFAULT_EMBEDDER, Embedder, TrigramEmbedder
-from namesake.models.offline import DRY_RUN_EMBEDDER
 from namesake.operators.cells import cluster_vectors
 from namesake.operators.reports import vector_coverage
-from namesake.plans.index import VectorIndex
 from namesake.plans.search import EMBEDDED_IN
 from namesake.runtime import pin
 from namesake.sources.datasets import ATTRIBUTES, DENSE_DIMENSION
@@ -33,10 +31,7 @@ def embed_text(
 
 
 def embed_with_hosted_model(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    embedder: Embedder = DRY_RUN_EMBEDDER,
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, embedder: Embedder
 ) -> DataFrame:
     """Embed both sides with the caller's model, and store the vectors under the model's name."""
     inputs = Inputs(spark, data_dir, work_dir)
@@ -54,18 +49,16 @@ def embed_with_hosted_model(
 
 def build_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Embed every master row into a stored index, and describe each stored vector."""
-    inputs = Inputs(spark, data_dir, work_dir)
-    entries = inputs.index_of().build(inputs.with_content("master_records")).open().entries()
-    return described(entries).select("id", "content", "sq_norm", "n_buckets", "top_bucket")
+    entries = Inputs(spark, data_dir, work_dir).index_entries()
+    return entries.select("id", "content", "sq_norm", "n_buckets", "top_bucket")
 
 
 def sync_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring a stored index up to date from the change feed, embedding only unknown texts."""
     inputs = Inputs(spark, data_dir, work_dir)
-    index = inputs.master_index()
     before = inputs.masters().select("id", F.col("content").alias("old_content"))
-    index.sync(inputs.table("master_changes"))
-    entries = described(index.open().entries()).join(before, "id", "left")
+    inputs.take_changes(inputs.table("master_changes"))
+    entries = inputs.index_entries().join(before, "id", "left")
     text_changed = (~F.equal_null("content", "old_content")).alias("text_changed")
     return entries.select("id", "commit_version", "content", "sq_norm", text_changed)
 
@@ -76,7 +69,7 @@ def provision_index(spark: SparkSession, data_dir: str, work_dir: str | None = N
     The first call finds no index and builds it; the second syncs it from the table's change feed.
     """
     inputs = Inputs(spark, data_dir, work_dir)
-    master, index = inputs.master_table(), VectorIndex(spark, inputs.folder("indexes/master"))
+    master, index = inputs.master_table(), inputs.standing_index()
     index.provision(master)
     master.merge_changes(inputs.table("master_changes"))
     index.provision(master)
@@ -95,14 +88,15 @@ def provision_index(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def reload_master(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replace the master from new files under a standing index, keeping known texts' vectors."""
     inputs = Inputs(spark, data_dir, work_dir)
-    master, index = inputs.master_table(), VectorIndex(spark, inputs.folder("indexes/master"))
+    master, index = inputs.master_table(), inputs.standing_index()
     index.provision(master)
     master.load(inputs.master_lines(), ATTRIBUTES)
     index.provision(master)
 
     refreshed = index.open()
     reused = (F.col(EMBEDDED_IN) < refreshed.version.number).alias("reused")
-    return described(refreshed.entries()).select(*LINE_KEY, "id", "content", "sq_norm", reused)
+    entries = described(refreshed.entries(), index.embedder)
+    return entries.select(*LINE_KEY, "id", "content", "sq_norm", reused)
 
 
 def switch_embedder(
@@ -111,11 +105,10 @@ def switch_embedder(
     work_dir: str | None = None,
     embedder: Embedder = _WIDER_EMBEDDER,
 ) -> DataFrame:
-    """Move a standing index to another embedder, without ever mixing vectors of the two."""
-    inputs = Inputs(spark, data_dir, work_dir)
-    index = VectorIndex(spark, inputs.folder("indexes/switched"))
-    index.build(inputs.with_content("master_records"))
-    old = described(index.open().entries()).select("id", F.col("sq_norm").alias("old_sq_norm"))
+    """Move the standing index to another embedder, without ever mixing vectors of the two."""
+    index = Inputs(spark, data_dir, work_dir).master_index()
+    before = described(index.open().entries(), index.embedder)
+    old = before.select("id", F.col("sq_norm").alias("old_sq_norm"))
     migrated = index.migrate(embedder).open().entries()
     new = described(migrated, embedder).select("id", "dimension", "sq_norm", "n_buckets")
     return new.join(old, "id")

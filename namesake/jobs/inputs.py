@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from namesake.functions.text import postal_block
 from namesake.functions.vectors import describe_counts, embedding_problem
 from namesake.learning.labels import current_labels
-from namesake.models.embedders import DEFAULT_EMBEDDER, Embedder, ReadyMadeVectors
+from namesake.models.embedders import DEFAULT_EMBEDDER, Embedder, ReadyMadeVectors, TrigramEmbedder
 from namesake.operators.candidates import distinct_candidates, pair_up
 from namesake.operators.documents import prepare_records, serialize_records, to_documents
 from namesake.operators.judges import DEFAULT_JUDGE, best_match
 from namesake.operators.verdicts import standing_verdicts
 from namesake.plans.index import VectorIndex
 from namesake.plans.master import MasterTable
+from namesake.plans.search import VECTOR_COLUMNS
 from namesake.plans.settings import require
 from namesake.runtime import new_folder
 from namesake.sources.datasets import ATTRIBUTES, DENSE_DIMENSION, read_table, stream_table
 from namesake.sources.deliveries import Delivery
+from namesake.sources.tables import VersionedTable
 
 DENSE_VECTORS = ReadyMadeVectors(DENSE_DIMENSION)
 
@@ -100,31 +102,69 @@ class Inputs:
         """Each record's outside candidate with the highest field agreement."""
         return best_match(self.rated())
 
-    def master_table(self) -> MasterTable:
-        """The stored master table. On first use it is filled from the master records."""
-        master = MasterTable(self.spark, self.folder("master"))
-        if not master.storage.exists():
+    def master_table(self, name: str | None = None) -> MasterTable:
+        """The stored master table. It starts from the standing index, or the master records."""
+        master = MasterTable(self.spark, self.folder("master"), name)
+        if master.storage.exists():
+            return master
+        if (index := self.standing_index()).exists():
+            rows = VersionedTable(self.spark, index.path, ["id"]).read().drop(*VECTOR_COLUMNS)
+            master.storage.replace(rows, attributes=list(ATTRIBUTES))
+        else:
             master.replace(self.table("master_records"))
         return master
 
-    def index_of(self, embedder: Embedder = DEFAULT_EMBEDDER) -> VectorIndex:
-        """Where that embedder's index lies, whether or not it has been built."""
+    def index_of(self, embedder: Embedder) -> VectorIndex:
+        """Where an index beside the standing one lies, for trying another embedder."""
         return VectorIndex(self.spark, self.folder(f"indexes/{embedder.name}"), embedder)
 
+    def standing_index(self, embedder: Embedder | None = None) -> VectorIndex:
+        """The index that all jobs share, as it is. A built-in embedder need not be named."""
+        index = VectorIndex(self.spark, self.folder("indexes/master"))
+        dimension = index.version.properties.get("dimension", DEFAULT_EMBEDDER.dimension)
+        built_in = TrigramEmbedder(dimension)
+        return VectorIndex(self.spark, index.path, embedder or built_in)
+
     def master_index(
-        self, approximate: bool = False, embedder: Embedder = DEFAULT_EMBEDDER
+        self, approximate: bool = False, embedder: Embedder | None = None
     ) -> VectorIndex:
-        """The standing index. On first use it is built from the master records.
+        """The standing index, caught up with the stored master table.
 
-        From then on only a sync or a rebuild changes its entries.
+        Until a job stores that table, the index is built from the master records and stands alone.
+        An `embedder` other than the standing index's gets an index of its own, of the same master.
         """
-        index = self.index_of(embedder)
-        if not index.exists():
-            index.build(self.with_content("master_records"), approximate=approximate)
-        if approximate and not index.version.properties["approximate"]:
-            index.recluster()
+        index = self.standing_index(embedder)
+        if embedder and index.version.properties.get("embedder", embedder.name) != embedder.name:
+            index = self.index_of(embedder)
+        elif not self._has_master_table():
+            if not index.exists():
+                index.build(self.with_content("master_records"), approximate=approximate)
+            if approximate and not index.version.properties["approximate"]:
+                index.recluster()
+            return index
+        index.provision(self.master_table(), approximate)
         return index
 
+    def take_changes(self, feed: DataFrame) -> None:
+        """Apply a change feed to the standing index, through the master table if that is stored."""
+        if self._has_master_table():
+            self.master_table().merge_changes(feed)
+            self.master_index()
+        else:
+            self.master_index().sync(feed)
+
+    def index_entries(self) -> DataFrame:
+        """The standing index's entries, `described`, with the change feed's `commit_version`."""
+        index = self.master_index()
+        entries = described(index.open().entries(), index.embedder)
+        if not self._has_master_table():
+            return entries
+        versions = self.master_table().read(with_version=True).select("id", "commit_version")
+        return entries.drop("commit_version").join(versions, "id")
+
+    def _has_master_table(self) -> bool:
+        return MasterTable(self.spark, self.folder("master")).storage.exists()
+
     def dense_index(self, embeddings: DataFrame) -> VectorIndex:
         """A newly built approximate index of ready-made master embeddings."""
         index = self.index_of(DENSE_VECTORS)

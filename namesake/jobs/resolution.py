@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from namesake.jobs.inputs import Inputs, by_postal_code
+from namesake.learning.labels import apply_decisions
 from namesake.models.chat import ChatModel
 from namesake.models.embedders import DEFAULT_EMBEDDER, Embedder
-from namesake.models.offline import DRY_RUN_CHAT, DRY_RUN_EMBEDDER
 from namesake.operators import components
 from namesake.operators.assignment import one_to_one
 from namesake.operators.candidates import rank_candidates
@@ -70,11 +70,12 @@ def resolve_with_hosted_models(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    embedder: Embedder = DRY_RUN_EMBEDDER,
-    chat: ChatModel = DRY_RUN_CHAT,
     mode: str = LISTWISE,
+    *,
+    embedder: Embedder,
+    chat: ChatModel,
 ) -> DataFrame:
-    """Resolve with the caller's embedding and chat models; without them, make a dry run.
+    """Resolve with the caller's embedding and chat models.
 
     `error` says why the chat model gave no usable verdict on a record.
     """
@@ -164,7 +165,8 @@ def refresh_matches(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """After the master changes, resolve only the affected records again and list what moved."""
     inputs = Inputs(spark, data_dir, work_dir)
     stored = BlockedMatches(spark, inputs.folder("blocked_results"), by_postal_code())
-    stored.resolve(inputs.records(), inputs.masters())
+    if not stored.results.exists():
+        stored.resolve(inputs.records(), inputs.masters())
     feed = prepare_records(inputs.table("master_changes"), ATTRIBUTES)
     return stored.refresh(inputs.records(), inputs.masters(), feed)
 
@@ -187,6 +189,18 @@ def triage_matches(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return table.read()
 
 
+def apply_review_decisions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Let the hand-made labels overrule the judge, and store the final match of every record."""
+    inputs = Inputs(spark, data_dir, work_dir)
+    table = VersionedTable(spark, inputs.folder("final_matches"))
+    labels = inputs.table("match_labels")
+    candidates = inputs.table("candidate_pairs")
+    table.replace(apply_decisions(inputs.records(), inputs.masters(), candidates, labels))
+    return table.read()
+
+
 def entity_clusters(spark: SparkSession, data_dir: str, min_score: float = 0.8) -> DataFrame:
     """Link records and masters through strong pairs into clusters that likely are one firm each."""
     return components.entity_clusters(Inputs(spark, data_dir).table("candidate_pairs"), min_score)

@@ -45,6 +45,27 @@ SELECT file_id, line_no, content AS from_text, source AS to_text, {_SCORES}
 FROM {_LINES} LEFT JOIN {sql.most_agreeing(_RATED_AGAINST_FILES)} ON id = record_id
 """
 
+APPLY_REVIEW_DECISIONS = f"""
+WITH proposed AS MATERIALIZED {sql.rated(sql.CANDIDATES)},
+decided AS (
+    FROM match_labels
+    QUALIFY row_number() OVER (PARTITION BY record_id, master_id ORDER BY label_id DESC) = 1),
+confirmed AS (
+    FROM {sql.rated("(FROM decided WHERE is_match)")}
+    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY label_id DESC) = 1)
+SELECT record_id,
+       CASE WHEN c.master_id IS NOT NULL THEN 'confirmed'
+            WHEN a.master_id IS NOT NULL THEN 'automatic'
+            WHEN p.master_id IS NOT NULL THEN 'rejected' ELSE 'unmatched' END AS status,
+       coalesce(c.master_id, a.master_id) AS matched_id, p.master_id AS previous_id,
+       coalesce(c.agreement, a.agreement) AS confidence_score
+FROM incoming_records
+LEFT JOIN confirmed AS c USING (record_id)
+LEFT JOIN {sql.most_agreeing("(FROM proposed ANTI JOIN decided USING (record_id, master_id))")} AS a
+    USING (record_id)
+LEFT JOIN {sql.most_agreeing("proposed")} AS p USING (record_id)
+"""
+
 # The next two are what the approximate jobs return when they probe every cell.
 EXACT_PIPELINE_MATCHES = f"""
 SELECT file_id, line_no, content, source, {_SCORES}

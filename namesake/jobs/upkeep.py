@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.functions.text import content_of, postal_block
-from namesake.jobs.inputs import Inputs
+from namesake.jobs.inputs import Inputs, described
 from namesake.operators import changes
 from namesake.operators.duplicates import duplicate_groups
 from namesake.operators.keys import check_primary_key
 from namesake.operators.matches import DEFAULT_THRESHOLDS, propose_values, unmatched_entities
 from namesake.operators.skew import lookup
+from namesake.plans.merges import merge_duplicates
+from namesake.plans.settings import DEFAULT_MASTER_TABLE
 from namesake.sources.datasets import ATTRIBUTES
 from namesake.sources.tables import VersionedTable
 
@@ -115,3 +117,21 @@ def master_duplicate_groups(
     """Group the master's duplicates within each postal code, and name one survivor per group."""
     master = Inputs(spark, data_dir).table("master_records")
     return duplicate_groups(master, ATTRIBUTES, postal_block("postal_code"), threshold)
+
+
+def merge_master_duplicates(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, threshold: float = 0.85
+) -> DataFrame:
+    """Collapse the stored master's duplicates into one row each, and bring the index along."""
+    inputs = Inputs(spark, data_dir, work_dir)
+    master = inputs.master_table(inputs.master_table().name or DEFAULT_MASTER_TABLE)
+    index, retired = inputs.master_index(), VersionedTable(spark, inputs.folder("retired_ids"))
+    merge_duplicates(master, retired, postal_block("postal_code"), threshold)
+    index.provision(master)
+
+    by_survivor = retired.read().groupBy(F.col("survivor_id").alias("id"))
+    lists = by_survivor.agg(F.sort_array(F.collect_list("retired_id")).alias("ids"))
+    norms = described(index.open().entries(), index.embedder).select("id", "sq_norm")
+    retired_ids = F.coalesce("ids", F.array()).alias("retired_ids")
+    merged = master.read().join(lists, "id", "left").join(norms, "id")
+    return merged.select("id", *ATTRIBUTES, "content", retired_ids, "sq_norm")

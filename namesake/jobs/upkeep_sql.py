@@ -88,6 +88,22 @@ SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size,
 FROM (SELECT id, min(reached) AS group_id FROM reach GROUP BY id) JOIN master_records USING (id)
 """
 
+_COMPLETED = ", ".join(
+    f"""coalesce(
+        first({name} ORDER BY id <> survivor_id, id) FILTER (trim({name}, ' ') <> ''),
+        first({name} ORDER BY id <> survivor_id)) AS {name}"""
+    for name in sql.NAMES
+)
+
+MERGE_MASTER_DUPLICATES = f"""
+WITH merged AS MATERIALIZED (
+    SELECT survivor_id AS id, *, {sql.CONTENT} AS content FROM (
+        SELECT survivor_id, {_COMPLETED},
+               coalesce(list(id ORDER BY id) FILTER (id <> survivor_id), []) AS retired_ids
+        FROM ({MASTER_DUPLICATE_GROUPS}) JOIN master_records USING (id) GROUP BY survivor_id))
+SELECT id, {sql.COLUMNS}, content, retired_ids, sq_norm FROM {sql.with_vector_summary("merged")}
+"""
+
 # The near-duplicate search is approximate; this is the set that it draws from.
 ALL_NEAR_DUPLICATES = f"""
 SELECT record_id AS id_a, master_id AS id_b, score AS similarity_score

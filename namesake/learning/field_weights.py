@@ -29,11 +29,11 @@ def learn_field_weights(pairs: DataFrame, iterations: int = 20) -> DataFrame:
     patterns = pin(fields.groupBy(pattern.alias("equal")).count())
 
     def totals(weight: Column) -> tuple[float, np.ndarray, np.ndarray]:
-        """The weight of all pairs and, per attribute, of those that compare it and find it equal."""
+        """The weight of all pairs and, per attribute, of those where it is compared, and equal."""
         outcomes = [F.col("equal")[at] for at in range(len(names))]
         conditions = [F.lit(True), *map(F.isnotnull, outcomes), *outcomes]
         weighted = patterns.withColumn("weight", F.col("count") * weight)
-        sums = weighted.agg(*(F.zeroifnull(F.sum(F.when(it, F.col("weight")))) for it in conditions))
+        sums = weighted.agg(*(F.zeroifnull(F.sum(F.when(c, F.col("weight")))) for c in conditions))
         everything, *by_attribute = sums.first()
         return everything, *np.reshape(by_attribute, (2, -1))
 

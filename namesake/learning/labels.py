@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from namesake.operators.candidates import PAIR
+from namesake.operators.candidates import PAIR, pair_up
+from namesake.operators.judges import DEFAULT_JUDGE
 from namesake.runtime import pin_if_large, spread
 
 MAX_K = 10
@@ -19,6 +20,53 @@ def current_labels(labels: DataFrame) -> DataFrame:
     return pin_if_large(spread(labels, *PAIR).groupBy(*PAIR).agg(latest))
 
 
+def apply_decisions(
+    records: DataFrame, masters: DataFrame, candidates: DataFrame, labels: DataFrame
+) -> DataFrame:
+    """Per record: `status`, `matched_id`, the judge's own choice `previous_id`, `confidence_score`.
+
+    The pair last labelled true is `confirmed`, even if it was no candidate. Else the best candidate
+    without a label is `automatic`. A record is `rejected` if all its candidates are labelled false,
+    and `unmatched` if it has none.
+    """
+    pairs = (
+        candidates.unionByName(labels, allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(
+            F.max("score").alias("score"),
+            F.max("label_id").alias("label_id"),
+            F.max_by("is_match", "label_id").alias("is_match"),
+        )
+    )
+    choice = F.struct("master_id", "confidence_score")
+    order = F.struct(-F.col("confidence_score"), -F.col("score"), "master_id")
+    place = F.when(F.isnotnull("score"), order)
+    chosen = (
+        DEFAULT_JUDGE.rate(pair_up(pin_if_large(pairs), records, masters))
+        .groupBy("record_id")
+        .agg(
+            F.max_by(choice, F.when(F.col("is_match"), F.col("label_id"))).alias("confirmed"),
+            F.min_by(choice, F.when(F.isnull("is_match"), place)).alias("automatic"),
+            F.min_by("master_id", place).alias("previous_id"),
+        )
+    )
+    status = (
+        F.when(F.isnotnull("confirmed"), "confirmed")
+        .when(F.isnotnull("automatic"), "automatic")
+        .when(F.isnotnull("previous_id"), "rejected")
+        .otherwise("unmatched")
+    )
+    match = F.coalesce("confirmed", "automatic")
+    every_record = records.select(F.col("id").alias("record_id")).join(chosen, "record_id", "left")
+    return every_record.select(
+        "record_id",
+        status.alias("status"),
+        match.master_id.alias("matched_id"),
+        "previous_id",
+        match.confidence_score.alias("confidence_score"),
+    )
+
+
 def is_held_out() -> Column:
     """Whether a pair is kept from training. Splitting by record keeps its pairs on one side."""
     return F.col("record_id") % _HELD_OUT_ONE_IN == 0

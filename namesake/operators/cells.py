@@ -88,7 +88,7 @@ class Clustering(NamedTuple):
 
 
 class Settled(NamedTuple):
-    """`means` are those of the cells that `centres` make. `sizes` count the vectors near each mean."""
+    """`means` are those of the cells that `centres` make, and `sizes` count each mean's nearest."""
 
     centres: Centres
     means: Centres
@@ -98,7 +98,7 @@ class Settled(NamedTuple):
 def settle(
     vectors: DataFrame, dimension: int, n_cells: int, max_unsettled: float, max_passes: int = 200
 ) -> Settled:
-    """Pass over all of `vector` until at most the share `max_unsettled` is closer to another mean."""
+    """Pass over all of `vector` until at most the share `max_unsettled` is nearer another mean."""
     centres = _seed(vectors, dimension, n_cells)
     means, *_ = _move_to_means(vectors, centres)
     for _ in range(max_passes):

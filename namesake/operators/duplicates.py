@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from namesake.functions.text import comparable, count_filled, fingerprint
+from namesake.functions.text import comparable, count_filled, fingerprint, non_blank
 from namesake.operators.agreement import with_agreement
 from namesake.operators.candidates import pair_up
 from namesake.operators.components import connected_components
@@ -51,6 +51,25 @@ def duplicate_groups(
     return lookup(keyed.select("id", "form"), described, ["form"]).drop("form")
 
 
+def completed_survivors(members: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The survivors among rows with a `survivor_id`, with blanks filled from their groups.
+
+    A blank takes the value of the lowest id that has one, and stays as it is if none has.
+    """
+
+    def first_value(name: str) -> Column:
+        return F.min_by(name, F.when(non_blank(name).isNotNull(), F.col("id"))).alias(name)
+
+    offer = F.struct(*map(first_value, attributes)).alias("_offer")
+    offers = members.groupBy("survivor_id").agg(offer)
+    filled = {
+        name: F.coalesce(F.when(non_blank(name).isNull(), F.col("_offer")[name]), name)
+        for name in attributes
+    }
+    survivors = members.where(F.col("id") == F.col("survivor_id")).join(offers, "survivor_id")
+    return survivors.withColumns(filled).drop("survivor_id", "_offer")
+
+
 def _linked_components(forms: DataFrame, n_fields: int, threshold: float) -> DataFrame:
     """The exact components, without verifying every link inside a large one.
 

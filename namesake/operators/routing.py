@@ -44,9 +44,9 @@ class SearchCells:
     def fit(cls, vectors: DataFrame, dimension: int, max_unsettled: float = 0.1) -> "SearchCells":
         """Cluster all distinct values of `vector`.
 
-        Regions are refined until at most the share `max_unsettled` of the vectors still moves. There
-        are about four times the square root of their number in cells, since small cells reach a
-        given recall with the fewest comparisons.
+        Regions are refined until at most the share `max_unsettled` of the vectors still moves.
+        There are about four times the square root of their number in cells, since small cells reach
+        a given recall with the fewest comparisons.
         """
         distinct = pin(vectors.select("vector").distinct())
         n_vectors = max(distinct.count(), 1)
@@ -102,10 +102,10 @@ class SearchCells:
             nearest = F.slice(found, 1, n_probe)["blocks"].alias("blocks")
             return pieces.groupBy("id", "vector").agg(nearest)
 
-        cells = self.table.where("cell >= 0")
+        targets = self.table.where("cell >= 0").select("cell", region_of(F.col("cell")), "centre")
         return compare_in_blocks(
             queries.select("id", regions, "vector").toDF("query_id", "blocks", "vector"),
-            cells.select("cell", region_of(cells.cell), "centre").toDF("target_id", "block", "vector"),
+            targets.toDF("target_id", "block", "vector"),
             lambda tile: _CentreTile(tile, dimension, n_probe).nearest,
             schema,
             row_bytes=4 * dimension,

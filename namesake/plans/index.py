@@ -107,10 +107,11 @@ class VectorIndex:
             self.recluster()
         return self.open().version != before
 
-    def follow_table(self, name: str, key: str, text: str) -> bool:
-        """Build the index over a catalog table if it is missing, else catch up. True if it was built.
+    def follow_table(self, name: str, key: str, text: str) -> DataFrame:
+        """Build the index over a catalog table if it is missing, else catch up with that table.
 
         The table is only read, and needs no change feed: it is compared with the stored entries.
+        Returns the entries, each with its `outcome`: inserted, text_changed, updated or kept.
         """
         if not self.spark.catalog.tableExists(name):
             raise FileNotFoundError(f"The catalog has no table {name}.")
@@ -120,17 +121,27 @@ class VectorIndex:
         # Its owner may overwrite it at any time, so all further steps work on one copy.
         rows = pin(self.spark.table(name))
         require_primary_key(rows, key)
+        before = rows.limit(0)
         if not self.exists():
             self.build(rows, key, text)
-            return True
-        current = self.open()
-        before = changes.live_rows(current.stored).drop(*VECTOR_COLUMNS)
-        if (dict(before.dtypes), current.key, current.text) != (dict(rows.dtypes), key, text):
-            self.refresh(rows, key=key, text=text, attributes=rows.drop(key, text).columns)
-        else:
+        elif _has_layout(current := self.open(), rows, key, text):
+            before = current.entries().select(*rows.columns)
+            version = F.lit(current.version.number).cast("bigint")
             feed = changes.table_changes(before, rows, key)
-            self.sync(feed.withColumn("commit_version", F.lit(current.version.number).cast("bigint")))
-        return False
+            self.sync(feed.withColumn("commit_version", version))
+        else:
+            self.refresh(rows, key=key, text=text, attributes=rows.drop(key, text).columns)
+
+        old = F.col("_before")
+        outcome = (
+            F.when(old.isNull(), "inserted")
+            .when(~F.equal_null(old[text], text), "text_changed")
+            .when(old != F.struct(*rows.columns), "updated")
+            .otherwise("kept")
+        )
+        earlier = before.select(key, F.struct(*rows.columns).alias("_before"))
+        entries = self.open().entries().join(earlier, key, "left")
+        return entries.select(*rows.columns, "vector", outcome.alias("outcome"))
 
     def migrate(self, embedder: Embedder) -> "VectorIndex":
         """Embed every row again with another model, and return the index as that model uses it."""
@@ -207,9 +218,14 @@ class VectorIndex:
         return self._store_cells(current.all_cells, untouched[[CELL]].union(written[[CELL]]))
 
     def _store_cells(self, cells: SearchCells, entries: DataFrame) -> dict:
-        """Store the cells with the number of entries in each, so that no search has to count them."""
+        """Store the cells with the number of entries in each, so that no search has to count."""
         counts = entries.groupBy(F.col(CELL).alias("cell")).count()
         counted = cells.table.select("cell", "centre").join(counts, "cell", "left")
         table = centres_table(self.spark, self.path)
         table.replace(counted.select("cell", "centre", F.zeroifnull("count").alias("n_entries")))
         return {"centres_version": table.latest().number}
+
+
+def _has_layout(index: IndexReader, rows: DataFrame, key: str, text: str) -> bool:
+    stored = changes.live_rows(index.stored).drop(*VECTOR_COLUMNS)
+    return (dict(stored.dtypes), index.key, index.text) == (dict(rows.dtypes), key, text)

@@ -17,8 +17,9 @@ from namesake.sources.tables import VersionedTable
 class MasterTable:
     """The table in the folder `path`, with the key first and the text of its attributes added.
 
-    With a `name` such as `crm.master` it can also be queried through the catalog. Every write is
-    checked for null and repeated keys before it is published.
+    With a `name` such as `crm.master` it can also be queried through the catalog. The table keeps
+    that name, and every later write refreshes it. A write is checked for null and repeated keys
+    before it is published.
     """
 
     def __init__(
@@ -30,11 +31,15 @@ class MasterTable:
         text: str = "content",
     ):
         self.spark = spark
-        self.name = name
+        self._name = name
         self.key = key
         self.text = text
         self.storage = VersionedTable(spark, path, [key], audit=self._audit_keys)
 
+    @property
+    def name(self) -> str | None:
+        return self._name or self.storage.latest().properties.get("name")
+
     @property
     def attributes(self) -> list[str]:
         """The columns that make up the text. Others, such as a row's origin, are only carried."""
@@ -103,12 +108,19 @@ class MasterTable:
             .unionByName(assign_ids(parts.keyless, key, highest + 1), allowMissingColumns=True)
             .withColumn("outcome", outcome)
         )
+        self.edit(written.select(key, *attributes))
+        return written.select(key, "given_id", "outcome")
+
+    def edit(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+        """In one write, set `rows` by their key, and delete the keys in the frame `deleted`."""
+        edits = self._as_stored(rows.drop(self.text), self.attributes).drop(changes.FEED_VERSION)
+        if deleted is not None:
+            gone = deleted.select(self.key, F.lit(True).alias(changes.DELETED))
+            edits = edits.unionByName(gone, allowMissingColumns=True)
         # An edit is not part of the feed, so a row keeps the feed version that it had.
-        versions = self.storage.read().select(key, changes.FEED_VERSION).dropna()
-        rows = self._as_stored(written.select(key, *attributes), attributes)
-        self.storage.upsert(rows.drop(changes.FEED_VERSION).join(versions, key, "left"))
+        versions = self.storage.read().select(self.key, changes.FEED_VERSION).dropna()
+        self.storage.upsert(edits.join(versions, self.key, "left"))
         self.register()
-        return written.select(key, "given_id", "outcome")
 
     def changes_since(self, number: int) -> DataFrame:
         """A change feed from version `number` (0: the empty table) to the newest version."""
@@ -147,4 +159,4 @@ class MasterTable:
         # Written rows either replace their keys or lie above all others, so if they are unique
         # among themselves, the whole table is.
         highest = require_primary_key(written, self.key)
-        return {"highest_key": max(self.highest_key, highest or 0)}
+        return {"highest_key": max(self.highest_key, highest or 0), "name": self.name}

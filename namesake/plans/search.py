@@ -68,8 +68,9 @@ class IndexReader:
 
     @property
     def default_probes(self) -> int:
-        """The effort that was chosen for this index, or else a share of cells that falls with size."""
-        return self.version.properties.get("n_probe") or math.ceil(3 * math.sqrt(self.cells.n_cells))
+        """The effort chosen for this index, or else a share of the cells that falls with size."""
+        by_rule = math.ceil(3 * math.sqrt(self.cells.n_cells))
+        return self.version.properties.get("n_probe") or by_rule
 
     def entries(self) -> DataFrame:
         """The live rows, with their vectors and the `commit_version` that set them."""
@@ -167,7 +168,8 @@ class IndexReader:
         narrow = hits(n_probe or 1)
         while n_probe < self.cells.n_cells:
             wide = hits(2 * n_probe)
-            if wide.join(narrow, list(PAIR), "left_anti").count() <= (1 - recall) / 2 * wide.count():
+            n_new = wide.join(narrow, list(PAIR), "left_anti").count()
+            if n_new <= (1 - recall) / 2 * wide.count():
                 break
             n_probe, narrow = 2 * n_probe, wide
         return n_probe

@@ -22,7 +22,7 @@ _REQUIRED = (
     "key",
     "text",
 )
-_CHOICES = {"input_format": ("csv", "lines"), "mode": (LISTWISE, PAIRWISE)}
+_CHOICES = {"input_format": ("csv", "typed_csv", "lines"), "mode": (LISTWISE, PAIRWISE)}
 _PLUG_INS = ("embedder", "judge")
 
 
@@ -46,7 +46,10 @@ class Settings:
     master_table: the master's name in the catalog. index_name: the index's folder in `work_dir`.
     key, text: the names of the master's generated columns.
     attributes: the columns that a master file must have; by default those of the first file.
-    input_format: `csv` for text files, or `lines` for Parquet tables of numbered lines.
+    input_format: `csv` for text files of any layout with one record per line; `typed_csv` for files
+        of one layout with typed columns and quoted line breaks, which needs `attributes` and may
+        bring its own `key`; or `lines` for Parquet tables of numbered lines.
+    use_index: if off, no table or index is stored, and the master's files are searched exactly.
     approximate, n_probe: whether the index has cells, and how many of them a record searches.
     """
 
@@ -63,6 +66,7 @@ class Settings:
     judge: Judge = DEFAULT_JUDGE
     mode: str = LISTWISE
     k: int = DEFAULT_K
+    use_index: bool = True
     approximate: bool = True
     n_probe: int | None = None
 
@@ -71,6 +75,8 @@ class Settings:
         for name, choices in _CHOICES.items():
             if getattr(self, name) not in choices:
                 raise SettingsError(f"{name} must be one of {', '.join(choices)}.")
+        if self.input_format == "typed_csv":
+            require(attributes=self.attributes or None)
         if self.k < 1 or (self.n_probe is not None and self.n_probe < 1):
             raise SettingsError("k and n_probe must be at least 1.")
 

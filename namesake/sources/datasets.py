@@ -6,7 +6,7 @@ from namesake.runtime import BATCH_BYTES
 
 # What describes a company, in table order.
 ATTRIBUTES = ("company_name", "street", "city", "postal_code", "phone", "description")
-# Length of the embeddings in master_vectors and incoming_vectors.
+# Length of the embeddings in the three tables of vectors.
 DENSE_DIMENSION = 64
 
 _ATTRIBUTES = ", ".join(f"{name} string" for name in ATTRIBUTES)
@@ -27,6 +27,7 @@ SCHEMAS = {
     ),
     "master_vectors": "id bigint, embedding array<float>",
     "incoming_vectors": "record_id bigint, embedding array<float>",
+    "shifted_vectors": "record_id bigint, embedding array<float>",
     "candidate_pairs": "record_id bigint, master_id bigint, score double",
     "model_replies": (
         "call_id bigint, record_id bigint, judge_mode string, master_id bigint, attempt int, "

@@ -1,6 +1,11 @@
+from pathlib import Path
+
 import pytest
 
 from namesake import EXACT, HostedEmbedder, MasterTable, TrigramEmbedder, VectorIndex
+from namesake.jobs import indexing, ingest, resolution, search, upkeep
+from namesake.jobs.inputs import Inputs
+from namesake.operators.keys import KeyViolation
 from namesake.plans.index import EmbedderMismatch
 from tests.support import NO_WAIT, CallLog, logged_embedder, rows
 
@@ -56,6 +61,57 @@ def test_provisioning_builds_then_follows_the_table(spark, tmp_path):
         index.sync(spark.createDataFrame([], FEED))
 
 
+def test_an_index_follows_a_table_that_another_tool_overwrites(spark, tmp_path):
+    log = CallLog(tmp_path / "texts")
+    index = VectorIndex(spark, str(tmp_path / "index"), logged_embedder(log))
+
+    def follow(*table: tuple):
+        suppliers = spark.createDataFrame(table, "code string, name string, rating int")
+        suppliers.write.saveAsTable("suppliers", mode="overwrite")
+        return rows(index.follow_table("suppliers", "code", "name")["code", "outcome"])
+
+    with pytest.raises(FileNotFoundError):
+        index.follow_table("suppliers", "code", "name")
+    with pytest.raises(KeyViolation):
+        follow(("a", "acme", 1), ("a", "bolt", 1))
+    with pytest.raises(ValueError, match="no column title"):
+        index.follow_table("suppliers", "code", "title")
+
+    follow(("a", "acme", None), ("b", "bolt", 1), ("c", "cork", 1), ("d", "dune", 1))
+    outcomes = follow(("a", "acme", None), ("b", "bolt", 2), ("c", "echo", 1), ("e", "cork", 1))
+    assert outcomes == rows(zip("abce", ("kept", "updated", "text_changed", "inserted")))
+    assert sorted(log.entries()) == ["acme", "bolt", "cork", "dune", "echo"]
+    found = rows(index.open().search("dune", ["code", "rating"], k=9)["code", "rating"])
+    assert found == rows(zip("abce", (None, 2, 1, 1)))
+
+
+def test_jobs_in_one_folder_share_one_master_and_one_index(spark, small_dir, work_dir):
+    inputs, folders = Inputs(spark, small_dir, work_dir), (spark, small_dir, work_dir)
+    ingest.write_master(*folders, table="shared.firms")
+    search.search_index(*folders)
+    for job in (upkeep.apply_master_changes, ingest.append_master, upkeep.merge_master_duplicates):
+        job(*folders)
+        assert rows(spark.table("shared.firms")) == rows(inputs.master_table().read())
+    indexing.provision_index(*folders)
+    indexing.switch_embedder(*folders)
+
+    live = rows(spark.table("shared.firms").select("id"))
+    assert rows(inputs.table("master_records").select("id")) - live
+    assert rows(indexing.build_index(*folders).select("id")) == live
+    matched = resolution.resolve_listwise(*folders).select("matched_id").dropna().distinct()
+    assert rows(matched) <= live
+    assert [path.name for path in Path(work_dir, "indexes").iterdir()] == ["master"]
+    assert inputs.standing_index().open().embedder.dimension == 1024
+
+
+def test_a_master_table_stored_late_keeps_what_the_index_took_in(spark, small_dir, work_dir):
+    entries = indexing.sync_index(spark, small_dir, work_dir)
+    synced = rows(entries["id", "commit_version", "content"])
+    inputs = Inputs(spark, small_dir, work_dir)
+    for later in (inputs.master_table().read(with_version=True), inputs.index_entries()):
+        assert rows(later["id", "commit_version", "content"]) == synced
+
+
 def test_embedders_are_never_mixed(spark, work_dir):
     old = VectorIndex(spark, work_dir).build(firms(spark, "acme", "bolt"))
     wider = TrigramEmbedder(1024)

@@ -127,6 +127,7 @@ def test_adapted_embeddings_see_through_a_noisy_subspace(spark, tmp_path):
     curves = learning.tune_embedder(spark, write_tables(tmp_path, tables))
     recall = dict(list(rows(curves.where("held_out AND k = 1").select("embeddings", "recall"))))
     assert recall["original"] < 0.6 and recall["adapted"] > 0.95
+    assert curves.first().adopt and curves.first().gain > 0.2
 
 
 def test_tuning_without_labels_gives_no_curves(spark, empty_dir):

@@ -2,19 +2,29 @@
 
 import csv
 import dataclasses
+import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from namesake import Pipeline, Settings, TrigramEmbedder, cli, prepare_records
+from namesake import ChatJudge, ChatModel, Pipeline, Settings, TrigramEmbedder, cli, prepare_records
 from namesake.jobs import resolution, resolution_sql
 from namesake.jobs.inputs import Inputs, by_postal_code
 from namesake.plans.results import BlockedMatches, ResumableRun
 from namesake.plans.settings import SettingsError
 from namesake.sources.datasets import ATTRIBUTES
 from namesake.sources.tables import VersionedTable
-from tests.awkward_data import ACME, FOREIGN, NOON
-from tests.support import Stopped, WatchedJudge, assert_matches_sql, rows, write_tables
+from tests.awkward_data import ACME, FOREIGN, NOON, verdict
+from tests.support import (
+    NO_WAIT,
+    CallLog,
+    Stopped,
+    WatchedJudge,
+    assert_matches_sql,
+    rows,
+    write_tables,
+)
 
 WIDE_EMBEDDER = TrigramEmbedder(512)
 
@@ -65,6 +75,45 @@ def test_a_stopped_pipeline_goes_on_and_redoes_only_what_changed(spark, paths):
     assert rows(held.select("line_no", "problem")) == rows([(2, "malformed")])
 
 
+def chat_judge(log: CallLog, unreachable_on: str | None = None) -> ChatJudge:
+    """A model made up for the tests: it takes the first candidate, and likes higher ids better."""
+
+    def answer(prompt: str, schema: dict) -> str:
+        if unreachable_on is not None and unreachable_on in prompt:
+            raise ConnectionError("down")
+        log.note(prompt)
+        shown = int(re.search(r"Document Id: (\d+)", prompt)[1])
+        return verdict(document_id=shown, confidence_score=shown / (shown + 1))
+
+    return ChatJudge(ChatModel("first", lambda: answer, max_tasks=2, retries=NO_WAIT))
+
+
+def test_an_outage_is_made_up_for_and_nothing_is_paid_twice(spark, paths, tmp_path):
+    log = CallLog(tmp_path / "prompts")
+
+    def run(judge: ChatJudge):
+        settings = Settings(**paths, use_index=False, mode="pairwise", judge=judge)
+        results = Pipeline(spark, settings).run()
+        return rows(results["match_result.matched_id", "match_result.error"])
+
+    assert run(chat_judge(log, "Document Id: 2")) == rows([(None, "no_reply")])
+    assert run(chat_judge(log)) == rows([(2, None)])
+    (Path(paths["incoming_path"]) / "b.csv").write_text("Firma\nBlue Rivr Wines\n")
+    assert run(chat_judge(log)) == rows([(2, None)] * 2)
+    assert len(log.entries()) == len(set(log.entries())) == 4
+    assert not {"master", "indexes"} & {path.name for path in Path(paths["work_dir"]).iterdir()}
+
+
+def test_typed_files_keep_their_types_keys_and_line_breaks(spark, paths):
+    Path(paths["master_path"]).write_text('id,Firm Name,zip\n7,"Acme\nCorp",02134\n9,Bolt,1\n')
+    incoming = 'Firm Name,zip,Staff,Founded\n"Acme\nCorp",02134,12,1999-12-31\n'
+    (Path(paths["incoming_path"]) / "a.csv").write_text(incoming)
+    typed = {"input_format": "typed_csv", "attributes": ["Firm_Name", "zip"], "approximate": False}
+    results = Pipeline(spark, Settings(**paths, **typed)).run()
+    found = results["content", "Staff", "Founded", "match_result.matched_id"]
+    assert rows(found) == rows([("Acme\nCorp | 02134", 12, date(1999, 12, 31), 7)])
+
+
 def test_the_command_line_runs_exports_and_searches(spark, paths, tmp_path, capsys):
     values = paths | {"embedder": f"{__name__}:WIDE_EMBEDDER", "key": "firm_key", "text": "summary"}
     settings = tmp_path / "settings.toml"
@@ -87,6 +136,25 @@ def test_the_command_line_runs_a_job(spark, small_dir, work_dir):
     assert spark.read.parquet(work_dir).columns[:2] == ["record_id", "n_candidates"]
 
 
+def test_a_job_gets_its_models_from_the_command_line(spark, small_dir, work_dir, capsys):
+    command = ["job", "embed_with_hosted_model", small_dir, "--output", work_dir]
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    assert "Missing settings: embedder" in capsys.readouterr().err
+    cli.main([*command, "--embedder", f"{__name__}:WIDE_EMBEDDER"])
+    assert spark.read.parquet(work_dir).first().model_name == WIDE_EMBEDDER.name
+
+
+def test_a_run_during_an_outage_and_a_healthy_one_equal_one_healthy_run(spark, small_dir, tmp_path):
+    def run(folder: str, unreachable_on: str | None = None):
+        judge = chat_judge(CallLog(tmp_path / f"{folder}.log"), unreachable_on)
+        return rows(resolution.resume_resolution(spark, small_dir, str(tmp_path / folder), judge))
+
+    assert {"open", "judged"} < {origin for _, origin, *_ in run("twice", "Document Id: 1")}
+    assert run("twice") == run("once")
+    assert len({path.stat().st_size for path in tmp_path.glob("*.log")}) == 1
+
+
 def test_a_resumed_run_judges_nothing_twice(spark, small_dir, work_dir):
     inputs = Inputs(spark, small_dir)
     given = inputs.records(), inputs.masters(), inputs.candidates(), inputs.verdicts("listwise")
@@ -132,6 +200,27 @@ def test_a_refresh_judges_only_the_blocks_that_changed(spark, tmp_path, work_dir
     )
 
 
+def test_a_change_in_a_crowded_block_judges_only_whom_it_can_affect(spark, tmp_path, work_dir):
+    def firm(name: str) -> tuple:
+        return (name, None, None, "7", None, None)
+
+    names = [f"{stem} {n}" for stem in ("acme anvils", "blue wines", "cork optics") for n in "xyz"]
+    tables = {
+        "master_records": [(key, *firm(name)) for key, name in enumerate(names)],
+        "incoming_records": [(key, 1, None, NOON, *firm(names[key][:-2])) for key in (0, 3, 6)],
+        "master_changes": [
+            (1, 1, "delete", NOON, NOON, *firm(names[1])),
+            (20, 1, "insert", NOON, NOON, *firm("blue wines")),
+        ],
+    }
+    inputs, judge = Inputs(spark, write_tables(tmp_path, tables)), WatchedJudge()
+    BlockedMatches(spark, work_dir, by_postal_code()).resolve(inputs.records(), inputs.masters())
+    feed = prepare_records(inputs.table("master_changes"), ATTRIBUTES)
+    stored = BlockedMatches(spark, work_dir, by_postal_code(), judge)
+    stored.refresh(inputs.records(), inputs.masters(), feed)
+    assert sorted(judge.seen) == [0, 3]
+
+
 def test_each_triage_decision_has_its_own_folder(spark, small_dir, work_dir):
     decided = resolution.triage_matches(spark, small_dir, work_dir)
     (folder,) = Path(work_dir).glob("**/decision=accept")
