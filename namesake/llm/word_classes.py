@@ -150,7 +150,7 @@ def _gains(
         + growth(within, after + ahead + repeats)
         - growth(within, after)
         - growth(within, ahead)
-        - 2 * growth(transitions.sum(axis=1), after.sum() + repeats)
+        - 2 * growth(transitions.sum(axis=1) + ahead, after.sum() + repeats)
     )
 
 
