@@ -44,7 +44,9 @@ def count_neighbours(texts: DataFrame, bigrams, n_units: int, n_tokens: int) ->
     before it sends them, so a common word costs no more than one record per neighbour and task.
     """
     spark = texts.sparkSession
-    parcels = Parcels(spark, bucket_count(spark, 2 * min(n_tokens, n_units**2)), "u4", "i8")
+    # The distinct pairs set the memory that is needed. The work of adding up goes on growing.
+    n_buckets = bucket_count(spark, max(2 * min(n_tokens, n_units**2), n_tokens // 16))
+    parcels = Parcels(spark, min(n_buckets, n_units), "u4", "i8")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (np.unique_counts(first << 16 | second) for first, second in bigrams(batches))
