@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,15 +104,15 @@ def _cut(
 
 def _pack(pieces: pa.Table, capacity: int) -> pa.Table:
     """Put one group's pieces into sequences. A sequence keeps the number of its first piece."""
-    pieces = pieces.sort_by([("doc_id", "ascending"), ("sequence_id", "ascending")])
-    lengths = pieces["length"].to_numpy()
+    by_id = pc.sort_indices(pieces, [("doc_id", "ascending"), ("sequence_id", "ascending")])
+    lengths = pieces["length"].take(by_id).to_numpy()
     bins = improve_by_swaps(lengths, best_fit_decreasing(lengths, capacity), capacity)
     order = np.argsort(bins, kind="stable")
-    first = np.repeat(*runs(bins[order]))
+    rows, first = by_id.to_numpy()[order], np.repeat(*runs(bins[order]))
     before = bounds_of(lengths[order])[:-1]
-    pieces = pieces.take(order)
-    return (
-        pieces.drop_columns(["sequence_id", "offset"])
-        .append_column("sequence_id", pieces["sequence_id"].take(first))
-        .append_column("offset", pa.array(before - before[first]))
-    )
+    # The rows stay where they are, so that their token ids are not copied.
+    numbers, offsets = np.empty((2, len(rows)), dtype=np.int64)
+    numbers[rows] = pieces["sequence_id"].to_numpy()[rows[first]]
+    offsets[rows] = before - before[first]
+    unplaced = pieces.drop_columns(["sequence_id", "offset"])
+    return unplaced.append_column("sequence_id", [numbers]).append_column("offset", [offsets])
