@@ -16,3 +16,28 @@ FROM parsed p LEFT JOIN rules r
   ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
 """
+
+_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x20\x09-\x0D]+')"""
+
+NEAR_DUPLICATE_GROUPS = f"""
+WITH RECURSIVE shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
+    FROM (SELECT doc_id, {_WORDS} AS w FROM documents) WHERE len(w) > 0
+), sizes AS (
+    SELECT doc_id, count(*) AS n FROM shingles GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT a, b FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+        FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * common >= 75 * (x.n + y.n - common)
+), reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION SELECT doc_id, b FROM reach JOIN links ON reached = a
+)
+SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(reached) AS component_id
+FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
+"""
