@@ -35,7 +35,8 @@ def one_to_one(candidates: DataFrame) -> DataFrame:
         open_pairs = pin(_without_rivals(open_pairs, kept[-1]))
         n_before, n_open = n_open, open_pairs.count()
         stalled = not stalled and n_open > _STALLED_SHARE * n_before
-    return functools.reduce(DataFrame.unionByName, kept, _walked(open_pairs.repartition(1)))
+    kept.append(_walked(open_pairs.repartition(1)))
+    return functools.reduce(DataFrame.unionByName, kept).select(*candidates.columns)
 
 
 def _strongest_first() -> list[Column | str]:
