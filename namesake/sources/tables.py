@@ -76,7 +76,11 @@ class VersionedTable:
         def source(folders: dict[str, int]) -> str:
             pattern = "{" + ",".join(folders) + "}" if len(folders) > 1 else next(iter(folders))
             path = files.absolute(self.spark, self._folder(pattern))
-            return f"parquet.{quoted(path)} WITH (mergeSchema = true)"
+            scan = f"parquet.{quoted(path)} WITH (mergeSchema = true)"
+            present = self.spark.sql(f"SELECT * FROM {scan}").columns
+            names = StructType.fromJson(version.schema).names
+            columns = (quoted(n) if n in present else f"NULL AS {quoted(n)}" for n in names)
+            return f"(SELECT {', '.join(columns)} FROM {scan})"
 
         if not version.updates:
             return f"SELECT * FROM {source(version.base)}"
