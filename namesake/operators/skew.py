@@ -6,7 +6,6 @@ The functions here return exactly what the plain join or window would.
 """
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,44 +15,44 @@ from namesake.runtime import HOT_KEY_ROWS, is_small, parallelism, pin, pin_if_la
 # An associative aggregate (`F.sum`, `F.min` or `F.max`) and the value that it runs over.
 Fold = tuple[Callable[[str], Column], Column]
 
-# No key beyond the commonest thousand can hold more than a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
+# This bounds the broadcast table of hot keys. No further key holds a millionth of the rows.
+_MAX_HOT_KEYS = 1 << 20
 # Keys are counted on a sample in which a barely hot key is expected this often.
 _SIGHTINGS = 1000
 # The default of `spark.sql.optimizer.windowGroupLimitThreshold`.
 _MAX_PRUNED_RANK = 1000
 
 
-class HotKeys(NamedTuple):
-    """Hashes of the keys that are too big for one task, and into how many parts to split them."""
+def find_hot_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The `_hot_hash` of each key too big for one task, and in how many `_ways` to split it.
 
-    hashes: list[int]
-    ways: int
-
-    def contain(self, key: Sequence[Column | str]) -> Column:
-        return F.xxhash64(*key).isin(self.hashes)
-
-
-def find_hot_keys(frame: DataFrame, key: Sequence[str]) -> HotKeys | None:
-    """The frame's hot keys, if it has any. A small frame is not even scanned."""
+    `None` if there is no such key. A small frame is not even scanned.
+    """
     if is_small(frame):
         return None
     spark = frame.sparkSession
     hot_rows = HOT_KEY_ROWS.of(spark)
     sightings = min(hot_rows, _SIGHTINGS)
-    counts = (
-        frame.select(F.xxhash64(*key).alias("hash"))
+    ways = F.least(F.floor(F.col("n") / sightings) + 1, F.lit(4 * parallelism(spark)))
+    hot = (
+        frame.select(F.xxhash64(*key).alias("_hot_hash"))
         .sample(sightings / hot_rows, seed=0)
-        .groupBy("hash")
+        .groupBy("_hot_hash")
         .agg(F.count("*").alias("n"))
         .where(F.col("n") > sightings)
         .orderBy(F.desc("n"))
-        .take(_MAX_HOT_KEYS)
+        .select("_hot_hash", ways.alias("_ways"))
+        .limit(_MAX_HOT_KEYS)
+        .toArrow()
     )
-    if not counts:
-        return None
-    ways = min(counts[0].n // sightings + 1, 4 * parallelism(spark))
-    return HotKeys([row.hash for row in counts], ways)
+    return spark.createDataFrame(hot) if len(hot) else None
+
+
+def _with_ways(frame: DataFrame, key: Sequence[Column | str], hot: DataFrame) -> DataFrame:
+    """Add `_ways`, which is 1 unless the row's key is hot."""
+    hashed = frame.withColumn("_hot_hash", F.xxhash64(*key))
+    marked = hashed.join(F.broadcast(hot), "_hot_hash", "left")
+    return marked.withColumn("_ways", F.coalesce("_ways", F.lit(1))).drop("_hot_hash")
 
 
 def lookup(
@@ -77,11 +76,12 @@ def lookup(
         return facts.join(dimension, on, how)
 
     key = [F.col(name).try_cast(facts.schema[name].dataType) for name in on]
-    ways = F.when(hot.contain(key), hot.ways).otherwise(1)
+    ways = F.col("_ways")
+    facts, dimension = _with_ways(facts, key, hot), _with_ways(dimension, key, hot)
     # The input partition spreads even identical rows, and is the same when a lost task is rerun.
     salted = facts.withColumn("_salt", F.spark_partition_id() % ways)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return salted.join(repeated.drop("_ways"), [*on, "_salt"], how).drop("_salt", "_ways")
 
 
 def top_per_group(
@@ -128,8 +128,9 @@ def fold_preceding(
 
     if keys_from is not None:
         frame = pin(frame)
+    frame = _with_ways(frame, group, hot)
     ranges = pin(
-        frame.where(hot.contain(group))
+        frame.where("_ways > 1")
         .repartitionByRange(parallelism(frame.sparkSession), *group, *order)
         .withColumn("_range", F.spark_partition_id())
     )
@@ -138,14 +139,14 @@ def fold_preceding(
     )
     carried = folded(totals, group, ["_range"]).withColumn("_carried", F.lit(True))
     rows = (
-        frame.where(~hot.contain(group))
+        frame.where("_ways = 1")
         .unionByName(ranges, allowMissingColumns=True)
         .unionByName(carried, allowMissingColumns=True)
     )
     return (
         folded(rows, [*group, "_range"], [F.desc_nulls_last("_carried"), *order])
         .where(F.isnull("_carried"))
-        .drop("_range", "_carried")
+        .drop("_range", "_carried", "_ways")
     )
 
 

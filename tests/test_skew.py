@@ -28,10 +28,15 @@ def test_a_small_frame_is_not_scanned_for_hot_keys(facts):
 
 
 def test_only_hot_keys_are_found(facts, as_if_large):
-    assert len(find_hot_keys(facts, ["key"]).hashes) == 2
+    assert find_hot_keys(facts, ["key"]).count() == 2
     assert find_hot_keys(facts, ["id"]) is None
 
 
+def test_thousands_of_keys_can_be_hot(spark, as_if_large):
+    words = spark.range(30_000).select((F.col("id") % 3000).alias("word"))
+    assert find_hot_keys(words, ["word"]).count() == 3000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, facts, as_if_large, how):
     dimension = spark.range(0, 600, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("w"))
