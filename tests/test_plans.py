@@ -40,10 +40,10 @@ def test_a_small_master_is_searched_without_shuffling_by_key(spark, small_dir):
     assert "hashpartitioning" not in physical_plan(search.knn_join_blocked(spark, small_dir))
 
 
-def test_beyond_the_two_joins_only_winners_are_shuffled(spark, small_dir):
+def test_nothing_is_shuffled_beyond_the_two_joins(spark, small_dir):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = physical_plan(judging.judge_candidates(spark, small_dir))
-    _, below_last_shuffle, *join_inputs = plan.split("Exchange hashpartitioning")
+    above_all_shuffles, *join_inputs = plan.split("Exchange hashpartitioning")
     assert len(join_inputs) == 4
-    assert "row_number(), 1, Partial" in below_last_shuffle
-    assert "SortMergeJoin [record_id" in below_last_shuffle
+    assert "row_number(), 1, Final" in above_all_shuffles
+    assert "SortMergeJoin [record_id" in above_all_shuffles
