@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.llm.corpus import broadcast_if_few
-from namesake.llm.parcels import BUCKET_RECORDS, bucket_count
+from namesake.llm.parcels import BUCKET_RECORDS, bucket_count, by_bucket
 from namesake.llm.ragged import bounds_of, runs
 from namesake.llm.shingles import Sets, Similarity, shingle_sets
 from namesake.operators.skew import lookup
@@ -31,14 +31,10 @@ def verify(
     spark = candidates.sparkSession
     tiles = pin(_deal_to_tiles(pin(candidates), BUCKET_RECORDS.of(spark) // 8 + 1))
     n_bundles = bucket_count(spark, tiles.agg(F.sum("n_shingles")).first()[0] or 0)
-    return (
-        sets.select("rank", "text")
-        .join(broadcast_if_few(tiles), "rank")
-        .groupBy(F.pmod(F.xxhash64(*_TILE), F.lit(n_bundles)))
-        .applyInArrow(
-            lambda bundle: _verify_bundle(bundle, similarity, every_link),
-            "a bigint, b bigint, jaccard double",
-        )
+    bundle = F.pmod(F.xxhash64(*_TILE), F.lit(n_bundles)).cast("int")
+    texts = sets.select("rank", "text").join(broadcast_if_few(tiles), "rank")
+    return by_bucket(texts.withColumn("bucket", bundle), n_bundles).applyInArrow(
+        lambda own: _verify_bundle(own, similarity, every_link), "a long, b long, jaccard double"
     )
 
 
@@ -54,7 +50,7 @@ def _deal_to_tiles(candidates: DataFrame, block_shingles: int) -> DataFrame:
 
     probes = F.col("is_prober")
     sides = n_blocks(probes).alias("p"), n_blocks(~probes).alias("m")
-    grid = candidates.groupBy("group").agg(*sides)
+    grid = pin(candidates.groupBy("group").agg(*sides).hint("rebalance"))
     return (
         lookup(candidates, grid, ["group"])
         .withColumn("prober_block", blocks(probes, "p"))

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.llm.ragged import runs
@@ -34,6 +34,12 @@ def bucket_count(spark: SparkSession, n_records: int) -> int:
     return math.ceil(max(needed, min(16 * needed, spark.sparkContext.defaultParallelism), 1))
 
 
+def by_bucket(rows: DataFrame, n_buckets: int) -> GroupedData:
+    """Group by the int `bucket`. Buckets are dealt out in turn, since hashing piles some up."""
+    n_tasks = min(n_buckets, 8 * parallelism(rows.sparkSession))
+    return rows.repartitionById(n_tasks, "bucket").groupBy("bucket")
+
+
 class Parcels:
     """Records with one NumPy type per column, on their way to `n_buckets` buckets."""
 
@@ -72,15 +78,15 @@ class Parcels:
     def unpack_all(self, batches: Iterable[pa.RecordBatch]) -> Columns:
         return joined([[np.zeros(0, kind) for kind in self.types[1:]], *self.unpack(batches)])
 
-    def delivered(self, parcels: DataFrame) -> DataFrame:
-        """Packed rows after any further hops, when each holds the records of one bucket."""
+    def delivered(self, parcels: DataFrame) -> GroupedData:
+        """Packed rows grouped by bucket, after any further hops that it takes to get there."""
         for hop in range(1, len(self.strides)):
             # Lanes spread the few coarse buckets of an early hop over all tasks.
             n_lanes = parallelism(parcels.sparkSession) * self.strides[hop - 1] // self.n_buckets
             relayed = parcels.repartition("bucket", F.spark_partition_id() % (4 * n_lanes + 1))
             repack = functools.partial(self._repack, hop=hop)
             parcels = relayed.sortWithinPartitions("bucket").mapInArrow(repack, PARCEL)
-        return parcels
+        return by_bucket(parcels, self.n_buckets)
 
     def per_bucket(self, parcels: DataFrame, work: Callable, schema: str) -> DataFrame:
         """Call `work` with a stream of each bucket's rows. It returns one batch of `schema`."""
@@ -88,7 +94,7 @@ class Parcels:
         def streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield work(batches)
 
-        return self.delivered(parcels).groupBy("bucket").applyInArrow(streamed, schema)
+        return self.delivered(parcels).applyInArrow(streamed, schema)
 
     def _opened(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         decompress = zstandard.ZstdDecompressor().decompress

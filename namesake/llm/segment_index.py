@@ -16,7 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesake.llm.parcels import PARCEL, Columns, Parcels, bucket_count, in_chunks, summed
+from namesake.llm.parcels import (
+    PARCEL,
+    Columns,
+    Parcels,
+    bucket_count,
+    by_bucket,
+    in_chunks,
+    summed,
+)
 from namesake.llm.ragged import as_lists, find, owners_of, ranges, runs
 from namesake.llm.shingles import Segments, Similarity, shingle_sets
 from namesake.llm.words import mix, small_batches
@@ -25,6 +33,8 @@ from namesake.llm.words import mix, small_batches
 _SEVERAL = 0
 # The lowest bit of a signature tells a list of whole subsets from a list of deletions.
 _DELETED = np.uint64(1)
+# A set is first tried against this many pivots. Whatever those leave apart is compared later.
+_PIVOTS = 2
 _LOOKUPS = (
     "rank bigint, n_shingles bigint, "
     "probes array<bigint>, pivots array<bigint>, member_of array<bigint>"
@@ -97,9 +107,9 @@ def allocate_lookups(
     """For each (`rank`, `text`), the inverted lists that it `probes` and that it is a `member_of`.
 
     Of two linked sets, each probes a list that holds the other. A list is named by a digest of its
-    members, so that the many lists with the same members count once. `pivots` has the lowest rank
-    of each probed list. Empty subsets are indexed only in `sparse_bands`, where some set needs
-    them.
+    members, so that the many lists with the same members count once. `pivots` are the ranks that
+    are most often the lowest of a probed list. Empty subsets are indexed only in `sparse_bands`,
+    where some set needs them.
     """
     spark = sets.sparkSession
     n_buckets = bucket_count(spark, 3 * n_shingles)
@@ -124,12 +134,10 @@ def allocate_lookups(
         return _cheapest_lookups(index_of(own), known.rows(np.argsort(known.signature)))
 
     bucket = F.pmod(F.xxhash64("rank"), F.lit(n_buckets)).cast("int").alias("bucket")
-
-    def dealt():
-        return sets.select(bucket, "rank", "text").toDF("bucket", "rank", "text").groupBy("bucket")
-
-    replies = questions.per_bucket(dealt().applyInArrow(ask, PARCEL), answer, PARCEL)
-    answered = dealt().cogroup(answers.delivered(replies).groupBy("bucket"))
+    dealt = sets.select(bucket, "rank", "text")
+    asked = by_bucket(dealt, n_buckets).applyInArrow(ask, PARCEL)
+    replies = questions.per_bucket(asked, answer, PARCEL)
+    answered = by_bucket(dealt.toDF(*dealt.columns), n_buckets).cogroup(answers.delivered(replies))
     return answered.applyInArrow(allocate, _LOOKUPS)
 
 
@@ -234,22 +242,25 @@ def _cheapest_lookups(index: _Index, known: _Lists) -> pa.Table:
     ]
     joined = [(whole_owner, equal, True), (deletion_owner, deleted, True)]
 
-    def per_set(lookups: list[tuple], field: str) -> pa.ListArray:
+    def per_set(lookups: list[tuple], field: str, most: float = np.inf) -> pa.ListArray:
+        """Each set's distinct values of `field` in its lists, or only the `most` commonest."""
         owners, values = [], []
         for owner, lists, wanted in lookups:
             owners.append(owner[taken := wanted & (lists.size > 0)])
             values.append(getattr(lists, field)[taken])
         owners, values = np.concatenate(owners), np.concatenate(values)
         order = np.lexsort((values, owners))
-        distinct = order[runs(owners[order], values[order])[0]]
-        return as_lists(values[distinct], np.bincount(owners[distinct], minlength=len(index.ranks)))
+        starts, counts = runs(owners[order], values[order])
+        kept = order[starts][np.lexsort((-counts, owners[order[starts]]))]
+        kept = kept[ranges(0, runs(owners[kept])[1]) < most]
+        return as_lists(values[kept], np.bincount(owners[kept], minlength=len(index.ranks)))
 
     return pa.table(
         {
             "rank": index.ranks,
             "n_shingles": index.n_shingles,
             "probes": per_set(probed, "digest"),
-            "pivots": per_set(probed, "pivot"),
+            "pivots": per_set(probed, "pivot", _PIVOTS),
             "member_of": per_set(joined, "digest"),
         }
     )
