@@ -42,7 +42,8 @@ def _deal_to_tiles(candidates: DataFrame, block_shingles: int) -> DataFrame:
     """Cut each side of a group into blocks, and repeat every block for those of the other side."""
 
     def n_blocks(on_side: Column) -> Column:
-        return F.ceil(F.sum(F.when(on_side, F.col("n_shingles"))) / block_shingles)
+        by_size = F.ceil(F.sum(F.when(on_side, F.col("n_shingles"))) / block_shingles)
+        return F.least(by_size, F.count_if(on_side))
 
     def blocks(on_side: Column, count: str) -> Column:
         own = F.array(F.pmod(F.xxhash64("rank"), F.col(count)))
