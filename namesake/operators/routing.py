@@ -87,15 +87,17 @@ class SearchCells:
     def probed(self, queries: DataFrame, n_probe: int) -> DataFrame:
         """Each non-zero (`id`, `vector`) with the `blocks` to search: up to `n_probe` cells.
 
-        They are drawn from enough regions to hold about twice that many.
+        Of the nearest cells, those are kept that share a region with one of the very best. The
+        others would each send the query to one more place, for little gain.
         """
         spark, dimension = queries.sparkSession, self.dimension
         schema = StructType([queries.schema["id"], *StructType.fromDDL(_ROUTE)])
         if not self.n_cells:
             return spark.createDataFrame([], schema).drop("distances")
         centres = Centres(spark, unit_rows(unpack_vectors(self._regions["centre"], dimension)))
-        n_regions = 1 + math.ceil(2 * n_probe * len(centres) / self.n_cells)
-        regions = centres.nearest_cells("vector", n_regions, self._regions["region"].to_numpy())
+        enough = max(2.1 * math.sqrt(len(centres)), 1.4 * n_probe * len(centres) / self.n_cells)
+        n_regions = min(math.ceil(enough), n_probe)
+        regions = centres.nearest_cells("vector", 2 * n_regions, self._regions["region"].to_numpy())
 
         def merge(pieces: DataFrame) -> DataFrame:
             found = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distances", "blocks"))))
@@ -103,14 +105,19 @@ class SearchCells:
             return pieces.groupBy("id", "vector").agg(nearest)
 
         targets = self.table.where("cell >= 0").select("cell", region_of(F.col("cell")), "centre")
-        return compare_in_blocks(
+        routes = compare_in_blocks(
             queries.select("id", regions, "vector").toDF("query_id", "blocks", "vector"),
             targets.toDF("target_id", "block", "vector"),
             lambda tile: _CentreTile(tile, dimension, n_probe).nearest,
             schema,
             row_bytes=4 * dimension,
             merge=merge,
-        ).select("id", "vector", "blocks")
+        )
+        best_regions = F.slice(F.array_distinct(F.transform("blocks", region_of)), 1, n_regions)
+        inside = F.filter("blocks", lambda cell: F.array_contains("regions", region_of(cell)))
+        # Exploding a single value has it computed once per query, and not once per cell.
+        routes = routes.withColumn("regions", F.explode(F.array(best_regions)))
+        return routes.select("id", "vector", inside.alias("blocks"))
 
     def placed(self, rows: DataFrame, key: str, out: str) -> DataFrame:
         """Set `out` to the cell of each row's `vector`, or to null if that is zero."""
@@ -147,6 +154,7 @@ class _CentreTile:
             scores = (own[rows] @ self.centres[columns].T).astype(np.int64)
             entries = np.hstack([best[rows], columns - scores * len(self.cells)])
             best[rows] = np.partition(entries, self.n_probe - 1)[:, : self.n_probe]
+        best.sort()
         distances, columns = np.divmod(best[best != _UNFILLED], len(self.cells))
         bounds = np.append(0, (best != _UNFILLED).sum(axis=1).cumsum()).astype(np.int32)
         return pa.record_batch(

@@ -62,14 +62,15 @@ class VectorIndex:
         text: str = "content",
         attributes: Sequence[str] | None = None,
         approximate: bool = False,
-        recall: float | None = None,
+        recall: float | None = 0.8,
         **properties,
     ) -> "VectorIndex":
         """Embed the column `text` of every row, replacing any earlier index.
 
         `attributes` (default: all other columns) are what a judge gets to see. An `approximate`
-        index also clusters the vectors into cells, most of which a search can then skip. With a
-        `recall`, its default effort is measured on all its rows to find that share of true hits.
+        index also clusters the vectors into cells, most of which a search can then skip. Its
+        default effort is measured on all its rows, to find at least about the share `recall` of
+        true hits. With `None`, the effort follows from the number of cells alone.
         """
         attributes = list(attributes or master.drop(key, text).columns)
         require_distinct_names([*master.columns, *VECTOR_COLUMNS, "commit_version", "change_type"])

@@ -3,7 +3,7 @@
 import math
 import sys
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +69,7 @@ class IndexReader:
     @property
     def default_probes(self) -> int:
         """The effort chosen for this index, or else a share of the cells that falls with size."""
-        by_rule = math.ceil(3 * math.sqrt(self.cells.n_cells))
+        by_rule = math.ceil(4.5 * math.sqrt(self.cells.n_cells))
         return self.version.properties.get("n_probe") or by_rule
 
     def entries(self) -> DataFrame:
@@ -160,18 +160,18 @@ class IndexReader:
         no exact search, unless the vectors form no clusters.
         """
 
+        @cache
         def hits(n_probe: int) -> DataFrame:
             found = self._nearest(self._members(), k + 1, n_probe)
             return pin(found.where(F.col("record_id") != F.col("master_id")).select(*PAIR))
 
         n_probe = self.default_probes
-        narrow = hits(n_probe or 1)
         while n_probe < self.cells.n_cells:
-            wide = hits(2 * n_probe)
+            narrow, wide = hits(n_probe), hits(2 * n_probe)
             n_new = wide.join(narrow, list(PAIR), "left_anti").count()
             if n_new <= (1 - recall) / 2 * wide.count():
                 break
-            n_probe, narrow = 2 * n_probe, wide
+            n_probe *= 2
         return n_probe
 
     def _members(self) -> DataFrame:
