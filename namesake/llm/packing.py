@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from namesake.llm.bin_packing import best_fit_decreasing, improve_by_swaps
 from namesake.llm.corpus import id_and_text, on_all_cores
+from namesake.llm.parcels import by_bucket
 from namesake.llm.ragged import as_lists, bounds_of, owners_of, ranges, runs
 from namesake.llm.shared import Shared
 from namesake.llm.tokens import TokenEncoder
@@ -55,11 +56,9 @@ def pack_documents(
     )
     short = pieces.where(F.col("length") < capacity)
     n_groups = max(math.ceil(short.count() / group_size), 1)
-    packed = (
-        short.withColumn("group", F.pmod(F.xxhash64("sequence_id"), F.lit(n_groups)))
-        .repartition(n_groups, "group")
-        .groupBy("group")
-        .applyInArrow(lambda group: _pack(group.drop_columns("group"), capacity), pieces.schema)
+    group = F.pmod(F.xxhash64("sequence_id"), F.lit(n_groups)).cast("int")
+    packed = by_bucket(short.withColumn("bucket", group), n_groups).applyInArrow(
+        lambda own: _pack(own.drop_columns("bucket"), capacity), pieces.schema
     )
     return pieces.where(F.col("length") == capacity).unionByName(packed)
 
