@@ -18,6 +18,7 @@ from namesake.operators.skew import lookup
 from namesake.runtime import pin
 
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
+_FORMS = ("words", "template")
 
 # A word, a number with its separators, or one sign: a unit, or a Chinese or Japanese character.
 _TOKEN = (
@@ -137,7 +138,7 @@ def _are_consistent(slots: Column) -> Column:
 
 
 def _canonical(texts: DataFrame) -> DataFrame:
-    """Replace `text` by its lower-cased `words`, and by its `template` of the same length."""
+    """Replace `text` by its lower-cased `words` and its `template`, each also as hashes."""
 
     def typed(written: Column, word: Column) -> Column:
         is_name = (written != word) & written.rlike(_CAPITALISED) & ~word.isin(_OPENERS)
@@ -149,23 +150,27 @@ def _canonical(texts: DataFrame) -> DataFrame:
             .otherwise(word)
         )
 
+    def hashed(token: Column) -> Column:
+        return F.xxhash64(token)
+
     return (
         texts.withColumn("written", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
         .withColumn("words", F.transform("written", lambda word: F.lower(word)))
         .withColumn("template", F.zip_with("written", "words", typed))
+        .withColumns({f"{form}_hashed": F.transform(form, hashed) for form in _FORMS})
         .drop("text", "written")
     )
 
 
-def _window_hash(tokens: str, start: str, width: int) -> Column:
+def _window_hash(form: str, start: str, width: int) -> Column:
     # Spelled out token by token, this stays in generated code and copies nothing.
-    window = (F.get(tokens, F.col(start) + offset) for offset in range(width))
-    return F.xxhash64(F.lit(width if tokens == "words" else -width), *window)
+    window = (F.get(f"{form}_hashed", F.col(start) + offset) for offset in range(width))
+    return F.xxhash64(F.lit(width if form == "words" else -width), *window)
 
 
 def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     last_start = F.size("words") - min(widths)
-    hashes = [_window_hash(form, "start", n) for n in widths for form in ("words", "template")]
+    hashes = [_window_hash(form, "start", n) for n in widths for form in _FORMS]
     return (
         _canonical(texts)
         .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
@@ -199,5 +204,5 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         .withColumn("was", _window("words", "item_start", width))
         .where(is_literal | n_slots.between(1, width / 2))
         .withColumn("hash", F.when(is_literal, own_hash("words")).otherwise(own_hash("template")))
-        .drop("words", "template")
+        .drop(*_FORMS, *(f"{form}_hashed" for form in _FORMS))
     )
