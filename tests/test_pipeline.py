@@ -136,6 +136,12 @@ def test_the_command_line_runs_a_job(spark, small_dir, work_dir):
     assert spark.read.parquet(work_dir).columns[:2] == ["record_id", "n_candidates"]
 
 
+def test_the_command_line_indexes_a_catalog_table(spark, work_dir, capsys):
+    spark.createDataFrame([(1, "acme")], "code int, name string").write.saveAsTable("vendors")
+    cli.main(["index", "vendors", "code", "name", work_dir])
+    assert "inserted" in capsys.readouterr().out
+
+
 def test_a_job_gets_its_models_from_the_command_line(spark, small_dir, work_dir, capsys):
     command = ["job", "embed_with_hosted_model", small_dir, "--output", work_dir]
     with pytest.raises(SystemExit):
