@@ -7,12 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.llm.bin_packing import best_fit_decreasing, improve_by_swaps
-from namesake.llm.corpus import id_and_text, on_all_cores
+from namesake.llm.corpus import broadcast_if_few, id_and_text, on_all_cores
 from namesake.llm.parcels import by_bucket
 from namesake.llm.ragged import as_lists, bounds_of, owners_of, ranges, runs
 from namesake.llm.shared import Shared
@@ -21,6 +20,7 @@ from namesake.llm.words import small_batches
 from namesake.runtime import pin
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+_PLACE = "key bigint, sequence_id bigint, offset bigint"
 
 
 def pack_documents(
@@ -38,6 +38,7 @@ def pack_documents(
 
     A full piece is a sequence and is never shuffled. The others are dealt evenly into groups of
     about `group_size`, whatever their ids, and each group is packed by best fit and swap search.
+    The search sees only lengths, so its memory does not grow with `capacity` times `group_size`.
 
     A null or empty text is one piece that holds the end id. Repeated rows are each packed, and ties
     in length go by `doc_id`.
@@ -47,20 +48,18 @@ def pack_documents(
     shared = Shared(documents.sparkSession, encoder)
     cut = functools.partial(_cut, encoder=shared, capacity=capacity, with_ids=with_ids)
     schema = _PIECE + (", ids array<int>" if with_ids else "")
-    # Each piece starts as a sequence of its own. Storing it fixes those numbers for good.
+    # Storing the pieces fixes their keys for good.
     pieces = pin(
         on_all_cores(id_and_text(documents))
         .mapInArrow(cut, schema)
-        .withColumn("sequence_id", F.monotonically_increasing_id())
-        .withColumn("offset", F.lit(0).cast("long"))
+        .withColumn("key", F.monotonically_increasing_id())
     )
     short = pieces.where(F.col("length") < capacity)
-    n_groups = max(math.ceil(short.count() / group_size), 1)
-    group = F.pmod(F.xxhash64("sequence_id"), F.lit(n_groups)).cast("int")
-    packed = by_bucket(short.withColumn("bucket", group), n_groups).applyInArrow(
-        lambda own: _pack(own.drop_columns("bucket"), capacity), pieces.schema
+    packed = short.join(broadcast_if_few(_places(short, capacity, group_size)), "key")
+    full = pieces.where(F.col("length") == capacity).withColumns(
+        {"sequence_id": F.col("key"), "offset": F.lit(0).cast("long")}
     )
-    return pieces.where(F.col("length") == capacity).unionByName(packed)
+    return full.unionByName(packed).drop("key")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -101,17 +100,20 @@ def _cut(
         yield pa.record_batch(columns | ({"ids": as_lists(ids, lengths)} if with_ids else {}))
 
 
+def _places(pieces: DataFrame, capacity: int, group_size: int) -> DataFrame:
+    """A stored table of each piece's `key`, `sequence_id` and `offset`."""
+    n_groups = max(math.ceil(pieces.count() / group_size), 1)
+    group = F.pmod(F.xxhash64("key"), F.lit(n_groups)).cast("int").alias("bucket")
+    groups = by_bucket(pieces.select("key", "doc_id", "length", group), n_groups)
+    return pin(groups.applyInArrow(lambda own: _pack(own, capacity), _PLACE))
+
+
 def _pack(pieces: pa.Table, capacity: int) -> pa.Table:
-    """Put one group's pieces into sequences. A sequence keeps the number of its first piece."""
-    by_id = pc.sort_indices(pieces, [("doc_id", "ascending"), ("sequence_id", "ascending")])
-    lengths = pieces["length"].take(by_id).to_numpy()
+    """Put one group's pieces into sequences. A sequence's number is the key of its first piece."""
+    pieces = pieces.sort_by([("doc_id", "ascending"), ("key", "ascending")])
+    lengths = pieces["length"].to_numpy()
     bins = improve_by_swaps(lengths, best_fit_decreasing(lengths, capacity), capacity)
     order = np.argsort(bins, kind="stable")
-    rows, first = by_id.to_numpy()[order], np.repeat(*runs(bins[order]))
-    before = bounds_of(lengths[order])[:-1]
-    # The rows stay where they are, so that their token ids are not copied.
-    numbers, offsets = np.empty((2, len(rows)), dtype=np.int64)
-    numbers[rows] = pieces["sequence_id"].to_numpy()[rows[first]]
-    offsets[rows] = before - before[first]
-    unplaced = pieces.drop_columns(["sequence_id", "offset"])
-    return unplaced.append_column("sequence_id", [numbers]).append_column("offset", [offsets])
+    keys, before = pieces["key"].to_numpy()[order], bounds_of(lengths[order])[:-1]
+    first = np.repeat(*runs(bins[order]))
+    return pa.table({"key": keys, "sequence_id": keys[first], "offset": before - before[first]})

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from namesake.llm import packing
 from namesake.llm.bin_packing import best_fit_decreasing, improve_by_swaps
 from namesake.llm.jobs import training_encoder
 from namesake.llm.packing import assemble_sequences, pack_documents
@@ -38,7 +39,7 @@ def test_the_search_ends_where_no_exchange_raises_the_squared_fill(items):
 
 
 @pytest.mark.parametrize("group_size", [60, 50_000])
-def test_sequences_hold_every_token_once(spark, group_size):
+def test_sequences_hold_every_token_once(spark, either_plan, group_size):
     rows = [(n, prose(n, n % 40)) for n in range(150)] + ODD_ROWS
     packed = pack_documents(table(spark, rows), training_encoder(), 64, group_size)
     pieces = records(packed)
@@ -59,5 +60,22 @@ def test_sequences_hold_every_token_once(spark, group_size):
     assert len(sequences) <= math.ceil(sum(piece["length"] for piece in pieces) / 64) + 6
 
 
+def test_token_ids_stay_out_of_the_search_and_do_not_change_it(spark, monkeypatch):
+    pack = packing._pack
+
+    def without_ids(pieces, capacity):
+        if "ids" in pieces.column_names:
+            raise ValueError("Token ids were sent to the search.")
+        return pack(pieces, capacity)
+
+    monkeypatch.setattr(packing, "_pack", without_ids)
+    documents = table(spark, [(n, prose(n, n % 40)) for n in range(60)])
+    whole, bare = (
+        pack_documents(documents, training_encoder(), 64, with_ids=with_ids).drop("ids")
+        for with_ids in (True, False)
+    )
+    assert sorted(whole.collect()) == sorted(bare.collect())
+
+
 def test_no_documents_make_no_sequences(spark):
     assert pack_documents(table(spark, []), training_encoder()).count() == 0
