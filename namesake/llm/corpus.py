@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.runtime import Limit, spread
@@ -10,6 +10,8 @@ from namesake.runtime import Limit, spread
 # A table of ids or hashes is broadcast up to this many rows, and shuffled beyond.
 BROADCAST_ROWS = Limit("spark.namesake.broadcastRows", 1_000_000)
 
+_ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def id_and_text(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """The two columns that operators read, with an empty text for a null."""
@@ -18,12 +20,26 @@ def id_and_text(documents: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def on_all_cores(documents: DataFrame) -> DataFrame:
-    """Deal out a small table that lies in too few files. Any other is read as it is."""
+    """Prepare a pass over texts, in Arrow batches of bounded size.
+
+    A small table that lies in too few files is dealt out. Any other is read as it is.
+    """
+    prefer_small_batches(documents.sparkSession)
     dealt = spread(documents)
     cores = documents.sparkSession.sparkContext.defaultParallelism
     return documents if dealt is documents or 2 * len(documents.inputFiles()) > cores else dealt
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on Arrow batches, unless the session has set one itself.
+
+    A batch is held several times over outside the JVM's heap, and again in the Python worker. With
+    Spark's default of 64 MB, texts take up much of an executor's memory overhead.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE)
+
+
 def row_key() -> Column:
     """What tells documents apart even where ids are null or repeated. It is never null."""
     doc_id = F.col("doc_id").cast("long")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.llm.bin_packing import best_fit_decreasing, improve_by_swaps
-from namesake.llm.corpus import broadcast_if_few, id_and_text, on_all_cores
+from namesake.llm.corpus import id_and_text, on_all_cores
 from namesake.llm.parcels import by_bucket
 from namesake.llm.ragged import as_lists, bounds_of, owners_of, ranges, runs
 from namesake.llm.shared import Shared
@@ -55,7 +55,7 @@ def pack_documents(
         .withColumn("key", F.monotonically_increasing_id())
     )
     short = pieces.where(F.col("length") < capacity)
-    packed = short.join(broadcast_if_few(_places(short, capacity, group_size)), "key")
+    packed = short.join(_places(short, capacity, group_size), "key")
     full = pieces.where(F.col("length") == capacity).withColumns(
         {"sequence_id": F.col("key"), "offset": F.lit(0).cast("long")}
     )

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from namesake.llm.ragged import as_binary, bounds_of, from_binary, ranges
 from namesake.llm.words import leading_bytes, mix
 
-_SLOT_BITS = 21
+_SLOT_BITS = 20
 _POOL_IDS = 12 << 20
 _KEY_BYTES = 15
 
