@@ -157,20 +157,26 @@ class IndexReader:
         """The effort at which the entries, all used as queries, find about `recall` of their hits.
 
         It doubles until doubling again adds under half of the share that may be missed. That needs
-        no exact search, unless the vectors form no clusters.
+        no exact search, unless the vectors form no clusters. A hit of the doubled search is new if
+        the narrower one does not probe its cell, so each step takes one search.
         """
 
         @cache
-        def hits(n_probe: int) -> DataFrame:
-            found = self._nearest(self._members(), k + 1, n_probe)
-            return pin(found.where(F.col("record_id") != F.col("master_id")).select(*PAIR))
+        def sides(n_probe: int) -> tuple[DataFrame, DataFrame]:
+            return self._routed(self._members(), n_probe)
+
+        def share_new(n_probe: int) -> float:
+            routes, targets = sides(n_probe)
+            wide = nearest(*sides(2 * n_probe), self.embedder.dimension, k + 1, region_of)
+            hits = pin_if_large(wide.where("record_id != master_id").select(*PAIR))
+            cells = targets.select(F.col("id").alias("master_id"), "block")
+            probed = routes.select(F.col("id").alias("record_id"), "blocks")
+            located = lookup(hits, cells, ["master_id"]).join(probed, "record_id")
+            is_new = ~F.array_contains("blocks", F.col("block"))
+            return located.agg(F.avg(is_new.cast("int"))).first()[0] or 0.0
 
         n_probe = self.default_probes
-        while n_probe < self.cells.n_cells:
-            narrow, wide = hits(n_probe), hits(2 * n_probe)
-            n_new = wide.join(narrow, list(PAIR), "left_anti").count()
-            if n_new <= (1 - recall) / 2 * wide.count():
-                break
+        while n_probe < self.cells.n_cells and share_new(n_probe) > (1 - recall) / 2:
             n_probe *= 2
         return n_probe
 
