@@ -1,13 +1,14 @@
 """Finding benchmark items in documents, also with other numbers, names or units, in SQL functions.
 
 "Tom drives 5 km" and "Maria drives 12 miles" share the template "<name> drives <number> <unit>".
-Windows of both the words and the template are hashed and joined with those of the benchmark. The
-hits that lie at one offset between a document and an item form an alignment. Its template hits
-count only if its slots are consistent: a value that the item repeats is replaced in the same way
-each time, and two names don't become one. Case, punctuation and spacing never matter to a literal
-hit.
+Windows of both the words and the template are hashed and joined with those of the benchmark. A hit
+only proposes an offset, at which the whole item is then compared with the document. Replaced values
+count there only if enough plain words agree and the slots are consistent: a value that the item
+repeats is replaced in the same way each time, and two names don't become one. Case, punctuation and
+spacing never matter to a literal match.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -96,34 +97,81 @@ def drop_contaminated(
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """One row per document and item that it holds enough of."""
-    items = pin(_item_windows(benchmark, overlap))
-    widths = items.agg(F.collect_set("width")).first()[0] or [overlap.window]
-    texts = on_all_cores(id_and_text(documents)).select(row_key().alias("row_key"), "text")
-    hits = _document_windows(texts, widths).join(broadcast_if_few(items), "hash")
-
-    def union(lists: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(lists)))
-
-    span = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
-    slots = F.arrays_zip("kind", "was", "now")
-    aligned = hits.groupBy(
-        "row_key", "item", "item_id", "n_tokens", F.col("start") - F.col("item_start")
-    ).agg(
-        union(span).alias("covered"),
-        union(F.when(F.col("is_literal"), span)).alias("literally"),
-        union(F.filter(slots, lambda slot: _is_placeholder(slot.kind))).alias("slots"),
-    )
-    consistent = _are_consistent(F.col("slots"))
-    covered = F.when(consistent, F.col("covered")).otherwise(F.col("literally"))
-    changed = F.when(consistent, F.filter("slots", lambda slot: slot.was != slot.now).was)
+
+    def n_distinct(lists: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(lists))))
+
+    aligned = _alignments(id_and_text(documents), pin(_items(benchmark, overlap)), overlap)
     return (
-        aligned.groupBy("row_key", "item", "item_id", "n_tokens")
-        .agg(F.size(union(covered)).alias("n_found"), F.size(union(changed)).alias("n_changed"))
+        _compared(aligned)
+        .groupBy("row_key", "item", "item_id", "n_tokens")
+        .agg(n_distinct("found").alias("n_found"), n_distinct("changed").alias("n_changed"))
         .where(F.col("n_found") >= F.least("n_tokens", F.lit(overlap.min_tokens)))
         .withColumn("coverage", F.col("n_found") / F.col("n_tokens"))
     )
 
 
+def _alignments(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Per offset with a hit: the item, and the document's tokens `now` and `now_kind` beside it."""
+
+    def tokenised(some: DataFrame) -> DataFrame:
+        return _canonical(on_all_cores(some).select(row_key().alias("row_key"), "text"))
+
+    def beside_item(form: str) -> Column:
+        # A place before the document's start or behind its end is null.
+        places = F.sequence("offset", F.col("offset") + F.col("n_tokens") - 1)
+        return F.transform(places, lambda place: F.get(form, place))
+
+    seeds = pin(_item_windows(items, overlap))
+    widths = seeds.agg(F.collect_set("width")).first()[0] or [overlap.window]
+    hits = _document_windows(tokenised(texts), widths).join(broadcast_if_few(seeds), "hash")
+    offset = (F.col("start") - F.col("item_start")).alias("offset")
+    candidates = pin(hits.select("row_key", "item", "n_tokens", offset).distinct())
+    stretches = (
+        tokenised(match_rows(texts, candidates, "left_semi"))
+        .join(broadcast_if_few(candidates), "row_key")
+        .withColumns({"now": beside_item("words"), "now_kind": beside_item("template")})
+        .select("row_key", "item", "now", "now_kind")
+    )
+    originals = items.withColumnsRenamed({"words": "was", "template": "kind"})
+    return lookup(stretches, originals, ["item"], keys_from=candidates)
+
+
+def _compared(aligned: DataFrame) -> DataFrame:
+    """Add the item's places that are `found` in an alignment, and its values that are `changed`."""
+    width = F.col("width")
+
+    def is_same(place: Column) -> Column:
+        return F.get("was", place) == F.get("now", place)
+
+    def is_alike(place: Column) -> Column:
+        return is_same(place) | (F.get("kind", place) == F.get("now_kind", place))
+
+    def covered_by(agrees: Callable[[Column], Column]) -> Column:
+        starts = F.sequence(F.lit(0), F.col("n_tokens") - width)
+        windows = F.transform(starts, lambda start: F.sequence(start, start + width - 1))
+        return F.array_distinct(F.flatten(F.filter(windows, lambda span: F.forall(span, agrees))))
+
+    def token_at(place: Column) -> Column:
+        return F.struct(*(F.get(name, place).alias(name) for name in ("kind", "was", "now")))
+
+    slots = F.filter(F.transform("covered", token_at), lambda token: _is_placeholder(token.kind))
+    # Any list of numbers fits any other. Plain words tell a copy: half a window's worth in all, or
+    # each one of an item that has fewer.
+    n_plain = F.col("n_tokens") - F.size(F.filter("kind", _is_placeholder))
+    least_plain = F.greatest(F.least(n_plain, width / 2), F.lit(1))
+    is_anchored = F.size("covered") - F.size("slots") >= least_plain
+    replaced = F.filter("slots", lambda slot: slot.was != slot.now).was
+    is_copy = F.col("is_copy")
+    return (
+        aligned.withColumn("covered", covered_by(is_alike))
+        .withColumn("slots", slots)
+        .withColumn("is_copy", is_anchored & _are_consistent(F.array_distinct("slots")))
+        .withColumn("found", F.when(is_copy, F.col("covered")).otherwise(covered_by(is_same)))
+        .withColumn("changed", F.when(is_copy, replaced))
+    )
+
+
 def _is_placeholder(token: Column) -> Column:
     return token.isin(_NUMBER, _NAME, _UNIT)
 
@@ -168,41 +216,44 @@ def _window_hash(form: str, start: str, width: int) -> Column:
     return F.xxhash64(F.lit(width if form == "words" else -width), *window)
 
 
-def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
+def _document_windows(tokens: DataFrame, widths: list[int]) -> DataFrame:
     last_start = F.size("words") - min(widths)
+    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start))
     hashes = [_window_hash(form, "start", n) for n in widths for form in _FORMS]
     return (
-        _canonical(texts)
-        .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
+        tokens.withColumn("start", F.explode(starts))
         .withColumn("hash", F.explode(F.array(*hashes)))
-        .select("row_key", "start", "hash", _window("words", "start", max(widths)).alias("now"))
+        .select("row_key", "start", "hash")
     )
 
 
-def _window(tokens: str, start: str, width: Column | int) -> Column:
-    return F.slice(tokens, F.col(start) + 1, width)
+def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The tokens of each item that is looked for, and the `width` of its windows."""
+    items = id_and_text(benchmark, "item_id").distinct().withColumn("item", F.xxhash64("text"))
+    return (
+        _canonical(items)
+        .withColumn("n_tokens", F.size("words"))
+        .where(F.col("n_tokens") >= max(overlap.min_item_tokens, 1))
+        .withColumn("width", F.least("n_tokens", F.lit(overlap.window)))
+    )
+
 
+def _item_windows(items: DataFrame, overlap: Overlap) -> DataFrame:
+    """The windows that propose offsets: all literal ones, and templates with a slot and a word.
 
-def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each item's windows. A template counts if it has a slot, and at least as many plain words."""
+    A copy with replaced values must agree in a plain word, so it always holds one of these.
+    """
 
     def own_hash(form: str) -> Column:
         widths = range(1, overlap.window + 1)
         return F.get(F.array(*(_window_hash(form, "item_start", n) for n in widths)), width - 1)
 
     width, is_literal = F.col("width"), F.col("is_literal")
-    n_slots = F.size(F.filter("kind", _is_placeholder))
-    items = id_and_text(benchmark, "item_id").distinct().withColumn("item", F.xxhash64("text"))
+    n_slots = F.size(F.filter(F.slice("template", F.col("item_start") + 1, width), _is_placeholder))
     return (
-        _canonical(items)
-        .withColumn("n_tokens", F.size("words"))
-        .where(F.col("n_tokens") >= max(overlap.min_item_tokens, 1))
-        .withColumn("width", F.least("n_tokens", F.lit(overlap.window)))
-        .withColumn("item_start", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - width)))
+        items.withColumn("item_start", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - width)))
         .withColumn("is_literal", F.explode(F.array(F.lit(True), F.lit(False))))
-        .withColumn("kind", _window("template", "item_start", width))
-        .withColumn("was", _window("words", "item_start", width))
-        .where(is_literal | n_slots.between(1, width / 2))
+        .where(is_literal | n_slots.between(1, width - 1))
         .withColumn("hash", F.when(is_literal, own_hash("words")).otherwise(own_hash("template")))
-        .drop(*_FORMS, *(f"{form}_hashed" for form in _FORMS))
+        .select("hash", "item", "n_tokens", "width", "item_start")
     )

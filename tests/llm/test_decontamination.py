@@ -63,6 +63,40 @@ def test_leaks_are_found_with_their_evidence(spark, either_plan):
     )
 
 
+def test_items_dense_in_values_are_found_with_other_values(spark, either_plan):
+    # These questions are made up for the test.
+    speed = "Tom drives {} km in {} hours. What is his average speed?"
+    race = "Tom runs {} km in {} minutes and {} runs {} km in {} minutes."
+    ranking = "Tom {} kg, Anna {} kg, Omar {} kg: who wins?"
+    mean = "What is the mean of {} and 99?"
+
+    def numbers(first: int) -> str:
+        return ", ".join(map(str, range(first, first + 20)))
+
+    questions = [
+        speed.format(120, 2),
+        race.format(5, 30, "Anna", 8, 45) + " Who is faster?",
+        ranking.format(70, 60, 80),
+        mean.format(numbers(10)),
+    ]
+    leaks = {
+        speed.format(90, 3): (0, 1.0, 2),
+        race.format(6, 35, "Anna", 9, 50) + " Who is faster?": (1, 1.0, 4),
+        race.format(6, 35, "Anna", 9, 50): (1, 15 / 18, 4),
+        race.format(6, 35, "Anna", 9, 50).removeprefix("Tom "): (1, 14 / 18, 4),
+        ranking.format(71, 62, 83): (2, 1.0, 3),
+        mean.format(numbers(40)): (3, 1.0, 20),
+    }
+    clean = [race.format(6, 35, "Tom", 9, 50) + " Who is faster?", f"{numbers(40)} and 7"]
+    texts = [(n, form) for n, text in enumerate([*leaks, *clean]) for form in (text, inside(text))]
+    verdicts = [(True, 1, *evidence) for evidence in leaks.values()]
+    verdicts += [(False, 0, None, None, None)] * len(clean)
+    documents, items = table(spark, texts), table(spark, enumerate(questions), "item_id")
+    assert rows(find_contamination(documents, items)) == rows((n, *verdicts[n]) for n, _ in texts)
+    kept = drop_contaminated(documents, items).select("doc_id", "text")
+    assert rows(kept) == rows(texts[2 * len(leaks) :])
+
+
 def test_only_clean_rows_stay(spark):
     documents = table(spark, LEAKING_ROWS + CLEAN_ROWS + NAMESAKES)
     kept = drop_contaminated(documents, table(spark, ITEMS, "item_id"))
