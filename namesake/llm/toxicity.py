@@ -48,15 +48,14 @@ def fit_toxicity(
     labels: DataFrame,
     k: int = 10,
     max_examples: int = 32_768,
-    max_cues: int = 1024,
 ) -> "ToxicityModel":
     """Learn from `labels` (`doc_id`, and `label` 1 for toxic), as `labelled_examples` draws them.
 
-    The model holds at most `max_examples` times `max_cues` postings. Document frequencies come from
-    all documents. Scores are calibrated on the votes that each example gets from the others.
+    The model holds one posting per example and cue in it. Document frequencies come from all
+    documents. Scores are calibrated on the votes that each example gets from the others.
     """
     sample = labelled_examples(documents, labels, max_examples)
-    cues = _weighted(_Cues(_telling_terms(sample, max_cues)), documents)
+    cues = _weighted(_Cues(_telling_terms(sample)), documents)
     model = _indexed(cues, cues.vectors_of(sample).toArrow().sort_by("doc_id"), k)
     if not len(cues.terms):
         return model
@@ -181,7 +180,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return terms.ravel() & ~1, terms.shape[1] * words.counts
 
 
-def _telling_terms(sample: DataFrame, max_cues: int) -> np.ndarray:
+def _telling_terms(sample: DataFrame) -> np.ndarray:
     """The terms that are commoner in toxic examples by more than chance explains, ascending.
 
     A term's log-likelihood ratio (Dunning, 1993) must exceed the logarithm of the number of terms
@@ -217,8 +216,7 @@ def _telling_terms(sample: DataFrame, max_cues: int) -> np.ndarray:
     telling = (
         tested.where(toxic * (1 - rate) >= _LEAST_ODDS_RATIO * (holding - toxic) * rate)
         .where(ratio > math.log(1 + tested.count()))
-        .orderBy(F.desc(ratio), "term")
-        .limit(max_cues)
+        .select("term")
     )
     return np.sort(telling.toArrow()["term"].to_numpy())
 

@@ -91,6 +91,19 @@ def test_toxic_documents_are_dropped_from_held_out_ones(spark, toxicity_model):
     assert rows(kept) == Counter((*row, *CLASHING) for row in clean)
 
 
+def test_every_word_that_the_labels_mark_is_a_cue(spark):
+    # These insults are made up for the test. Each is in eight toxic examples and in no clean one.
+    draw = random.Random(0)
+    insults = ["".join(draw.choices("bcdfghjpqwxy", k=9)) for _ in range(1200)]
+    dealt = [word for _ in range(8) for word in draw.sample(insults, len(insults))]
+    toxic = [" ".join(dealt[start : start + 20]) for start in range(0, len(dealt), 20)]
+    texts = toxic + [prose(n, 20) for n in range(4 * len(toxic))]
+    marks = labels(spark, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    model = fit_toxicity(table(spark, enumerate(texts)), marks)
+    scored = records(toxicity_scores(table(spark, enumerate(insults)), model))
+    assert sum(bool(row["evidence"]) and row["score"] > 0.5 for row in scored) == len(insults)
+
+
 def test_the_evidence_is_the_exact_nearest_examples(spark, toxicity_model):
     cues, weights, sizes = toxicity_model.cues.unit_vectors(pa.array(dict(HEATED).values()))
     vectors = np.zeros((len(HEATED), len(toxicity_model.cues.terms)))
