@@ -2,8 +2,8 @@
 
     P(word | previous word) = P(class | previous class) * P(word | class)
 
-The commonest words are clustered one by one. Every other word, seen or not, takes the class of its
-pool, which is all rare words with the same ending. Each word keeps its own count, however rare, so
+Every word that reaches a minimum count is clustered by itself. A rarer word, seen or not, takes the
+class of its pool, which is all rare words with the same ending. Each word keeps its own count, so
 the vocabulary is a table of any size. Its head is broadcast, and its tail is joined.
 
 Tokens are the runs between ASCII white space, with A-Z lower-cased, and then one end token.
@@ -23,7 +23,7 @@ from namesake.llm.corpus import BROADCAST_ROWS, id_and_text, on_all_cores
 from namesake.llm.parcels import BUCKET_RECORDS, summed
 from namesake.llm.ragged import as_lists, bounds_of, find
 from namesake.llm.shared import Shared
-from namesake.llm.word_classes import BOUNDARY, MAX_UNITS, Clustering, cluster, count_neighbours
+from namesake.llm.word_classes import BOUNDARY, Clustering, cluster, count_neighbours
 from namesake.llm.words import leading_bytes, mix, small_batches, split_words
 from namesake.operators.skew import lookup
 from namesake.runtime import pin
@@ -54,24 +54,29 @@ class ClassBigramModel:
         cls,
         documents: DataFrame,
         n_classes: int = 64,
-        n_words: int = 4096,
+        n_words: int | None = None,
         max_rounds: int = 8,
         smoothing: float = 0.1,
+        min_count: int = 20,
     ) -> "ClassBigramModel":
-        """Count all tokens and bigrams of `documents`, and cluster `n_words` words and the pools.
+        """Count all tokens and bigrams of `documents`, and cluster the words and the pools.
 
+        A word seen under `min_count` times has too few neighbours to be placed by, and is pooled.
+        `n_words`, if given, also pools all but that many of the commonest, for a smaller model.
         `smoothing` is added to the count of each class pair, each word and each pool's unseen word.
         """
-        if n_classes < 2 or smoothing <= 0 or not 0 <= n_words < MAX_UNITS - _POOLS:
-            raise ValueError(f"Needs two classes, smoothing, and under {MAX_UNITS - _POOLS} words.")
+        if n_classes < 2 or smoothing <= 0 or (n_words or 0) < 0:
+            raise ValueError("Needs two classes, smoothing, and no negative number of words.")
         texts = on_all_cores(id_and_text(documents).select("text"))
         count = functools.partial(_count_tokens, max_keys=BUCKET_RECORDS.of(texts.sparkSession))
         counted = texts.mapInArrow(count, "token bigint, count bigint")
         vocabulary = pin(counted.groupBy("token").agg(F.sum("count").alias("count")))
 
         proper = vocabulary.where(F.col("token") != _END)
-        commonest = proper.orderBy(F.desc("count"), "token").limit(n_words)
-        words = np.sort(commonest.toArrow()["token"].to_numpy())
+        single = proper.where(F.col("count") >= min_count)
+        if n_words is not None:
+            single = single.orderBy(F.desc("count"), "token").limit(n_words)
+        words = np.sort(single.select("token").toArrow()["token"].to_numpy())
         pool = F.col("token").bitwiseAND(_POOLS - 1)
         by_pool = proper.groupBy(pool).agg(F.count("*"), F.sum("count"))
         pools, sizes, totals = by_pool.toArrow().columns

@@ -20,7 +20,8 @@ from namesake.runtime import pin
 
 # Unit 0 marks the start and the end of a text, and stays alone in class 0.
 BOUNDARY = 0
-MAX_UNITS = 1 << 15
+# Two units and a direction share one signed 64-bit key.
+MAX_UNITS = 1 << 31
 # The search ends when two rounds gain less than this many nats per token.
 _TOLERANCE = 1e-3
 
@@ -43,23 +44,25 @@ def count_neighbours(texts: DataFrame, bigrams, n_units: int, n_tokens: int) ->
     `bigrams` turns batches of `texts` into (first units, second units). A task adds up its bigrams
     before it sends them, so a common word costs no more than one record per neighbour and task.
     """
+    if n_units > MAX_UNITS:
+        raise ValueError(f"Cannot cluster more than {MAX_UNITS} units.")
     spark = texts.sparkSession
     # The distinct pairs set the memory that is needed. The work of adding up goes on growing.
     n_buckets = bucket_count(spark, max(2 * min(n_tokens, n_units**2), n_tokens // 16))
-    parcels = Parcels(spark, min(n_buckets, n_units), "u4", "i8")
+    parcels = Parcels(spark, min(n_buckets, n_units), "i8", "i8")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (np.unique_counts(first << 16 | second) for first, second in bigrams(batches))
+        pairs = (np.unique_counts(first << 32 | second) for first, second in bigrams(batches))
         for keys, counts in summed(pairs, parcels.chunk_records):
-            first, second = keys >> 16, keys & 0xFFFF
+            first, second = keys >> 32, keys & 0xFFFFFFFF
             for unit, neighbour in ((first, 2 * second), (second, 2 * first + 1)):
-                yield parcels.pack(unit % parcels.n_buckets, unit << 16 | neighbour, counts)
+                yield parcels.pack(unit % parcels.n_buckets, unit << 32 | neighbour, counts)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
         [(keys, counts)] = summed(parcels.unpack(batches))
-        starts, lengths = runs(keys >> 16)
-        listed = [as_binary(values, lengths) for values in (keys.astype(np.uint16), counts)]
-        return pa.record_batch([keys[starts] >> 16, *listed], ["unit", "neighbours", "counts"])
+        starts, lengths = runs(keys >> 32)
+        listed = [as_binary(values, lengths) for values in (keys.astype(np.uint32), counts)]
+        return pa.record_batch([keys[starts] >> 32, *listed], ["unit", "neighbours", "counts"])
 
     sent = texts.mapInArrow(send, PARCEL)
     return pin(parcels.per_bucket(sent, gather, "unit bigint, neighbours binary, counts binary"))
@@ -84,7 +87,7 @@ def cluster(neighbours: DataFrame, n_units: int, n_classes: int, max_rounds: int
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
         for unit, neighbours, counts in zip(batch["unit"].to_pylist(), *batch.columns[1:]):
-            others = np.frombuffer(neighbours.as_buffer(), np.uint16)
+            others = np.frombuffer(neighbours.as_buffer(), np.uint32)
             yield unit, others, np.frombuffer(counts.as_buffer(), np.int64)
 
 

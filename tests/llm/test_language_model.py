@@ -65,6 +65,17 @@ def test_classes_are_the_parts_of_speech_and_predict_new_text(spark):
     assert good["score"] > good["base_score"] + 5 > bad["base_score"] > bad["score"]
 
 
+def test_every_frequent_word_of_a_large_vocabulary_is_clustered_by_itself(spark):
+    # All nouns and verbs end alike, so that a pool could not tell them apart.
+    nouns, verbs = ([f"{kind}{n}ing" for n in range(17_000)] for kind in ("noun", "verb"))
+    texts = [f"the {noun} will {verb} " * 20 for noun, verb in zip(nouns, verbs)]
+    documents = table(spark, enumerate([*texts, "the unicorn will sing"]))
+    model = ClassBigramModel.fit(documents, n_classes=16, max_rounds=4)
+    assert len(model.words) == len(nouns) + len(verbs) + 2
+    assert model.clustering.transitions.sum() == 81 * len(texts) + 5
+    assert set(model.classes_of(" ".join(nouns))).isdisjoint(model.classes_of(" ".join(verbs)))
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     draw = np.random.default_rng(0)
     transitions = draw.integers(0, 9, (5, 5)).astype(float)
