@@ -15,3 +15,17 @@ def test_a_filter_on_agreement_does_not_spell_out_the_distances_again(spark):
     close = with_agreement(pairs).where(F.col("agreement") >= 0.85).select("agreement")
     assert physical_plan(close).count("levenshtein(") == 1
     assert rows(close) == rows([(0.99,)])
+
+
+def test_masters_with_long_descriptions_are_grouped(spark, tmp_path):
+    # These firms are made up for the test.
+    place, text = ("12 Main Street", "Springfield", "02134", "555 0100"), "anvils and rope; " * 12
+    masters = [
+        (1, "Acme Corporation", *place, text),
+        (2, "Acme Corporatoin", *place, text + "soap"),
+        (3, "Blue River Wines", "45 Vine Avenue", "Napa", "02134", "555 0199", "wine"),
+    ]
+    data_dir = write_tables(tmp_path, {"master_records": masters})
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        groups = upkeep.master_duplicate_groups(spark, data_dir)
+    assert rows(groups) == rows([(1, 1, 2, 1), (2, 1, 2, 1), (3, 3, 1, 3)])
