@@ -70,3 +70,13 @@ def test_an_index_finds_the_same_in_shared_tiles_as_in_one(spark, work_dir):
     for found, expected in zip(shared, searches()):
         assert "CartesianProduct" in physical_plan(found)
         assert rows(found) == rows(expected)
+
+
+def test_small_blocks_are_searched_with_one_shuffle(spark):
+    vectors = iter(np.random.default_rng(1).integers(0, 4, size=(4000, DIMENSION)).tolist())
+    targets = [(next(vectors), n % 500) for n in range(1000)]
+    queries = [(next(vectors), [n % 510]) for n in range(3000)]
+    with configured(spark, tiles_of(400)):
+        hits = nearest(*frames(spark, queries, targets), DIMENSION)
+    assert "Window" not in physical_plan(hits) and "Cartesian" not in physical_plan(hits)
+    assert rows(hits) == top_hits(queries, targets, 3)
