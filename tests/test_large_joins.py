@@ -80,3 +80,15 @@ def test_small_blocks_are_searched_with_one_shuffle(spark):
         hits = nearest(*frames(spark, queries, targets), DIMENSION)
     assert "Window" not in physical_plan(hits) and "Cartesian" not in physical_plan(hits)
     assert rows(hits) == top_hits(queries, targets, 3)
+
+
+def test_a_tile_of_narrow_rows_is_bounded_too(spark):
+    def note_size(targets: pa.Table):
+        return lambda met: [pa.record_batch({"queries": [len(met)], "targets": [len(targets)]})]
+
+    queries = spark.range(20_000).toDF("query_id").withColumn("blocks", F.lit([0]))
+    targets = spark.range(300_000).toDF("target_id").withColumn("block", F.lit(0))
+    schema = StructType.fromDDL("queries bigint, targets bigint")
+    sizes = compare_in_blocks(queries, targets, note_size, schema, row_bytes=256).collect()
+    assert max(size.targets for size in sizes) <= 1 << 17
+    assert sum(size.queries * size.targets for size in sizes) == 20_000 * 300_000
