@@ -92,3 +92,25 @@ def test_a_tile_of_narrow_rows_is_bounded_too(spark):
     sizes = compare_in_blocks(queries, targets, note_size, schema, row_bytes=256).collect()
     assert max(size.targets for size in sizes) <= 1 << 17
     assert sum(size.queries * size.targets for size in sizes) == 20_000 * 300_000
+
+
+def test_hits_from_many_shards_are_cut_before_they_are_shuffled(spark):
+    vectors = np.random.default_rng(1).normal(size=(560, DIMENSION)).astype(np.float32)
+    targets = [(vector, 0) for vector in vectors[:320]]
+    queries = [(vector, [0]) for vector in vectors[320:]]
+    expected = rows(nearest(*frames(spark, queries, targets), DIMENSION))
+    with configured(spark, tiles_of(10)):
+        assert rows(nearest(*frames(spark, queries, targets), DIMENSION)) == expected
+
+    def note_queries(targets: pa.Table):
+        return lambda met: met.select(["query_id"]).to_batches()
+
+    n_queries = 10 * max(spark.sparkContext.defaultParallelism, 8)
+    asking = spark.range(n_queries).toDF("query_id").withColumn("blocks", F.lit([0]))
+    stored = spark.range(320).toDF("target_id").withColumn("block", F.lit(0))
+    schema = StructType.fromDDL("query_id bigint")
+    with configured(spark, tiles_of(10)):
+        pieces = compare_in_blocks(asking, stored, note_queries, schema, 4 * DIMENSION)
+    in_tasks = pieces.withColumn("task", F.spark_partition_id()).groupBy("query_id")
+    counted = in_tasks.agg(F.count("*"), F.count_distinct("task")).drop("query_id")
+    assert rows(counted) == Counter({(32, 2): n_queries})
