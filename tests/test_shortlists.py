@@ -20,3 +20,19 @@ def test_only_scores_that_may_be_hits_are_ranked(monkeypatch):
     tile, table = tile_and_queries(queries, targets)
     assert emitted(tile.nearest(table), 4) == top_hits(queries, targets, 3)
     assert sum(ranked) < 50 * len(queries)
+
+
+def test_a_query_with_a_full_shortlist_rarely_sorts_its_scores(monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(12_805, DIMENSION)).astype(np.float32)
+    targets = [(vector, 0) for vector in vectors[5:]]
+    queries = [(vector, [0]) for vector in vectors[:5]]
+    sorted_rows, partition = [], np.partition
+
+    def count_rows(cosines: np.ndarray, *where, **named) -> np.ndarray:
+        sorted_rows.append(len(cosines))
+        return partition(cosines, *where, **named)
+
+    monkeypatch.setattr(np, "partition", count_rows)
+    tile, table = tile_and_queries(queries, targets)
+    assert emitted(tile.nearest(table), 4) == top_hits(queries, targets, 3)
+    assert sum(sorted_rows) <= 3 * len(queries)
