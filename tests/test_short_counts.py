@@ -1,8 +1,10 @@
 """Vectors of small counts, three of which are multiplied as one."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from namesake.arrays import pack_vectors, unit_rows
 from namesake.operators import cosine
 from tests.support import rows
 from tests.test_similarity import DIMENSION, all_scores, emitted, tile_and_queries, top_hits
@@ -39,3 +41,23 @@ def test_three_full_bytes_do_not_spill_into_each_other():
     assert emitted(tile.at_least(table, 1.0), 3) == rows(
         (row, column, 1.0) for row in range(60) for column in range(60)
     )
+
+
+def test_few_products_of_short_counts_are_turned_into_cosines(monkeypatch):
+    counts = np.random.default_rng(0).poisson(0.35, size=(20_101, 256))
+    asking, stored = counts[:100], counts[100:]
+    n_cosines, short_cosines = [], cosine._short_cosines
+
+    def count_cosines(*sides):
+        for step in short_cosines(*sides):
+            n_cosines.append(step[-1].size)
+            yield step
+
+    monkeypatch.setattr(cosine, "_short_cosines", count_cosines)
+    targets = {"target_id": range(20_001), "block": [0] * 20_001, "vector": pack_vectors(stored)}
+    queries = {"query_id": range(100), "blocks": [[0]] * 100, "vector": pack_vectors(asking)}
+    hits = cosine.CosineTile(pa.table(targets), 256).nearest(pa.table(queries | {"k": [3] * 100}))
+    scores = (unit_rows(asking) @ unit_rows(stored).T).round(6)
+    best = np.argsort(-scores, stable=True)[:, :3].tolist()
+    assert emitted(hits, 2) == rows((row, column) for row in range(100) for column in best[row])
+    assert sum(n_cosines) < 0.1 * scores.size
