@@ -114,3 +114,22 @@ def test_hits_from_many_shards_are_cut_before_they_are_shuffled(spark):
     in_tasks = pieces.withColumn("task", F.spark_partition_id()).groupBy("query_id")
     counted = in_tasks.agg(F.count("*"), F.count_distinct("task")).drop("query_id")
     assert rows(counted) == Counter({(32, 2): n_queries})
+
+
+def tasks_by_query(spark, n_queries: int, n_targets: int):
+    """A row for each time that a query meets a shard of ten targets, with the `task` doing it."""
+
+    def note_queries(targets: pa.Table):
+        return lambda met: met.select(["query_id"]).to_batches()
+
+    asking = spark.range(n_queries).toDF("query_id").withColumn("blocks", F.lit([0]))
+    stored = spark.range(n_targets).toDF("target_id").withColumn("block", F.lit(0))
+    schema = StructType.fromDDL("query_id bigint")
+    with configured(spark, tiles_of(10)):
+        pieces = compare_in_blocks(asking, stored, note_queries, schema, 4 * DIMENSION)
+    return pieces.withColumn("task", F.spark_partition_id())
+
+
+def test_no_core_idles_in_the_last_wave_of_a_search(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert tasks_by_query(spark, 10 * (cores + 1), 40).rdd.getNumPartitions() % cores == 0
