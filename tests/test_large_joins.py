@@ -133,3 +133,10 @@ def tasks_by_query(spark, n_queries: int, n_targets: int):
 def test_no_core_idles_in_the_last_wave_of_a_search(spark):
     cores = spark.sparkContext.defaultParallelism
     assert tasks_by_query(spark, 10 * (cores + 1), 40).rdd.getNumPartitions() % cores == 0
+
+
+def test_a_query_meets_a_few_shards_in_one_task(spark):
+    n_queries = 10 * spark.sparkContext.defaultParallelism
+    in_tasks = tasks_by_query(spark, n_queries, 80).groupBy("query_id")
+    counted = in_tasks.agg(F.count("*"), F.count_distinct("task")).drop("query_id")
+    assert rows(counted) == Counter({(8, 1): n_queries})
