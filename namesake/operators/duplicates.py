@@ -16,6 +16,8 @@ from namesake.operators.tiles import compare_in_blocks
 from namesake.runtime import pin, spread
 
 _FIRST_PASS_PARTNERS = 16
+# The driver holds a broadcast several times over. Sketches beyond this size are shuffled instead.
+_BROADCAST_BYTES = 16 << 20
 
 
 def duplicate_groups(
@@ -76,6 +78,7 @@ def _linked_components(forms: DataFrame, n_fields: int, threshold: float) -> Dat
     Each form first tries only its most promising partners. Forms that had more then try all those
     that are not yet in their component.
     """
+    row_bytes = 8 * SKETCH_WIDTH * n_fields
 
     def suspects(queries: DataFrame, targets: DataFrame, partners: int | None) -> DataFrame:
         found = compare_in_blocks(
@@ -85,7 +88,8 @@ def _linked_components(forms: DataFrame, n_fields: int, threshold: float) -> Dat
             targets.select(F.col("id").alias("target_id"), "block", "label", "sketch"),
             lambda tile: SketchTile(tile, n_fields, threshold, partners).suspects,
             StructType.fromDDL("a bigint, b bigint, has_more boolean"),
-            row_bytes=8 * SKETCH_WIDTH * n_fields,
+            row_bytes=row_bytes,
+            broadcast_rows=_BROADCAST_BYTES // row_bytes,
         )
         return pin(found)
 
