@@ -4,10 +4,12 @@ import time
 from pathlib import Path
 
 from namesake import knn_join, prepare_records, to_documents
+from namesake.jobs import streams
 from namesake.plans.resolution import resolve
 from namesake.runtime import pin
 from namesake.sources import files
-from tests.support import rows
+from namesake.streaming import records
+from tests.support import rows, write_tables
 
 # These firms are made up for the tests.
 FIRMS = [(1, "Acme Corporation"), (2, "Blue River Wines"), (3, "Acme Corporation")]
@@ -42,3 +44,20 @@ def test_the_working_copies_of_a_search_are_gone_before_its_hits_are_judged(spar
     resolved = resolve(prepare_records(firms, ["name"]), masters, retrieve, "listwise")
     assert copies and not any(files.exists(spark, file) for file in copies)
     assert rows(resolved.select("id", "match_result.matched_id")) == rows([(1, 1), (2, 2), (3, 1)])
+
+
+def test_a_streamed_batch_is_copied_without_its_derived_columns(spark, tmp_path, monkeypatch):
+    blanks, copied = [None] * 5, []
+    tables = {
+        "master_records": [(key, name, *blanks) for key, name in FIRMS],
+        "incoming_records": [(7, 1, None, None, "Blue Rivr Wines", *blanks)],
+    }
+
+    def note_columns(frame):
+        copied.extend(frame.columns)
+        return pin(frame)
+
+    monkeypatch.setattr(records, "pin", note_columns)
+    resolved = streams.stream_resolve_incoming(spark, write_tables(tmp_path, tables))
+    assert rows(resolved["record_id", "content", "matched_id"]) == rows([(7, "Blue Rivr Wines", 2)])
+    assert "company_name" in copied and not {"content", "metadata"} & set(copied)
