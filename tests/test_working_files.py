@@ -5,6 +5,7 @@ from pathlib import Path
 
 from namesake import knn_join, prepare_records, to_documents
 from namesake.jobs import streams
+from namesake.operators.documents import once_per_distinct
 from namesake.plans.resolution import resolve
 from namesake.runtime import pin
 from namesake.sources import files
@@ -61,3 +62,13 @@ def test_a_streamed_batch_is_copied_without_its_derived_columns(spark, tmp_path,
     resolved = streams.stream_resolve_incoming(spark, write_tables(tmp_path, tables))
     assert rows(resolved["record_id", "content", "matched_id"]) == rows([(7, "Blue Rivr Wines", 2)])
     assert "company_name" in copied and not {"content", "metadata"} & set(copied)
+
+
+def test_distinct_documents_travel_under_short_ids(spark):
+    def measure(documents):
+        assert documents.count() == 2
+        return documents.selectExpr("id AS record_id", "name", "octet_length(id) AS n_bytes")
+
+    firms = spark.createDataFrame(FIRMS, SCHEMA).selectExpr("id", "struct(name) AS document")
+    measured = once_per_distinct(firms, "document", measure, "left")
+    assert rows(measured) == rows((*firm, 16) for firm in FIRMS)
