@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from namesake import ReadyMadeVectors, VectorIndex
 from namesake.arrays import to_lists
 from namesake.operators.neighbours import nearest
+from namesake.operators.routing import SearchCells
 from namesake.operators.tiles import compare_in_blocks
 from tests.support import configured, physical_plan, rows
 from tests.test_similarity import DIMENSION, as_table, top_hits
@@ -140,3 +141,21 @@ def test_a_query_meets_a_few_shards_in_one_task(spark):
     in_tasks = tasks_by_query(spark, n_queries, 80).groupBy("query_id")
     counted = in_tasks.agg(F.count("*"), F.count_distinct("task")).drop("query_id")
     assert rows(counted) == Counter({(8, 1): n_queries})
+
+
+def test_probes_are_worked_out_in_the_search_and_never_stored(spark, work_dir, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(500, DIMENSION))
+    vectors[::50] = 0
+    master = spark.createDataFrame(pa.table({"id": np.arange(500), "embedding": to_lists(vectors)}))
+    index = VectorIndex(spark, work_dir, ReadyMadeVectors(DIMENSION))
+    reader = index.build(master, text="embedding", approximate=True, recall=None).open()
+
+    def searches():
+        few = reader.knn_join(master.where("id < 60"), source="embedding")
+        return reader.near_duplicates(0.9), reader.near_duplicates(0.9, n_probe=1), few
+
+    with configured(spark, tiles_of(150)):
+        found = searches()
+    assert "blocks" not in physical_plan(found[0]) + physical_plan(reader.near_duplicates(0.9))
+    monkeypatch.setattr(SearchCells, "router", lambda cells, n_probe: None)
+    assert list(map(rows, found)) == list(map(rows, searches()))
