@@ -47,3 +47,14 @@ def test_nothing_is_shuffled_beyond_the_two_joins(spark, small_dir):
     assert len(join_inputs) == 4
     assert "row_number(), 1, Final" in above_all_shuffles
     assert "SortMergeJoin [record_id" in above_all_shuffles
+
+
+def test_fused_lists_are_shuffled_by_pair_only_if_a_record_is_hot(spark, small_dir):
+    by_pair = r"hashpartitioning\(record_id#\w+, master_id"
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        usual = search.fuse_candidates(spark, small_dir)
+        with configured(spark, {"spark.namesake.hotKeyRows": 2}):
+            skewed = search.fuse_candidates(spark, small_dir)
+    assert not re.search(by_pair, physical_plan(usual))
+    assert re.search(by_pair, physical_plan(skewed))
+    assert rows(usual) == rows(skewed)
