@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from namesake.arrays import pack_vectors
+from namesake.arrays import pack_vectors, unpack_vectors
+from namesake.learning.adapter import AdaptedVectors
 from namesake.operators.cosine import CosineTile
+from tests.support import physical_plan
 from tests.test_similarity import DIMENSION, emitted, tile_and_queries, top_hits
 
 
@@ -32,3 +34,12 @@ def test_very_long_and_very_short_vectors_keep_their_hits():
     queries = [(vector, [0]) for vector in vectors[:9]]
     tile, table = tile_and_queries(queries, targets)
     assert emitted(tile.nearest(table), 4) == top_hits(queries, targets, 3)
+
+
+def test_adapting_embeddings_takes_one_python_worker(spark):
+    delivered = [(1, [3.0, 4.0]), (2, None), (3, [1.0])]
+    frame = spark.createDataFrame(delivered, "id bigint, embedding array<float>")
+    adapted = AdaptedVectors(np.diag([5.0, -2.5])).embed(frame)
+    assert physical_plan(adapted).count("ArrowEvalPython") == 1
+    vectors = unpack_vectors(adapted.toArrow().sort_by("id")["vector"], 2)
+    assert vectors.tolist() == [[3, -2], [0, 0], [0, 0]]
